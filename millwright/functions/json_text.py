@@ -16,7 +16,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from millwright.functions.numbers import as_column, finite
+from millwright.functions.numbers import as_column, computed_once, finite
 
 _MARK = "~"
 _SPACE = r"[ \t\r\n]*+"
@@ -32,17 +32,18 @@ def base64_text(payload: Column | str) -> Column:
     return F.when(well_formed, F.try_validate_utf8(F.unbase64(payload).cast("string")))
 
 
+def to_base64(content: Column | str) -> Column:
+    """Text or bytes as a payload. Spark would break the base64 into lines."""
+    return F.replace(F.base64(as_column(content).cast("binary")), F.lit("\r\n"))
+
+
 def is_empty_object(text: Column) -> Column:
     """True for an object without keys."""
     return text.rlike(rf"\A{_SPACE}\{{{_SPACE}\}}{_SPACE}\z")
 
 
 def parse_object(text: Column, keys: Sequence[str], defaults: Mapping[str, float] | None = None) -> Column:
-    """Parse the top-level ``keys`` of the text, for use with ``ParsedObject``.
-
-    The result is a generator of exactly one row. Filters cannot be pushed below a generator, where
-    each of them would parse the text again.
-    """
+    """Parse the top-level ``keys`` of the text into a column of its own, for use with ``ParsedObject``."""
     trimmed = F.btrim(text, F.lit(" \t\r\n"))
     members = F.regexp_replace(trimmed.substr(F.lit(2), F.length(trimmed) - 2), _STRING, f'"{_MARK}$1"')
     opening = "{" + "".join(f'"{_MARK}{key}":{value},' for key, value in (defaults or {}).items())
@@ -51,7 +52,7 @@ def parse_object(text: Column, keys: Sequence[str], defaults: Mapping[str, float
     )
     names = [*(_MARK + key for key in keys), "closed", "malformed"]
     schema = StructType([StructField(name, StringType()) for name in names])
-    return F.explode(F.array(F.from_json(F.when(~_has_foreign_infinity(text), edited), schema, _OPTIONS)))
+    return computed_once(F.from_json(F.when(~_has_foreign_infinity(text), edited), schema, _OPTIONS))
 
 
 def _has_foreign_infinity(text: Column) -> Column:
@@ -102,5 +103,5 @@ class ParsedObject:
 
 def number_object(numbers: Mapping[str, Column]) -> Column:
     """A JSON object of numbers, with NaN as a bare token where ``to_json`` would quote it."""
-    template = "{" + ", ".join(f'"{key}": %s' for key in numbers) + "}"
-    return F.format_string(template, *(number.cast("string") for number in numbers.values()))
+    members = [F.concat(F.lit(f'"{key}": '), number.cast("string")) for key, number in numbers.items()]
+    return F.concat(F.lit("{"), F.concat_ws(", ", *members), F.lit("}"))

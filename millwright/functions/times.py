@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,6 +23,27 @@ def instant(moment: date | datetime) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
+def within(moment: Column | str, start: date | datetime | None = None, end: date | datetime | None = None) -> Column:
+    """True from ``start``, included, to ``end``, excluded. Either may be left open."""
+    moment = as_column(moment)
+    inside = moment.isNotNull()
+    if start is not None:
+        inside &= moment >= instant(start)
+    if end is not None:
+        inside &= moment < instant(end)
+    return inside
+
+
+def on_day(moment: Column | str, day: date) -> Column:
+    """True during the day, as a range that a Parquet scan can skip by."""
+    return within(moment, day, day + timedelta(days=1))
+
+
+def in_utc(moment: Column | str) -> Column:
+    """A timestamp with a zone in the form that the tables use."""
+    return instant(EPOCH) + F.expr("INTERVAL 1 MICROSECOND") * F.unix_micros(moment)
+
+
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     """``end - start`` as an exact decimal number of seconds."""
     return (as_column(end) - as_column(start)).cast("decimal(18,6)")

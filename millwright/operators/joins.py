@@ -1,14 +1,16 @@
-"""Joins of many rows to a lookup table that hold up when one key owns a large share of the rows."""
+"""Joins that hold up when one key owns a large share of the rows."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_BYTES = 64 * 1024 * 1024
+from millwright.session import broadcast_bytes, hot_group_rows, shuffle_partitions
+
 MOST_SALTS = 1024
+_SAMPLES_PER_HOT_KEY = 50
 _ROW_OVERHEAD_BYTES = 32
 _SALT = "_salt"
 
@@ -16,45 +18,73 @@ _SALT = "_salt"
 def fits_broadcast(lookup: DataFrame) -> bool:
     """Measure the frame, and tell whether every executor can be sent a copy."""
     row_bytes = F.octet_length(F.to_json(F.struct(*lookup.columns))) + _ROW_OVERHEAD_BYTES
-    return (lookup.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES
+    return (lookup.agg(F.sum(row_bytes)).first()[0] or 0) <= broadcast_bytes(lookup.sparkSession)
 
 
-def hot_keys(rows: DataFrame, key: str) -> list[int]:
-    """Hashes of the keys that would overfill a shuffle partition, found in one pass without a shuffle.
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left", small: bool | None = None
+) -> DataFrame:
+    """Join to a table that is usually small: broadcast it if it measures so, else join with salt.
 
-    There are at most ``2 * MOST_SALTS``. A few may not be hot at all, which does no harm.
+    ``small`` passes on what ``fits_broadcast`` said of the lookup or of a frame that contains it.
     """
-    hashes = rows.where(F.col(key).isNotNull()).select(F.xxhash64(key).alias("key_hash"))
-    return hashes.freqItems(["key_hash"], support=0.5 / _salt_count(rows)).first()[0]
+    if fits_broadcast(lookup) if small is None else small:
+        return rows.join(F.broadcast(lookup), list(on), how)
+    return salted_join(rows, lookup, on, how)
 
 
-def salted_join(
-    rows: DataFrame, lookup: DataFrame, key: str, how: str = "left", hot: Sequence[int] | None = None
-) -> DataFrame:
-    """Shuffle join that spreads the rows of hot and null keys over many tasks.
+def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+    """Join to a table of any size with few rows per key, spreading the hot keys of ``rows`` over many tasks.
 
-    Only the lookup rows of hot keys are repeated. The salt is the row's input partition, which
-    separates even identical rows and is the same when a task runs again. ``how`` is 'inner', 'left',
-    'left_semi' or 'left_anti'. Pass ``hot`` when it is cheaper to find in an earlier form of the rows.
+    Only the lookup rows of hot keys are repeated. ``how`` is 'inner', 'left', 'left_semi' or 'left_anti'.
     """
-    salts = _salt_count(rows)
-    is_hot = F.xxhash64(key).isin(list(hot_keys(rows, key) if hot is None else hot))
-    spread = F.when(is_hot | F.col(key).isNull(), F.spark_partition_id() % salts).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    return rows.withColumn(_SALT, spread).join(lookup.withColumn(_SALT, every_salt), [key, _SALT], how).drop(_SALT)
+    return _join(rows, lookup, on, how, hot_keys(rows, on), set())
 
 
-def lookup_join(
-    rows: DataFrame, lookup: DataFrame, key: str, how: str = "left", small: bool | None = None
-) -> DataFrame:
-    """Broadcast the lookup if it measures small enough, else join with salt.
+def many_to_many_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An inner join in which either side may have hot keys."""
+    hot_left = hot_keys(left, on)
+    return _join(left, right, on, "inner", hot_left, hot_keys(right, on) - hot_left)
 
-    ``small`` passes on what ``fits_broadcast`` said of the lookup or of a frame that contains it.
+
+def in_range_of(history: DataFrame, column: str, rows: DataFrame, *reach: Column | str) -> DataFrame:
+    """The part of a long history that the rows can match: ``column`` within the values that they ``reach``.
+
+    The bounds become literals, by which a Parquet scan skips whole files.
     """
-    if fits_broadcast(lookup) if small is None else small:
-        return rows.join(F.broadcast(lookup), key, how)
-    return salted_join(rows, lookup, key, how)
+    lows, highs = F.array(*map(F.min, reach)), F.array(*map(F.max, reach))
+    bounds = rows.agg(F.array_min(lows).cast("string"), F.array_max(highs).cast("string")).first()
+    low, high = (F.lit(bound).cast(history.schema[column].dataType) for bound in bounds)
+    return history.where(F.col(column).between(low, high))
+
 
+def hot_keys(rows: DataFrame, on: Sequence[str]) -> set[int]:
+    """Hashes of the keys, null included, that would overfill a task.
 
-def _salt_count(rows: DataFrame) -> int:
-    return min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MOST_SALTS)
+    They are estimated from a sample, which decides only where rows go and never which rows match.
+    Any key beyond the most frequent ones holds less than a quarter of an average task's rows.
+    """
+    spark = rows.sparkSession
+    rate = min(1.0, _SAMPLES_PER_HOT_KEY / hot_group_rows(spark))
+    counts = rows.select(*on).sample(rate, seed=0).groupBy(F.xxhash64(*on).alias("key_hash")).count()
+    hot = counts.where(F.col("count") >= rate * hot_group_rows(spark)).orderBy(F.desc("count"))
+    return {row.key_hash for row in hot.take(4 * shuffle_partitions(spark))}
+
+
+def _join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], how: str, hot_left: set[int], hot_right: set[int]
+) -> DataFrame:
+    if not hot_left and not hot_right:
+        return left.join(right, list(on), how)
+    left, right = _salted(left, on, hot_left, hot_right), _salted(right, on, hot_right, hot_left)
+    return left.join(right, [*on, _SALT], how).drop(_SALT)
+
+
+def _salted(rows: DataFrame, on: Sequence[str], spread: set[int], repeated: set[int]) -> DataFrame:
+    """The salt includes the input partition: it separates identical rows, yet is the same when a task runs again."""
+    salts = min(shuffle_partitions(rows.sparkSession), MOST_SALTS)
+    key_hash = F.xxhash64(*on)
+    drawn = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), F.lit(salts))
+    salted = rows.withColumn(_SALT, F.when(key_hash.isin(spread), drawn).otherwise(0))
+    last = F.when(key_hash.isin(repeated), salts - 1).otherwise(F.col(_SALT))
+    return salted.withColumn(_SALT, F.explode(F.sequence(_SALT, last))) if repeated else salted

@@ -1,15 +1,15 @@
 """Order-dependent calculations over groups of any size.
 
 A window gives each group to one task, which fails when one machine or model holds a third of a table.
-Here the rows are range-partitioned by group and order into blocks of about equal size, so that a
-large group spans many blocks. Windows run inside a block, and only a small summary crosses from one
-block to the next. The blocks are checkpointed because their sampled boundaries must not change
-between the two uses.
+Here the groups are measured first, and those too large for a task are cut along their order into
+blocks. Windows run inside a block, and only a small summary crosses from one block to the next.
+The cuts come from a sample, but they decide only which task gets a row: results are exact.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 from typing import Literal
@@ -17,11 +17,14 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from millwright.session import materialize
+from millwright.session import hot_group_rows, materialize, shuffle_partitions
 from millwright.sources.tables import local_frame
 
 Span = Literal["before", "through", "after", "all"]
 
+# Bounds the cuts and the block summaries, which are broadcast.
+MOST_BLOCKS = 65_536
+_SAMPLES_PER_BLOCK = 20
 _BLOCK = "_block"
 _AGGREGATES = {"sum": F.sum, "max": F.max, "min": F.min}
 _MERGES = {"sum": lambda a, b: F.coalesce(a + b, a, b), "max": F.greatest, "min": F.least}
@@ -29,44 +32,115 @@ _MERGES = {"sum": lambda a, b: F.coalesce(a + b, a, b), "max": F.greatest, "min"
 
 @dataclass(frozen=True, eq=False)
 class Running:
-    """An aggregate over the rows of a group before a row, through it, after it, or over all of them."""
+    """An aggregate over the rows of a group before a row, through it, after it, or over all of them.
+
+    Over no values a sum is 0, and a maximum or minimum is null.
+    """
 
     how: Literal["sum", "max", "min"]
     value: Column | str
     span: Span
 
+    def aggregate(self) -> Column:
+        """The plain aggregate of the value."""
+        return _AGGREGATES[self.how](self.value)
+
+
+class OrderedGroups:
+    """Windows over the groups ``by``, in ascending ``order``.
+
+    ``like`` is what gets measured: the rows themselves, or a form of them that is cheaper to read,
+    such as the table before repeats were dropped.
+    """
+
+    def __init__(self, like: DataFrame, by: Sequence[str], order: Sequence[str]):
+        self._by, self._order = list(by), list(order)
+        self._cuts = self._find_cuts(like.select(*by, *order))
+
+    def running(self, rows: DataFrame, **wanted: Running) -> DataFrame:
+        """Add running aggregates."""
+        if self._cuts is None:
+            result = rows.withColumns(self._windows(self._by, wanted))
+        else:
+            result = self._running_in_blocks(rows, wanted)
+        sums = [name for name, run in wanted.items() if run.how == "sum"]
+        return result.withColumns({name: F.coalesce(name, F.lit(0)) for name in sums})
+
+    def trailing(
+        self, rows: DataFrame, depth: int, columns: Callable[[WindowSpec], Mapping[str, Column]]
+    ) -> DataFrame:
+        """Add the ``columns`` of an ordered window, which may look at most ``depth`` rows back."""
+        if self._cuts is None:
+            return rows.withColumns(dict(columns(Window.partitionBy(*self._by).orderBy(*self._order))))
+        blocks = self._in_blocks(rows)
+        borrowed = self._rows_before_blocks(blocks, rows.columns, depth)
+        extended = blocks.withColumn("_own", F.lit(True)).unionByName(borrowed.withColumn("_own", F.lit(False)))
+        window = Window.partitionBy(*self._by, _BLOCK).orderBy(*self._order)
+        return extended.withColumns(dict(columns(window))).where("_own").drop(_BLOCK, "_own")
+
+    def _find_cuts(self, keys: DataFrame) -> DataFrame | None:
+        spark = keys.sparkSession
+        total, largest = keys.groupBy(*self._by).count().agg(F.sum("count"), F.max("count")).first()
+        block_count = min(4 * shuffle_partitions(spark), MOST_BLOCKS)
+        block_rows = max(hot_group_rows(spark), math.ceil((total or 0) / block_count))
+        if (largest or 0) <= 2 * block_rows:
+            return None
+        step = min(_SAMPLES_PER_BLOCK, block_rows)
+        place = F.row_number().over(Window.partitionBy(*self._by).orderBy(*self._order))
+        sample = keys.sample(step / block_rows, seed=0).withColumn("_place", place)
+        cuts = sample.where(F.col("_place") % step == 0).groupBy(F.struct(*self._by).alias("_key"))
+        return materialize(cuts.agg(F.sort_array(F.collect_list(F.struct(*self._order))).alias("_cuts")))
+
+    def _in_blocks(self, rows: DataFrame) -> DataFrame:
+        """A row's block is the number of cuts at or before it, found by bisection; null in an uncut group."""
+        position = F.struct(*self._order)
+        strides = F.lit([2**bit for bit in reversed(range(MOST_BLOCKS.bit_length()))])
+
+        def advance(found: Column, stride: Column) -> Column:
+            return F.when(F.try_element_at("_cuts", found + stride) <= position, found + stride).otherwise(found)
+
+        block = F.when(F.col("_cuts").isNotNull(), F.aggregate(strides, F.lit(0), advance))
+        return _attach(rows, self._cuts, self._by).select(*rows.columns, block.alias(_BLOCK))
+
+    def _windows(self, by: Sequence[str], wanted: Mapping[str, Running]) -> dict[str, Column]:
+        return {name: run.aggregate().over(_frame(by, self._order, run.span)) for name, run in wanted.items()}
+
+    def _running_in_blocks(self, rows: DataFrame, wanted: Mapping[str, Running]) -> DataFrame:
+        blocks, piece = self._in_blocks(rows), [*self._by, _BLOCK]
+        totals = blocks.where(F.col(_BLOCK).isNotNull()).groupBy(*piece)
+        totals = totals.agg(*(run.aggregate().alias(name) for name, run in wanted.items()))
+        outside, merged = [], {}
+        for name, run in wanted.items():
+            other_blocks = _frame(self._by, [_BLOCK], "before" if run.span == "through" else run.span)
+            outside.append(_AGGREGATES[run.how](name).over(other_blocks).alias(name))
+            merge = F.coalesce if run.span == "all" else _MERGES[run.how]
+            merged[name] = merge(F.col("_outside")[name], F.col(name))
+        carried = totals.select(F.struct(*piece).alias("_key"), F.struct(*outside).alias("_outside"))
+        inside = blocks.withColumns(self._windows(piece, wanted))
+        return _attach(inside, carried, piece).withColumns(merged).drop(_BLOCK, "_outside")
+
+    def _rows_before_blocks(self, blocks: DataFrame, columns: Sequence[str], depth: int) -> DataFrame:
+        """Copies of the ``depth`` rows that precede each block, labelled with that block."""
+        from_end = F.row_number().over(Window.partitionBy(*self._by, _BLOCK).orderBy(*map(F.desc, self._order)))
+        ranked = blocks.where(F.col(_BLOCK).isNotNull()).withColumn("_from_end", from_end)
+        # However large a group is, only ``depth`` rows of each block go on.
+        across = Window.partitionBy(*self._by).orderBy(*self._order)
+        tails = ranked.where(F.col("_from_end") <= depth).select(
+            _BLOCK,
+            (F.lag(_BLOCK).over(across) != F.col(_BLOCK)).alias("_first_of_block"),
+            F.collect_list(F.struct(*columns)).over(across.rowsBetween(-depth, -1)).alias("_earlier"),
+        )
+        return tails.where("_first_of_block").select(_BLOCK, F.inline("_earlier"))
+
 
 def with_running(rows: DataFrame, by: Sequence[str], order: Sequence[str], **wanted: Running) -> DataFrame:
-    """Add running aggregates, as windows over ``by`` in ascending ``order`` would. Null over no values."""
-    blocks = _in_blocks(rows, [*by, *order])
-    piece = [_BLOCK, *by]
-    inside = blocks.withColumns(
-        {name: _AGGREGATES[run.how](run.value).over(_frame(piece, order, run.span)) for name, run in wanted.items()}
-    )
-    totals = blocks.groupBy(*piece).agg(*(_AGGREGATES[run.how](run.value).alias(name) for name, run in wanted.items()))
-    from_other_blocks = [
-        _AGGREGATES[run.how](name).over(_frame(by, [_BLOCK], "before" if run.span == "through" else run.span))
-        for name, run in wanted.items()
-    ]
-    carried = totals.select(
-        F.struct(*piece).alias("_piece"),
-        F.struct(*(value.alias(name) for name, value in zip(wanted, from_other_blocks))).alias("_carried"),
-        F.count("*").over(Window.partitionBy(*by)).alias("_pieces"),
-    )
-    # Only a block's first and last group can reach into other blocks: at most two rows per block.
-    carried = F.broadcast(carried.where(F.col("_pieces") > 1))
-    joined = inside.join(carried, [F.col(name).eqNullSafe(F.col("_piece")[name]) for name in piece], "left")
-    return joined.select(
-        *rows.columns,
-        *(
-            (F.coalesce if run.span == "all" else _MERGES[run.how])(F.col("_carried")[name], F.col(name)).alias(name)
-            for name, run in wanted.items()
-        ),
-    )
+    """Add running aggregates to rows that are costly to compute, and are therefore checkpointed first."""
+    rows = materialize(rows)
+    return OrderedGroups(rows, by, order).running(rows, **wanted)
 
 
 def with_row_number(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
-    """Number all rows from 1 in the given order, with one range shuffle and one size per block."""
+    """Number all rows from 1 in the given order, with one range shuffle and one size per partition."""
     placed = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     blocks = materialize(placed.withColumns({_BLOCK: F.spark_partition_id(), name: F.monotonically_increasing_id()}))
     sizes = sorted(blocks.groupBy(_BLOCK).agg(F.count("*").alias("size"), F.max(name).alias("last")).collect())
@@ -76,40 +150,9 @@ def with_row_number(rows: DataFrame, order: Sequence[Column | str], name: str) -
     return numbered.select(*rows.columns, (F.col(name) + F.col("_shift")).alias(name))
 
 
-class Trailing:
-    """Window functions that look at most ``depth`` rows back in a group.
-
-    Each block borrows the last rows that its groups have in earlier blocks. Build expressions over
-    ``ordered`` (for ``lag``) or ``previous`` (for aggregates) and pass them to ``with_columns``.
-    """
-
-    def __init__(self, by: Sequence[str], order: Sequence[str], depth: int):
-        self._by, self._order, self._depth = list(by), list(order), depth
-        self.ordered = Window.partitionBy(_BLOCK, *by).orderBy(*order)
-        self.previous = self.ordered.rowsBetween(-depth, -1)
-
-    def with_columns(self, rows: DataFrame, **columns: Column) -> DataFrame:
-        """The rows with the window expressions added."""
-        blocks = _in_blocks(rows, self._by + self._order)
-        own = blocks.withColumn("_own", F.lit(True))
-        extended = own.unionByName(self._borrowed(blocks, rows.columns).withColumn("_own", F.lit(False)))
-        return extended.withColumns(columns).where("_own").drop(_BLOCK, "_own")
-
-    def _borrowed(self, blocks: DataFrame, columns: Sequence[str]) -> DataFrame:
-        from_end = F.row_number().over(Window.partitionBy(_BLOCK, *self._by).orderBy(*map(F.desc, self._order)))
-        tails = blocks.withColumn("_from_end", from_end).where(F.col("_from_end") <= self._depth)
-        # However large a group is, it has at most ``depth`` tail rows per block.
-        across = Window.partitionBy(*self._by).orderBy(*self._order)
-        starts = tails.select(
-            _BLOCK,
-            (F.lag(_BLOCK).over(across) != F.col(_BLOCK)).alias("_starts_block"),
-            F.collect_list(F.struct(*columns)).over(across.rowsBetween(-self._depth, -1)).alias("_earlier"),
-        )
-        return starts.where("_starts_block").select(_BLOCK, F.inline("_earlier"))
-
-
-def _in_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    return materialize(rows.repartitionByRange(*order).withColumn(_BLOCK, F.spark_partition_id()))
+def _attach(rows: DataFrame, per_block: DataFrame, key: Sequence[str]) -> DataFrame:
+    same = [F.col(name).eqNullSafe(F.col("_key")[name]) for name in key]
+    return rows.join(F.broadcast(per_block), same, "left").drop("_key")
 
 
 def _frame(by: Sequence[str], order: Sequence[str], span: Span) -> WindowSpec:

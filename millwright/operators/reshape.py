@@ -1,4 +1,4 @@
-"""Turning columns into rows."""
+"""Turning columns into rows, and picking one row of each group."""
 
 from __future__ import annotations
 
@@ -6,14 +6,45 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
+from millwright.errors import InputError
+from millwright.functions.numbers import finite
 
-def rows_of(records: Sequence[Mapping[str, Column]]) -> Column:
+
+def rows_of(records: Sequence[Mapping[str, Column | str]]) -> Column:
     """A generator with one output row per record. All records have the same names and types."""
     values = [record[name] for record in records for name in records[0]]
     return F.stack(F.lit(len(records)), *values).alias(*records[0])
 
 
+def require_columns(rows: DataFrame, columns: Sequence[str]) -> None:
+    """Fail with a plain message unless the frame has all of the columns."""
+    if missing := [name for name in columns if name not in rows.columns]:
+        raise InputError(f"Unknown columns: {', '.join(missing)}. The data has {', '.join(rows.columns)}.")
+
+
+def number_columns(rows: DataFrame) -> list[str]:
+    """The names of the frame's numeric columns."""
+    return [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
+
+
+def column_values(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """One row per value: ``column_name`` and either ``number`` or ``text``. Null, NaN and infinity give none."""
+    require_columns(rows, columns)
+    numbers = number_columns(rows)
+    no_number, no_text = F.lit(None).cast("double"), F.lit(None).cast("string")
+    records = [
+        {
+            "column_name": F.lit(name),
+            "number": finite(F.col(name).cast("double")) if name in numbers else no_number,
+            "text": no_text if name in numbers else F.col(name).cast("string"),
+        }
+        for name in columns
+    ]
+    return rows.select(*keep, rows_of(records)).where(F.col("number").isNotNull() | F.col("text").isNotNull())
+
+
 def with_every_label(rows: DataFrame, by: Sequence[str], label: str, labels: Sequence[str]) -> DataFrame:
     """Give each group one row for each of a fixed list of labels, with nulls where it had none.
 
@@ -22,6 +53,18 @@ def with_every_label(rows: DataFrame, by: Sequence[str], label: str, labels: Seq
     values = [name for name in rows.columns if name not in (*by, label)]
     entry = F.when(F.col(label).isNotNull(), F.struct(label, F.struct(*values)))
     groups = rows.groupBy(*by).agg(F.map_from_entries(F.collect_list(entry)).alias("_found"))
-    labelled = groups.withColumn(label, F.explode(F.lit(list(labels))))
+    labelled = groups.withColumn(label, F.explode(F.lit(list(labels)).cast("array<string>")))
     found = F.try_element_at("_found", F.col(label))
     return labelled.select(*by, label, *(found[name].alias(name) for name in values))
+
+
+def latest_per(rows: DataFrame, key: Sequence[str], order: Sequence[str], **aggregates: Column) -> DataFrame:
+    """Each key's greatest row by ``order``, plus aggregates over all of its rows.
+
+    Unlike a ranking window this is reduced before the shuffle, so a hot key sends one row per task.
+    An aggregate replaces a column of the same name.
+    """
+    kept = [name for name in rows.columns if name not in (*key, *aggregates)]
+    latest = F.max_by(F.struct(*kept), F.struct(*order)).alias("_latest")
+    groups = rows.groupBy(*key).agg(latest, *(value.alias(name) for name, value in aggregates.items()))
+    return groups.select(*key, "_latest.*", *aggregates).select(*dict.fromkeys([*rows.columns, *aggregates]))

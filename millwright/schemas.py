@@ -14,6 +14,10 @@ GRADE_CODES = {"L": 0, "M": 1, "H": 2}
 FAMILIES = ("boosted", "forest", "logistic")
 FLEET_MODEL = "failure-risk"
 UNKNOWN_ID = "Unknown"
+ACTIVE = "active"
+
+# The metric under which a share of drifted columns is published.
+DRIFT_NAMESPACE, DRIFT_METRIC = "Plant", "DriftScore"
 
 # Stages of a model version. A version is registered in the stage "None".
 REGISTERED, STAGING, PRODUCTION, ARCHIVED = STAGES = ("None", "Staging", "Production", "Archived")

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -21,14 +22,33 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+BROADCAST_BYTES = "spark.millwright.broadcastBytes"
+HOT_GROUP_ROWS = "spark.millwright.hotGroupRows"
+
 
 def build_session(app_name: str = "millwright", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the library's defaults. Master and sizes are left to ``spark-submit``."""
     return SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def broadcast_bytes(spark: SparkSession) -> int:
+    """The measured size up to which a lookup table is sent to every executor."""
+    return int(spark.conf.get(BROADCAST_BYTES, str(64 * 1024 * 1024)))
+
+
+def hot_group_rows(spark: SparkSession) -> int:
+    """The number of rows up to which a key or group is never worth splitting over several tasks."""
+    return int(spark.conf.get(HOT_GROUP_ROWS, "50000"))
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that a shuffle is planned for."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives them: ``spark.checkpoint.dir``.
 
@@ -37,7 +57,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if context.master.split("[")[0] != "local":
+        if context.master.split("[")[0] not in ("local", "local-cluster"):
             raise InputError("Set spark.checkpoint.dir to a folder that the whole cluster shares.")
         folder = tempfile.mkdtemp(prefix="millwright-")
     if context.getCheckpointDir() is None:
@@ -56,6 +76,15 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep the frame on the executors for the length of a block. Lost parts are computed again."""
+    try:
+        yield frame.persist()
+    finally:
+        frame.unpersist()
+
+
 def side_by_side(spark: SparkSession, calls: Iterable[Callable[[], Result]], width: int = 10) -> list[Result]:
     """Submit independent Spark jobs at the same time and return their results in order."""
     with ThreadPoolExecutor(max_workers=width) as pool:

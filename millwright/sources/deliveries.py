@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millwright.errors import InputError
-from millwright.functions.times import EPOCH, instant
+from millwright.functions.times import in_utc
 from millwright.operators.joins import lookup_join
 from millwright.schemas import TABLES
 from millwright.session import materialize
@@ -41,12 +41,11 @@ def _file_id() -> Column:
 
 def _numbered(text: DataFrame) -> DataFrame:
     """Number lines without shuffling them: a large file is read in splits, and only their sizes meet."""
-    modified = F.col("_metadata.file_modification_time")
     lines = materialize(
         text.select(
             _file_id().alias("file_id"),
             F.col("_metadata.file_name").alias("file_name"),
-            (instant(EPOCH) + F.expr("INTERVAL 1 MICROSECOND") * F.unix_micros(modified)).alias("delivered_at"),
+            in_utc("_metadata.file_modification_time").alias("delivered_at"),
             F.struct(_file_id().alias("file_id"), F.col("_metadata.file_block_start").alias("start")).alias("split"),
             F.monotonically_increasing_id().alias("position"),
             F.col("value").alias("line_text"),
@@ -55,6 +54,6 @@ def _numbered(text: DataFrame) -> DataFrame:
     splits = lines.groupBy("split").agg(F.count("*").alias("size"), F.max("position").alias("last_position"))
     last_line_no = F.sum("size").over(Window.partitionBy("split.file_id").orderBy("split.start"))
     shifts = splits.select("split", (last_line_no - F.col("last_position")).alias("shift"))
-    return lookup_join(lines, shifts, "split", "inner").select(
+    return lookup_join(lines, shifts, ["split"], "inner").select(
         "file_id", (F.col("position") + F.col("shift")).alias("line_no"), "file_name", "delivered_at", "line_text"
     )

@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from millwright.schemas import TABLES
 from millwright.session import side_by_side
-from millwright.sources.stored import Request, StoredTable, newest_per
+from millwright.sources.stored import Request, StoredTable, last_written_per
 from millwright.sources.tables import read_table
 
-# The tables of a store, with the key by which a later row replaces an earlier one. None: only grows.
+# The tables of a store, with the key by which a later row replaces an earlier one. None: no updates.
 KEYS = {
     "experiments": None,
     "training_runs": None,
-    "run_confusion": ("run_id", "actual_class", "predicted_class"),
-    "run_roc_points": ("run_id", "point_no"),
-    "run_importance": ("run_id", "feature_name"),
+    "run_confusion": None,
+    "run_roc_points": None,
+    "run_importance": None,
     "stage_events": None,
     "model_artifacts": ("artifact_path",),
     "metric_points": ("point_id",),
@@ -23,8 +25,9 @@ KEYS = {
     "drift_reports": ("model_name", "reading_date", "column_name"),
     "judged_predictions": None,
     "daily_performance": ("model_version", "scored_date"),
-    "retrain_decisions": ("model_name", "decision_date"),
-    "loop_decisions": ("model_name", "decision_date"),
+    "retrain_decisions": None,
+    "challengers": None,
+    "loop_decisions": None,
 }
 
 
@@ -34,11 +37,12 @@ class Store:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = str(root).rstrip("/")
+        self.models_folder = f"{self.root}/models"
 
     def table(self, name: str) -> StoredTable:
         """One of the store's tables."""
-        key = KEYS[name]
-        return StoredTable(self.spark, f"{self.root}/{name}", newest_per(key) if key else None, TABLES.get(name))
+        merge = last_written_per(*KEYS[name]) if KEYS[name] else None
+        return StoredTable(self.spark, f"{self.root}/{name}", merge, TABLES.get(name))
 
     def read(self, name: str) -> DataFrame:
         """The present content of one of the store's tables."""
@@ -46,13 +50,13 @@ class Store:
 
     def model_path(self, run_id: str) -> str:
         """Where the model of a run is saved."""
-        return f"{self.root}/models/{run_id}/model"
+        return f"{self.models_folder}/{run_id}/model"
 
     def adopt(self, data_dir: str, *names: str) -> Store:
         """Start the named tables from those in a folder of plant tables. Each is copied only once."""
 
-        def copy(name: str):
-            return lambda: self.table(name).append(read_table(self.spark, data_dir, name), Request("adopt"), onto=0)
+        def copy(name: str) -> None:
+            self.table(name).append(read_table(self.spark, data_dir, name), Request("adopt"), onto=0)
 
-        side_by_side(self.spark, map(copy, names))
+        side_by_side(self.spark, [partial(copy, name) for name in names])
         return self

@@ -11,10 +11,11 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millwright.errors import InputError
+from millwright.operators.joins import in_range_of
+from millwright.operators.reshape import latest_per
 from millwright.schemas import TIMESTAMP_FORMAT
 from millwright.sources.folders import COMMIT, Folder
 from millwright.sources.tables import local_frame
@@ -34,15 +35,9 @@ class Request:
     sequence: int = 0
 
 
-def newest_per(key: Sequence[str], order: Sequence[str] = (COMMIT,)) -> Transform:
-    """A merge that keeps each key's greatest row by ``order``; by default the one written last."""
-
-    def merge(rows: DataFrame) -> DataFrame:
-        others = [name for name in rows.columns if name not in key]
-        newest = rows.groupBy(*key).agg(F.max_by(F.struct(*others), F.struct(*order)).alias("_newest"))
-        return newest.select(*key, "_newest.*").select(*rows.columns)
-
-    return merge
+def last_written_per(*key: str) -> Transform:
+    """A merge in which each key's newest write replaces the earlier ones."""
+    return lambda rows: latest_per(rows, key, [COMMIT])
 
 
 class StoredTable:
@@ -101,12 +96,26 @@ class StoredTable:
         if self._merge and version - self._note(version)["first"] >= COMPACT_AFTER:
             self._write(self.read(version), None, version, replace=True)
 
+    def missing(self, rows: DataFrame, key: Sequence[str], version: int) -> DataFrame:
+        """Those of the rows, one per key, whose key that version of the table does not hold.
+
+        Only the stored rows in the range of the first key column are read, so with ascending ids or
+        times the cost follows the new rows and not the table's history.
+        """
+        if version == 0:
+            return rows
+        stored = in_range_of(self.read(version), key[0], rows, key[0])
+        return rows.join(stored.select(*key), list(key), "left_anti").select(*rows.columns)
+
     def append_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Add those of the rows, one per key, whose key the table does not hold yet."""
         version = self.version
-        if version:
-            rows = rows.join(self.read(version).select(*key), list(key), "left_anti").select(*rows.columns)
-        self.append(rows, onto=version)
+        self.append(self.missing(rows, key, version), onto=version)
+
+    def append_changed(self, rows: DataFrame) -> None:
+        """Upsert only those of the rows that differ from what is stored."""
+        version = self.version
+        self.append(rows.subtract(self.read(version)) if version else rows, onto=version)
 
     def replace(self, rows: DataFrame, request: Request | None = None) -> None:
         """Make the rows the table's whole content."""

@@ -23,6 +23,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
+def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Several of the plant's tables."""
+    return [read_table(spark, data_dir, name) for name in names]
+
+
 def local_frame(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: str) -> DataFrame:
     """A few rows, such as a run's parameters, as a frame that needs no Python worker to be read."""
     struct = StructType.fromDDL(schema)
