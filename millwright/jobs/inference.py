@@ -11,7 +11,7 @@ from millwright.functions.risk import grade_code
 from millwright.functions.times import instant, utc_now
 from millwright.models.serving import Registry
 from millwright.operators.features import has_finite_sensors
-from millwright.schemas import SENSORS
+from millwright.schemas import READING_TYPES, SENSORS
 from millwright.session import side_by_side
 from millwright.sources.stored import StoredTable
 
@@ -27,11 +27,12 @@ class BatchScorer:
     def score(self, readings: DataFrame, registry: Registry, model_name: str, now: datetime | None = None) -> None:
         """Score the readings that have no prediction yet with the Production model.
 
-        As in the live scorer, an unknown grade counts as L.
+        As in the live scorer, an unknown grade counts as L. Readings need not name their machine or time.
         """
         served = registry.load(model_name)
         scored_at = instant(now or utc_now())
-        rows = readings.select(
+        absent = [name for name in ("machine_id", "recorded_at") if name not in readings.columns]
+        rows = readings.withColumns({name: F.lit(None).cast(READING_TYPES[name]) for name in absent}).select(
             "udi",
             "machine_id",
             F.col("recorded_at").alias("event_ts"),

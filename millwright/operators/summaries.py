@@ -45,17 +45,17 @@ def estimate_drift(summary: DataFrame, current: DataFrame) -> DataFrame:
     bins = stored.withColumnsRenamed({"rows": "reference_rows", "total": "reference_total"})
     bins = bins.join(counted, ["column_name", "bin"], "full").fillna(0)
 
-    # Bin i lies between the edges i - 1 and i. The two open bins at the ends get a width of 0.
-    lower = F.get("edges", F.greatest(F.col("bin") - 1, F.lit(0)))
+    # Bin i ends at edge i. The open bin at the top is measured back to the last edge.
     upper = F.get("edges", F.least("bin", F.size("edges") - 1))
-    placed = outlines.join(bins, "column_name", "left").withColumns({"lower": lower, "upper": upper}).drop("edges")
+    placed = outlines.join(bins, "column_name", "left").withColumn("upper", upper).drop("edges")
 
     column = Window.partitionBy("column_name")
     before = column.orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
+    width = F.zeroifnull(F.col("upper") - F.max("upper").over(before))
     shares_below, areas = [], []
     for rows, total in (("reference_rows", "reference_total"), ("rows", "total")):
         size, below = F.sum(rows).over(column), F.zeroifnull(F.sum(rows).over(before))
-        area = below * (F.col("upper") - F.col("lower")) + F.col(rows) * F.col("upper") - F.col(total)
+        area = below * width + F.col(rows) * F.col("upper") - F.col(total)
         shares_below.append(F.try_divide(below, size))
         areas.append(F.try_divide(area, size))
     gaps = placed.withColumns({"gap": F.abs(shares_below[0] - shares_below[1]), "area": F.abs(areas[0] - areas[1])})
