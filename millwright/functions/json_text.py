@@ -20,7 +20,11 @@ from millwright.functions.numbers import as_column, computed_once, finite
 
 _MARK = "~"
 _SPACE = r"[ \t\r\n]*+"
-_STRING = r'"([^"\\]*+(?:\\.[^"\\]*+)*+)"'
+_CONTENT = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
+_STRING = f'"({_CONTENT})"'
+# The parser refuses very long keys. No wanted key is this long, so such keys are emptied.
+_LONG_KEY_LENGTH = 1000
+_STRING_UNLESS_LONG_KEY = rf'"(?:(?:[^"\\]|\\.){{{_LONG_KEY_LENGTH},}}+(?="{_SPACE}:)|({_CONTENT}))"'
 _INTEGER = r"\A-?[0-9]++\z"
 _OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "malformed"}
 
@@ -45,7 +49,9 @@ def is_empty_object(text: Column) -> Column:
 def parse_object(text: Column, keys: Sequence[str], defaults: Mapping[str, float] | None = None) -> Column:
     """Parse the top-level ``keys`` of the text into a column of its own, for use with ``ParsedObject``."""
     trimmed = F.btrim(text, F.lit(" \t\r\n"))
-    members = F.regexp_replace(trimmed.substr(F.lit(2), F.length(trimmed) - 2), _STRING, f'"{_MARK}$1"')
+    inside, marked = trimmed.substr(F.lit(2), F.length(trimmed) - 2), f'"{_MARK}$1"'
+    members = F.when(F.octet_length(text) < _LONG_KEY_LENGTH, F.regexp_replace(inside, _STRING, marked))
+    members = members.otherwise(F.regexp_replace(inside, _STRING_UNLESS_LONG_KEY, marked))
     opening = "{" + "".join(f'"{_MARK}{key}":{value},' for key, value in (defaults or {}).items())
     edited = F.when(is_empty_object(text), F.lit(opening + '"closed":""}')).when(
         trimmed.startswith("{") & trimmed.endswith("}"), F.concat(F.lit(opening), members, F.lit(',"closed":""}'))

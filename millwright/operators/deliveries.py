@@ -99,7 +99,7 @@ def infer_types(lines: DataFrame) -> DataFrame:
     seen = fields.groupBy("file_id", (F.col("index") + 1).alias("column_no")).agg(
         F.count_if(field != "").alias("value_count"),
         F.count_if(field == "").alias("empty_count"),
-        F.element_at(F.lit(_TYPES_BY_WIDTH), F.max(width)).alias("inferred_type"),
+        F.try_element_at(F.lit(_TYPES_BY_WIDTH), F.max(width)).alias("inferred_type"),
     )
     columns = _header_fields(lines, "column_name").join(seen, ["file_id", "column_no"], "left")
     return columns.fillna(0, ["value_count", "empty_count"])

@@ -7,6 +7,8 @@ typed by ``millwright.operators.deliveries``.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -31,10 +33,15 @@ def read_csv_lines(spark: SparkSession, folder: str, skip: DataFrame | None = No
     if skip is None:
         return _numbered(spark.read.text(str(folder), pathGlobFilter="*.csv"))
     files = listing.select("path", _file_id().alias("file_id"))
-    new_paths = [row.path for row in files.join(skip.select("file_id"), "file_id", "left_anti").collect()]
+    new_paths = [_literally(row.path) for row in files.join(skip.select("file_id"), "file_id", "left_anti").collect()]
     return _numbered(spark.read.text(new_paths)) if new_paths else local_frame(spark, [], TABLES["csv_lines"])
 
 
+def _literally(path: str) -> str:
+    """Spark takes every path as a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def _file_id() -> Column:
     return F.xxhash64("_metadata.file_name")
 

@@ -86,8 +86,9 @@ class StoredTable:
     def version_before(self, request: Request) -> int:
         """The version that the request was applied to; the present one if it has not been."""
         version = self.version
-        applied = self._note(version)["requests"].get(request.name)
-        return applied["version"] - 1 if applied else version
+        while _covers(note := self._note(version), request):
+            version = note["requests"][request.name]["version"] - 1
+        return version
 
     def append(self, rows: DataFrame, request: Request | None = None, onto: int | None = None) -> None:
         """Add the rows, all or none. With ``onto``, fail unless that is still the table's version."""
