@@ -1,10 +1,12 @@
-"""Strict reading of flat JSON records with ``from_json``.
+"""Strict reading of JSON records: top-level keys only, and of a repeated key the last.
 
-On its own ``from_json`` ignores text after the object, reads ``5`` and ``"5"`` into the same string
-and cannot tell an absent key from a null. Three edits to the text close these gaps in one parse:
+Nearly all records are flat objects of numbers and short words. One pattern recognises those, and their
+values are cut out by position. All others go through ``from_json``, which on its own ignores text after
+the object, reads ``5`` and ``"5"`` into the same string and cannot tell an absent key from a null.
+Three edits to the text close these gaps:
 
-* every string, key or value, gets a leading mark, so a value shows whether it was quoted;
-* an unmarked key goes before the last brace, and is seen only if that brace ends the object;
+* every string, key or value, gets inner quotes, so a value shows whether it was quoted;
+* a key without inner quotes goes before the last brace, and is seen only if that brace ends the object;
 * defaults go first, where any later occurrence of their key overrides them.
 """
 
@@ -16,23 +18,24 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from millwright.functions.numbers import as_column, computed_once, finite
+from millwright.functions.costly import computed_once
+from millwright.functions.numbers import as_column, finite
 
-_MARK = "~"
 _SPACE = r"[ \t\r\n]*+"
-_CONTENT = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
-_STRING = f'"({_CONTENT})"'
-# The parser refuses very long keys. No wanted key is this long, so such keys are emptied.
-_LONG_KEY_LENGTH = 1000
-_STRING_UNLESS_LONG_KEY = rf'"(?:(?:[^"\\]|\\.){{{_LONG_KEY_LENGTH},}}+(?="{_SPACE}:)|({_CONTENT}))"'
 _INTEGER = r"\A-?[0-9]++\z"
+_PLAIN_MEMBER = r'"\w{1,99}+": ?(?:-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][-+]?[0-9]++)?+|"[\w .-]*+")'
+_PLAIN_OBJECT = rf"\A\{{{_PLAIN_MEMBER}(?:, ?{_PLAIN_MEMBER})*+\}}{_SPACE}\z"
+_MEMBERS = rf"(?s)\A{_SPACE}\{{(.*)\}}{_SPACE}\z"
+_CONTENT = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
+# Spark's parser refuses very long keys. No wanted key is that long, so their content is not captured.
+_STRING = rf'"(?:(?:[^"\\]|\\.){{1000,}}+(?="{_SPACE}:)|({_CONTENT}))"'
 _OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "malformed"}
 
 
 def base64_text(payload: Column | str) -> Column:
     """The text in a payload; null unless it is padded base64 of valid UTF-8."""
     payload = as_column(payload)
-    well_formed = (F.octet_length(payload) % 4 == 0) & payload.rlike(r"\A[A-Za-z0-9+/]*+={0,2}\z")
+    well_formed = (F.octet_length(payload) % 4 == 0) & payload.rlike(r"\A[\p{Alnum}+/]*+={0,2}\z")
     return F.when(well_formed, F.try_validate_utf8(F.unbase64(payload).cast("string")))
 
 
@@ -47,24 +50,10 @@ def is_empty_object(text: Column) -> Column:
 
 
 def parse_object(text: Column, keys: Sequence[str], defaults: Mapping[str, float] | None = None) -> Column:
-    """Parse the top-level ``keys`` of the text into a column of its own, for use with ``ParsedObject``."""
-    trimmed = F.btrim(text, F.lit(" \t\r\n"))
-    inside, marked = trimmed.substr(F.lit(2), F.length(trimmed) - 2), f'"{_MARK}$1"'
-    members = F.when(F.octet_length(text) < _LONG_KEY_LENGTH, F.regexp_replace(inside, _STRING, marked))
-    members = members.otherwise(F.regexp_replace(inside, _STRING_UNLESS_LONG_KEY, marked))
-    opening = "{" + "".join(f'"{_MARK}{key}":{value},' for key, value in (defaults or {}).items())
-    edited = F.when(is_empty_object(text), F.lit(opening + '"closed":""}')).when(
-        trimmed.startswith("{") & trimmed.endswith("}"), F.concat(F.lit(opening), members, F.lit(',"closed":""}'))
-    )
-    names = [*(_MARK + key for key in keys), "closed", "malformed"]
-    schema = StructType([StructField(name, StringType()) for name in names])
-    return computed_once(F.from_json(F.when(~_has_foreign_infinity(text), edited), schema, _OPTIONS))
-
-
-def _has_foreign_infinity(text: Column) -> Column:
-    """Spark also accepts +Infinity, +INF and -INF, which no JSON writer produces."""
-    suspect = text.contains("+Inf") | text.contains("INF")
-    return suspect & F.regexp_replace(text, _STRING, "").rlike(r"\+Inf|INF")
+    """Parse the ``keys``, which are plain words, into a column of its own, for use with ``ParsedObject``."""
+    defaults = {key: str(value) for key, value in (defaults or {}).items()}
+    plain = F.when(text.rlike(_PLAIN_OBJECT), _cut_out(text, keys, defaults))
+    return computed_once(plain.otherwise(_parse_edited(text, keys, defaults)))
 
 
 class ParsedObject:
@@ -80,7 +69,7 @@ class ParsedObject:
     def string(self, key: str) -> Column:
         """The content of a quoted value."""
         token = self._token(key)
-        return F.when(token.startswith(_MARK), F.substr(token, F.lit(2)))
+        return F.when(token.startswith('"'), token.substr(F.lit(2), F.length(token) - 2))
 
     def number(self, key: str) -> Column:
         """A finite unquoted number."""
@@ -95,19 +84,40 @@ class ParsedObject:
         return F.coalesce(self.string(key), self._digits(key))
 
     def as_text(self, key: str) -> Column:
-        """A string's content, or the JSON of any other value but null."""
-        unmarked = F.regexp_replace(self._token(key), f'"{_MARK}{_STRING[1:]}', '"$1"')
-        return F.coalesce(self.string(key), unmarked)
+        """A string's content, or the text of any other value but null."""
+        return F.coalesce(self.string(key), F.replace(self._token(key), F.lit('\\"')))
 
     def _digits(self, key: str) -> Column:
         token = self._token(key)
         return F.when(token.rlike(_INTEGER), token)
 
     def _token(self, key: str) -> Column:
-        return self._parsed[_MARK + key]
+        return self._parsed[f'"{key}"']
 
 
 def number_object(numbers: Mapping[str, Column]) -> Column:
     """A JSON object of numbers, with NaN as a bare token where ``to_json`` would quote it."""
     members = [F.concat(F.lit(f'"{key}": '), number.cast("string")) for key, number in numbers.items()]
     return F.concat(F.lit("{"), F.concat_ws(", ", *members), F.lit("}"))
+
+
+def _cut_out(text: Column, keys: Sequence[str], defaults: Mapping[str, str]) -> Column:
+    def token(key: str) -> Column:
+        rest = F.substring_index(text, f'"{key}":', -1)
+        value = F.ltrim(F.substring_index(F.substring_index(rest, ",", 1), "}", 1))
+        return F.when(text.contains(f'"{key}":'), value).otherwise(defaults.get(key)).alias(f'"{key}"')
+
+    return F.struct(*map(token, keys), F.lit("").alias("closed"), F.lit(None).cast("string").alias("malformed"))
+
+
+def _parse_edited(text: Column, keys: Sequence[str], defaults: Mapping[str, str]) -> Column:
+    members = F.regexp_replace(F.regexp_extract(text, _MEMBERS, 1), _STRING, r'"\\"$1\\""')
+    opening = "{" + "".join(rf'"\"{key}\"":{value},' for key, value in defaults.items())
+    # Spark also accepts +Infinity, +INF and -INF, which no JSON writer produces.
+    foreign = r"\+Inf|INF"
+    has_foreign_infinity = text.rlike(foreign) & F.regexp_replace(text, _STRING, "").rlike(foreign)
+    edited = F.when(is_empty_object(text), F.lit(opening + '"closed":""}')).when(
+        ~has_foreign_infinity, F.concat(F.lit(opening), members, F.lit(',"closed":""}'))
+    )
+    names = [*(f'"{key}"' for key in keys), "closed", "malformed"]
+    return F.from_json(edited, StructType([StructField(name, StringType()) for name in names]), _OPTIONS)

@@ -16,15 +16,6 @@ def as_column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
-def computed_once(value: Column) -> Column:
-    """The value as a generator of exactly one row.
-
-    Spark copies a column's expression into each filter on it. It cannot do so for a generator, so a
-    costly parse runs once however many conditions use its result.
-    """
-    return F.explode(F.array(value))
-
-
 def all_of(conditions: Iterable[Column]) -> Column:
     """True if every one of the conditions is."""
     return reduce(operator.and_, conditions)
@@ -43,7 +34,8 @@ def is_finite(value: Column | str) -> Column:
 
 def finite(value: Column | str) -> Column:
     """The value, with NaN and infinities turned into null."""
-    return F.when(is_finite(value), as_column(value))
+    value = as_column(value)
+    return F.when(F.abs(value.cast("double")) < math.inf, value)
 
 
 def ratio_or_zero(numerator: Column, denominator: Column) -> Column:

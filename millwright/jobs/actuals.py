@@ -18,7 +18,7 @@ class Actuals:
     def merge(self, reports: DataFrame) -> None:
         """Take in an instalment. Instalments may come in any order, overlap or repeat."""
         self._reports.append_missing(verdicts(reports), ["report_id"])
-        self._actuals.follow(self._reports, summarize_verdicts)
+        self._reports.feed({self._actuals: summarize_verdicts})
 
     def read(self) -> DataFrame:
         """One row per reading, from its latest report."""

@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millwright.functions.risk import grade_code
-from millwright.operators.deliveries import check_files, screen_lines
+from millwright.operators.deliveries import check_headers, screen_lines
 from millwright.operators.joins import lookup_join
 from millwright.operators.reshape import latest_per
 from millwright.schemas import CSV_NAMES, FEATURES, LABEL
-from millwright.session import side_by_side
 from millwright.sources.deliveries import read_csv_lines
 from millwright.sources.stored import StoredTable
 
@@ -52,26 +51,26 @@ class Lake:
             self._catch_up()
 
     def _catch_up(self) -> None:
-        steps = [
-            lambda: self.files.follow(self.raw, check_files),
-            lambda: self.quarantine.follow(self.raw, _unclean),
-            lambda: self.processed.follow(self.raw, _clean),
-        ]
-        side_by_side(self._spark, steps)
-        self.features.follow(self.processed, _features)
+        self.raw.feed({self.files: check_headers})
+        self.raw.feed({self.quarantine: _unclean, self.processed: _clean}, prepare=_screened)
+        self.processed.feed({self.features: _features})
 
 
 def _last_delivered(readings: DataFrame) -> DataFrame:
     return latest_per(readings, ["udi"], DELIVERY_ORDER)
 
 
-def _unclean(lines: DataFrame) -> DataFrame:
-    return screen_lines(lines).where(F.col("reject_reason").isNotNull()).select(*lines.columns, "reject_reason")
+def _screened(lines: DataFrame) -> DataFrame:
+    rejected_text = F.when(F.isnotnull("reject_reason"), F.col("line_text"))
+    return screen_lines(lines).drop("layout").withColumn("line_text", rejected_text)
 
 
-def _clean(lines: DataFrame) -> DataFrame:
-    accepted = screen_lines(lines).where(F.col("reject_reason").isNull())
-    return _last_delivered(accepted.select(*CSV_NAMES, *DELIVERY_ORDER))
+def _unclean(screened: DataFrame) -> DataFrame:
+    return screened.where(F.isnotnull("reject_reason")).drop(*CSV_NAMES)
+
+
+def _clean(screened: DataFrame) -> DataFrame:
+    return _last_delivered(screened.where(F.isnull("reject_reason")).select(*CSV_NAMES, *DELIVERY_ORDER))
 
 
 def _features(readings: DataFrame) -> DataFrame:

@@ -5,13 +5,14 @@ from __future__ import annotations
 import logging
 import math
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from millwright.errors import ModelError
+from millwright.functions.costly import compiled_apart
 from millwright.functions.numbers import sigmoid
 from millwright.schemas import FAMILIES, FEATURES
 
@@ -45,8 +46,7 @@ class Artifact:
         """The probability of failure, from the six feature columns."""
         if self.family == "logistic":
             return sigmoid(F.expr(" + ".join([_literal(self.intercept), *self.terms])))
-        # As one sum, the trees would become a single generated method too large for the JIT compiler.
-        total = F.expr(f"aggregate(array({', '.join(self.terms)}), 0D, (total, leaf) -> total + leaf)")
+        total = compiled_apart(F.expr(_sum_of(self.terms)))
         return total / len(self.terms) if self.family == "forest" else sigmoid(self.intercept + total)
 
     def score(self, rows: DataFrame, name: str = "probability") -> DataFrame:
@@ -86,7 +86,13 @@ def _branch(unvisited: dict[int, Row], node_no: int) -> str:
     if node.feature_no not in range(len(FEATURES)) or node.threshold is None or math.isnan(node.threshold):
         raise ModelError(f"Node {node_no} has no usable split.")
     left, right = _branch(unvisited, node.left_no), _branch(unvisited, node.right_no)
-    return f"CASE WHEN {FEATURES[node.feature_no]} <= {_literal(node.threshold)} THEN {left} ELSE {right} END"
+    return f"if({FEATURES[node.feature_no]} <= {_literal(node.threshold)}, {left}, {right})"
+
+
+def _sum_of(terms: Sequence[str]) -> str:
+    """Added by halves, so that hundreds of trees do not make an expression hundreds of levels deep."""
+    half = len(terms) // 2
+    return f"({_sum_of(terms[:half])} + {_sum_of(terms[half:])})" if half else terms[0]
 
 
 def _finite(number: float | None) -> float:

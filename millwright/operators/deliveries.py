@@ -8,8 +8,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from millwright.functions.costly import compiled_apart, computed_once
 from millwright.functions.csv_text import PLAIN_DECIMAL, SHORT_INTEGER, clean_name, split_fields, typed_field
-from millwright.functions.numbers import all_of, any_of, computed_once
+from millwright.functions.numbers import all_of, any_of
 from millwright.functions.risk import grade_code
 from millwright.operators.joins import lookup_join
 from millwright.schemas import CSV_NAMES, FAILURE_CAUSES, LABEL, READING_TYPES, SENSORS
@@ -26,16 +27,16 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """
     places = [F.nullifzero(F.array_position("names", text)).cast("int").alias(name) for name, text in CSV_NAMES.items()]
     layouts = _headers(lines).select("file_id", F.size("names").alias("width"), F.struct(*places).alias("layout"))
-    split = _split_data_lines(lines, layouts)
     fields = {name: F.try_element_at("fields", F.col("layout")[name]) for name in CSV_NAMES}
-    typed = split.withColumns({name: typed_field(field, READING_TYPES[name]) for name, field in fields.items()})
+    fits = compiled_apart(F.size("fields").eqNullSafe(F.col("width")))
+    picked = _split_data_lines(lines, layouts).withColumns({"fits": fits, **fields})
 
-    unreadable = any_of(F.col(name).isNull() & (field != "") for name, field in fields.items())
-    reason = F.when(~F.size("fields").eqNullSafe(F.col("width")), "field_count").when(unreadable, "bad_number")
-    accepted = F.col("reject_reason").isNull()
-    return typed.withColumn("reject_reason", computed_once(reason)).select(
-        *lines.columns, "layout", "reject_reason", *(F.when(accepted, F.col(name)).alias(name) for name in CSV_NAMES)
-    )
+    values = F.struct(*(typed_field(F.col(name), READING_TYPES[name]).alias(name) for name in CSV_NAMES))
+    unreadable = any_of(F.col("typed")[name].isNull() & (F.col(name) != "") for name in CSV_NAMES)
+    reason = F.when(~F.col("fits"), "field_count").when(unreadable, "bad_number")
+    judged = picked.withColumn("typed", compiled_apart(values)).withColumn("reject_reason", computed_once(reason))
+    masked = judged.withColumn("typed", F.when(F.col("reject_reason").isNull(), F.col("typed")))
+    return masked.select(*lines.columns, "layout", "reject_reason", "typed.*")
 
 
 def delivered(name: str) -> Column:
@@ -54,21 +55,24 @@ def screen_lines(lines: DataFrame) -> DataFrame:
     return parse_lines(lines).withColumn("reject_reason", reason)
 
 
-def check_files(lines: DataFrame) -> DataFrame:
-    """For each file, what its header lacks or adds, how many lines are malformed, and whether it passes."""
-    counts = parse_lines(lines).groupBy("file_id")
-    counts = counts.agg(F.count("*").alias("data_lines"), F.count("reject_reason").alias("malformed_lines"))
+def check_headers(lines: DataFrame) -> DataFrame:
+    """For each file, what its header lacks or adds. A file without a line 1 has no columns."""
     names = F.coalesce("names", F.array())
     missing = F.array_except(F.lit([CSV_NAMES[name] for name in REQUIRED]), names)
-    files = _headers(lines).join(counts, "file_id", "full")
-    report = files.select(
+    files = lines.select("file_id").distinct().join(_headers(lines), "file_id", "left")
+    return files.select(
         "file_id",
         F.array_join(missing, ";").alias("missing_columns"),
         F.size(F.filter(names, lambda name: ~name.isin(*CSV_NAMES.values()))).alias("extra_columns"),
         F.array_contains(names, CSV_NAMES[LABEL]).alias("has_label"),
-        F.zeroifnull("data_lines").alias("data_lines"),
-        F.zeroifnull("malformed_lines").alias("malformed_lines"),
     )
+
+
+def check_files(lines: DataFrame) -> DataFrame:
+    """For each file, the check of its header, how many lines are malformed, and whether it passes."""
+    counts = parse_lines(lines).groupBy("file_id")
+    counts = counts.agg(F.count("*").alias("data_lines"), F.count("reject_reason").alias("malformed_lines"))
+    report = check_headers(lines).join(counts, "file_id", "left").fillna(0, ["data_lines", "malformed_lines"])
     return report.withColumn("passed", (F.col("missing_columns") == "") & (F.col("malformed_lines") == 0))
 
 

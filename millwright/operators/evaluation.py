@@ -38,7 +38,7 @@ def quality(scored: DataFrame, by: Sequence[str], decimals: int | None = None) -
     The AUC is the share of failure and non-failure pairs in the right order, ties counting half. It is
     read off running counts, so no pair is ever formed. With ``decimals`` scores are compared after rounding.
     """
-    score = F.col("probability") if decimals is None else F.round("probability", decimals)
+    score = F.col("probability") if decimals is None else F.floor(F.col("probability") * 10**decimals + 0.5)
     counts = scored.groupBy(*by, score.alias("score")).agg(*outcome_counts(), F.sum("probability").alias("mass"))
     steps = with_running(counts.withColumns(_class_sizes()), by, ["score"], lower=Running("sum", "negatives", "before"))
     groups = steps.groupBy(*by).agg(

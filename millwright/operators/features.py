@@ -39,6 +39,11 @@ def has_finite_sensors() -> Column:
     return all_of(map(is_finite, SENSORS))
 
 
+def with_reading_date(readings: DataFrame) -> DataFrame:
+    """The readings that have a time, with its day as ``reading_date``."""
+    return readings.where(F.isnotnull("recorded_at")).withColumn("reading_date", F.col("recorded_at").cast("date"))
+
+
 def prepare_features(readings: DataFrame, strict: bool = False) -> Prepared:
     """The six features in model order, and the label if there is one. Ids and failure causes never pass.
 

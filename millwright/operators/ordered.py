@@ -24,6 +24,8 @@ Span = Literal["before", "through", "after", "all"]
 
 # Bounds the cuts and the block summaries, which are broadcast.
 MOST_BLOCKS = 65_536
+# Blocks reach their tasks by hash, which evens out only if there are many more blocks than tasks.
+_BLOCKS_PER_TASK = 16
 _SAMPLES_PER_BLOCK = 20
 _BLOCK = "_block"
 _AGGREGATES = {"sum": F.sum, "max": F.max, "min": F.min}
@@ -55,6 +57,7 @@ class OrderedGroups:
 
     def __init__(self, like: DataFrame, by: Sequence[str], order: Sequence[str]):
         self._by, self._order = list(by), list(order)
+        self._block_count = min(_BLOCKS_PER_TASK * shuffle_partitions(like.sparkSession), MOST_BLOCKS)
         self._cuts = self._find_cuts(like.select(*by, *order))
 
     def running(self, rows: DataFrame, **wanted: Running) -> DataFrame:
@@ -72,42 +75,40 @@ class OrderedGroups:
         """Add the ``columns`` of an ordered window, which may look at most ``depth`` rows back."""
         if self._cuts is None:
             return rows.withColumns(dict(columns(Window.partitionBy(*self._by).orderBy(*self._order))))
-        blocks = self._in_blocks(rows)
-        borrowed = self._rows_before_blocks(blocks, rows.columns, depth)
-        extended = blocks.withColumn("_own", F.lit(True)).unionByName(borrowed.withColumn("_own", F.lit(False)))
+        borrowed = self._rows_before_blocks(rows, depth).withColumn("_own", F.lit(False))
+        extended = self._in_blocks(rows).withColumn("_own", F.lit(True)).unionByName(borrowed)
         window = Window.partitionBy(*self._by, _BLOCK).orderBy(*self._order)
         return extended.withColumns(dict(columns(window))).where("_own").drop(_BLOCK, "_own")
 
     def _find_cuts(self, keys: DataFrame) -> DataFrame | None:
         spark = keys.sparkSession
         total, largest = keys.groupBy(*self._by).count().agg(F.sum("count"), F.max("count")).first()
-        block_count = min(4 * shuffle_partitions(spark), MOST_BLOCKS)
-        block_rows = max(hot_group_rows(spark), math.ceil((total or 0) / block_count))
-        if (largest or 0) <= 2 * block_rows:
+        too_large = max(hot_group_rows(spark), (total or 0) / shuffle_partitions(spark) / 2)
+        if (largest or 0) <= too_large:
             return None
+        block_rows = math.ceil(max(hot_group_rows(spark) / _BLOCKS_PER_TASK, total / self._block_count))
         step = min(_SAMPLES_PER_BLOCK, block_rows)
         place = F.row_number().over(Window.partitionBy(*self._by).orderBy(*self._order))
         sample = keys.sample(step / block_rows, seed=0).withColumn("_place", place)
         cuts = sample.where(F.col("_place") % step == 0).groupBy(F.struct(*self._by).alias("_key"))
         return materialize(cuts.agg(F.sort_array(F.collect_list(F.struct(*self._order))).alias("_cuts")))
 
-    def _in_blocks(self, rows: DataFrame) -> DataFrame:
-        """A row's block is the number of cuts at or before it, found by bisection; null in an uncut group."""
-        position = F.struct(*self._order)
-        strides = F.lit([2**bit for bit in reversed(range(MOST_BLOCKS.bit_length()))])
-
-        def advance(found: Column, stride: Column) -> Column:
-            return F.when(F.try_element_at("_cuts", found + stride) <= position, found + stride).otherwise(found)
-
-        block = F.when(F.col("_cuts").isNotNull(), F.aggregate(strides, F.lit(0), advance))
-        return _attach(rows, self._cuts, self._by).select(*rows.columns, block.alias(_BLOCK))
+    def _in_blocks(self, rows: DataFrame, how: str = "left") -> DataFrame:
+        """Add each row's block: the number of cuts at or before it. An inner join keeps the cut groups only."""
+        position, found = F.struct(*self._order), F.col(_BLOCK)
+        placed = _attach(rows, self._cuts, self._by, how).withColumn(_BLOCK, F.lit(0))
+        # A bisection in plain steps stays in generated code, where the cuts are not copied for each row.
+        for stride in (2**bit for bit in reversed(range(self._block_count.bit_length()))):
+            passed = F.get("_cuts", found + (stride - 1)) <= position
+            placed = placed.withColumn(_BLOCK, found + F.when(passed, stride).otherwise(0))
+        return placed.drop("_cuts")
 
     def _windows(self, by: Sequence[str], wanted: Mapping[str, Running]) -> dict[str, Column]:
         return {name: run.aggregate().over(_frame(by, self._order, run.span)) for name, run in wanted.items()}
 
     def _running_in_blocks(self, rows: DataFrame, wanted: Mapping[str, Running]) -> DataFrame:
-        blocks, piece = self._in_blocks(rows), [*self._by, _BLOCK]
-        totals = blocks.where(F.col(_BLOCK).isNotNull()).groupBy(*piece)
+        piece = [*self._by, _BLOCK]
+        totals = self._in_blocks(rows, "inner").groupBy(*piece)
         totals = totals.agg(*(run.aggregate().alias(name) for name, run in wanted.items()))
         outside, merged = [], {}
         for name, run in wanted.items():
@@ -116,19 +117,19 @@ class OrderedGroups:
             merge = F.coalesce if run.span == "all" else _MERGES[run.how]
             merged[name] = merge(F.col("_outside")[name], F.col(name))
         carried = totals.select(F.struct(*piece).alias("_key"), F.struct(*outside).alias("_outside"))
-        inside = blocks.withColumns(self._windows(piece, wanted))
+        inside = self._in_blocks(rows).withColumns(self._windows(piece, wanted))
         return _attach(inside, carried, piece).withColumns(merged).drop(_BLOCK, "_outside")
 
-    def _rows_before_blocks(self, blocks: DataFrame, columns: Sequence[str], depth: int) -> DataFrame:
+    def _rows_before_blocks(self, rows: DataFrame, depth: int) -> DataFrame:
         """Copies of the ``depth`` rows that precede each block, labelled with that block."""
         from_end = F.row_number().over(Window.partitionBy(*self._by, _BLOCK).orderBy(*map(F.desc, self._order)))
-        ranked = blocks.where(F.col(_BLOCK).isNotNull()).withColumn("_from_end", from_end)
+        ranked = self._in_blocks(rows, "inner").withColumn("_from_end", from_end)
         # However large a group is, only ``depth`` rows of each block go on.
         across = Window.partitionBy(*self._by).orderBy(*self._order)
         tails = ranked.where(F.col("_from_end") <= depth).select(
             _BLOCK,
             (F.lag(_BLOCK).over(across) != F.col(_BLOCK)).alias("_first_of_block"),
-            F.collect_list(F.struct(*columns)).over(across.rowsBetween(-depth, -1)).alias("_earlier"),
+            F.collect_list(F.struct(*rows.columns)).over(across.rowsBetween(-depth, -1)).alias("_earlier"),
         )
         return tails.where("_first_of_block").select(_BLOCK, F.inline("_earlier"))
 
@@ -150,9 +151,9 @@ def with_row_number(rows: DataFrame, order: Sequence[Column | str], name: str) -
     return numbered.select(*rows.columns, (F.col(name) + F.col("_shift")).alias(name))
 
 
-def _attach(rows: DataFrame, per_block: DataFrame, key: Sequence[str]) -> DataFrame:
+def _attach(rows: DataFrame, per_block: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
     same = [F.col(name).eqNullSafe(F.col("_key")[name]) for name in key]
-    return rows.join(F.broadcast(per_block), same, "left").drop("_key")
+    return rows.join(F.broadcast(per_block), same, how).drop("_key")
 
 
 def _frame(by: Sequence[str], order: Sequence[str], span: Span) -> WindowSpec:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millwright.functions.numbers import finite
+from millwright.operators.features import with_reading_date
 from millwright.operators.ordered import Running, with_running
 from millwright.operators.reshape import rows_of
 from millwright.schemas import FLAGS, SENSORS
@@ -72,14 +73,17 @@ def first_readings(readings: DataFrame, count: int = 5) -> DataFrame:
 
 def daily_quantiles(readings: DataFrame, rank_error: float = 0.002) -> DataFrame:
     """Each sensor's daily count, extremes and approximate quantiles, from sketches that tasks merge."""
-    dated = readings.where(F.col("recorded_at").isNotNull())
-    records = [{"column_name": F.lit(name), "value": finite(name).cast("double")} for name in SENSORS]
-    values = dated.select(F.col("recorded_at").cast("date").alias("reading_date"), rows_of(records))
-    quantiles = F.percentile_approx("value", list(QUANTILES.values()), round(1 / rank_error))
-    days = values.where(F.col("value").isNotNull()).groupBy("reading_date", "column_name")
-    return days.agg(
-        F.count("*").alias("value_count"),
-        F.min("value").alias("min_value"),
-        F.max("value").alias("max_value"),
-        *(quantiles[index].alias(name) for index, name in enumerate(QUANTILES)),
-    )
+
+    def summary(sensor: str) -> Column:
+        value = finite(sensor).cast("double")
+        quantiles = F.percentile_approx(value, list(QUANTILES.values()), round(1 / rank_error))
+        return F.struct(
+            F.lit(sensor).alias("column_name"),
+            F.count(value).alias("value_count"),
+            F.min(value).alias("min_value"),
+            F.max(value).alias("max_value"),
+            *(quantiles[index].alias(name) for index, name in enumerate(QUANTILES)),
+        )
+
+    days = with_reading_date(readings).groupBy("reading_date").agg(F.array(*map(summary, SENSORS)).alias("sensors"))
+    return days.select("reading_date", F.inline_outer("sensors")).where(F.col("value_count") > 0)

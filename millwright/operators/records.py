@@ -7,6 +7,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millwright.functions.costly import compiled_apart, computed_once
 from millwright.functions.json_text import (
     ParsedObject,
     base64_text,
@@ -15,7 +16,7 @@ from millwright.functions.json_text import (
     parse_object,
     to_base64,
 )
-from millwright.functions.numbers import any_of, computed_once
+from millwright.functions.numbers import any_of
 from millwright.functions.risk import grade_code
 from millwright.operators.deliveries import delivered, parse_lines
 from millwright.schemas import FEATURE_KEYS, READING_TYPES, SENSORS, UNKNOWN_ID
@@ -44,7 +45,7 @@ def encode_lines(lines: DataFrame) -> DataFrame:
         *lines.columns,
         reason.alias("reject_reason"),
         F.when(reason.isNull(), udi.cast("string")).alias("record_key"),
-        F.when(reason.isNull(), to_base64(number_object(numbers))).alias("payload"),
+        compiled_apart(F.when(reason.isNull(), to_base64(number_object(numbers)))).alias("payload"),
     )
 
 

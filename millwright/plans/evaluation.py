@@ -17,7 +17,7 @@ from millwright.models.artifacts import read_artifacts
 from millwright.models.assessment import compare_artifacts, disagreements, judged
 from millwright.operators import evaluation
 from millwright.operators.actuals import with_actuals
-from millwright.operators.features import labelled_readings
+from millwright.operators.features import labelled_readings, with_reading_date
 from millwright.plans.plant import NOW, new_store, registry
 from millwright.schemas import FLEET_MODEL, PRODUCTION, STAGING
 from millwright.session import work_folder
@@ -49,8 +49,7 @@ def compare_production_staging(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roc_auc_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Production model's daily ROC AUC, to within 0.005."""
-    readings = read_table(spark, data_dir, "sensor_readings")
-    dated = readings.withColumn("reading_date", F.col("recorded_at").cast("date")).dropna(subset="reading_date")
+    dated = with_reading_date(read_table(spark, data_dir, "sensor_readings"))
     scored = registry(spark, data_dir).load(FLEET_MODEL).model.score(labelled_readings(dated, keep=["reading_date"]))
     return evaluation.estimate_auc(judged(scored), ["reading_date"])
 

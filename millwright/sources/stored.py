@@ -7,8 +7,11 @@ the cost of a write follows the change and not the table. Earlier commits stay a
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Mapping, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -17,6 +20,7 @@ from millwright.errors import InputError
 from millwright.operators.joins import in_range_of
 from millwright.operators.reshape import latest_per
 from millwright.schemas import TIMESTAMP_FORMAT
+from millwright.session import cached, side_by_side
 from millwright.sources.folders import COMMIT, Folder
 from millwright.sources.tables import local_frame
 
@@ -122,12 +126,21 @@ class StoredTable:
         """Make the rows the table's whole content."""
         self._write(rows, request, None, replace=True)
 
-    def follow(self, source: StoredTable, transform: Transform) -> None:
-        """Append the transform of whatever was written to ``source`` since the last call."""
-        name, newest = f"follow {source.path.rsplit('/', 1)[-1]}", source.version
-        done = self._note(self.version)["requests"].get(name, {"sequence": 0})["sequence"]
-        if newest > done:
-            self.append(transform(source._commits(done + 1, newest).drop(COMMIT)), Request(name, newest))
+    def feed(self, followers: Mapping[StoredTable, Transform], prepare: Transform | None = None) -> None:
+        """Append to each follower its transform of whatever it has not yet seen of this table.
+
+        ``prepare`` is a first step that the followers share, and that is computed once for them.
+        """
+        request = Request("follow", self.version)
+        behind = defaultdict(list)
+        for table, transform in followers.items():
+            seen = table._note(table.version)["requests"].get(request.name, {"sequence": 0})["sequence"]
+            if seen < request.sequence:
+                behind[seen].append((table, transform))
+        for seen, tables in behind.items():
+            unseen = self._commits(seen + 1, request.sequence).drop(COMMIT)
+            with cached(prepare(unseen)) if prepare else nullcontext(unseen) as rows:
+                side_by_side(self.spark, [partial(table.append, step(rows), request) for table, step in tables])
 
     def _write(self, rows: DataFrame, request: Request | None, onto: int | None, replace: bool) -> None:
         present = self.version

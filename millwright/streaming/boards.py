@@ -16,6 +16,7 @@ from millwright.functions.numbers import finite
 from millwright.functions.risk import risk_band
 from millwright.functions.statistics import is_distant
 from millwright.operators.distances import VALUE, jensen_shannon_per, value_counts
+from millwright.operators.features import with_reading_date
 from millwright.operators.history import last_readings, next_features, timeline
 from millwright.operators.joins import in_range_of
 from millwright.operators.logs import overview
@@ -113,5 +114,5 @@ class CategoryDriftBoard(Board):
             scores = jensen_shannon_per("reading_date", known, days)
             self.board.append(scores.withColumn("drifted", is_distant("score")), request)
 
-        dated = readings.withColumn("reading_date", F.col("recorded_at").cast("date")).dropna(subset="reading_date")
+        dated = with_reading_date(readings)
         return self._for_each_batch(value_counts(dated, columns, ["reading_date"]), update, "update")
