@@ -36,9 +36,13 @@ class Partition:
         """Where the 'train', 'test' or 'stream' set lies."""
         return f"{self.folder}/{SET_FILES[name]}"
 
+    def load(self, name: str) -> DataFrame:
+        """The readings of one set."""
+        return load_readings(self._spark, self.path(name))
+
     def read(self) -> DataFrame:
-        """The rows of all three sets, with their ``split_name``."""
-        sets = [load_readings(self._spark, self.path(name)).withColumn("split_name", F.lit(name)) for name in SET_FILES]
+        """The readings of all three sets, with their ``split_name``."""
+        sets = [self.load(name).withColumn("split_name", F.lit(name)) for name in SET_FILES]
         return reduce(DataFrame.unionByName, sets)
 
     def malformed(self) -> DataFrame:

@@ -35,7 +35,9 @@ def promote(store: Store, winners: DataFrame, request: Request, now: datetime |
     return decisions.drop("source_path")
 
 
-def roll_back(store: Store, request: Request, models: DataFrame | None = None, now: datetime | None = None) -> DataFrame:
+def roll_back(
+    store: Store, request: Request, models: DataFrame | None = None, now: datetime | None = None
+) -> DataFrame:
     """Return the ``models``, by default all, to the earlier version that was promoted last.
 
     Returns the decisions. Repeating the request returns them again and rolls back no further.

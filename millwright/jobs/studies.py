@@ -57,7 +57,8 @@ def early_stopping_curve(store: Store, train: DataFrame, validation: DataFrame,
         {"round_no": round_no, "validation_rows": held.count, "validation_loss": loss, "is_best": round_no == best}
         for round_no, loss in enumerate(losses[:last], 1)
     ]
-    return local_frame(store.spark, rows, "round_no int, validation_rows bigint, validation_loss double, is_best boolean")
+    schema = "round_no int, validation_rows bigint, validation_loss double, is_best boolean"
+    return local_frame(store.spark, rows, schema)
 
 
 def rank_features(store: Store, readings: DataFrame) -> DataFrame:

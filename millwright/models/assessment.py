@@ -83,7 +83,8 @@ def compare_artifacts(artifacts: Sequence[Artifact], rows: DataFrame) -> DataFra
     names = [{"model_no": no, "artifact_path": each.path, "family": each.family} for no, each in enumerate(artifacts)]
     models = local_frame(rows.sparkSession, names, "model_no int, artifact_path string, family string")
     probabilities = F.array(*(each.probability() for each in artifacts)).cast("array<double>")
-    scored = rows.withColumn("all", probabilities).select(LABEL, F.posexplode_outer("all").alias("model_no", "probability"))
+    wide = rows.withColumn("probabilities", probabilities)
+    scored = wide.select(LABEL, F.posexplode_outer("probabilities").alias("model_no", "probability"))
     measured = models.join(quality(judged(scored), ["model_no"], _COMPARED_DECIMALS), "model_no", "left")
     counted = [*OUTCOMES, "recall", "f1"]
     return measured.fillna(0, counted).select("artifact_path", "family", *counted, "mean_probability", "roc_auc")

@@ -5,23 +5,27 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millwright.models.grid import Edges, cell_counts, find_edges
 from millwright.operators.manifests import fingerprint
 from millwright.operators.splits import stable_split
 from millwright.schemas import FEATURES, LABEL
-from millwright.session import cached
+from millwright.session import cached, materialize
 
 SEED = 42
 HOLDOUT_SHARES = {"fit": 0.8, "validation": 0.2}
 # A learner runs hundreds of short stages, so a partition must be worth a task, yet fit in its memory.
 FEWEST_ROWS_PER_TASK, MOST_ROWS_PER_TASK = 25_000, 1_000_000
+# Below this too few rows share a grid cell for the grid to pay.
+GRID_ABOVE_ROWS = 500_000
 
 
-@dataclass(frozen=True)
+@dataclass
 class Examples:
     """Rows with finite ``features`` and a 0/1 label. ``version`` changes whenever their values do."""
 
@@ -30,6 +34,8 @@ class Examples:
     count: int
     failures: int
     version: str
+    _cells: tuple[DataFrame, Edges] | None = field(default=None, init=False, repr=False)
+    _lock: Lock = field(default_factory=Lock, init=False, repr=False)
 
     @classmethod
     def of(cls, rows: DataFrame, features: Sequence[str] = FEATURES) -> Examples:
@@ -44,20 +50,35 @@ class Examples:
 
     def hold_out(self) -> tuple[Examples, Examples]:
         """Rows to fit and rows to validate on, so that tuning never looks at test rows."""
-        side = stable_split(self.rows.columns, HOLDOUT_SHARES, SEED)
-        fit, validation = (Examples.of(self.rows.where(side == name), self.features) for name in HOLDOUT_SHARES)
-        return fit, validation
+        fitting, validation = self.rows.where(~held_out(self.rows)), self.rows.where(held_out(self.rows))
+        return Examples.of(fitting, self.features), Examples.of(validation, self.features)
+
+    def for_trees(self) -> tuple[DataFrame, Edges | None]:
+        """The rows; or if there are very many, their grid cells and the grid, computed once for all fits."""
+        if self.count <= GRID_ABOVE_ROWS:
+            return self.rows, None
+        with self._lock:
+            if self._cells is None:
+                edges = find_edges(self.rows, self.features)
+                self._cells = materialize(_laid_out(materialize(cell_counts(self.rows, edges)))), edges
+        return self._cells
+
+
+def held_out(rows: DataFrame) -> Column:
+    """True for the fifth of the training rows that is kept for validation."""
+    return stable_split(rows.columns, HOLDOUT_SHARES, SEED) == "validation"
 
 
 @contextmanager
 def cached_examples(rows: DataFrame, features: Sequence[str] = FEATURES) -> Iterator[Examples]:
-    """The rows as examples that stay cached for the block.
+    """The rows as examples that stay cached for the block."""
+    with cached(_laid_out(rows)) as placed:
+        yield Examples.of(placed, features)
+
 
-    Their values decide their partition and order, so the same rows and seed give the same model,
-    however the input was laid out.
-    """
+def _laid_out(rows: DataFrame) -> DataFrame:
+    """Values decide partition and order, so the same rows and seed give the same model from any input files."""
     count = rows.count()
     cores = rows.sparkSession.sparkContext.defaultParallelism
     partitions = max(1, min(cores, count // FEWEST_ROWS_PER_TASK), math.ceil(count / MOST_ROWS_PER_TASK))
-    with cached(rows.repartition(partitions, F.xxhash64(*rows.columns)).sortWithinPartitions(*rows.columns)) as placed:
-        yield Examples.of(placed, features)
+    return rows.repartition(partitions, F.xxhash64(*rows.columns)).sortWithinPartitions(*rows.columns)

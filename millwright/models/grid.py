@@ -1,0 +1,51 @@
+"""A grid over the features, which bounds what tree learners have to read however many rows there are.
+
+Spark's trees split only between bins of each feature, yet pass over every row hundreds of times. Rows
+of one class that fall in the same bins are alike to them, so one weighted row can stand for all. With
+16 bins, five sensors, three grades and two classes there are at most 6.3 million such rows.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from millwright.functions.costly import compiled_apart
+from millwright.schemas import LABEL
+
+Edges = Mapping[str, Sequence[float]]
+
+COPIES = "_copies"
+# Most edges follow the failures, or the ranges in which they occur would share one bin.
+_EDGES_PER_CLASS = {0: 3, 1: 12}
+
+
+def find_edges(rows: DataFrame, features: Sequence[str]) -> Edges:
+    """The bin edges of each feature: approximate quantiles of both classes, from one pass."""
+
+    def quantiles(name: str, label: int, count: int) -> Column:
+        shares = [step / (count + 1) for step in range(1, count + 1)]
+        return F.percentile_approx(F.when(F.col(LABEL) == label, F.col(name).cast("double")), shares, 1000)
+
+    both = [F.concat(*(quantiles(name, *each) for each in _EDGES_PER_CLASS.items())) for name in features]
+    return {name: sorted(set(edges)) for name, edges in zip(features, rows.agg(*both).first())}
+
+
+def bin_number(name: str, edges: Sequence[float]) -> Column:
+    """How many of the edges lie below the feature's value."""
+
+    def bisect(low: int, high: int) -> str:
+        middle = (low + high) // 2
+        if low == high:
+            return str(low)
+        return f"if({name} <= {edges[middle]!r}D, {bisect(low, middle)}, {bisect(middle + 1, high)})"
+
+    return compiled_apart(F.expr(bisect(0, len(edges))))
+
+
+def cell_counts(rows: DataFrame, edges: Edges) -> DataFrame:
+    """One row per class and occupied cell, with bin numbers for features and the number of rows as ``COPIES``."""
+    binned = rows.select(*(bin_number(name, values).alias(name) for name, values in edges.items()), LABEL)
+    return binned.groupBy(*binned.columns).agg(F.count("*").alias(COPIES))

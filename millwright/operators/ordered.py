@@ -57,8 +57,13 @@ class OrderedGroups:
 
     def __init__(self, like: DataFrame, by: Sequence[str], order: Sequence[str]):
         self._by, self._order = list(by), list(order)
-        self._block_count = min(_BLOCKS_PER_TASK * shuffle_partitions(like.sparkSession), MOST_BLOCKS)
-        self._cuts = self._find_cuts(like.select(*by, *order))
+        self._cuts, self._most_cuts = None, 0
+        spark = like.sparkSession
+        total, largest = like.groupBy(*by).count().agg(F.sum("count"), F.max("count")).first()
+        if total and largest > max(hot_group_rows(spark), total / shuffle_partitions(spark) / 2):
+            block_count = min(_BLOCKS_PER_TASK * shuffle_partitions(spark), MOST_BLOCKS)
+            block_rows = math.ceil(max(hot_group_rows(spark) / 4, total / block_count))
+            self._cuts, self._most_cuts = self._find_cuts(like, block_rows), largest // block_rows
 
     def running(self, rows: DataFrame, **wanted: Running) -> DataFrame:
         """Add running aggregates."""
@@ -80,16 +85,10 @@ class OrderedGroups:
         window = Window.partitionBy(*self._by, _BLOCK).orderBy(*self._order)
         return extended.withColumns(dict(columns(window))).where("_own").drop(_BLOCK, "_own")
 
-    def _find_cuts(self, keys: DataFrame) -> DataFrame | None:
-        spark = keys.sparkSession
-        total, largest = keys.groupBy(*self._by).count().agg(F.sum("count"), F.max("count")).first()
-        too_large = max(hot_group_rows(spark), (total or 0) / shuffle_partitions(spark) / 2)
-        if (largest or 0) <= too_large:
-            return None
-        block_rows = math.ceil(max(hot_group_rows(spark) / _BLOCKS_PER_TASK, total / self._block_count))
+    def _find_cuts(self, like: DataFrame, block_rows: int) -> DataFrame:
         step = min(_SAMPLES_PER_BLOCK, block_rows)
         place = F.row_number().over(Window.partitionBy(*self._by).orderBy(*self._order))
-        sample = keys.sample(step / block_rows, seed=0).withColumn("_place", place)
+        sample = like.select(*self._by, *self._order).sample(step / block_rows, seed=0).withColumn("_place", place)
         cuts = sample.where(F.col("_place") % step == 0).groupBy(F.struct(*self._by).alias("_key"))
         return materialize(cuts.agg(F.sort_array(F.collect_list(F.struct(*self._order))).alias("_cuts")))
 
@@ -98,7 +97,7 @@ class OrderedGroups:
         position, found = F.struct(*self._order), F.col(_BLOCK)
         placed = _attach(rows, self._cuts, self._by, how).withColumn(_BLOCK, F.lit(0))
         # A bisection in plain steps stays in generated code, where the cuts are not copied for each row.
-        for stride in (2**bit for bit in reversed(range(self._block_count.bit_length()))):
+        for stride in (2**bit for bit in reversed(range(self._most_cuts.bit_length()))):
             passed = F.get("_cuts", found + (stride - 1)) <= position
             placed = placed.withColumn(_BLOCK, found + F.when(passed, stride).otherwise(0))
         return placed.drop("_cuts")

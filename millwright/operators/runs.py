@@ -41,7 +41,8 @@ def newest_champions(runs: DataFrame, experiments: DataFrame) -> DataFrame:
 
 def best_trials(runs: DataFrame) -> DataFrame:
     """The trial with the highest ROC AUC in each search, and its parameters. Ties go to the earliest."""
-    trials = _finished(runs, "trial").withColumn("roc_auc", logged_metric("roc_auc")).dropna(subset=["family", "roc_auc"])
+    trials = _finished(runs, "trial").withColumn("roc_auc", logged_metric("roc_auc"))
+    trials = trials.dropna(subset=["family", "roc_auc"])
     best = F.min_by(F.struct("run_id", "roc_auc", "params"), F.struct(-F.col("roc_auc"), "started_at", "run_id"))
     searches = trials.groupBy("flow_id", "family").agg(F.count("*").alias("trial_count"), best.alias("best"))
     winners = searches.select("flow_id", "family", "trial_count", "best.*")

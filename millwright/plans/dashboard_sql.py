@@ -55,7 +55,8 @@ GROUP BY 1"""
 RISK_CREEP_PER_MACHINE = """
 WITH bins AS (
     SELECT machine_id, time_bucket(INTERVAL 5 MINUTE, scored_at) AS bin, avg(probability) AS risk
-    FROM (SELECT DISTINCT * FROM prediction_records) WHERE machine_id IS NOT NULL AND isfinite(probability) GROUP BY ALL)
+    FROM (SELECT DISTINCT * FROM prediction_records) WHERE machine_id IS NOT NULL AND isfinite(probability)
+    GROUP BY ALL)
 SELECT machine_id, count(*) AS bin_count, min(bin) AS first_bin, max(bin) AS last_bin, avg(risk) AS mean_risk,
     if(bin_count >= 3, regr_slope(risk, epoch(bin - TIMESTAMP '2025-01-01') / 86400), NULL) AS slope_per_day
 FROM bins GROUP BY machine_id"""

@@ -16,7 +16,8 @@ def _typed(name: str) -> str:
     if kind == "string":
         return field
     value = f"try_cast({field} AS DOUBLE)" if kind == "double" else f"try_cast(split_part({field}, '.', 1) AS {kind})"
-    return rf"CASE WHEN regexp_full_match({field}, '-?[0-9]+(\.[0-9]+)?') AND isfinite({value}::DOUBLE) THEN {value} END"
+    is_plain = rf"regexp_full_match({field}, '-?[0-9]+(\.[0-9]+)?')"
+    return f"CASE WHEN {is_plain} AND isfinite({value}::DOUBLE) THEN {value} END"
 
 
 def _sent(name: str) -> str:

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from millwright.functions.numbers import is_finite
 from millwright.functions.times import within
 from millwright.jobs import monitoring
+from millwright.jobs.partition import partition_lines
 from millwright.operators import drift, predictions
 from millwright.plans import plant
-from millwright.schemas import PRODUCTION
+from millwright.schemas import CSV_NAMES, PRODUCTION
 from millwright.session import work_folder
 from millwright.sources.tables import read_table
 
@@ -67,6 +68,12 @@ def drift_report_per_machine(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift.full_report(*_machine_sides(spark, data_dir), _MACHINE)
 
 
+def drift_between_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The full drift report of the test set against the train set. A fair split shows next to none."""
+    partition = partition_lines(read_table(spark, data_dir, "csv_lines"), work_folder(spark, "partition"))
+    return drift.full_report(partition.load("train"), partition.load("test"), columns=list(CSV_NAMES))
+
+
 def prediction_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each Production model's output has moved since training."""
     stored = read_table(spark, data_dir, "prediction_records")

@@ -22,7 +22,8 @@ BATCH_INFERENCE = f"""
 WITH RECURSIVE {FLEET_MODELS},
 models AS (SELECT * FROM fleet_models WHERE stage = 'Production'),
 inputs AS (
-    SELECT DISTINCT *, udi AS id, coalesce({GRADE_CODE}, 0) AS type_encoded FROM sensor_readings WHERE {FINITE_SENSORS}),
+    SELECT DISTINCT *, udi AS id, coalesce({GRADE_CODE}, 0) AS type_encoded
+    FROM sensor_readings WHERE {FINITE_SENSORS}),
 {SCORES}
 SELECT udi, machine_id, recorded_at AS event_ts, version_no, (p > 0.5)::INT AS prediction, round(p, 4) AS probability,
     if(p > 0.5, 'Danger', 'Normal') AS status

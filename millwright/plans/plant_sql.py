@@ -58,7 +58,8 @@ scores AS (
 def json_number(key: str) -> str:
     """The finite unquoted number under a key of the JSON column ``doc``."""
     value = f"try_cast(doc ->> '{key}' AS DOUBLE)"
-    return f"CASE WHEN json_type(doc, '{key}') IN ('BIGINT', 'UBIGINT', 'DOUBLE') AND isfinite({value}) THEN {value} END"
+    is_number = f"json_type(doc, '{key}') IN ('BIGINT', 'UBIGINT', 'DOUBLE')"
+    return f"CASE WHEN {is_number} AND isfinite({value}) THEN {value} END"
 
 
 PREDICTION_LINES = f"""
@@ -67,7 +68,8 @@ documents_logged AS (
     FROM scorer_logs WHERE contains(message, 'PREDICTION: ')),
 prediction_lines AS (
     SELECT log_id, log_ts,
-        CASE WHEN json_type(doc, 'input_id') IN ('VARCHAR', 'BIGINT', 'UBIGINT') THEN doc ->> 'input_id' END AS input_id,
+        CASE WHEN json_type(doc, 'input_id') IN ('VARCHAR', 'BIGINT', 'UBIGINT')
+             THEN doc ->> 'input_id' END AS input_id,
         CASE WHEN json_type(doc, 'prediction') IN ('BIGINT', 'UBIGINT')
              THEN try_cast(doc ->> 'prediction' AS INT) END AS prediction,
         {json_number("probability")} AS probability,

@@ -120,7 +120,8 @@ SELECT model_name, version_no, stage AS stage_before,
         AS stage_after,
     events + (stage_after <> stage_before)::INT AS event_count
 FROM versions
-JOIN (SELECT model_name, version_no, count(*) AS events FROM stage_events GROUP BY ALL) USING (model_name, version_no)"""
+JOIN (SELECT model_name, version_no, count(*) AS events FROM stage_events GROUP BY ALL)
+    USING (model_name, version_no)"""
 
 ROLLBACK_PRODUCTION = f"""
 WITH {_ROLLBACKS}
@@ -151,6 +152,7 @@ trained AS (
     GROUP BY ALL)
 SELECT model_name, drift_score, coalesce(drift_score > 0.3, false) AS drift_due, earlier_recall, recent_recall,
     coalesce(recent_recall < earlier_recall, false) AS performance_due, last_trained_at,
-    coalesce(last_trained_at <= '2025-01-08', true) AS cadence_due, drift_due OR performance_due OR cadence_due AS retrain
+    coalesce(last_trained_at <= '2025-01-08', true) AS cadence_due,
+    drift_due OR performance_due OR cadence_due AS retrain
 FROM (SELECT DISTINCT model_name FROM stage_events)
 LEFT JOIN drift USING (model_name) LEFT JOIN recalls USING (model_name) LEFT JOIN trained USING (model_name)"""

@@ -3,15 +3,21 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from millwright.functions.times import within
+from millwright.jobs.partition import partition_lines
+from millwright.jobs.publish import Outbox
 from millwright.jobs.registry import move_version, register
 from millwright.jobs.training import fit_model
 from millwright.models.serving import Registry
+from millwright.operators.deliveries import parse_lines
+from millwright.operators.evaluation import threshold_metrics
 from millwright.plans import plant
-from millwright.schemas import FEATURES, FLEET_MODEL, PRODUCTION, STAGING
+from millwright.schemas import FEATURES, FLEET_MODEL, LABEL, PRODUCTION, STAGING
 from millwright.session import work_folder
 from millwright.sources.archive import archive_inventory
+from millwright.sources.deliveries import read_csv_lines
 from millwright.sources.streams import read_stream, stream_table
 from millwright.sources.tables import read_table
 from millwright.streaming.archive import Archiver
@@ -119,5 +125,18 @@ def train_then_serve_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return scorer.read().select("seq_no", "input_id", "probability", "prediction").distinct()
 
 
+def replay_stream_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live path end to end: the stream set's CSV is published and scored, then held against its own labels."""
+    partition = partition_lines(read_table(spark, data_dir, "csv_lines"), work_folder(spark, "partition"))
+    lines = read_csv_lines(spark, partition.path("stream"))
+    outbox, scorer = Outbox(spark, work_folder(spark, "outbox")), Scorer(spark, work_folder(spark, "scorer"))
+    outbox.publish_lines(lines)
+    scorer.start(outbox.stream(), plant.registry(spark, data_dir), FLEET_MODEL).awaitTermination()
+
+    labels = parse_lines(lines).where(F.col(LABEL).isin(0, 1))
+    sent = outbox.records.read().join(labels, ["file_id", "line_no"]).select("seq_no", F.col(LABEL).alias("actual"))
+    return threshold_metrics(scorer.read().join(sent, "seq_no", "left"), ["model_name", "version_no"])
+
+
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_table(spark, data_dir, "stream_records")

@@ -41,7 +41,7 @@ def broadcast_bytes(spark: SparkSession) -> int:
 
 def hot_group_rows(spark: SparkSession) -> int:
     """The number of rows up to which a key or group is never worth splitting over several tasks."""
-    return int(spark.conf.get(HOT_GROUP_ROWS, "50000"))
+    return int(spark.conf.get(HOT_GROUP_ROWS, "100000"))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

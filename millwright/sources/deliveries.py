@@ -28,7 +28,7 @@ def read_csv_lines(spark: SparkSession, folder: str, skip: DataFrame | None = No
     ``file_id`` is in ``skip`` are not opened.
     """
     listing = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(Folder(spark, folder).require())
-    if not listing.inputFiles():
+    if listing.select("path").isEmpty():
         raise InputError(f"No CSV files in {folder}")
     if skip is None:
         return _numbered(spark.read.text(str(folder), pathGlobFilter="*.csv"))

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
+from itertools import count
 from typing import Any
 
 from py4j.protocol import Py4JJavaError
@@ -46,10 +48,18 @@ class Folder:
         with closing(self._files.create(self._entry(name), False)) as stream:
             stream.write(bytearray(json.dumps(content).encode()))
 
+    def size_bytes(self) -> int:
+        """The size of all files under the path."""
+        return self._files.getContentSummary(self._root).getLength()
+
     def last_commit(self) -> int:
-        """The number of the newest published commit; 0 before the first."""
-        found = self._files.globStatus(self._entry(f"{COMMIT}=*"))
-        return int(found[len(found) - 1].getPath().getName().split("=")[1]) if found else 0
+        """The number of the newest commit; 0 before the first. Numbers have no gaps, so nothing is listed."""
+
+        def is_free(number: int) -> bool:
+            return not self._files.exists(self._hadoop_path(self.commit_path(number)))
+
+        free = next(2**power for power in count() if is_free(2**power))
+        return bisect_left(range(free), True, lo=free // 2 + 1, key=is_free) - 1
 
     def commit_path(self, number: int) -> str:
         """The subfolder that holds a commit. Names sort like their numbers."""

@@ -7,6 +7,7 @@ the cost of a write follows the change and not the table. Earlier commits stay a
 
 from __future__ import annotations
 
+import logging
 from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import nullcontext
@@ -26,7 +27,8 @@ from millwright.sources.tables import local_frame
 
 Transform = Callable[[DataFrame], DataFrame]
 
-COMPACT_AFTER = 64
+FOLD_AFTER = 64
+_LOG = logging.getLogger(__name__)
 _NOTE = "_commit.json"
 _FORMAT_OPTIONS = {"timestampNTZFormat": TIMESTAMP_FORMAT}
 
@@ -97,9 +99,8 @@ class StoredTable:
     def append(self, rows: DataFrame, request: Request | None = None, onto: int | None = None) -> None:
         """Add the rows, all or none. With ``onto``, fail unless that is still the table's version."""
         self._write(rows, request, onto, replace=False)
-        version = self.version
-        if self._merge and version - self._note(version)["first"] >= COMPACT_AFTER:
-            self._write(self.read(version), None, version, replace=True)
+        if self._merge:
+            self._fold_updates()
 
     def missing(self, rows: DataFrame, key: Sequence[str], version: int) -> DataFrame:
         """Those of the rows, one per key, whose key that version of the table does not hold.
@@ -142,6 +143,13 @@ class StoredTable:
             with cached(prepare(unseen)) if prepare else nullcontext(unseen) as rows:
                 side_by_side(self.spark, [partial(table.append, step(rows), request) for table, step in tables])
 
+    def _fold_updates(self) -> None:
+        """Rewrite the table once its updates are many and outweigh it, which costs no more than they did."""
+        version = self.version
+        note = self._note(version)
+        if version - note["first"] >= FOLD_AFTER and note["update_bytes"] >= note["first_bytes"]:
+            self._write(self.read(version), None, version, replace=True)
+
     def _write(self, rows: DataFrame, request: Request | None, onto: int | None, replace: bool) -> None:
         present = self.version
         note = self._note(present)
@@ -153,7 +161,12 @@ class StoredTable:
         note.update(first=version if replace else note["first"], schema=rows.schema.jsonValue())
         with self._folder.new_commit(version) as pending:
             rows.write.format(self._format).options(**_FORMAT_OPTIONS).save(pending.path)
+            if version == note["first"]:
+                note.update(first_bytes=pending.size_bytes(), update_bytes=0)
+            else:
+                note["update_bytes"] += pending.size_bytes()
             pending.write_json(_NOTE, note)
+        _LOG.info("Wrote version %d of %s", version, self.path)
 
     def _note(self, version: int) -> dict:
         if version == 0:

@@ -21,7 +21,7 @@ def test_a_value_of_the_wrong_type_spoils_only_its_own_column(spark):
 
 @pytest.mark.parametrize("cut_off", [1, logs.NEWEST_LINES + 1])
 def test_the_latest_status_lies_behind_any_number_of_cut_off_lines(spark, cut_off):
-    whole = [(START, 'PREDICTION: {"status": "Normal", "probability": 0.1}'), (START, 'PREDICTION: {"status": "Danger"}')]
+    whole = [(START, 'PREDICTION: {"probability": 0.1}'), (START, 'PREDICTION: {"status": "Danger"}')]
     broken = [(at(hours=1), 'PREDICTION: {"status": "Nor')] * cut_off
     assert rows(logs.latest_status(log_of(spark, *whole, *broken))) == [(1, START, "Danger", "red", None, None)]
     assert rows(logs.latest_status(log_of(spark, *broken))) == rows(logs.latest_status(log_of(spark))) == []

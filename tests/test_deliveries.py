@@ -95,8 +95,7 @@ def test_an_exact_split_has_exact_sizes_whatever_the_layout(spark, monkeypatch,
 
 
 def test_a_stable_split_keeps_its_shares_in_every_stretch_of_ids(spark):
-    drawn = spark.range(60_000).select(F.floor(F.col("id") / 10_000).alias("stretch"), splits.stable_split(["id"]).alias("set"))
-    counts = rows(drawn.groupBy("stretch", "set").count())
+    counts = rows(spark.range(60_000).groupBy(F.floor(F.col("id") / 10_000), splits.stable_split(["id"])).count())
     assert len(counts) == 18
     for _, name, count in counts:
         share = splits.SHARES[name]
@@ -105,8 +104,8 @@ def test_a_stable_split_keeps_its_shares_in_every_stretch_of_ids(spark):
 
 def test_seed_and_shares_are_parameters(spark):
     halves = {"a": 0.5, "b": 0.5}
-    agreeing = spark.range(4_000).where(splits.stable_split(["id"], halves, 1) == splits.stable_split(["id"], halves, 2))
-    assert 1_850 < agreeing.count() < 2_150
+    first, second = (splits.stable_split(["id"], halves, seed) for seed in (1, 2))
+    assert 1_850 < spark.range(4_000).where(first == second).count() < 2_150
     with pytest.raises(InputError, match="sum to 1"):
         splits.stable_split(["id"], {"a": 0.5, "b": 0.4})
 
@@ -120,7 +119,8 @@ def test_partitioning_writes_three_sets_and_a_rerun_replaces_them(spark, tmp_pat
     assert next(Path(first.path("stream")).glob("*.csv")).read_text().startswith(HEADER)
 
     contents = [path.read_bytes() for path in Path(first.folder).glob("*.*/part-*")]
-    expected = sorted((hashlib.md5(content).hexdigest(), len(contents), sum(map(len, contents))) for content in contents)
+    totals = len(contents), sum(map(len, contents))
+    expected = sorted((hashlib.md5(content).hexdigest(), *totals) for content in contents)
     assert rows(first.manifest(), "file_md5", "file_count", "total_bytes") == expected
 
     assert rows(partition_folder(spark, source, tmp_path / "out").read()) == rows(first.read())
@@ -148,7 +148,7 @@ def test_any_change_of_files_changes_the_dataset_version(spark, tmp_path):
 
 DELIVERIES = [
     csv_file(1, HEADER, csv_line(1, torque="1"), csv_line(2, torque="2"), csv_line(3, "l"), csv_line(4, torque="")),
-    csv_file(2, HEADER, csv_line(1, "H", "8"), csv_line(1, "M", "9"), csv_line(2, torque="n/a"), delivered_at=at(days=1)),
+    csv_file(2, HEADER, csv_line(1, "H", "8"), csv_line(1, "M", "9"), csv_line(2, "L", "n/a"), delivered_at=at(days=1)),
     csv_file(3, "UDI,Type", "2,H", delivered_at=at(days=2)),
 ]
 

@@ -11,7 +11,19 @@ from millwright.jobs.inference import BatchScorer
 from millwright.jobs.monitoring import track_performance
 from millwright.models.serving import Registry
 from millwright.operators import evaluation
-from tests.helpers import START, at, event, frame, logistic_artifact, pairwise_auc, prediction, reading, report, rows, table
+from tests.helpers import (
+    START,
+    at,
+    event,
+    frame,
+    logistic_artifact,
+    pairwise_auc,
+    prediction,
+    reading,
+    report,
+    rows,
+    table,
+)
 
 
 def scored(spark, **groups):
@@ -70,14 +82,15 @@ def test_late_reports_rewrite_only_the_days_that_they_change(spark, store):
 
 
 def test_readings_are_scored_once_by_the_model_of_their_time(spark, tmp_path):
-    artifacts = table(spark, "model_artifacts", [logistic_artifact("line/1", -1.0), logistic_artifact("line/2/model", 1.0)])
+    artifacts = table(spark, "model_artifacts", [logistic_artifact("line/1", -1.0), logistic_artifact("line/2", 1.0)])
     events = [event(1, 1, "Production"), event(2, 2, "Production")]
     early = [reading(5), reading(5), reading(6, torque_nm=None)]
     scorer = BatchScorer(spark, tmp_path)
     for readings, known in ((early, 1), ([*early, reading(4, product_type="X")], 2), (early, 2)):
         registry = Registry(table(spark, "stage_events", events[:known]), artifacts)
         scorer.score(table(spark, "sensor_readings", readings), registry, "line", at(days=known))
-    assert rows(scorer.predictions.read(), "udi", "version_no", "probability", "status", "type_encoded", "scored_at") == [
+    shown = "udi", "version_no", "probability", "status", "type_encoded", "scored_at"
+    assert rows(scorer.predictions.read(), *shown) == [
         (4, 2, 0.7311, "Danger", 0, at(days=2)),
         (5, 1, 0.2689, "Normal", 0, at(days=1)),
     ]

@@ -8,11 +8,14 @@ import pytest
 from millwright.errors import ModelError
 from millwright.models import families
 from millwright.models.artifacts import read_artifacts
+from millwright.models.assessment import assess
 from millwright.models.examples import Examples, cached_examples
 from millwright.models.fitted import FittedModel
+from millwright.models.grid import COPIES
 from millwright.models.serving import Registry
 from millwright.models.tuning import Proposals
 from millwright.operators.features import labelled_readings
+from millwright.plans import plant
 from millwright.schemas import FEATURES
 from millwright.sources.tables import read_table
 from tests.helpers import event, exact_logistic, logistic_artifact, reading, rows, table
@@ -26,7 +29,12 @@ RANGES = {
         "reg_lambda": (math.exp(-6), math.exp(-1)),
         "min_child_weight": (math.exp(-1), math.exp(3)),
     },
-    "forest": {"n_estimators": (50, 500), "max_depth": (5, 50), "min_samples_split": (2, 20), "min_samples_leaf": (1, 10)},
+    "forest": {
+        "n_estimators": (50, 500),
+        "max_depth": (5, 50),
+        "min_samples_split": (2, 20),
+        "min_samples_leaf": (1, 10),
+    },
     "logistic": {"c_value": (math.exp(-4), math.exp(2))},
 }
 
@@ -56,7 +64,8 @@ def examples(spark, tiny_tables):
 
 def test_artifacts_of_every_family_give_their_probability(spark):
     nodes = [*stump(7, 40.0, 0.0, 1.0), *stump(2, math.inf, 0.5, 9.0)]
-    stored = [logistic_artifact("a", -40.0, [0, 0, 0, 1, 0, 0]), trees("b", "forest", nodes), trees("c", "boosted", nodes)]
+    on_torque = logistic_artifact("a", -40.0, [0, 0, 0, 1, 0, 0])
+    stored = [on_torque, trees("b", "forest", nodes), trees("c", "boosted", nodes)]
     inputs = labelled_readings(table(spark, "sensor_readings", [reading(1), reading(2, torque_nm=41.0)]))
     found = {
         artifact.family: [p for _, p in rows(artifact.score(inputs), "udi", "probability")]
@@ -86,7 +95,8 @@ def test_malformed_artifacts_count_as_missing(spark):
 
 
 def test_the_source_path_comes_before_its_parent_unless_it_is_malformed(spark):
-    events = table(spark, "stage_events", [event(1, 2, "Production"), event(2, 1, "Production"), event(3, 3, "Archived")])
+    history = [event(1, 2, "Production"), event(2, 1, "Production"), event(3, 3, "Archived")]
+    events = table(spark, "stage_events", history)
 
     def served(*artifacts):
         return Registry(events, table(spark, "model_artifacts", artifacts)).load("line").model.path
@@ -127,6 +137,19 @@ def test_deep_trees_stay_within_their_bound_of_leaves(examples, monkeypatch):
     assert max(tree.numNodes for tree in model.classifier.trees) <= 2 * 8 - 1
 
 
+@pytest.mark.parametrize(("family", "params"), [("boosted", {"learning_rate": 0.5}), ("forest", {"n_estimators": 20})])
+def test_trees_learn_as_well_from_grid_cells_as_from_rows(spark, small_tables, tmp_path, monkeypatch, family, params):
+    test = labelled_readings(plant.later_readings(spark, small_tables))
+    with cached_examples(labelled_readings(plant.training_readings(spark, small_tables))) as train:
+        from_rows = families.fit(family, train, params)
+        monkeypatch.setattr("millwright.models.examples.GRID_ABOVE_ROWS", 0)
+        families.fit(family, train, params).save(spark, tmp_path / "model")
+        copies = train.for_trees()[0].toPandas()[COPIES]
+    from_cells = FittedModel.load(spark, tmp_path / "model")
+    assert len(copies) < copies.sum() == train.count and from_cells.card.edges
+    assert assess(from_cells, test)["roc_auc"] > assess(from_rows, test)["roc_auc"] - 0.015
+
+
 def test_the_loss_after_a_step_is_that_of_the_model_which_ends_there(examples):
     losses = families.losses_by_round(families.fit("boosted", examples, {"rounds": 4}), examples)
     scored = families.fit("boosted", examples, {"rounds": 2}).score(examples.rows).toPandas()

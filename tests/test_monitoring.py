@@ -55,7 +55,7 @@ def test_many_periods_against_one_reference(spark, as_if_huge, shape):
 @pytest.mark.parametrize("shape", ["normal", "steps", "outliers", "constant"])
 def test_estimates_from_a_summary_are_close_for_any_shape(spark, shape):
     reference = numbers(spark, reference=SHAPES[shape]).select(*(F.col("x").alias(name) for name in SHAPES))
-    current = numbers(spark, **SHAPES).select(*(F.when(F.col("name") == name, F.col("x")).alias(name) for name in SHAPES))
+    current = numbers(spark, **SHAPES).withColumns({name: F.when(F.col("name") == name, F.col("x")) for name in SHAPES})
     estimates = estimate_drift(summarize(reference, list(SHAPES)), current).collect()
     assert len(estimates) == len(SHAPES)
     for row in estimates:
@@ -74,7 +74,8 @@ def test_equal_sides_have_not_drifted(spark, store):
 def test_a_side_without_values_gives_no_score(spark, store):
     some, none = varied(spark), varied(spark, 0)
     for reference, current in ((some, none), (none, some)):
-        assert rows(monitoring.monitor_drift(store, reference, current, START.date()), "score", "drifted") == [(None, False)] * 14
+        report = monitoring.monitor_drift(store, reference, current, START.date())
+        assert rows(report, "score", "drifted") == [(None, False)] * 14
         assert rows(drift.injection_check(reference, current), "score", "drifted") == [(None, False)] * 10
         estimate = estimate_drift(summarize(reference, ["torque_nm"]), current)
         assert rows(estimate, "wasserstein_estimate", "ks_estimate", "drifted") == [(None, None, False)]
@@ -107,10 +108,11 @@ def test_the_machine_report_agrees_with_the_single_tests(spark, small_tables):
         return {(row.machine_id, column or row.column_name): row for row in found}
 
     report, choices = by_key(queries.drift_report_per_machine), by_key(queries.drift_test_choice)
+    rates = by_key(queries.drift_proportion_per_machine)
     singles = {
         "ks": by_key(queries.drift_ks_per_machine),
         "chi_square": by_key(queries.drift_chi_square_per_machine, "product_type"),
-        "z": {key: row for key, row in by_key(queries.drift_proportion_per_machine).items() if key[1] != "machine_failure"},
+        "z": {key: row for key, row in rates.items() if key[1] != "machine_failure"},
     }
     assert {key: row.test_name for key, row in report.items()} == {key: row.test_name for key, row in choices.items()}
     assert {row.test_name for row in report.values()} == {*singles, "wasserstein", "jensen_shannon"}
@@ -123,6 +125,12 @@ def test_the_machine_report_agrees_with_the_single_tests(spark, small_tables):
         assert (row.drift_share, row.alarm) == (pytest.approx(share), share > 0.3)
 
 
+def test_a_fair_split_raises_no_alarm(spark, small_tables):
+    report = queries.drift_between_sets(spark, small_tables).toPandas()
+    assert len(report) == 14 and not report.alarm.any()
+    assert set(report[report.drifted].column_name) == {"product_id"}
+
+
 def alarm_inputs(spark, daily_values, periods):
     metric = {"metric_namespace": "Plant", "metric_name": "DriftScore"}
     rule = {**metric, "statistic": "Maximum", "period_s": 86_400, "evaluation_periods": periods, "threshold": 0.3}

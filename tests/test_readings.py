@@ -23,7 +23,7 @@ def readings_of(spark, *readings):
 
 
 def test_unknown_grades_are_set_aside_or_fail_in_strict_mode(spark, tmp_path):
-    readings = readings_of(spark, reading(1, product_type="H"), reading(2, product_type="l"), reading(3, product_type=None))
+    readings = readings_of(spark, *(reading(no, product_type=grade) for no, grade in enumerate(["H", "l", None], 1)))
     assert rows(training_features(readings, tmp_path)) == [(300.0, 310.0, 1500, 40.0, 10, 2, 0)]
     assert rows(StoredTable(spark, tmp_path / "set_aside").read(), "udi") == [(2,), (3,)]
     assert training_features(readings.drop("machine_failure"), tmp_path).columns == list(FEATURES)
@@ -73,7 +73,7 @@ def test_one_class_alone_has_weight_one(spark):
 
 def test_lag_features_skip_unusable_values_but_not_their_readings(spark):
     torques = [0.1, math.nan, 0.1, 0.1, 99.0]
-    readings = readings_of(spark, *(reading(no, torque_nm=torque) for no, torque in enumerate(torques)), reading(0, torque_nm=0.1))
+    readings = readings_of(spark, *[reading(no, torque_nm=torque) for no, torque in enumerate(torques)] * 2)
     assert_same(
         rows(history.lag_features(readings), "udi", "torque_lag", "torque_mean", "torque_std"),
         [(0, None, None, None), (1, 0.1, 0.1, None), (2, None, 0.1, None), (3, 0.1, 0.1, 0.0), (4, 0.1, 0.1, 0.0)],
@@ -94,7 +94,8 @@ def test_a_feature_version_follows_values_and_parameters_but_not_layout(spark, t
     assert write_feature_set(spark.range(50), tmp_path, ["id"], depth=5).version != first.version
     assert write_feature_set(spark.range(51), tmp_path, ["id"], depth=10).version != first.version
     earlier = read_feature_set(spark, tmp_path, first.version)
-    assert (earlier.rows.count(), earlier.params, read_feature_set(spark, tmp_path).rows.count()) == (50, {"depth": 10}, 51)
+    assert (earlier.rows.count(), earlier.params) == (50, {"depth": 10})
+    assert read_feature_set(spark, tmp_path).rows.count() == 51
     with pytest.raises(InputError, match="no feature set of version"):
         read_feature_set(spark, tmp_path, "unknown")
 
@@ -115,4 +116,4 @@ def test_daily_quantiles_are_within_a_hundredth_in_rank(spark, small_tables):
 def test_no_reading_changes_sides_as_the_table_grows(spark, tiny_tables, small_tables):
     early, late = (split_readings_stable(spark, folder) for folder in (tiny_tables, small_tables))
     assert set(rows(early, "udi", "split_name")) < set(rows(late, "udi", "split_name"))
-    assert sum(copies for (copies,) in rows(late, "copies")) == read_table(spark, small_tables, "sensor_readings").count()
+    assert late.toPandas().copies.sum() == read_table(spark, small_tables, "sensor_readings").count()

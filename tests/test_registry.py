@@ -41,7 +41,8 @@ def test_a_tie_goes_to_boosted_then_forest_then_logistic(spark):
 
 
 def test_only_a_strictly_better_recall_is_promoted_and_only_once(spark, store):
-    events = [event(1, 1, "Production", "beaten"), event(2, 2, "Production", "beaten"), event(3, 1, "Production", "equal")]
+    served = [("beaten", 1), ("beaten", 2), ("equal", 1)]
+    events = [event(no, version_no, "Production", name) for no, (name, version_no) in enumerate(served)]
     fill(store, events, [run("beaten-1", 0.9), run("beaten-2", 0.5), run("equal-1", 0.6)])
     recalls = {"beaten": 0.6, "equal": 0.6, "first": 0.1, "useless": 0.0}
     winners = frame(
@@ -63,7 +64,8 @@ def test_only_a_strictly_better_recall_is_promoted_and_only_once(spark, store):
 
 
 def test_a_repeated_rollback_goes_back_no_further(store):
-    history = [(1, "Production"), (1, "Archived"), (2, "Production"), (2, "Archived"), (3, "Staging"), (4, "Production")]
+    history = [(1, "Production"), (1, "Archived"), (2, "Production"), (2, "Archived")]
+    history += [(3, "Staging"), (4, "Production")]
     fill(store, [event(no, *step) for no, step in enumerate(history)])
     for _ in range(2):
         assert rows(registry.roll_back(store, Request("incident 1"))) == [("line", 4, 2, "line-2", True)]
@@ -101,7 +103,8 @@ def test_experiments_are_created_once_under_unused_ids(spark, store):
 
 def test_lineage_equals_a_replay_of_the_registry(spark, at_any_size):
     draw, names = random.Random(5), ["Production", "Staging", "Archived"]
-    events = [event(no, draw.randint(1, 40), draw.choice(names), event_ts=at(hours=draw.randrange(90))) for no in range(256)]
+    moments = [at(hours=draw.randrange(90)) for _ in range(256)]
+    events = [event(no, draw.randint(1, 40), draw.choice(names), event_ts=moment) for no, moment in enumerate(moments)]
     asked = [prediction(no, model_version=draw.choice(names), scored_at=at(hours=no // 4 - 3)) for no in range(400)]
 
     def replay(row):

@@ -16,10 +16,8 @@ from tests.helpers import assert_same, frame, rows, settings
 @pytest.fixture
 def lopsided(spark):
     draw = random.Random(1)
-    values = [
-        (draw.choice(["hot"] * 4 + [None] * 2 + [f"k{no % 40}"] * 3), draw.choice([None, math.nan, 1.0, draw.random()]), no)
-        for no in range(1500)
-    ]
+    keys = ["hot"] * 60 + [None] * 30 + [f"k{no}" for no in range(40)]
+    values = [(draw.choice(keys), draw.choice([None, math.nan, 1.0, draw.random()]), no) for no in range(1500)]
     numbered = frame(spark, "key string, position double, no int", *values)
     return numbered.withColumn("amount", F.when(F.col("no") % 7 > 0, F.col("no") * 37 % 101))
 

@@ -57,7 +57,7 @@ def test_of_two_writers_on_the_same_version_only_one_succeeds(spark, keyed):
 
 
 def test_many_upserts_are_folded_into_one_commit(spark, keyed, monkeypatch):
-    monkeypatch.setattr(stored, "COMPACT_AFTER", 3)
+    monkeypatch.setattr(stored, "FOLD_AFTER", 3)
     for step in range(4):
         keyed.append(pairs(spark, (0, str(step)), (step + 1, "x")), Request("steps", step))
     assert len({Path(path).parent for path in keyed.read().inputFiles()}) == 1
@@ -103,9 +103,11 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_many_splits(spark, tmp_
 
 
 def test_kafka_messages_become_stream_records(spark):
-    messages = frame(spark, "partition int, offset bigint, key binary, value binary", (0, 5, b"7", b"{}"), (1, 5, None, None))
+    schema = "partition int, offset bigint, key binary, value binary"
+    messages = frame(spark, schema, (0, 5, b"7", b"{}"), (1, 5, None, None))
     records = from_kafka(messages.withColumn("timestamp", F.timestamp_seconds(F.lit(60))))
-    assert rows(records) == [(5, "7", datetime(1970, 1, 1, 0, 1), "e30="), (2**48 + 5, "", datetime(1970, 1, 1, 0, 1), "")]
+    arrived_at = datetime(1970, 1, 1, 0, 1)
+    assert rows(records) == [(5, "7", arrived_at, "e30="), (2**48 + 5, "", arrived_at, "")]
 
 
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):

@@ -5,19 +5,25 @@ All broken payloads are made up for the tests.
 
 import json
 import random
+from collections import Counter
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from millwright.functions.risk import grade_code
 from millwright.functions.times import within
+from millwright.jobs.partition import partition_lines
+from millwright.operators.deliveries import check_headers
 from millwright.operators.logs import prediction_lines
 from millwright.operators.records import decode_records
 from millwright.plans import plant, streams_sql
-from millwright.schemas import FEATURES, FLEET_MODEL
+from millwright.plans.streams import replay_stream_set
+from millwright.schemas import CSV_NAMES, FEATURES, FLEET_MODEL, SENSORS
 from millwright.sources.archive import archive_inventory
 from millwright.sources.streams import read_stream
-from millwright.sources.tables import table_path
+from millwright.sources.tables import read_table, table_path
 from millwright.streaming.archive import Archiver
 from millwright.streaming.boards import CategoryDriftBoard, Dashboard, FeatureBoard, StatusBoard
 from millwright.streaming.matching import ActualsMatcher, RedeliveryFilter
@@ -52,12 +58,13 @@ def test_absent_features_are_zero_but_unusable_ones_reject_the_record(spark):
         '{"UDI": 7, "Torque_Nm": 1.5, "extra": {"Torque_Nm": null}}': (None, "7", 1.5),
         '{"UDI": null, "torque_nm": "ignored"}': (None, "Unknown", 0.0),
         '{"UDI": "bench 1", "Torque_Nm": null, "Torque_Nm": 2}': (None, "bench 1", 2.0),
-        **dict.fromkeys([f'{{"Torque_Nm": {value}}}' for value in ("null", "NaN", '"1"', "true")], ("bad_feature", None, None)),
+        **{f'{{"Torque_Nm": {value}}}': ("bad_feature", None, None) for value in ("null", "NaN", '"1"', "true")},
         " { } ": ("empty", None, None),
         **dict.fromkeys(["", "[{}]", '{"UDI": 7', b'{"UDI": "\xff"}'], ("undecodable", None, None)),
     }
     decoded = decode_records(table(spark, "stream_records", [record(no, text) for no, text in enumerate(cases)]))
-    assert [row[1:] for row in rows(decoded, "seq_no", "reject_reason", "input_id", "torque_nm")] == list(cases.values())
+    found = rows(decoded, "seq_no", "reject_reason", "input_id", "torque_nm")
+    assert [row[1:] for row in found] == list(cases.values())
 
 
 def test_scorer(spark, tiny_tables, tmp_path, run_roughly):
@@ -123,3 +130,15 @@ def test_redelivery_filter(spark, tiny_tables, tmp_path, run_roughly):
 def test_actuals_matcher(spark, tiny_tables, tmp_path, run_roughly):
     job = run_roughly(ActualsMatcher(spark, tmp_path / "job"), ["prediction_records", "failure_reports"])
     assert_matches_sql(job.matches.read(), streams_sql.STREAM_JOIN_ACTUALS, tiny_tables)
+
+
+def test_the_replayed_stream_set_gets_the_verdicts_of_direct_scoring(spark, small_tables, tmp_path):
+    stream_set = partition_lines(read_table(spark, small_tables, "csv_lines"), tmp_path).load("stream")
+    headers = check_headers(read_table(spark, small_tables, "csv_lines"))
+    lacks = {name: F.col("missing_columns").contains(CSV_NAMES[name]) for name in SENSORS}
+    sent = stream_set.join(headers, "file_id").withColumn("type_encoded", grade_code(default=0))
+    sent = sent.withColumns({name: F.when(lacks[name], 0).otherwise(F.col(name)) for name in SENSORS})
+    scored = plant.registry(spark, small_tables).load(FLEET_MODEL).predict(sent.dropna(subset=["udi", *SENSORS]))
+    outcomes = Counter(rows(scored, "machine_failure", "prediction"))
+    expected = outcomes.total(), outcomes[1, 1], outcomes[0, 1], outcomes[1, 0], outcomes[0, 0]
+    assert rows(replay_stream_set(spark, small_tables), "prediction_count", "tp", "fp", "fn", "tn") == [expected]

@@ -47,7 +47,8 @@ def exact_auc(train, test, **model):
 @pytest.mark.parametrize("query", [training.fit_boosted_trees, training.fit_random_forest])
 def test_trees_find_the_failures_of_later_days(spark, small_tables, store, labelled, query):
     scored = query(spark, small_tables).toPandas()
-    auc, recall = pairwise_auc(scored.machine_failure, scored.probability), scored.query("machine_failure == 1").prediction.mean()
+    auc = pairwise_auc(scored.machine_failure, scored.probability)
+    recall = scored.query("machine_failure == 1").prediction.mean()
     assert sorted(scored.udi) == sorted(labelled[labelled.recorded_at >= CUT].udi)
     assert auc >= 0.92 and recall >= 0.7
     assert (scored.prediction == (scored.probability > 0.5)).all()
@@ -112,7 +113,8 @@ def test_torque_matters_more_than_the_grade(spark, small_tables):
 def test_history_features_match_pandas_and_models_name_their_feature_version(spark, small_tables, store, labelled):
     placed = labelled.dropna().sort_values(["recorded_at", "udi"])
     torque = placed.groupby("machine_id").torque_nm
-    placed = placed.assign(torque_lag=torque.shift(), torque_mean=torque.transform(lambda x: x.shift().rolling(10, 1).mean()))
+    mean_before = torque.transform(lambda values: values.shift().rolling(10, min_periods=1).mean())
+    placed = placed.assign(torque_lag=torque.shift(), torque_mean=mean_before)
     train, test = placed[placed.recorded_at < CUT].dropna(), placed[placed.recorded_at >= CUT].dropna()
 
     found = training.fit_with_history_features(spark, small_tables).collect()
@@ -137,7 +139,8 @@ def test_the_backtest_matches_a_replay_in_pandas(spark, small_tables, store, lab
 
 def test_a_week_without_training_rows_has_no_auc(spark, tiny_tables, store):
     moments = [plant.NOW - timedelta(days=33), plant.NOW - timedelta(days=9)]
-    weeks = sorted(studies.backtest_retraining(store, read_table(spark, tiny_tables, "sensor_readings"), moments).collect())
+    readings = read_table(spark, tiny_tables, "sensor_readings")
+    weeks = sorted(studies.backtest_retraining(store, readings, moments).collect())
     assert [(week.roc_auc is None, week.first_model_roc_auc) for week in weeks] == [(True, None), (False, None)]
 
 
