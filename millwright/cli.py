@@ -21,6 +21,7 @@ from millwright.jobs import monitoring, registry, training, validation
 from millwright.jobs.actuals import Actuals
 from millwright.jobs.inference import BatchScorer
 from millwright.jobs.ingest import Lake
+from millwright.jobs.manifests import folder_manifest, update_manifest
 from millwright.jobs.partition import partition_folder
 from millwright.jobs.publish import Outbox
 from millwright.jobs.retraining import RetrainingLoop
@@ -35,7 +36,7 @@ from millwright.sources.deliveries import read_csv_lines
 from millwright.sources.folders import Folder
 from millwright.sources.readings import load_readings
 from millwright.sources.store import KEYS, Store
-from millwright.sources.stored import Request
+from millwright.sources.stored import Request, StoredTable
 from millwright.sources.streams import read_kafka_records, read_stream, write_kafka
 from millwright.sources.tables import local_frame
 from millwright.streaming.archive import LIVE_FLUSH_INTERVAL, Archiver
@@ -48,33 +49,52 @@ BOARDS = {
     "dashboard": (Dashboard, "scorer_logs"),
     "features": (FeatureBoard, "sensor_readings"),
 }
+_COMMANDS: list[Callable] = []
 
 
+def command(function: Callable) -> Callable:
+    """Offer the function on the command line."""
+    _COMMANDS.append(function)
+    return function
+
+
+@command
 def check_files(spark: SparkSession, deliveries: str, output: str, fail_fast: bool = False) -> DataFrame:
     """Check the CSV files in a folder against the expected schema."""
     return validation.validate_files(read_csv_lines(spark, deliveries), output, fail_fast)
 
 
+@command
 def check_readings(spark: SparkSession, readings: str, output: str, fail_fast: bool = False) -> DataFrame:
     """Count and store the readings that break a rule."""
     return validation.validate_readings(load_readings(spark, readings), output, fail_fast)
 
 
+@command
 def ingest(spark: SparkSession, deliveries: str, lake: str) -> None:
     """Load new CSV files through the raw, processed and feature layers."""
     Lake(spark, lake).load_folder(deliveries)
 
 
+@command
 def partition(spark: SparkSession, deliveries: str, output: str, seed: int = SPLIT_SEED) -> None:
     """Split CSV files 70/15/15 into train, test and stream sets, and print the folder that holds them."""
     print(partition_folder(spark, deliveries, output, seed).folder)
 
 
+@command
+def manifest(spark: SparkSession, data: str, output: str) -> None:
+    """Version a folder of data files, and print whether it differs from the manifest stored before."""
+    print("changed" if update_manifest(folder_manifest(spark, data), StoredTable(spark, output)) else "unchanged")
+
+
+@command
 def adopt(spark: SparkSession, tables: str, store: str) -> None:
     """Start a store from the registry, run log and metrics in a folder of plant tables."""
     Store(spark, store).adopt(tables, *(name for name in KEYS if name in TABLES))
 
 
+@command
 def train(
     spark: SparkSession,
     train_set: str,
@@ -90,6 +110,7 @@ def train(
     return training.train_and_promote(Store(spark, store), *sets, model, flow_id, trials)
 
 
+@command
 def move(
     spark: SparkSession, store: str, version: int, stage: str, model: str = FLEET_MODEL, archive_others: bool = False
 ) -> None:
@@ -97,22 +118,26 @@ def move(
     registry.move_version(Store(spark, store), model, version, stage, archive_others)
 
 
+@command
 def roll_back(spark: SparkSession, store: str, request: str, model: str = FLEET_MODEL) -> DataFrame:
     """Undo a model's last promotion. The request is any name; repeating it rolls back no further."""
     models = local_frame(spark, [{"model_name": model}], "model_name string")
     return registry.roll_back(Store(spark, store), Request(f"roll back {model} {request}"), models)
 
 
+@command
 def score(spark: SparkSession, readings: str, store: str, output: str, model: str = FLEET_MODEL) -> None:
     """Score the readings that have no prediction yet with the Production model."""
     BatchScorer(spark, output).score(load_readings(spark, readings), Registry.of(Store(spark, store)), model)
 
 
+@command
 def publish(spark: SparkSession, deliveries: str, outbox: str, request: str | None = None) -> None:
     """Turn CSV files into records for the scorer, in OUTBOX/records. A named request is published only once."""
     Outbox(spark, outbox).publish_folder(deliveries, Request(request) if request else None)
 
 
+@command
 def serve(
     spark: SparkSession,
     records: str,
@@ -135,12 +160,14 @@ def serve(
     Scorer(spark, output, interval).start(stream, Registry.of(Store(spark, store)), model, forward).awaitTermination()
 
 
+@command
 def archive(spark: SparkSession, predictions: str, output: str, live: bool = False) -> None:
     """Archive a stream of predictions by day. When live, flush every minute until stopped."""
     archiver = Archiver(spark, output, LIVE_FLUSH_INTERVAL if live else None)
     archiver.start(read_stream(spark, predictions, "prediction_records")).awaitTermination()
 
 
+@command
 def search(
     spark: SparkSession,
     folder: str,
@@ -153,6 +180,7 @@ def search(
     return search_archive(read_archive(spark, folder), machine, start, end, severities and severities.split(","))
 
 
+@command
 def board(spark: SparkSession, kind: str, source: str, output: str, interval: str | None = None) -> DataFrame:
     """Keep a live board: 'status' from predictions, 'dashboard' from the log, or 'features' from readings."""
     job_type, table = _choose(BOARDS, kind)
@@ -161,11 +189,13 @@ def board(spark: SparkSession, kind: str, source: str, output: str, interval: st
     return job.read()
 
 
+@command
 def actuals(spark: SparkSession, reports: str, output: str) -> None:
     """Merge an instalment of inspection reports into the table of actual outcomes."""
     Actuals(spark, output).merge(_parquet(spark, reports))
 
 
+@command
 def monitor(
     spark: SparkSession, reference: str, current: str, store: str, day: date | None = None, model: str = FLEET_MODEL
 ) -> DataFrame:
@@ -176,17 +206,20 @@ def monitor(
     return monitoring.monitor_drift(Store(spark, store), load_readings(spark, reference), rows, day, model)
 
 
+@command
 def performance(spark: SparkSession, predictions: str, reports: str, store: str) -> DataFrame:
     """Bring the served models' daily recall, F1 and accuracy up to date."""
     return monitoring.track_performance(Store(spark, store), _parquet(spark, predictions), _parquet(spark, reports))
 
 
+@command
 def alarms(spark: SparkSession, rules: str, store: str) -> DataFrame:
     """Evaluate alarm rules over the store's metrics, and show the notifications."""
     state = Store(spark, store)
     return monitoring.check_alarms(state, _parquet(spark, rules), state.read("metric_points")).where("notify")
 
 
+@command
 def loop(
     spark: SparkSession,
     reference: str,
@@ -203,32 +236,27 @@ def loop(
     return RetrainingLoop(Store(spark, store), *inputs, now).run(load_readings(spark, reference), trials)
 
 
+@command
 def query(spark: SparkSession, name: str, tables: str, output: str | None = None) -> DataFrame | None:
     """Run a ready-made query on a folder of plant tables, and show its result or write it to a new folder."""
     result = _choose(QUERIES, name)(spark, tables)
     return result.write.parquet(output) if output else result
 
 
-COMMANDS = (
-    *(check_files, check_readings, ingest, partition, adopt, train, move, roll_back, score, publish, serve),
-    *(archive, search, board, actuals, monitor, performance, alarms, loop, query),
-)
-
-
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit code."""
     parser = argparse.ArgumentParser("millwright", description="Machine-failure analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for command in COMMANDS:
-        name = command.__name__.replace("_", "-")
-        _add_options(commands.add_parser(name, help=command.__doc__, description=command.__doc__), command)
+    for job in _COMMANDS:
+        name = job.__name__.replace("_", "-")
+        _add_options(commands.add_parser(name, help=job.__doc__, description=job.__doc__), job)
     options = vars(parser.parse_args(argv))
-    command = options.pop("command")
+    job = options.pop("job")
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s %(message)s")
     logging.getLogger("millwright").setLevel(logging.INFO)
     try:
-        result = command(build_session(f"millwright {command.__name__}"), **options)
+        result = job(build_session(f"millwright {job.__name__}"), **options)
     except MillwrightError as error:
         print(f"millwright: {error}", file=sys.stderr)
         return 1
@@ -237,9 +265,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _add_options(parser: argparse.ArgumentParser, command: Callable) -> None:
-    parser.set_defaults(command=command)
-    for option in list(inspect.signature(command).parameters.values())[1:]:
+def _add_options(parser: argparse.ArgumentParser, job: Callable) -> None:
+    parser.set_defaults(job=job)
+    for option in list(inspect.signature(job).parameters.values())[1:]:
         kind = (get_args(option.annotation) or [option.annotation])[0]
         convert = getattr(kind, "fromisoformat", kind)
         flag = "--" + option.name.replace("_", "-")

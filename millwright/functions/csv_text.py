@@ -9,6 +9,7 @@ from millwright.functions.numbers import as_column, finite
 
 PLAIN_DECIMAL = r"\A-?[0-9]++(\.[0-9]++)?\z"
 SHORT_INTEGER = r"\A-?[0-9]{1,18}\z"
+DROPPED_FROM_NAMES = "[]<"
 _QUOTED = r'"(?:[^"]++|"")*+"'
 
 
@@ -51,4 +52,4 @@ def plain_decimal(number: Column | str) -> Column:
 
 def clean_name(name: Column | str) -> Column:
     """A column name that learners accept: no brackets or '<', and underscores for spaces."""
-    return F.translate(name, " []<", "_")
+    return F.translate(name, " " + DROPPED_FROM_NAMES, "_")

@@ -5,8 +5,8 @@ values are cut out by position. All others go through ``from_json``, which on it
 the object, reads ``5`` and ``"5"`` into the same string and cannot tell an absent key from a null.
 Three edits to the text close these gaps:
 
-* every string, key or value, gets inner quotes, so a value shows whether it was quoted;
-* a key without inner quotes goes before the last brace, and is seen only if that brace ends the object;
+* every string, key or value, is wrapped in marks, so a value shows whether it was quoted;
+* an unmarked key goes before the last brace, and is seen only if that brace ends the object;
 * defaults go first, where any later occurrence of their key overrides them.
 """
 
@@ -21,6 +21,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from millwright.functions.costly import computed_once
 from millwright.functions.numbers import as_column, finite
 
+_MARK = "~"
 _SPACE = r"[ \t\r\n]*+"
 _INTEGER = r"\A-?[0-9]++\z"
 _PLAIN_MEMBER = r'"\w{1,99}+": ?(?:-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][-+]?[0-9]++)?+|"[\w .-]*+")'
@@ -69,7 +70,7 @@ class ParsedObject:
     def string(self, key: str) -> Column:
         """The content of a quoted value."""
         token = self._token(key)
-        return F.when(token.startswith('"'), token.substr(F.lit(2), F.length(token) - 2))
+        return F.when(token.startswith(_MARK), token.substr(F.lit(2), F.length(token) - 2))
 
     def number(self, key: str) -> Column:
         """A finite unquoted number."""
@@ -85,14 +86,14 @@ class ParsedObject:
 
     def as_text(self, key: str) -> Column:
         """A string's content, or the text of any other value but null."""
-        return F.coalesce(self.string(key), F.replace(self._token(key), F.lit('\\"')))
+        return F.coalesce(self.string(key), F.replace(self._token(key), F.lit(_MARK)))
 
     def _digits(self, key: str) -> Column:
         token = self._token(key)
         return F.when(token.rlike(_INTEGER), token)
 
     def _token(self, key: str) -> Column:
-        return self._parsed[f'"{key}"']
+        return self._parsed[_marked(key)]
 
 
 def number_object(numbers: Mapping[str, Column]) -> Column:
@@ -101,23 +102,28 @@ def number_object(numbers: Mapping[str, Column]) -> Column:
     return F.concat(F.lit("{"), F.concat_ws(", ", *members), F.lit("}"))
 
 
+def _marked(key: str) -> str:
+    return _MARK + key + _MARK
+
+
 def _cut_out(text: Column, keys: Sequence[str], defaults: Mapping[str, str]) -> Column:
     def token(key: str) -> Column:
         rest = F.substring_index(text, f'"{key}":', -1)
         value = F.ltrim(F.substring_index(F.substring_index(rest, ",", 1), "}", 1))
-        return F.when(text.contains(f'"{key}":'), value).otherwise(defaults.get(key)).alias(f'"{key}"')
+        found = F.when(text.contains(f'"{key}":'), F.replace(value, F.lit('"'), F.lit(_MARK)))
+        return found.otherwise(defaults.get(key)).alias(_marked(key))
 
     return F.struct(*map(token, keys), F.lit("").alias("closed"), F.lit(None).cast("string").alias("malformed"))
 
 
 def _parse_edited(text: Column, keys: Sequence[str], defaults: Mapping[str, str]) -> Column:
-    members = F.regexp_replace(F.regexp_extract(text, _MEMBERS, 1), _STRING, r'"\\"$1\\""')
-    opening = "{" + "".join(rf'"\"{key}\"":{value},' for key, value in defaults.items())
+    members = F.regexp_replace(F.regexp_extract(text, _MEMBERS, 1), _STRING, f'"{_MARK}$1{_MARK}"')
+    opening = "{" + "".join(f'"{_marked(key)}":{value},' for key, value in defaults.items())
     # Spark also accepts +Infinity, +INF and -INF, which no JSON writer produces.
     foreign = r"\+Inf|INF"
     has_foreign_infinity = text.rlike(foreign) & F.regexp_replace(text, _STRING, "").rlike(foreign)
     edited = F.when(is_empty_object(text), F.lit(opening + '"closed":""}')).when(
         ~has_foreign_infinity, F.concat(F.lit(opening), members, F.lit(',"closed":""}'))
     )
-    names = [*(f'"{key}"' for key in keys), "closed", "malformed"]
+    names = [*map(_marked, keys), "closed", "malformed"]
     return F.from_json(edited, StructType([StructField(name, StringType()) for name in names]), _OPTIONS)

@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass, field
 from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millwright.models.grid import Edges, cell_counts, find_edges
@@ -59,7 +59,7 @@ class Examples:
             return self.rows, None
         with self._lock:
             if self._cells is None:
-                edges = find_edges(self.rows, self.features)
+                edges = find_edges(self.rows, self.features, {0: self.count - self.failures, 1: self.failures}, SEED)
                 self._cells = materialize(_laid_out(materialize(cell_counts(self.rows, edges)))), edges
         return self._cells
 

@@ -20,17 +20,20 @@ Edges = Mapping[str, Sequence[float]]
 COPIES = "_copies"
 # Most edges follow the failures, or the ranges in which they occur would share one bin.
 _EDGES_PER_CLASS = {0: 3, 1: 12}
+_SAMPLED_PER_CLASS = 20_000
 
 
-def find_edges(rows: DataFrame, features: Sequence[str]) -> Edges:
-    """The bin edges of each feature: approximate quantiles of both classes, from one pass."""
+def find_edges(rows: DataFrame, features: Sequence[str], class_sizes: Mapping[int, int], seed: int) -> Edges:
+    """The bin edges of each feature: quantiles of a seeded sample of each class, as tree learners choose theirs."""
 
     def quantiles(name: str, label: int, count: int) -> Column:
         shares = [step / (count + 1) for step in range(1, count + 1)]
-        return F.percentile_approx(F.when(F.col(LABEL) == label, F.col(name).cast("double")), shares, 1000)
+        return F.percentile(F.when(F.col(LABEL) == label, F.col(name)), shares)
 
+    rates = {label: min(1.0, _SAMPLED_PER_CLASS / size) for label, size in class_sizes.items()}
     both = [F.concat(*(quantiles(name, *each) for each in _EDGES_PER_CLASS.items())) for name in features]
-    return {name: sorted(set(edges)) for name, edges in zip(features, rows.agg(*both).first())}
+    found = rows.sampleBy(LABEL, rates, seed).agg(*both).first()
+    return {name: sorted(set(edges)) for name, edges in zip(features, found)}
 
 
 def bin_number(name: str, edges: Sequence[float]) -> Column:

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from millwright.jobs import tracking
 from millwright.jobs.registry import promote, roll_back, transition
-from millwright.jobs.retraining import decide_retraining
+from millwright.jobs.retraining import record_triggers
 from millwright.operators import registry, runs
 from millwright.operators.lineage import trace_predictions
-from millwright.operators.retraining import regressions
+from millwright.operators.retraining import regressions, retrain_triggers
 from millwright.plans.plant import NOW, new_store
 from millwright.sources.stored import Request
 from millwright.sources.tables import read_table, read_tables
@@ -98,6 +98,13 @@ def ensure_experiments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retrain_trigger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each model is due for retraining, and why."""
-    store = new_store(spark).adopt(data_dir, "experiments", "training_runs", "stage_events", "metric_points")
-    decisions = decide_retraining(store, *read_tables(spark, data_dir, "prediction_records", "failure_reports"), NOW)
-    return decisions.drop("reasons", "decision_date")
+    triggers = retrain_triggers(
+        events=read_table(spark, data_dir, "stage_events"),
+        points=read_table(spark, data_dir, "metric_points"),
+        predictions=read_table(spark, data_dir, "prediction_records"),
+        reports=read_table(spark, data_dir, "failure_reports"),
+        experiments=read_table(spark, data_dir, "experiments"),
+        runs=read_table(spark, data_dir, "training_runs"),
+        now=NOW,
+    )
+    return record_triggers(new_store(spark), triggers, NOW).drop("reasons", "decision_date")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from millwright.errors import InputError
 from millwright.functions.times import in_utc
+from millwright.operators.deliveries import parse_lines
 from millwright.operators.joins import lookup_join
 from millwright.schemas import TABLES
 from millwright.session import materialize
@@ -21,6 +22,11 @@ from millwright.sources.folders import Folder
 from millwright.sources.tables import local_frame
 
 
+def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """The data lines of the folder's CSV files in the declared schema, each with its text and any reject reason."""
+    return parse_lines(read_csv_lines(spark, folder)).drop("layout")
+
+
 def read_csv_lines(spark: SparkSession, folder: str, skip: DataFrame | None = None) -> DataFrame:
     """The lines of the folder's ``*.csv`` files, in the form of the ``csv_lines`` table.
 

@@ -3,17 +3,23 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import DataType, StructField, StructType
 
 from millwright.errors import InputError
-from millwright.functions.csv_text import plain_decimal
-from millwright.schemas import CSV_NAMES, TABLES, TIMESTAMP_FORMAT
+from millwright.functions.csv_text import DROPPED_FROM_NAMES, plain_decimal
+from millwright.schemas import CSV_NAMES, READING_TYPES, TIMESTAMP_FORMAT
 from millwright.sources.folders import Folder
 
 # Keeps every written file small enough for one task to read or checksum.
 ROWS_PER_FILE = 1_000_000
 
-_COLUMN_OF_HEADER = {header: name for name, header in CSV_NAMES.items()}
+_TYPES = {**READING_TYPES, "file_id": "bigint", "line_no": "bigint", "type_encoded": "int"}
+# A column may come under its own name, its standard header name, or that name as cleaned for learners.
+_COLUMN_OF_HEADER = {name: name for name in _TYPES} | {
+    spelling: name
+    for name, header in CSV_NAMES.items()
+    for spelling in (header, header.translate(str.maketrans(" ", "_", DROPPED_FROM_NAMES)))
+}
 _CSV_OPTIONS = {
     "header": True,
     "escape": '"',
@@ -51,12 +57,18 @@ def load_readings(spark: SparkSession, path: str, multi_line: bool = True) -> Da
     file_format = format_of(path)
     path = Folder(spark, path).require()
     if file_format == "parquet":
-        return spark.read.parquet(path).withColumnsRenamed(_COLUMN_OF_HEADER)
+        return _with_table_names(spark.read.parquet(path))
     options = {**_CSV_OPTIONS, "multiLine": multi_line, "enforceSchema": False, "mode": "FAILFAST"}
-    declared = StructType.fromDDL(TABLES["sensor_readings"] + ", file_id bigint, line_no bigint, type_encoded int")
-    types = {field.name: field.dataType for field in declared}
     fields = [
-        StructField(field.name, types.get(_COLUMN_OF_HEADER.get(field.name, field.name), field.dataType))
-        for field in spark.read.options(**options).csv(path).schema
+        StructField(header, DataType.fromDDL(_TYPES.get(_COLUMN_OF_HEADER.get(header), "string")))
+        for header in spark.read.options(**options).csv(path).columns
     ]
-    return spark.read.options(**options).schema(StructType(fields)).csv(path).withColumnsRenamed(_COLUMN_OF_HEADER)
+    return _with_table_names(spark.read.options(**options).schema(StructType(fields)).csv(path))
+
+
+def _with_table_names(rows: DataFrame) -> DataFrame:
+    """Of several headers that stand for the same column, the first counts."""
+    header_of: dict[str, str] = {}
+    for header in rows.columns:
+        header_of.setdefault(_COLUMN_OF_HEADER.get(header, header), header)
+    return rows.select(*(rows[f"`{header}`"].alias(name) for name, header in header_of.items()))

@@ -4,9 +4,9 @@ import os
 
 import pytest
 
-from millwright.session import BROADCAST_BYTES, HOT_GROUP_ROWS, build_session
+from millwright.session import build_session
 from millwright.sources.store import Store
-from tests.helpers import settings
+from tests.helpers import AS_IF_HUGE, settings
 
 
 @pytest.fixture(scope="session")
@@ -16,10 +16,10 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
-            # Queries on a few rows end before the optimising compiler could pay off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
+            "spark.sql.ui.explainMode": "simple",
+            "spark.sql.ui.retainedExecutions": "10",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         },
@@ -46,8 +46,7 @@ def store(spark, tmp_path):
 
 @pytest.fixture
 def as_if_huge(spark):
-    """Make a few rows take the paths meant for huge data: nothing fits a broadcast, and small groups are hot."""
-    with settings(spark, {BROADCAST_BYTES: 0, HOT_GROUP_ROWS: 2, "spark.sql.autoBroadcastJoinThreshold": -1}):
+    with settings(spark, AS_IF_HUGE):
         yield
 
 

@@ -2,6 +2,7 @@
 
 import base64
 import math
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -10,9 +11,12 @@ import duckdb
 import numpy as np
 
 from millwright.schemas import CSV_NAMES, FEATURES, TABLES
+from millwright.session import BROADCAST_BYTES, HOT_GROUP_ROWS
 from millwright.sources.tables import local_frame, table_path
 
 START = datetime(2025, 1, 1)
+# Makes a few rows take the paths meant for huge data: nothing fits a broadcast, and small groups are hot.
+AS_IF_HUGE = {BROADCAST_BYTES: 0, HOT_GROUP_ROWS: 2, "spark.sql.autoBroadcastJoinThreshold": -1}
 HEADER = ",".join(CSV_NAMES.values())
 
 
@@ -171,6 +175,16 @@ def exact_logistic(train, features=FEATURES, c_value=1.0):
     return lambda some: (1 + np.tanh(design(some) @ beta / 2)) / 2
 
 
+@contextmanager
+def started(calls):
+    """Futures of the named calls, a few at a time. A query on little data mostly waits, so they overlap well."""
+    pool = ThreadPoolExecutor(5)
+    try:
+        yield {name: pool.submit(call) for name, call in calls.items()}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 @contextmanager
 def settings(spark, values):
     before = {key: spark.conf.get(key, None) for key in values}

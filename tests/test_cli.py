@@ -53,3 +53,11 @@ def test_a_query_is_run_by_name(spark, tiny_tables, tmp_path):
 def test_a_job_that_fails_on_purpose_gives_its_reason(spark, tmp_path, capsys):
     assert main(["publish", str(tmp_path / "missing"), str(tmp_path / "outbox")]) == 1
     assert "Input not found" in capsys.readouterr().err
+
+
+def test_the_manifest_tells_when_a_folder_has_changed(spark, tmp_path, capsys):
+    (tmp_path / "data").mkdir()
+    for content in ("one", "one", "two"):
+        (tmp_path / "data" / "file.csv").write_text(content)
+        run("manifest", tmp_path / "data", tmp_path / "manifest")
+    assert capsys.readouterr().out.split() == ["changed", "unchanged", "changed"]

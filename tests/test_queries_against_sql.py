@@ -1,5 +1,6 @@
 """Every ready-made query that SQL can state, compared row by row with DuckDB's answer."""
 
+from functools import partial
 from importlib import import_module
 from importlib.util import find_spec
 
@@ -8,7 +9,7 @@ import pytest
 from millwright.plans import deliveries_sql, drift_sql, evaluation_sql, registry_sql
 from millwright.plans.catalog import QUERIES
 from tests.awkward import write_awkward_tables
-from tests.helpers import assert_matches_sql, settings
+from tests.helpers import AS_IF_HUGE, assert_matches_sql, settings, started
 
 
 def _statement(name):
@@ -26,24 +27,36 @@ CASES = {name: (_statement(name), [], 1e-9) for name in QUERIES if _statement(na
 }
 
 
+def check(spark, name, data_dir):
+    sql, left_open, tolerance = CASES[name]
+    assert_matches_sql(QUERIES[name](spark, data_dir).drop(*left_open), sql, data_dir, tolerance)
+
+
+def start_checks(request, spark, data_dir):
+    names = [test.callspec.params["name"] for test in request.session.items if request.fixturename in test.fixturenames]
+    return started({name: partial(check, spark, name, data_dir) for name in names})
+
+
 @pytest.fixture(scope="module")
-def awkward_tables(tiny_tables, tmp_path_factory):
-    folder = str(tmp_path_factory.mktemp("awkward"))
-    write_awkward_tables(tiny_tables, folder)
-    return folder
+def sample_checks(request, spark, small_tables):
+    with start_checks(request, spark, small_tables) as checks:
+        yield checks
 
 
-def _check(spark, name, data_dir):
-    sql, left_open, tolerance = CASES[name]
-    assert_matches_sql(QUERIES[name](spark, data_dir).drop(*left_open), sql, data_dir, tolerance)
+@pytest.fixture(scope="module")
+def awkward_checks(request, spark, tiny_tables, tmp_path_factory):
+    folder, session = str(tmp_path_factory.mktemp("awkward")), spark.newSession()
+    write_awkward_tables(tiny_tables, folder)
+    harsh = AS_IF_HUGE | {"spark.sql.session.timeZone": "Asia/Kathmandu", "spark.sql.files.maxPartitionBytes": "24k"}
+    with settings(session, harsh), start_checks(request, session, folder) as checks:
+        yield checks
 
 
 @pytest.mark.parametrize("name", CASES)
-def test_sample_tables(spark, small_tables, name):
-    _check(spark, name, small_tables)
+def test_sample_tables(sample_checks, name):
+    sample_checks[name].result()
 
 
 @pytest.mark.parametrize("name", CASES)
-def test_awkward_tables_as_if_huge_and_far_from_greenwich(spark, awkward_tables, as_if_huge, name):
-    with settings(spark, {"spark.sql.session.timeZone": "Asia/Kathmandu", "spark.sql.files.maxPartitionBytes": "24k"}):
-        _check(spark, name, awkward_tables)
+def test_awkward_tables_as_if_huge_and_far_from_greenwich(awkward_checks, name):
+    awkward_checks[name].result()

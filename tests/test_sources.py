@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from millwright.errors import ConcurrentWriteError, InputError
 from millwright.session import materialize, shared_folder, work_folder
 from millwright.sources import stored
-from millwright.sources.deliveries import read_csv_lines
+from millwright.sources.deliveries import read_csv_lines, read_deliveries
 from millwright.sources.readings import load_readings, save_readings
 from millwright.sources.stored import Request, StoredTable, last_written_per
 from millwright.sources.streams import from_kafka
@@ -83,6 +83,14 @@ def test_readings_come_back_as_they_were_saved(spark, tmp_path, suffix):
     assert_same(rows(load_readings(spark, path)), rows(readings), tolerance=0)
 
 
+def test_standard_and_cleaned_headers_are_loaded_under_the_table_names(spark, tmp_path):
+    (tmp_path / "one.csv").write_text("UDI,Torque_Nm,Machine failure,Machine_failure,v1.note\n7,1.5,1,0,x\nshort\n")
+    loaded = load_readings(spark, tmp_path / "one.csv")
+    assert loaded.first().asDict() == {"udi": 7, "torque_nm": 1.5, "machine_failure": 1, "v1.note": "x"}
+    delivered = rows(read_deliveries(spark, tmp_path), "line_no", "udi", "reject_reason", "line_text")
+    assert delivered == [(2, 7, None, "7,1.5,1,0,x"), (3, None, "field_count", "short")]
+
+
 def test_other_suffixes_and_missing_files_fail_clearly(spark, tmp_path):
     with pytest.raises(InputError, match="must end in .csv or .parquet"):
         load_readings(spark, tmp_path / "readings.json")

@@ -10,17 +10,15 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from millwright.functions.risk import grade_code
 from millwright.functions.times import within
 from millwright.jobs.partition import partition_lines
-from millwright.operators.deliveries import check_headers
 from millwright.operators.logs import prediction_lines
 from millwright.operators.records import decode_records
 from millwright.plans import plant, streams_sql
 from millwright.plans.streams import replay_stream_set
-from millwright.schemas import CSV_NAMES, FEATURES, FLEET_MODEL, SENSORS
+from millwright.schemas import FEATURES, FLEET_MODEL, SENSORS
 from millwright.sources.archive import archive_inventory
 from millwright.sources.streams import read_stream
 from millwright.sources.tables import read_table, table_path
@@ -134,11 +132,8 @@ def test_actuals_matcher(spark, tiny_tables, tmp_path, run_roughly):
 
 def test_the_replayed_stream_set_gets_the_verdicts_of_direct_scoring(spark, small_tables, tmp_path):
     stream_set = partition_lines(read_table(spark, small_tables, "csv_lines"), tmp_path).load("stream")
-    headers = check_headers(read_table(spark, small_tables, "csv_lines"))
-    lacks = {name: F.col("missing_columns").contains(CSV_NAMES[name]) for name in SENSORS}
-    sent = stream_set.join(headers, "file_id").withColumn("type_encoded", grade_code(default=0))
-    sent = sent.withColumns({name: F.when(lacks[name], 0).otherwise(F.col(name)) for name in SENSORS})
-    scored = plant.registry(spark, small_tables).load(FLEET_MODEL).predict(sent.dropna(subset=["udi", *SENSORS]))
+    complete = stream_set.dropna(subset=["udi", *SENSORS]).withColumn("type_encoded", grade_code(default=0))
+    scored = plant.registry(spark, small_tables).load(FLEET_MODEL).predict(complete)
     outcomes = Counter(rows(scored, "machine_failure", "prediction"))
     expected = outcomes.total(), outcomes[1, 1], outcomes[0, 1], outcomes[1, 0], outcomes[0, 0]
     assert rows(replay_stream_set(spark, small_tables), "prediction_count", "tp", "fp", "fn", "tn") == [expected]

@@ -1,7 +1,9 @@
 """The training queries, held to exact minimisers and to their quality on readings that they never saw."""
 
+import threading
 from collections import Counter
 from datetime import timedelta
+from functools import partial
 
 import pandas as pd
 import pytest
@@ -17,11 +19,28 @@ from millwright.operators.features import labelled_readings
 from millwright.operators.records import decode_records
 from millwright.operators.registry import model_states
 from millwright.plans import plant, streams, training
+from millwright.plans.registry import retrain_trigger
 from millwright.schemas import FAMILIES, FEATURES, FLEET_MODEL
 from millwright.sources.tables import read_table
-from tests.helpers import exact_logistic, pairwise_auc, rows
+from tests.helpers import exact_logistic, pairwise_auc, rows, started
 
 CUT = pd.Timestamp(plant.TRAINED_UNTIL)
+SEARCHES = (
+    training.boosting_early_stop,
+    training.train_and_promote,
+    training.tune_boosted_trees,
+    training.tune_random_forest,
+)
+FITS = (
+    training.retrain_loop,
+    training.fit_boosted_trees,
+    training.fit_random_forest,
+    training.fit_logistic_regression,
+    training.tune_logistic_regression,
+    training.feature_importance,
+    training.fit_with_history_features,
+    training.weekly_retraining_backtest,
+)
 
 
 @pytest.fixture(scope="module")
@@ -30,9 +49,20 @@ def labelled(spark, small_tables):
     return labelled_readings(readings, keep=["machine_id", "recorded_at"]).toArrow().to_pandas()
 
 
-@pytest.fixture(autouse=True)
-def queries_use_the_store(store, monkeypatch):
-    monkeypatch.setattr(training, "new_store", lambda spark: store)
+@pytest.fixture(scope="module")
+def outcome(spark, tiny_tables, small_tables):
+    """Starts all training queries, and gives the result of one together with the store that it worked in."""
+    used = threading.local()
+
+    def run(query, tables):
+        used.store = plant.new_store(spark)
+        return query(spark, tables), used.store
+
+    queries = {query: tiny_tables for query in SEARCHES} | {query: small_tables for query in FITS}
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(training, "new_store", lambda spark: used.store)
+        with started({query: partial(run, query, tables) for query, tables in queries.items()}) as futures:
+            yield lambda query: futures[query].result()
 
 
 def final_cards(store):
@@ -45,8 +75,9 @@ def exact_auc(train, test, **model):
 
 
 @pytest.mark.parametrize("query", [training.fit_boosted_trees, training.fit_random_forest])
-def test_trees_find_the_failures_of_later_days(spark, small_tables, store, labelled, query):
-    scored = query(spark, small_tables).toPandas()
+def test_trees_find_the_failures_of_later_days(outcome, labelled, query):
+    result, store = outcome(query)
+    scored = result.toPandas()
     auc = pairwise_auc(scored.machine_failure, scored.probability)
     recall = scored.query("machine_failure == 1").prediction.mean()
     assert sorted(scored.udi) == sorted(labelled[labelled.recorded_at >= CUT].udi)
@@ -56,16 +87,16 @@ def test_trees_find_the_failures_of_later_days(spark, small_tables, store, label
     assert logged == [pytest.approx((auc, recall))]
 
 
-def test_the_logistic_fit_scores_later_days_like_the_exact_minimiser(spark, small_tables, labelled):
-    scored = training.fit_logistic_regression(spark, small_tables).toPandas().merge(labelled)
+def test_the_logistic_fit_scores_later_days_like_the_exact_minimiser(outcome, labelled):
+    scored = outcome(training.fit_logistic_regression)[0].toPandas().merge(labelled)
     assert len(scored) == (labelled.recorded_at >= CUT).sum()
     expected = exact_logistic(labelled[labelled.recorded_at < CUT])(scored)
     assert scored.probability.to_numpy() == pytest.approx(expected, abs=1e-5)
 
 
-def test_each_logistic_trial_has_the_auc_of_its_exact_minimiser(spark, small_tables, labelled):
+def test_each_logistic_trial_has_the_auc_of_its_exact_minimiser(outcome, labelled):
     train, validation = labelled[labelled.recorded_at < CUT], labelled[labelled.recorded_at >= CUT]
-    trials = training.tune_logistic_regression(spark, small_tables).collect()
+    trials = outcome(training.tune_logistic_regression)[0].collect()
     assert len({trial.c_value for trial in trials}) == 10
     for trial in trials:
         assert (trial.train_rows, trial.validation_rows) == (len(train), len(validation))
@@ -73,8 +104,9 @@ def test_each_logistic_trial_has_the_auc_of_its_exact_minimiser(spark, small_tab
 
 
 @pytest.mark.parametrize("query", [training.tune_boosted_trees, training.tune_random_forest])
-def test_a_search_logs_ten_trials_and_saves_a_refit_of_the_best(spark, tiny_tables, store, query):
-    trials = sorted(query(spark, tiny_tables).collect())
+def test_a_search_logs_ten_trials_and_saves_a_refit_of_the_best(outcome, query):
+    result, store = outcome(query)
+    trials = sorted(result.collect())
     best = max(trials, key=lambda trial: trial.roc_auc)
     assert [(trial.trial_no, trial.is_best) for trial in trials] == [(no, no == best.trial_no) for no in range(1, 11)]
     assert best.roc_auc >= 0.85
@@ -92,8 +124,9 @@ def test_boosting_stops_at_the_tenth_step_without_gain(losses, best, last):
     assert studies.stopping_rounds(losses) == (best, last)
 
 
-def test_the_saved_model_ends_with_the_loss_curve_and_names_its_best_step(spark, tiny_tables, store):
-    curve = sorted(training.boosting_early_stop(spark, tiny_tables).collect())
+def test_the_saved_model_ends_with_the_loss_curve_and_names_its_best_step(outcome):
+    result, store = outcome(training.boosting_early_stop)
+    curve = sorted(result.collect())
     best = min(curve, key=lambda row: row.validation_loss)
     assert [row.round_no for row in curve] == list(range(1, min(best.round_no + 10, 100) + 1))
     assert [row for row in curve if row.is_best] == [best] and 0 < best.validation_loss < 0.4
@@ -101,8 +134,8 @@ def test_the_saved_model_ends_with_the_loss_curve_and_names_its_best_step(spark,
     assert (card.params["rounds"], card.notes) == (len(curve), {"best_round": best.round_no})
 
 
-def test_torque_matters_more_than_the_grade(spark, small_tables):
-    ranking = training.feature_importance(spark, small_tables).toPandas().set_index(["family", "feature_name"])
+def test_torque_matters_more_than_the_grade(outcome):
+    ranking = outcome(training.feature_importance)[0].toPandas().set_index(["family", "feature_name"])
     assert len(ranking) == 18 and ranking.importance["forest"].sum() == pytest.approx(1)
     for family in FAMILIES:
         assert list(ranking.loc[family].sort_values("importance").importance_rank) == [6, 5, 4, 3, 2, 1]
@@ -110,14 +143,15 @@ def test_torque_matters_more_than_the_grade(spark, small_tables):
         assert ranking.importance[family, "torque_nm"] > ranking.importance[family, "type_encoded"]
 
 
-def test_history_features_match_pandas_and_models_name_their_feature_version(spark, small_tables, store, labelled):
+def test_history_features_match_pandas_and_models_name_their_feature_version(spark, outcome, labelled):
     placed = labelled.dropna().sort_values(["recorded_at", "udi"])
     torque = placed.groupby("machine_id").torque_nm
     mean_before = torque.transform(lambda values: values.shift().rolling(10, min_periods=1).mean())
     placed = placed.assign(torque_lag=torque.shift(), torque_mean=mean_before)
     train, test = placed[placed.recorded_at < CUT].dropna(), placed[placed.recorded_at >= CUT].dropna()
 
-    found = training.fit_with_history_features(spark, small_tables).collect()
+    result, store = outcome(training.fit_with_history_features)
+    found = result.collect()
     features_of = {card.notes["feature_version"]: card.features for card in final_cards(store)}
     assert sorted(map(len, features_of.values())) == sorted(row.feature_count for row in found) == [6, 8]
     for row in found:
@@ -126,8 +160,9 @@ def test_history_features_match_pandas_and_models_name_their_feature_version(spa
         assert row.test_roc_auc == pytest.approx(exact_auc(train, test, features=saved.features), abs=1e-5)
 
 
-def test_the_backtest_matches_a_replay_in_pandas(spark, small_tables, store, labelled):
-    weeks = sorted(training.weekly_retraining_backtest(spark, small_tables).collect())
+def test_the_backtest_matches_a_replay_in_pandas(outcome, labelled):
+    result, store = outcome(training.weekly_retraining_backtest)
+    weeks = sorted(result.collect())
     first = labelled[labelled.recorded_at < weeks[0].trained_at]
     assert len(weeks) == len(final_cards(store)) == 4
     for week in weeks:
@@ -144,8 +179,9 @@ def test_a_week_without_training_rows_has_no_auc(spark, tiny_tables, store):
     assert [(week.roc_auc is None, week.first_model_roc_auc) for week in weeks] == [(True, None), (False, None)]
 
 
-def test_the_weekly_flow_registers_its_champion_exactly_once(spark, tiny_tables, store):
-    summary = sorted(training.train_and_promote(spark, tiny_tables).collect())
+def test_the_weekly_flow_registers_its_champion_exactly_once(spark, tiny_tables, outcome):
+    result, store = outcome(training.train_and_promote)
+    summary = sorted(result.collect())
     champion = max(summary, key=lambda row: row.test_recall)
     stage = "Production" if champion.test_recall > champion.incumbent_recall else "Archived"
     assert [(row.family, row.is_champion, row.new_stage) for row in summary] == [
@@ -172,3 +208,14 @@ def test_a_freshly_trained_model_serves_the_stream_like_the_exact_minimiser(spar
     served = streams.train_then_serve_stream(spark, small_tables).toPandas().merge(records)
     assert len(served) == len(records)
     assert served.probability.to_numpy() == pytest.approx(exact_logistic(labelled)(served), abs=1e-4)
+
+
+def test_the_plant_retrains_what_is_due_and_promotes_only_better_models(spark, small_tables, outcome):
+    due = dict(rows(retrain_trigger(spark, small_tables), "model_name", "retrain")) | {FLEET_MODEL: True}
+    decisions = outcome(training.retrain_loop)[0].collect()
+    assert {row.model_name: row.retrain for row in decisions} == due
+    assert {row.tested_on for row in decisions} >= {"line", "fleet"}
+    for row in (row for row in decisions if row.new_version):
+        wins = row.challenger_recall > row.incumbent_recall
+        assert (row.action == "promoted") == wins
+        assert row.production_version == (row.new_version if wins else row.incumbent_version)
