@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millwright.operators import logs, predictions
 from millwright.plans.plant import NOW
-from millwright.session import work_folder
+from millwright.session import on_all_cores, work_folder
 from millwright.sources import archive
 from millwright.sources.tables import read_table
 
@@ -17,7 +17,7 @@ SEARCHED_PERIOD = (datetime(2024, 12, 24, 12), datetime(2025, 1, 13, 6))
 
 def parse_prediction_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed predictions in the scorer's log."""
-    return logs.prediction_lines(_log(spark, data_dir))
+    return logs.prediction_lines(on_all_cores(_log(spark, data_dir)))
 
 
 def latest_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,17 +32,17 @@ def recent_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risk_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean failure probability per minute and per five minutes."""
-    return logs.risk_trend(_log(spark, data_dir))
+    return logs.risk_trend(on_all_cores(_log(spark, data_dir)))
 
 
 def danger_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of dangerous predictions per hour."""
-    return logs.danger_counts(_log(spark, data_dir))
+    return logs.danger_counts(on_all_cores(_log(spark, data_dir)))
 
 
 def telemetry_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean torque and air temperature per minute."""
-    return logs.telemetry(_log(spark, data_dir))
+    return logs.telemetry(on_all_cores(_log(spark, data_dir)))
 
 
 def throughput_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from millwright.operators.deliveries import describe_columns, infer_types, parse
 from millwright.operators.manifests import digest_lines, with_dataset_version
 from millwright.operators.records import published_features
 from millwright.schemas import CSV_NAMES, FEATURES
-from millwright.session import work_folder
+from millwright.session import on_all_cores, work_folder
 from millwright.sources.stored import StoredTable
 from millwright.sources.tables import read_table
 
@@ -30,7 +30,7 @@ def validate_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean name and the role of each file's columns."""
-    return describe_columns(_lines(spark, data_dir))
+    return describe_columns(read_table(spark, data_dir, "csv_lines"))
 
 
 def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +41,7 @@ def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """MD5 and size of each file, and one version for all of them."""
     stored = StoredTable(spark, work_folder(spark, "manifest"))
-    update_manifest(with_dataset_version(digest_lines(_lines(spark, data_dir))), stored)
+    update_manifest(with_dataset_version(digest_lines(read_table(spark, data_dir, "csv_lines"))), stored)
     return stored.read()
 
 
@@ -66,4 +66,4 @@ def publish_stream_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "csv_lines")
+    return on_all_cores(read_table(spark, data_dir, "csv_lines"))

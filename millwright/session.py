@@ -87,6 +87,12 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
+def on_all_cores(scan: DataFrame) -> DataFrame:
+    """Spread a scan of a few compact files before a costly parse. A large input has partitions enough, and stays."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores // 2 else scan
+
+
 def side_by_side(spark: SparkSession, calls: Iterable[Callable[[], Result]], width: int = 10) -> list[Result]:
     """Submit independent Spark jobs at the same time and return their results in order."""
     with ThreadPoolExecutor(max_workers=width) as pool:

@@ -115,4 +115,4 @@ class CategoryDriftBoard(Board):
             self.board.append(scores.withColumn("drifted", is_distant("score")), request)
 
         dated = with_reading_date(readings)
-        return self._for_each_batch(value_counts(dated, columns, ["reading_date"]), update, "update")
+        return self._for_each_batch(value_counts(dated, columns, ["reading_date"]), update, output_mode="update")

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from millwright.session import cached, side_by_side
+from millwright.session import cached, on_all_cores, side_by_side
 from millwright.sources.stored import Request, StoredTable, Transform
 
 _STREAM = "stream"
@@ -34,13 +34,17 @@ class StreamJob:
         return writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger).start()
 
     def _for_each_batch(
-        self, stream: DataFrame, handle: Callable[[DataFrame, Request], None], output_mode: str = "append"
+        self,
+        stream: DataFrame,
+        handle: Callable[[DataFrame, Request], None],
+        parse: Transform | None = None,
+        output_mode: str = "append",
     ) -> StreamingQuery:
-        """Hand over each batch, cached, with the request under which to write."""
+        """Hand over each batch, parsed and cached, with the request under which to write."""
 
         def handle_batch(batch: DataFrame, batch_id: int) -> None:
-            with cached(batch):
-                handle(batch, Request(_STREAM, batch_id))
+            with cached(parse(on_all_cores(batch)) if parse else batch) as rows:
+                handle(rows, Request(_STREAM, batch_id))
 
         return self._start(stream.writeStream.outputMode(output_mode).foreachBatch(handle_batch))
 

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from millwright.operators.actuals import MATCH_PERIOD, match_in_time, verdicts
 from millwright.operators.joins import in_range_of
 from millwright.schemas import UNKNOWN_ID
+from millwright.session import cached
 from millwright.sources.stored import Request, StoredTable
 from millwright.streaming.job import StreamJob
 
@@ -31,15 +32,11 @@ class RedeliveryFilter(StreamJob):
         return self._for_each_batch(deliveries, self._collapse)
 
     def _collapse(self, batch: DataFrame, request: Request) -> None:
-        seen = self._table("sends")
-        sends = batch.groupBy(*batch.columns).agg(F.count("*").alias("delivery_count"))
-        if version := seen.version_before(request):
-            known = in_range_of(seen.read(version), "seq_no", batch, "seq_no").withColumn("send_count", F.lit(0))
-            sends = sends.join(known, "seq_no", "left").fillna(1, "send_count")
-        else:
-            sends = sends.withColumn("send_count", F.lit(1))
-        new = sends.where(F.col("send_count") == 1).select("seq_no")
-        self._append(request, {self.records: _one_per_record(sends), seen: new})
+        seen, key = self._table("sends"), ["arrived_at", "seq_no"]
+        with cached(seen.missing(batch.select(*key).distinct(), key, seen.version_before(request))) as new:
+            sends = batch.groupBy(*batch.columns).agg(F.count("*").alias("delivery_count"))
+            counted = sends.join(new.withColumn("send_count", F.lit(1)), key, "left").fillna(0, "send_count")
+            self._append(request, {self.records: _one_per_record(counted), seen: new})
 
 
 class ActualsMatcher(StreamJob):
@@ -66,16 +63,17 @@ class ActualsMatcher(StreamJob):
     def _match(self, arrived: DataFrame, new_reports: DataFrame, request: Request) -> None:
         """A pair is formed in the batch that brings the later of its two rows, and so exactly once."""
         predictions, reports, period = self._table("predictions"), self._table("reports"), F.lit(MATCH_PERIOD)
-        new_predictions = predictions.missing(arrived, ["prediction_id"], predictions.version_before(request))
+        earlier = predictions.version_before(request)
+        new_predictions = predictions.missing(arrived, ["scored_at", "prediction_id"], earlier)
 
         candidates = new_reports
         if version := reports.version_before(request):
             reach = ["scored_at", F.col("scored_at") + period]
             candidates = candidates.unionByName(in_range_of(reports.read(version), "reported_at", arrived, *reach))
         found = match_in_time(new_predictions, candidates)
-        if version := predictions.version_before(request):
+        if earlier:
             reach = [F.col("reported_at") - period, "reported_at"]
-            waiting = in_range_of(predictions.read(version), "scored_at", new_reports, *reach)
+            waiting = in_range_of(predictions.read(earlier), "scored_at", new_reports, *reach)
             found = found.unionByName(match_in_time(waiting, new_reports))
         self._append(request, {self.matches: found, predictions: new_predictions, reports: new_reports})
 

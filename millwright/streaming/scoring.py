@@ -71,7 +71,7 @@ class Scorer(StreamJob):
             if forward:
                 forward(messages.withColumn("value", F.to_json("value")))
 
-        return self._for_each_batch(_decoded(records), score)
+        return self._for_each_batch(records, score, parse=_decoded)
 
     def read(self) -> DataFrame:
         """The predictions so far, as columns."""
@@ -97,7 +97,7 @@ class Decoder(StreamJob):
         def route(batch: DataFrame, request: Request) -> None:
             self._append(request, {self.features: _good(batch), self.quarantine: _bad(batch)})
 
-        return self._for_each_batch(_decoded(records), route)
+        return self._for_each_batch(records, route, parse=_decoded)
 
 
 class RecordCounter(StreamJob):
@@ -111,12 +111,10 @@ class RecordCounter(StreamJob):
     def start(self, records: DataFrame) -> StreamingQuery:
         """Count the stream."""
 
-        def count(batch: DataFrame, request: Request) -> None:
-            minutes = batch.groupBy("bin_start").agg(*processing_counts())
+        def store(minutes: DataFrame, request: Request) -> None:
             self.batches.append(minutes.withColumn("batch_id", F.lit(request.sequence).cast("bigint")), request)
 
-        minute = bin_start("arrived_at", MINUTE).alias("bin_start")
-        return self._for_each_batch(decode_records(records).select(minute, "reject_reason"), count)
+        return self._for_each_batch(records, store, parse=_counts_per_minute)
 
     def read(self) -> DataFrame:
         """The counts of each minute over all batches."""
@@ -129,6 +127,10 @@ def _decoded(records: DataFrame) -> DataFrame:
     return decode_records(records).withColumn("payload", F.when(F.isnotnull("reject_reason"), F.col("payload")))
 
 
+def _counts_per_minute(records: DataFrame) -> DataFrame:
+    return decode_records(records).groupBy(bin_start("arrived_at", MINUTE).alias("bin_start")).agg(*processing_counts())
+
+
 def _good(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.isnull("reject_reason")).select("seq_no", "arrived_at", "input_id", *FEATURES)
 
