@@ -22,7 +22,7 @@ HOLDOUT_SHARES = {"fit": 0.8, "validation": 0.2}
 # A learner runs hundreds of short stages, so a partition must be worth a task, yet fit in its memory.
 FEWEST_ROWS_PER_TASK, MOST_ROWS_PER_TASK = 25_000, 1_000_000
 # Below this too few rows share a grid cell for the grid to pay.
-GRID_ABOVE_ROWS = 500_000
+GRID_ABOVE_ROWS = 100_000
 
 
 @dataclass
