@@ -49,6 +49,11 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
     return (as_column(end) - as_column(start)).cast("decimal(18,6)")
 
 
+def milliseconds_between(start: Column | str, end: Column | str) -> Column:
+    """``end - start`` in whole milliseconds, rounded down."""
+    return F.floor(seconds_between(start, end) * 1000).cast("bigint")
+
+
 def bin_start(moment: Column | str, seconds: Column | int) -> Column:
     """The start of the moment's bin. Bins last ``seconds`` and are aligned to 1970-01-01."""
     elapsed = F.floor(seconds_between(instant(EPOCH), moment)).cast("bigint")

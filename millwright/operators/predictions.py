@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from millwright.functions.numbers import is_finite, steady_mean
 from millwright.functions.risk import grade_code
-from millwright.functions.times import DAY, EPOCH, MINUTE, bin_start, instant, seconds_between
+from millwright.functions.times import DAY, EPOCH, MINUTE, bin_start, instant, milliseconds_between, seconds_between
 from millwright.operators.actuals import with_actuals
 from millwright.operators.evaluation import threshold_metrics
 from millwright.operators.joins import salted_join
@@ -39,7 +39,7 @@ def daily_performance(predictions: DataFrame, reports: DataFrame) -> DataFrame:
 def scoring_lag(predictions: DataFrame, slow_above_ms: int = SLOW_ABOVE_MS) -> DataFrame:
     """Per minute, how far scoring ran behind the readings."""
     timed = predictions.where(F.col("event_ts").isNotNull()).select("prediction_id", "event_ts", "scored_at").distinct()
-    lag = F.floor(seconds_between("event_ts", "scored_at") * 1000).cast("bigint")
+    lag = milliseconds_between("event_ts", "scored_at")
     return timed.groupBy(bin_start("scored_at", MINUTE).alias("bin_start")).agg(
         F.count("*").alias("prediction_count"),
         F.max(lag).alias("max_lag_ms"),

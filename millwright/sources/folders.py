@@ -32,6 +32,10 @@ class Folder:
         """Whether the path, or the named entry in it, exists."""
         return self._files.exists(self._entry(name))
 
+    def qualified(self) -> str:
+        """The path with its file system, so that it means the same to a job that starts elsewhere."""
+        return self._files.makeQualified(self._root).toString()
+
     def require(self) -> str:
         """The path, which must exist."""
         if not self.exists():

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millwright.schemas import TABLES
 from millwright.session import side_by_side
+from millwright.sources.folders import Folder
 from millwright.sources.stored import Request, StoredTable, last_written_per
 from millwright.sources.tables import read_table
 
@@ -36,7 +37,7 @@ class Store:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = str(root).rstrip("/")
+        self.root = Folder(spark, root).qualified()
         self.models_folder = f"{self.root}/models"
 
     def table(self, name: str) -> StoredTable:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from millwright.functions.times import MINUTE, bin_start, instant, utc_now
+from millwright.functions.times import MINUTE, bin_start, instant, milliseconds_between, utc_now
 from millwright.models.serving import Registry
 from millwright.operators.logs import prediction_message
 from millwright.operators.records import decode_records, processing_counts
@@ -39,7 +39,7 @@ class Scorer(StreamJob):
 
     @property
     def batches(self) -> StoredTable:
-        """How many records each batch received, processed, skipped and failed."""
+        """How many records each batch received, processed, skipped and failed, and how long the oldest had waited."""
         return self._table("batches")
 
     def start(
@@ -56,7 +56,8 @@ class Scorer(StreamJob):
         served = registry.load(model_name)
 
         def score(batch: DataFrame, request: Request) -> None:
-            scored = served.predict(_good(batch)).withColumn("scored_at", instant(utc_now()))
+            now = instant(utc_now())
+            scored = served.predict(_good(batch)).withColumn("scored_at", now)
             value = F.struct("seq_no", *_VERDICT, "model_name", "version_no", "arrived_at", "scored_at", *FEATURES)
             messages = scored.select(F.col("input_id").alias("key"), value.alias("value"))
             lines = scored.select(
@@ -65,7 +66,11 @@ class Scorer(StreamJob):
                 F.lit(f"{model_name}/{served.version_no}").alias("log_stream"),
                 prediction_message().alias("message"),
             )
-            counts = batch.agg(F.lit(request.sequence).cast("bigint").alias("batch_id"), *processing_counts())
+            counts = batch.agg(
+                F.lit(request.sequence).cast("bigint").alias("batch_id"),
+                *processing_counts(),
+                milliseconds_between(F.min("arrived_at"), now).alias("max_lag_ms"),
+            )
             writes = {self.predictions: messages, self.log: lines, self.quarantine: _bad(batch), self.batches: counts}
             self._append(request, writes)
             if forward:

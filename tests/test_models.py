@@ -137,7 +137,14 @@ def test_deep_trees_stay_within_their_bound_of_leaves(examples, monkeypatch):
     assert max(tree.numNodes for tree in model.classifier.trees) <= 2 * 8 - 1
 
 
-@pytest.mark.parametrize(("family", "params"), [("boosted", {"learning_rate": 0.5}), ("forest", {"n_estimators": 20})])
+def test_boosting_stops_by_itself_only_when_it_can_spare_failures(examples, monkeypatch):
+    monkeypatch.setattr(families, "MOST_ROUNDS", 12)
+    assert families.fit("boosted", examples, {"learning_rate": 0.5}).card.params["rounds"] == 12
+    monkeypatch.setattr(families, "FEWEST_FAILURES_TO_HOLD_OUT", examples.failures)
+    assert families.fit("boosted", examples, {"learning_rate": 0.5}).card.params["rounds"] < 12
+
+
+@pytest.mark.parametrize(("family", "params"), [("boosted", {"rounds": 15}), ("forest", {"n_estimators": 20})])
 def test_trees_learn_as_well_from_grid_cells_as_from_rows(spark, small_tables, tmp_path, monkeypatch, family, params):
     test = labelled_readings(plant.later_readings(spark, small_tables))
     with cached_examples(labelled_readings(plant.training_readings(spark, small_tables))) as train:
