@@ -1,3 +1,10 @@
 """Machine-failure analytics on Spark: from sensor deliveries to served and monitored models."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Tasks carry the library code that they run, so executors need no installed copy of it.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
