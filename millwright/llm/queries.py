@@ -4,16 +4,22 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millwright.llm.corpus import require
+from millwright.llm.embedding_dedup import embedding_duplicates
 from millwright.llm.exact_dedup import exact_duplicates
+from millwright.llm.language import fit_languages
 from millwright.llm.mixing import Curriculum, Mixer
 from millwright.llm.near_dedup import near_duplicates
+from millwright.llm.segmentation import PieceModel
 from millwright.llm.sketches import Resemblance
+from millwright.llm.substring_dedup import remove_earlier_passages
+from millwright.llm.suffix_dedup import remove_repeated_bytes
 from millwright.llm.token_counts import count_tokens
-from millwright.session import work_folder
+from millwright.llm.toxicity import fit_toxicity
+from millwright.session import on_all_cores, work_folder
 from millwright.sources.tables import table_path
 
 CONTEXT_TOKENS = 4096
@@ -38,17 +44,59 @@ def minhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates(read(spark, data_dir), Resemblance(threshold=0.85))
 
 
+def sampled_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode each document in two different ways, one for each epoch, and check that both decode to it."""
+    return PieceModel.load(spark, piece_model()).sample(read(spark, data_dir), samples=MIXER.max_epochs)
+
+
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents with equal texts, and keep the newest of each group."""
     return exact_duplicates(read(spark, data_dir))
 
 
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell each document's language, having learned from three quarters of the documents."""
+    docs, held_out = read(spark, data_dir), _fold(4) == 2
+    predicted = fit_languages(docs.where(~held_out)).predict(docs)
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove the runs of 13 words or more that an earlier document holds, and digest what is left."""
+    cleaned = remove_earlier_passages(read(spark, data_dir), window=13)
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove every string of 400 bytes or more that occurs twice, and digest what is left."""
+    cleaned = remove_repeated_bytes(read(spark, data_dir), length=400)
+    spans, digest = F.size("spans").cast("long"), F.sha2("kept_bytes", 256)
+    return cleaned.select("doc_id", "n_bytes", "n_removed", spans.alias("n_spans"), digest.alias("kept_sha256"))
+
+
 def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plan a training run of one and a half times the corpus, in which no document comes more than twice."""
     return MIXER.plan(read(spark, data_dir))
 
 
+def embedding_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the vectors of one label whose cosine is 0.93 or more."""
+    return embedding_duplicates(read(spark, data_dir, "embeddings"), threshold=0.93, group_col="label")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each document's toxicity, having learned from four fifths of the labels."""
+    docs, held_out = read(spark, data_dir), _fold(5) == 0
+    model = fit_toxicity(docs, read(spark, data_dir, "labels").where(~held_out))
+    scored = on_all_cores(docs).select("doc_id", held_out.alias("held_out"), model.score().alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each document's tokens into a new cache, and flag those that overflow the context."""
     counts = count_tokens(read(spark, data_dir), piece_model(), work_folder(spark, "token-cache"))
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def _fold(count: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % count
