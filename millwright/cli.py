@@ -24,14 +24,15 @@ from millwright.jobs.ingest import Lake
 from millwright.jobs.manifests import folder_manifest, update_manifest
 from millwright.jobs.partition import partition_folder
 from millwright.jobs.publish import Outbox
-from millwright.jobs.retraining import RetrainingLoop
+from millwright.jobs.retraining import DAILY_TRIALS, RetrainingLoop
+from millwright.models.explanations import explain_dangers
 from millwright.models.serving import Registry
 from millwright.models.tuning import TRIALS
 from millwright.operators.splits import SPLIT_SEED
 from millwright.plans.catalog import QUERIES
-from millwright.schemas import FLEET_MODEL, TABLES
+from millwright.schemas import FLEET_MODEL, PRODUCTION, STAGING, TABLES
 from millwright.session import build_session
-from millwright.sources.archive import read_archive, search_archive
+from millwright.sources.archive import VERSION_COLUMN, read_archive, search_archive
 from millwright.sources.deliveries import read_csv_lines
 from millwright.sources.folders import Folder
 from millwright.sources.readings import load_readings
@@ -41,6 +42,7 @@ from millwright.sources.streams import read_kafka_records, read_stream, write_ka
 from millwright.sources.tables import local_frame
 from millwright.streaming.archive import LIVE_FLUSH_INTERVAL, Archiver
 from millwright.streaming.boards import Dashboard, FeatureBoard, StatusBoard
+from millwright.streaming.history import HistoryScorer
 from millwright.streaming.scoring import Scorer
 
 SHOWN_ROWS = 50
@@ -110,6 +112,22 @@ def train(
     return training.train_and_promote(Store(spark, store), *sets, model, flow_id, trials)
 
 
+@command
+def train_from_lake(
+    spark: SparkSession,
+    lake: str,
+    store: str,
+    family: str = "logistic",
+    model: str = FLEET_MODEL,
+    feature_version: str | None = None,
+    stage: str = STAGING,
+) -> None:
+    """Fit one model to a version of the feature layer, by default the newest; register it and print its version."""
+    state = Store(spark, store)
+    run_id = training.fit_from_lake(state, Lake(spark, lake), family, model, feature_version)
+    print(registry.register(state, model, run_id, stage))
+
+
 @command
 def move(
     spark: SparkSession, store: str, version: int, stage: str, model: str = FLEET_MODEL, archive_others: bool = False
@@ -131,6 +149,15 @@ def score(spark: SparkSession, readings: str, store: str, output: str, model: st
     BatchScorer(spark, output).score(load_readings(spark, readings), Registry.of(Store(spark, store)), model)
 
 
+@command
+def explain(
+    spark: SparkSession, readings: str, store: str, output: str, model: str = FLEET_MODEL, stage: str = PRODUCTION
+) -> None:
+    """Write each feature's contribution to the risk of every reading that the model calls dangerous."""
+    explained = explain_dangers(load_readings(spark, readings), Registry.of(Store(spark, store)), model, stage)
+    explained.write.parquet(output)
+
+
 @command
 def publish(spark: SparkSession, deliveries: str, outbox: str, request: str | None = None) -> None:
     """Turn CSV files into records for the scorer, in OUTBOX/records. A named request is published only once."""
@@ -160,11 +187,20 @@ def serve(
     Scorer(spark, output, interval).start(stream, Registry.of(Store(spark, store)), model, forward).awaitTermination()
 
 
+@command
+def serve_readings(
+    spark: SparkSession, readings: str, store: str, output: str, model: str = FLEET_MODEL, interval: str | None = None
+) -> None:
+    """Score a stream of readings with a model that may need each machine's history."""
+    stream, models = read_stream(spark, readings, "sensor_readings"), Registry.of(Store(spark, store))
+    HistoryScorer(spark, output, interval).start(stream, models, model).awaitTermination()
+
+
 @command
 def archive(spark: SparkSession, predictions: str, output: str, live: bool = False) -> None:
     """Archive a stream of predictions by day. When live, flush every minute until stopped."""
     archiver = Archiver(spark, output, LIVE_FLUSH_INTERVAL if live else None)
-    archiver.start(read_stream(spark, predictions, "prediction_records")).awaitTermination()
+    archiver.start(read_stream(spark, predictions, "prediction_records", optional=[VERSION_COLUMN])).awaitTermination()
 
 
 @command
@@ -206,6 +242,24 @@ def monitor(
     return monitoring.monitor_drift(Store(spark, store), load_readings(spark, reference), rows, day, model)
 
 
+@command
+def monitor_outputs(
+    spark: SparkSession, predictions: str, reference_end: date, store: str, day: date | None = None
+) -> DataFrame:
+    """Test every served model's predictions for drift on one day, or on all days since the reference."""
+    days = [day] if day else None
+    return monitoring.monitor_prediction_drift(Store(spark, store), _parquet(spark, predictions), reference_end, days)
+
+
+@command
+def health(
+    spark: SparkSession, predictions: str, reports: str, reference_end: date, store: str, model: str = FLEET_MODEL
+) -> DataFrame:
+    """Bring one model's daily data drift, prediction drift and recall up to date."""
+    inputs = _parquet(spark, predictions), _parquet(spark, reports)
+    return monitoring.monitor_model(Store(spark, store), *inputs, reference_end, model)
+
+
 @command
 def performance(spark: SparkSession, predictions: str, reports: str, store: str) -> DataFrame:
     """Bring the served models' daily recall, F1 and accuracy up to date."""
@@ -226,14 +280,15 @@ def loop(
     readings: str,
     predictions: str,
     reports: str,
+    machine_lines: str,
     store: str,
     day: date | None = None,
-    trials: int = 0,
+    trials: int = DAILY_TRIALS,
 ) -> DataFrame:
     """Take a day's turn of the retraining loop, by default today's."""
     now = datetime.combine(day or utc_now().date(), datetime.min.time())
-    inputs = load_readings(spark, readings), _parquet(spark, predictions), _parquet(spark, reports)
-    return RetrainingLoop(Store(spark, store), *inputs, now).run(load_readings(spark, reference), trials)
+    inputs = load_readings(spark, readings), *(_parquet(spark, path) for path in (predictions, reports, machine_lines))
+    return RetrainingLoop(Store(spark, store), *inputs, now, trials).run(load_readings(spark, reference))
 
 
 @command

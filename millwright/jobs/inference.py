@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millwright.functions.risk import grade_code
 from millwright.functions.times import instant, utc_now
 from millwright.models.serving import Registry
-from millwright.operators.features import has_finite_sensors
-from millwright.schemas import READING_TYPES, SENSORS
+from millwright.operators.features import with_served_grade
+from millwright.schemas import FEATURES
 from millwright.session import side_by_side
 from millwright.sources.stored import StoredTable
+from millwright.sources.tables import in_form_of
 
 
 class BatchScorer:
@@ -24,29 +25,37 @@ class BatchScorer:
         self.predictions = StoredTable(spark, f"{folder}/predictions")
         self.quarantine = StoredTable(spark, f"{folder}/quarantine")
 
-    def score(self, readings: DataFrame, registry: Registry, model_name: str, now: datetime | None = None) -> None:
-        """Score the readings that have no prediction yet with the Production model.
-
-        As in the live scorer, an unknown grade counts as L. Readings need not name their machine or time.
+    def score(
+        self,
+        readings: DataFrame,
+        registry: Registry,
+        model_name: str,
+        now: datetime | None = None,
+        keep: Sequence[str] = (),
+    ) -> None:
+        """Score the readings that have no prediction yet with the Production model, storing ``keep`` beside it.
+
+        As in the live scorer, an unknown grade counts as L. Readings need not name their machine or time,
+        unless the model looks at earlier readings; then those must be passed in too.
         """
-        served = registry.load(model_name)
-        scored_at = instant(now or utc_now())
-        absent = [name for name in ("machine_id", "recorded_at") if name not in readings.columns]
-        rows = readings.withColumns({name: F.lit(None).cast(READING_TYPES[name]) for name in absent}).select(
-            "udi",
-            "machine_id",
-            F.col("recorded_at").alias("event_ts"),
-            *SENSORS,
-            grade_code(default=0).alias("type_encoded"),
-        )
+        served, scored_at = registry.load(model_name), instant(now or utc_now())
+        inputs = served.inputs(readings, keep)
 
         def predict() -> None:
             version = self.predictions.version
-            new = self.predictions.missing(rows.where(has_finite_sensors()).distinct(), ["udi"], version)
-            self.predictions.append(served.predict(new).withColumn("scored_at", scored_at), onto=version)
+            new = self.predictions.missing(inputs, ["udi"], version)
+            self.predictions.append(as_records(served.predict(new), scored_at), onto=version)
 
         def set_aside() -> None:
-            stamps = {"reject_reason": F.lit("bad_feature"), "rejected_at": scored_at}
-            self.quarantine.append_missing(rows.where(~has_finite_sensors()).distinct().withColumns(stamps), ["udi"])
+            stamps = [served.reject_reason().alias("reject_reason"), scored_at.alias("rejected_at")]
+            shown = ["udi", "machine_id", F.col("recorded_at").alias("event_ts"), *FEATURES, *stamps]
+            rejected = with_served_grade(served.placed(readings)).select(shown).dropna(subset="reject_reason")
+            self.quarantine.append_missing(rejected.distinct(), ["udi"])
 
         side_by_side(self._spark, [predict, set_aside])
+
+
+def as_records(scored: DataFrame, scored_at: Column) -> DataFrame:
+    """Scored readings in the form of the ``prediction_records`` table, which the archiver and the monitors read."""
+    names = {"prediction_id": F.col("udi"), "input_id": F.col("udi"), "scored_at": scored_at}
+    return in_form_of("prediction_records", scored.withColumns(names).withColumnRenamed("recorded_at", "event_ts"))

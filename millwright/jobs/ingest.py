@@ -8,16 +8,17 @@ from pyspark.sql import functions as F
 from millwright.functions.risk import grade_code
 from millwright.operators.deliveries import check_headers, screen_lines
 from millwright.operators.joins import lookup_join
+from millwright.operators.manifests import fingerprint
 from millwright.operators.reshape import latest_per
 from millwright.schemas import CSV_NAMES, FEATURES, LABEL
-from millwright.sources.deliveries import read_csv_lines
+from millwright.sources.deliveries import read_new_csv_lines
 from millwright.sources.stored import StoredTable
 
 DELIVERY_ORDER = ("delivered_at", "file_id", "line_no")
 
 
 class Lake:
-    """The layers under one folder. ``features.version`` names the present state of the feature layer.
+    """The layers under one folder.
 
     Loading only appends to ``raw``. Every other table follows the one before it and remembers how far
     it has got, so a run that stops anywhere is completed by the next.
@@ -31,10 +32,11 @@ class Lake:
         self.processed = StoredTable(spark, f"{folder}/processed", _last_delivered)
         self.features = StoredTable(spark, f"{folder}/features", _last_delivered)
 
-    def load_folder(self, input_folder: str) -> None:
-        """Load the folder's CSV files. Those loaded before are not even opened."""
+    def load_folder(self, input_folder: str, files_at_once: int = 10_000) -> None:
+        """Load all of the folder's CSV files, a group at a time. Those loaded before are not even opened."""
         self._catch_up()
-        self._add(read_csv_lines(self._spark, input_folder, skip=self._loaded_files()))
+        for lines in read_new_csv_lines(self._spark, input_folder, self._loaded_files(), files_at_once):
+            self._add(lines)
 
     def load_lines(self, lines: DataFrame) -> None:
         """Load the files in a table of lines, except those loaded before."""
@@ -42,6 +44,16 @@ class Lake:
         loaded = self._loaded_files()
         self._add(lines if loaded is None else lookup_join(lines, loaded, ["file_id"], "left_anti"))
 
+    def feature_version(self) -> str:
+        """A name for the present state of the feature layer: its number, and a digest of its rows."""
+        number = self.features.version
+        rows = self.features.read(number)
+        return f"{number}-{rows.agg(fingerprint(rows.columns)).first()[0]}"
+
+    def features_at(self, feature_version: str) -> DataFrame:
+        """The feature layer as it was in that state, whatever has been loaded since."""
+        return self.features.read(int(feature_version.partition("-")[0]))
+
     def _loaded_files(self) -> DataFrame | None:
         return self.files.read().select("file_id") if self.files.version else None
 

@@ -13,7 +13,14 @@ from pyspark.sql import functions as F
 
 from millwright.errors import InputError
 from millwright.functions.times import utc_now
-from millwright.operators.registry import VERSION, current_versions, decide_promotions, decide_rollbacks, new_events
+from millwright.operators.registry import (
+    VERSION,
+    current_versions,
+    decide_promotions,
+    decide_rollbacks,
+    model_states,
+    new_events,
+)
 from millwright.schemas import PRODUCTION, STAGES
 from millwright.session import materialize
 from millwright.sources.store import Store
@@ -51,22 +58,31 @@ def roll_back(
     return decisions.drop("to_source_path")
 
 
-def transition(store: Store, requests: DataFrame, archive_others: bool = False, now: datetime | None = None) -> None:
-    """Move registered versions by hand. ``requests`` has ``model_name``, ``version_no`` and ``stage``.
+def transition(
+    store: Store,
+    requests: DataFrame,
+    archive_others: bool = False,
+    now: datetime | None = None,
+    request: Request | None = None,
+) -> None:
+    """Move registered versions. ``requests`` has ``model_name``, ``version_no`` and ``stage``.
 
     One request for an unknown version or stage, or two that contradict each other, refuse the whole
-    batch. A version that has its stage already is left alone.
+    batch. A version that has its stage already is left alone, unless it is to displace others.
     """
-    change = _Change(store, None, now)
+    change = _Change(store, request, now)
     present = current_versions(change.events).withColumnRenamed("stage", "present_stage")
     moves = materialize(requests.select(*VERSION, "stage").distinct().join(present, list(VERSION), "left"))
     unknown = F.col("present_stage").isNull() | ~F.col("stage").isin(*STAGES).eqNullSafe(True)
     _refuse(moves.where(unknown).select(*VERSION, "stage"), "Unknown version or stage")
     _refuse(_repeated(moves, *VERSION), "More than one stage is requested for")
+    needed = moves.where(F.col("stage") != F.col("present_stage"))
     if archive_others:
         promoted = moves.where(F.col("stage") == PRODUCTION)
         _refuse(_repeated(promoted, "model_name"), "More than one version is to replace all others of")
-    change.apply(moves.where(F.col("stage") != F.col("present_stage")), archive_others)
+        shared = _repeated(present.where(F.col("present_stage") == PRODUCTION), "model_name")
+        needed = needed.unionByName(promoted.where("stage = present_stage").join(shared, "model_name", "left_semi"))
+    change.apply(needed, archive_others)
 
 
 def move_version(store: Store, model_name: str, version_no: int, stage: str, archive_others: bool = False) -> None:
@@ -87,6 +103,18 @@ def register(store: Store, model_name: str, run_id: str, stage: str, now: dateti
     return highest + 1
 
 
+def register_in_production(store: Store, winners: DataFrame, request: Request, now: datetime | None = None) -> None:
+    """Serve the saved model of each ``run_id`` as the next version of its ``model_name``, once per request."""
+    change = _Change(store, request, now)
+    known = winners.select("model_name", "run_id").join(model_states(change.events), "model_name", "left")
+    move = {
+        "version_no": F.zeroifnull("highest_version") + 1,
+        "source_path": F.concat_ws("/", F.lit(store.models_folder), "run_id", F.lit("model")),
+        "stage": F.lit(PRODUCTION),
+    }
+    change.apply(materialize(known.withColumns(move)), archive_others=True)
+
+
 class _Change:
     """The events that a change is decided on, and the write that follows them."""
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date, datetime, timedelta
 from functools import partial
 
@@ -11,11 +12,11 @@ from pyspark.sql import functions as F
 
 from millwright.errors import ModelError
 from millwright.functions.times import within
-from millwright.jobs.feature_sets import write_feature_set
+from millwright.jobs.feature_sets import FeatureSet, write_feature_set
 from millwright.jobs.tracking import log_runs
-from millwright.models.assessment import Run, assess, final_run
+from millwright.models.assessment import Run, assess, final_run, trial_run
 from millwright.models.examples import Examples, cached_examples
-from millwright.models.families import MOST_ROUNDS, Params, losses_by_round
+from millwright.models.families import Params
 from millwright.operators.features import labelled_readings, learnable
 from millwright.operators.history import HISTORY_DEPTH, lag_features
 from millwright.schemas import FAMILIES, FEATURES, FLEET_MODEL, LABEL
@@ -23,39 +24,24 @@ from millwright.session import cached, side_by_side
 from millwright.sources.store import Store
 from millwright.sources.tables import local_frame
 
-PATIENCE = 10
 FEATURE_SETS = {"base": FEATURES, "history": (*FEATURES, "torque_lag", "torque_mean")}
 
 
-def stopping_rounds(losses: Sequence[float], patience: int = PATIENCE) -> tuple[int, int]:
-    """The best round and the last one, when boosting ends after ``patience`` rounds without a lower loss."""
-    best = 1
-    for round_no, loss in enumerate(losses, 1):
-        if loss < losses[best - 1]:
-            best = round_no
-        elif round_no - best >= patience:
-            return best, round_no
-    return best, len(losses)
-
-
 def early_stopping_curve(store: Store, train: DataFrame, validation: DataFrame, params: Params) -> DataFrame:
     """The validation loss after each round of boosting, up to the round at which it is stopped.
 
-    Spark's learner can only stop at the first round without gain. So all rounds are fitted and the
-    curve is cut afterwards. The saved model ends where the curve does, and names its best round.
+    The saved model ends where the curve does, and names its best round.
     """
     with cached_examples(labelled_readings(train)) as fitting, cached_examples(labelled_readings(validation)) as held:
         if held.count == 0:
             raise ModelError("Early stopping needs validation rows.")
-        run = final_run("boosted", fitting, held, {"rounds": MOST_ROUNDS, **params})
-        losses = losses_by_round(run.model, held)
-        best, last = stopping_rounds(losses)
-        if last < len(losses):
-            run = final_run("boosted", fitting, held, {**params, "rounds": last})
-    log_runs(store, FLEET_MODEL, [run.noting(best_round=best)])
+        run = trial_run("boosted", fitting, held, params)
+    losses = run.model.card.validation_losses
+    best, _ = stopping_rounds(losses)
+    log_runs(store, FLEET_MODEL, [replace(run, kind="final").noting(best_round=best)])
     rows = [
         {"round_no": round_no, "validation_rows": held.count, "validation_loss": loss, "is_best": round_no == best}
-        for round_no, loss in enumerate(losses[:last], 1)
+        for round_no, loss in enumerate(losses, 1)
     ]
     schema = "round_no int, validation_rows bigint, validation_loss double, is_best boolean"
     return local_frame(store.spark, rows, schema)
@@ -72,11 +58,10 @@ def rank_features(store: Store, readings: DataFrame) -> DataFrame:
 
 def compare_feature_sets(store: Store, readings: DataFrame, test_from: date | datetime) -> DataFrame:
     """The logistic model's ROC AUC with and without history features, on the same readings."""
-    lagged = lag_features(learnable(readings), keep=[*FEATURES, LABEL]).where(F.col("torque_lag").isNotNull())
+    lagged = _with_history(readings)
 
     def study(name: str, features: Sequence[str]) -> tuple[Run | None, dict]:
-        rows = lagged.select("udi", "recorded_at", *features, LABEL)
-        saved = write_feature_set(rows, f"{store.root}/feature_sets/{name}", features, depth=HISTORY_DEPTH)
+        saved = _save_feature_set(store, name, lagged)
         run, sizes = _fit_then_test(saved.rows, features, test_from)
         found = {"feature_set": name, "feature_count": len(features), "feature_version": saved.version, **sizes}
         return run and run.noting(feature_version=saved.version), found | {"test_roc_auc": _auc(run)}
@@ -89,6 +74,15 @@ def compare_feature_sets(store: Store, readings: DataFrame, test_from: date | da
     return local_frame(store.spark, rows, schema)
 
 
+def fit_history_model(store: Store, readings: DataFrame, model_name: str = FLEET_MODEL) -> str:
+    """Fit the logistic model with history features to all of the readings, and save it. Returns the run's id."""
+    saved = _save_feature_set(store, "history", _with_history(readings))
+    with cached_examples(saved.rows, saved.features) as train:
+        run = final_run("logistic", train, Examples.of(train.rows.limit(0), saved.features))
+    log_runs(store, model_name, [run.noting(feature_version=saved.version)])
+    return run.run_id
+
+
 def backtest_retraining(
     store: Store, readings: DataFrame, moments: Sequence[datetime], horizon: timedelta = timedelta(days=7)
 ) -> DataFrame:
@@ -113,6 +107,15 @@ def backtest_retraining(
     return local_frame(store.spark, weeks, schema)
 
 
+def _with_history(readings: DataFrame) -> DataFrame:
+    return lag_features(learnable(readings), keep=[*FEATURES, LABEL]).where(F.col("torque_lag").isNotNull())
+
+
+def _save_feature_set(store: Store, name: str, lagged: DataFrame) -> FeatureSet:
+    rows = lagged.select("udi", "recorded_at", *FEATURE_SETS[name], LABEL)
+    return write_feature_set(rows, f"{store.root}/feature_sets/{name}", FEATURE_SETS[name], depth=HISTORY_DEPTH)
+
+
 def _fit_then_test(
     rows: DataFrame, features: Sequence[str], test_from: date | datetime, test_until: datetime | None = None
 ) -> tuple[Run | None, dict[str, int]]:

@@ -1,53 +1,118 @@
-"""Portable models: rows of the ``model_artifacts`` table, scored as plain SQL expressions."""
+"""Portable models: rows of the ``model_artifacts`` table.
+
+A logistic model is a short expression. Trees are data: flat arrays that every executor gets once and
+walks for a batch of rows at a time, so the query plan is the same for a model of any size.
+"""
 
 from __future__ import annotations
 
 import logging
 import math
-from collections import defaultdict
-from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millwright.errors import ModelError
-from millwright.functions.costly import compiled_apart
 from millwright.functions.numbers import sigmoid
 from millwright.schemas import FAMILIES, FEATURES
 
-# Models that are scored together sit in the query plan, so their total size is checked first.
-MOST_NODES = 200_000
 _LOG = logging.getLogger(__name__)
 
 
+class Trees(NamedTuple):
+    """Nodes of all trees. Node n leads to ``children[2 * n]`` and ``children[2 * n + 1]``, and a leaf to itself."""
+
+    roots: np.ndarray
+    depths: np.ndarray
+    feature: np.ndarray
+    threshold: np.ndarray
+    children: np.ndarray
+    value: np.ndarray
+
+    @classmethod
+    def of(cls, nodes: pa.StructArray) -> Trees:
+        """Check and number stored nodes; raises ``ModelError`` if they do not form complete trees."""
+        table = pa.Table.from_arrays(nodes.flatten(), [field.name for field in nodes.type])
+        rows = table.to_pandas().astype(float)
+        names = pd.MultiIndex.from_frame(rows[["tree_no", "node_no"]])
+        if rows.tree_no.hasnans or rows.node_no.hasnans or not names.is_unique:
+            raise ModelError("A node has no number of its own.")
+
+        def find(tree_no: np.ndarray, node_no: np.ndarray) -> np.ndarray:
+            return names.get_indexer(pd.MultiIndex.from_arrays([tree_no, np.nan_to_num(node_no, nan=math.inf)]))
+
+        tree_nos, tree = np.unique(rows.tree_no, return_inverse=True)
+        is_leaf = rows.feature_no.isna().to_numpy()
+        children = np.column_stack([find(rows.tree_no, rows[side]) for side in ("left_no", "right_no")])
+        children[is_leaf] = np.flatnonzero(is_leaf)[:, None]
+        splits = rows.feature_no.isin(range(len(FEATURES))) & rows.threshold.notna()
+        open_nodes = np.append(np.where(is_leaf, np.isfinite(rows.leaf_value), splits), False)
+        level = roots = find(tree_nos, np.zeros_like(tree_nos))
+        depths = np.zeros(len(roots), int)
+        while len(level):
+            if not open_nodes[level].all() or len(np.unique(level)) < len(level):
+                raise ModelError("A node is missing, reached twice, or has no usable split or value.")
+            open_nodes[level] = False
+            inner = level[~is_leaf[level]]
+            depths[tree[inner]] += 1
+            level = children[inner].ravel()
+        feature = rows.feature_no.fillna(0).to_numpy(int)
+        return cls(roots, depths, feature, rows.threshold.to_numpy(), children.ravel(), rows.leaf_value.to_numpy())
+
+    def total(self, features: np.ndarray) -> np.ndarray:
+        """The sum of the trees' values for each row of a matrix."""
+        values, row_starts = features.ravel(), np.arange(len(features)) * features.shape[1]
+        total = np.zeros(len(features))
+        for node, depth in zip(self.roots, self.depths):
+            for _ in range(depth):
+                goes_left = values[row_starts + self.feature[node]] <= self.threshold[node]
+                node = self.children[2 * node + 1 - goes_left]
+            total += self.value[node]
+        return total
+
+
 @dataclass(frozen=True)
 class Artifact:
-    """A checked artifact. ``terms`` are the SQL of its weighted features or of its trees."""
+    """A checked artifact, with either ``weights`` or broadcast ``trees``."""
 
     path: str
     family: str
     intercept: float
-    terms: tuple[str, ...]
+    weights: tuple[float, ...] = ()
+    trees: Broadcast | None = None
+    features = FEATURES
 
     @classmethod
-    def of(cls, row: Row) -> Artifact:
+    def of(cls, spark: SparkSession, row: pa.StructScalar) -> Artifact:
         """The model in a row; raises ``ModelError`` if the row does not hold a complete one."""
-        if row.family == "logistic" and len(row.weights) == len(FEATURES) and not row.nodes:
-            terms = [f"{_literal(_finite(weight))} * {name}" for weight, name in zip(row.weights, FEATURES)]
-        elif row.family in FAMILIES and row.family != "logistic" and row.nodes and not row.weights:
-            terms = [_branch(tree, 0) for tree in _trees(row.nodes)]
-        else:
-            raise ModelError(f"{row.artifact_path} is no logistic, forest or boosted model of six features.")
-        intercept = 0.0 if row.family == "forest" else _finite(row.intercept)
-        return cls(row.artifact_path, row.family, intercept, tuple(terms))
+        path, family, weights = (row[name].as_py() for name in ("artifact_path", "family", "weights"))
+        intercept, nodes = 0.0 if family == "forest" else _finite(row["intercept"].as_py()), row["nodes"].values
+        if family == "logistic" and len(weights or ()) == len(FEATURES) and not nodes:
+            return cls(path, family, intercept, weights=tuple(map(_finite, weights)))
+        if family in FAMILIES and family != "logistic" and nodes and not weights:
+            return cls(path, family, intercept, trees=spark.sparkContext.broadcast(tuple(Trees.of(nodes))))
+        raise ModelError(f"{path} is no logistic, forest or boosted model of six features.")
 
     def probability(self) -> Column:
         """The probability of failure, from the six feature columns."""
         if self.family == "logistic":
-            return sigmoid(F.expr(" + ".join([_literal(self.intercept), *self.terms])))
-        total = compiled_apart(F.expr(_sum_of(self.terms)))
-        return total / len(self.terms) if self.family == "forest" else sigmoid(self.intercept + total)
+            terms = (weight * F.col(name) for weight, name in zip(self.weights, FEATURES))
+            return sigmoid(sum(terms, F.lit(self.intercept)))
+        shared, averaged = self.trees, self.family == "forest"
+
+        def walk(*columns: pa.Array) -> pa.Array:
+            trees = Trees(*shared.value)
+            total = trees.total(np.column_stack([column.to_numpy(zero_copy_only=False) for column in columns]))
+            return pa.array(total / len(trees.roots) if averaged else total)
+
+        combined = F.arrow_udf(walk, "double")(*(F.col(name).cast("double") for name in FEATURES))
+        return combined if averaged else sigmoid(self.intercept + combined)
 
     def score(self, rows: DataFrame, name: str = "probability") -> DataFrame:
         """Add the probability of failure to batch or streaming rows."""
@@ -55,51 +120,17 @@ class Artifact:
 
 
 def read_artifacts(table: DataFrame) -> list[Artifact]:
-    """The usable models in a table of artifacts. A malformed one counts as missing."""
-    nodes = table.agg(F.sum(F.size("nodes") + F.size("weights") + 1)).first()[0] or 0
-    if nodes > MOST_NODES:
-        raise ModelError(f"The artifacts have {nodes} nodes in all; select at most {MOST_NODES} at a time.")
+    """The usable models among some selected artifacts. A malformed one counts as missing."""
     usable = []
-    for row in table.collect():
+    for row in table.select(F.struct("*")).toArrow().column(0):
         try:
-            usable.append(Artifact.of(row))
+            usable.append(Artifact.of(table.sparkSession, row))
         except ModelError as error:
-            _LOG.warning("Ignoring the artifact %s: %s", row.artifact_path, error)
+            _LOG.warning("Ignoring the artifact %s: %s", row["artifact_path"], error)
     return usable
 
 
-def _trees(nodes: Iterable[Row]) -> list[dict[int, Row]]:
-    trees: dict[int, dict[int, Row]] = defaultdict(dict)
-    for node in nodes:
-        if node is None or node.tree_no is None or node.node_no is None or node.node_no in trees[node.tree_no]:
-            raise ModelError("A node has no number of its own.")
-        trees[node.tree_no][node.node_no] = node
-    return [trees[tree_no] for tree_no in sorted(trees)]
-
-
-def _branch(unvisited: dict[int, Row], node_no: int) -> str:
-    node = unvisited.pop(node_no, None)
-    if node is None:
-        raise ModelError(f"Node {node_no} is missing or reached twice.")
-    if node.feature_no is None:
-        return _literal(_finite(node.leaf_value))
-    if node.feature_no not in range(len(FEATURES)) or node.threshold is None or math.isnan(node.threshold):
-        raise ModelError(f"Node {node_no} has no usable split.")
-    left, right = _branch(unvisited, node.left_no), _branch(unvisited, node.right_no)
-    return f"if({FEATURES[node.feature_no]} <= {_literal(node.threshold)}, {left}, {right})"
-
-
-def _sum_of(terms: Sequence[str]) -> str:
-    """Added by halves, so that hundreds of trees do not make an expression hundreds of levels deep."""
-    half = len(terms) // 2
-    return f"({_sum_of(terms[:half])} + {_sum_of(terms[half:])})" if half else terms[0]
-
-
 def _finite(number: float | None) -> float:
     if number is None or not math.isfinite(number):
-        raise ModelError("A coefficient or leaf is not finite.")
+        raise ModelError("A coefficient is not finite.")
     return number
-
-
-def _literal(number: float) -> str:
-    return f"{number!r}D" if math.isfinite(number) else f"double('{number}')"

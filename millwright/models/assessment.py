@@ -43,8 +43,10 @@ class Run:
     def facts(self) -> dict[str, Any]:
         """The parameters of the fit, and the size and version of its data."""
         card = self.model.card
-        sizes = {"train_rows": card.train_rows, "test_rows": self.test.count, "test_failures": self.test.failures}
-        return {**card.params, **sizes, "data_version": card.data_version, **card.notes}
+        sizes = {"train_rows": card.train_rows, "fitted_rows": card.fitted_rows}
+        sizes |= {"test_rows": self.test.count, "test_failures": self.test.failures}
+        data = {"data_version": card.data_version, "features": ",".join(card.features)}
+        return {**card.params, **sizes, **data, **card.notes}
 
     def noting(self, **notes: Any) -> Run:
         """The run with notes on its model's card, to be saved and logged with it."""

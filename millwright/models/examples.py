@@ -5,27 +5,24 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, field
-from threading import Lock
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millwright.models.grid import Edges, cell_counts, find_edges
 from millwright.operators.manifests import fingerprint
 from millwright.operators.splits import stable_split
 from millwright.schemas import FEATURES, LABEL
-from millwright.session import cached, materialize
+from millwright.session import cached
 
 SEED = 42
 HOLDOUT_SHARES = {"fit": 0.8, "validation": 0.2}
 # A learner runs hundreds of short stages, so a partition must be worth a task, yet fit in its memory.
 FEWEST_ROWS_PER_TASK, MOST_ROWS_PER_TASK = 25_000, 1_000_000
-# Below this too few rows share a grid cell for the grid to pay.
-GRID_ABOVE_ROWS = 100_000
+_DRAWS = 2**48
 
 
-@dataclass
+@dataclass(frozen=True)
 class Examples:
     """Rows with finite ``features`` and a 0/1 label. ``version`` changes whenever their values do."""
 
@@ -34,8 +31,6 @@ class Examples:
     count: int
     failures: int
     version: str
-    _cells: tuple[DataFrame, Edges] | None = field(default=None, init=False, repr=False)
-    _lock: Lock = field(default_factory=Lock, init=False, repr=False)
 
     @classmethod
     def of(cls, rows: DataFrame, features: Sequence[str] = FEATURES) -> Examples:
@@ -43,30 +38,41 @@ class Examples:
         measures = rows.agg(F.count("*"), F.count_if(F.col(LABEL) == 1), fingerprint([*features, LABEL]))
         return cls(rows, tuple(features), *measures.first())
 
+    @property
+    def normals(self) -> int:
+        """The number of rows that are no failures."""
+        return self.count - self.failures
+
     @property
     def has_both_classes(self) -> bool:
         """Whether there is anything to tell apart."""
         return 0 < self.failures < self.count
 
-    def hold_out(self) -> tuple[Examples, Examples]:
-        """Rows to fit and rows to validate on, so that tuning never looks at test rows."""
-        fitting, validation = self.rows.where(~held_out(self.rows)), self.rows.where(held_out(self.rows))
-        return Examples.of(fitting, self.features), Examples.of(validation, self.features)
-
-    def for_trees(self) -> tuple[DataFrame, Edges | None]:
-        """The rows; or if there are very many, their grid cells and the grid, computed once for all fits."""
-        if self.count <= GRID_ABOVE_ROWS:
-            return self.rows, None
-        with self._lock:
-            if self._cells is None:
-                edges = find_edges(self.rows, self.features, {0: self.count - self.failures, 1: self.failures}, SEED)
-                self._cells = materialize(_laid_out(materialize(cell_counts(self.rows, edges)))), edges
-        return self._cells
-
-
-def held_out(rows: DataFrame) -> Column:
-    """True for the fifth of the training rows that is kept for validation."""
-    return stable_split(rows.columns, HOLDOUT_SHARES, SEED) == "validation"
+    @contextmanager
+    def hold_out(self) -> Iterator[tuple[Examples, Examples]]:
+        """Cached rows to fit and rows to validate on, so that tuning never looks at test rows."""
+        validates = stable_split(self.rows.columns, HOLDOUT_SHARES, SEED) == "validation"
+        with (
+            cached_examples(self.rows.where(~validates), self.features) as fitting,
+            cached_examples(self.rows.where(validates), self.features) as validation,
+        ):
+            yield fitting, validation
+
+    @contextmanager
+    def at_most(self, rows: int) -> Iterator[Examples]:
+        """All examples, or if they are more, a cached and seeded sample of about so many rows.
+
+        Each class is entitled to half of the sample, so the rare failures are the last to be thinned.
+        """
+        if self.count <= rows:
+            yield self
+            return
+        normal_rate = max(rows / 2, rows - self.failures) / self.normals
+        failure_rate = max(rows / 2, rows - self.normals) / self.failures
+        draw = F.pmod(F.xxhash64(F.lit("sample"), F.lit(SEED), *self.rows.columns), F.lit(_DRAWS)) / _DRAWS
+        drawn = self.rows.where(draw < F.when(F.col(LABEL) == 1, failure_rate).otherwise(normal_rate))
+        with cached_examples(drawn, self.features) as sample:
+            yield sample
 
 
 @contextmanager

@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millwright.errors import ModelError
-from millwright.models.grid import Edges, bin_number
 from millwright.sources.folders import Folder
 
 VECTOR, CLASS_SHARES = "_features", "_class_shares"
@@ -29,10 +28,9 @@ _CLASSES = {
 }
 
 
-def feature_vector(features: Sequence[str], edges: Edges | None = None) -> Column:
-    """The features, or their bins in a grid, as a vector. Its metadata spares learners a job to find its size."""
-    values = [bin_number(name, edges[name]) if edges else F.col(name) for name in features]
-    vector = array_to_vector(F.array(*(value.cast("double") for value in values)))
+def feature_vector(features: Sequence[str]) -> Column:
+    """The features as a vector. Its metadata spares learners a job to find its size."""
+    vector = array_to_vector(F.array(*(F.col(name).cast("double") for name in features)))
     return vector.alias(VECTOR, metadata={"ml_attr": {"num_attrs": len(features)}})
 
 
@@ -44,8 +42,9 @@ class Card:
     features: list[str]
     params: dict[str, Any]
     train_rows: int
+    fitted_rows: int
     data_version: str
-    edges: Edges | None = None
+    validation_losses: list[float] = field(default_factory=list)
     notes: dict[str, Any] = field(default_factory=dict)
 
 
@@ -56,9 +55,14 @@ class FittedModel:
     classifier: ProbabilisticClassificationModel
     card: Card
 
+    @property
+    def features(self) -> tuple[str, ...]:
+        """The columns that the model reads."""
+        return tuple(self.card.features)
+
     def score(self, rows: DataFrame, name: str = "probability") -> DataFrame:
         """Add the probability of failure to batch or streaming rows with finite features."""
-        scored = self.classifier.transform(rows.select("*", feature_vector(self.card.features, self.card.edges)))
+        scored = self.classifier.transform(rows.select("*", feature_vector(self.features)))
         return scored.select(*rows.columns, vector_to_array(F.col(CLASS_SHARES))[1].alias(name))
 
     def importances(self) -> dict[str, float | None]:

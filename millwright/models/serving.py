@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millwright.errors import ModelError
 from millwright.functions.risk import verdict_columns
 from millwright.models.artifacts import Artifact, read_artifacts
 from millwright.models.fitted import FittedModel
+from millwright.operators.features import has_finite_sensors, with_served_grade
+from millwright.operators.history import HISTORY_FEATURES, lag_features
 from millwright.operators.registry import current_versions
-from millwright.schemas import PRODUCTION
+from millwright.schemas import FEATURES, PRODUCTION, READING_TYPES
 from millwright.sources.store import Store
 
 
@@ -25,11 +28,45 @@ class ServedModel:
     version_no: int
     model: Artifact | FittedModel
 
+    @property
+    def needs_history(self) -> bool:
+        """Whether the model reads more than a reading's own six features."""
+        return not set(self.model.features) <= set(FEATURES)
+
+    def require(self, supplied: Sequence[str]) -> None:
+        """Fail unless a scorer that supplies these features can serve the model."""
+        if lacking := ", ".join(name for name in self.model.features if name not in supplied):
+            raise ModelError(f"Version {self.version_no} of {self.name!r} needs {lacking}, which this scorer lacks.")
+
+    def reject_reason(self, placed: bool = False) -> Column:
+        """Why a reading cannot be scored, or null. For history, or if ``placed``, it needs a machine and a time."""
+        unplaced = F.lit(placed or self.needs_history) & (F.isnull("machine_id") | F.isnull("recorded_at"))
+        return F.when(~has_finite_sensors(), "bad_feature").when(unplaced, "no_machine_or_time")
+
+    def placed(self, readings: DataFrame) -> DataFrame:
+        """The readings with null for a machine or time that they do not name. A model with history needs both."""
+        absent = [name for name in ("machine_id", "recorded_at") if name not in readings.columns]
+        self.require(FEATURES if absent else [*FEATURES, *HISTORY_FEATURES])
+        return readings.withColumns({name: F.lit(None).cast(READING_TYPES[name]) for name in absent})
+
+    def inputs(self, readings: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        """One copy of each scorable reading, with the features that the model names, computed as in training.
+
+        History comes from the given readings, and a reading that has too little of it is left out.
+        """
+        usable = with_served_grade(self.placed(readings).where(self.reject_reason().isNull()))
+        rows = usable.select("udi", "machine_id", "recorded_at", *FEATURES, *keep)
+        if self.needs_history:
+            return lag_features(rows, keep=[*FEATURES, *keep]).dropna(subset=self.model.features)
+        return rows.distinct()
+
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add the published verdict to rows of six finite features, and the version that gave it."""
+        """Add the published verdict to rows of finite features, its unrounded probability, and its origin."""
         origin = {"model_name": self.name, "model_version": self.stage, "version_no": self.version_no}
         stamps = {name: F.lit(value) for name, value in origin.items()}
-        return self.model.score(rows).withColumns(verdict_columns() | stamps)
+        notes = self.model.card.notes if isinstance(self.model, FittedModel) else {}
+        stamps["feature_version"] = F.lit(notes.get("feature_version")).cast("string")
+        return self.model.score(rows, "exact_probability").withColumns(verdict_columns("exact_probability") | stamps)
 
 
 @dataclass(frozen=True)

@@ -59,10 +59,18 @@ def prepare_features(readings: DataFrame, strict: bool = False) -> Prepared:
 
 
 def learnable(readings: DataFrame) -> DataFrame:
-    """The readings with a known grade, finite sensors and a 0/1 label, plus ``type_encoded``. Repeats stay."""
-    require_columns(readings, ["product_type", *SENSORS, LABEL])
-    usable = has_known_grade() & has_finite_sensors() & F.col(LABEL).isin(0, 1)
-    return readings.where(usable).withColumn("type_encoded", grade_code())
+    """The readings with a known grade, finite sensors and a 0/1 label, plus ``type_encoded``. Repeats stay.
+
+    Rows of a feature layer, whose grade is encoded already, are taken as they are.
+    """
+    require_columns(readings, [*SENSORS, LABEL])
+    known_grade = F.col("type_encoded").isin(*GRADE_CODES.values())
+    return _encoded(readings, None).where(known_grade & has_finite_sensors() & F.col(LABEL).isin(0, 1))
+
+
+def with_served_grade(readings: DataFrame) -> DataFrame:
+    """The readings with ``type_encoded`` as scorers compute it: an unknown grade counts as L."""
+    return _encoded(readings, GRADE_CODES["L"])
 
 
 def labelled_readings(readings: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -105,3 +113,10 @@ def with_category_codes(rows: DataFrame, columns: Mapping[str, str] = CODE_COLUM
         lookup = codes.where(F.col("column_name") == name).select(value, F.col("code").cast("int").alias(code_name))
         rows = lookup_join(rows, lookup, [name], small=small)
     return rows
+
+
+def _encoded(readings: DataFrame, unknown: int | None) -> DataFrame:
+    if "type_encoded" in readings.columns and "product_type" not in readings.columns:
+        return readings.withColumn("type_encoded", F.coalesce("type_encoded", F.lit(unknown)))
+    require_columns(readings, ["product_type"])
+    return readings.withColumn("type_encoded", grade_code(default=unknown))

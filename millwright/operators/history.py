@@ -14,6 +14,7 @@ from millwright.operators.reshape import latest_per
 HISTORY_DEPTH = 10
 READING_ORDER = ("recorded_at", "udi")
 LAGS = {"torque_lag": "torque_nm", "air_lag": "air_temperature_k", "wear_lag": "tool_wear_min"}
+HISTORY_FEATURES = (*LAGS, "torque_mean", "air_mean", "torque_std")
 _IDENTITY = ("udi", "machine_id", "recorded_at")
 _ASKS, _SAME_DAY, _DAY_BEFORE = _ROLES = (0, 1, 2)
 
@@ -30,17 +31,24 @@ def rolling_aggregates() -> dict[str, Column]:
     return {"torque_mean": F.avg(torque), "air_mean": F.avg(air), "torque_std": F.stddev_samp(torque)}
 
 
-def lag_features(readings: DataFrame, depth: int = HISTORY_DEPTH, keep: Sequence[str] = ()) -> DataFrame:
-    """For each distinct reading, its machine's previous values and statistics of the ``depth`` before it."""
+def lag_features(
+    readings: DataFrame, depth: int = HISTORY_DEPTH, keep: Sequence[str] = (), affected_by: str | None = None
+) -> DataFrame:
+    """For each distinct reading, its machine's previous values and statistics of the ``depth`` before it.
+
+    With ``affected_by``, only for the readings that have this flag or whose features see one that has it.
+    """
+    flags = [affected_by] if affected_by else []
 
     def columns(earlier: WindowSpec) -> dict[str, Column]:
         lags = {name: F.lag(finite(sensor)).over(earlier) for name, sensor in LAGS.items()}
         frame = earlier.rowsBetween(-depth, -1)
-        return lags | {name: value.over(frame) for name, value in rolling_aggregates().items()}
+        reach = {"_affected": F.max(flag).over(earlier.rowsBetween(-depth, 0)) for flag in flags}
+        return lags | reach | {name: value.over(frame) for name, value in rolling_aggregates().items()}
 
-    rows = timeline(readings, keep)
+    rows = timeline(readings, [*keep, *flags])
     features = OrderedGroups(rows, ["machine_id"], READING_ORDER).trailing(rows.distinct(), depth, columns)
-    return features.select(*_IDENTITY, *keep, *LAGS, *rolling_aggregates())
+    return features.where("_affected" if flags else "true").select(*_IDENTITY, *keep, *HISTORY_FEATURES)
 
 
 def last_readings(rows: DataFrame, depth: int = HISTORY_DEPTH) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millwright.session import broadcast_bytes, hot_group_rows, shuffle_partitions
@@ -47,13 +47,12 @@ def many_to_many_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> D
     return _join(left, right, on, "inner", hot_left, hot_keys(right, on) - hot_left)
 
 
-def in_range_of(history: DataFrame, column: str, rows: DataFrame, *reach: Column | str) -> DataFrame:
-    """The part of a long history that the rows can match: ``column`` within the values that they ``reach``.
+def in_range_of(history: DataFrame, column: str, rows: DataFrame) -> DataFrame:
+    """The part of a long history that the rows can match: ``column`` within the range of their own values.
 
     The bounds become literals, by which a Parquet scan skips whole files.
     """
-    lows, highs = F.array(*map(F.min, reach)), F.array(*map(F.max, reach))
-    bounds = rows.agg(F.array_min(lows).cast("string"), F.array_max(highs).cast("string")).first()
+    bounds = rows.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
     low, high = (F.lit(bound).cast(history.schema[column].dataType) for bound in bounds)
     return history.where(F.col(column).between(low, high))
 

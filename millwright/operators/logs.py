@@ -17,8 +17,6 @@ from millwright.operators.ordered import with_row_number
 MARKER = "PREDICTION:"
 # What makes a message an error line. Matching is case-sensitive.
 ERROR_MARKERS = ("ERROR", "Exception", "Task timed out")
-# How many of the newest lines are tried for the latest status before the whole log is parsed.
-NEWEST_LINES = 100
 
 # The columns of a logged prediction: their JSON key, and how its value is read.
 FIELDS = {
@@ -60,13 +58,7 @@ def prediction_lines(logs: DataFrame, fields: Sequence[str] = tuple(FIELDS)) ->
 
 def latest_status(logs: DataFrame) -> DataFrame:
     """The newest logged prediction with its traffic light and risk band; no row if there is none."""
-    newest_first = [F.desc("log_ts"), F.desc("log_id")]
-    fields = ["status", "probability"]
-    newest = logs.where(F.col("message").contains(_PREFIX)).orderBy(*newest_first).limit(NEWEST_LINES)
-    lines = prediction_lines(logs.sparkSession.createDataFrame(newest.toArrow(), newest.schema), fields)
-    if lines.isEmpty():
-        lines = prediction_lines(logs, fields)
-    latest = lines.orderBy(*newest_first).limit(1)
+    latest = prediction_lines(logs, ["status", "probability"]).orderBy(F.desc("log_ts"), F.desc("log_id")).limit(1)
     colour, band = status_colour().alias("status_colour"), risk_band().alias("risk_band")
     return latest.select("log_id", "log_ts", "status", colour, "probability", band)
 

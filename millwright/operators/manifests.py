@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Iterator, Sequence
 from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millwright.session import materialize
 
 LINES_PER_CHUNK = 1024
+_BYTES_PER_READ = 1 << 20
 _FILE_SCHEMA = "file_id bigint, line_count bigint, size_bytes bigint, file_md5 string"
 
 
@@ -52,11 +55,18 @@ def digest_lines(lines: DataFrame) -> DataFrame:
 
 
 def digest_files(files: DataFrame) -> DataFrame:
-    """Byte size and MD5 of each file of a ``binaryFile`` source, under the name of its folder."""
+    """Byte size and MD5 of each file that a ``binaryFile`` source lists, under the name of its folder.
+
+    Tasks read their files a block at a time, so a file may have any size.
+    """
+
+    def md5(uris: pa.Array) -> pa.Array:
+        return pa.array(map(_md5_of_file, uris.to_pylist()), pa.string())
+
     return files.select(
         F.element_at(F.split("path", "/"), -2).alias("folder"),
         F.col("length").alias("size_bytes"),
-        F.md5("content").alias("file_md5"),
+        F.arrow_udf(md5, "string")("_metadata.file_path").alias("file_md5"),
     )
 
 
@@ -71,3 +81,12 @@ def with_dataset_version(digests: DataFrame) -> DataFrame:
             "dataset_version": F.lit(version),
         }
     )
+
+
+def _md5_of_file(uri: str) -> str:
+    file_system, path = FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
+    checksum = hashlib.md5(usedforsecurity=False)
+    with file_system.open_input_stream(path, compression=None) as stream:
+        while block := stream.read(_BYTES_PER_READ):
+            checksum.update(block)
+    return checksum.hexdigest()

@@ -70,11 +70,9 @@ def decide_promotions(winners: DataFrame, events: DataFrame, runs: DataFrame) ->
 
 def decide_rollbacks(events: DataFrame) -> DataFrame:
     """For each model in Production, the lower version that was promoted last; null if there is none."""
-    served = model_states(events).select("model_name", F.col("production_version").alias("from_version")).dropna()
-    promotions = salted_join(events.where(F.col("stage") == PRODUCTION), served, ["model_name"], "inner")
     when_earlier = F.when(F.col("version_no") < F.col("from_version"), F.struct(*EVENT_ORDER))
     target = F.max_by(F.struct("version_no", "run_id", "source_path"), when_earlier)
-    return promotions.groupBy("model_name", "from_version").agg(
+    return _promotions(events).groupBy("model_name", "from_version").agg(
         target["version_no"].alias("to_version"),
         target["run_id"].alias("to_run_id"),
         target["source_path"].alias("to_source_path"),
@@ -82,6 +80,16 @@ def decide_rollbacks(events: DataFrame) -> DataFrame:
     )
 
 
+def predecessors(events: DataFrame) -> DataFrame:
+    """For each served ``from_version``, the other version that was promoted last before it, as ``to_version``.
+
+    After a rollback that is a higher version, and so not the one to which another rollback would lead.
+    """
+    order = F.struct(*EVENT_ORDER)
+    before = _promotions(events).where((F.col("version_no") != F.col("from_version")) & (order < F.col("served_since")))
+    return before.groupBy("model_name", "from_version").agg(F.max_by("version_no", order).alias("to_version"))
+
+
 def newest_to_staging(events: DataFrame) -> DataFrame:
     """Requests to move each model's highest version to Staging, unless it is served or staged already."""
     newest = latest_per(events, ["model_name"], ["version_no", *EVENT_ORDER])
@@ -138,3 +146,12 @@ def audit_trail(events: DataFrame, runs: DataFrame) -> DataFrame:
         restored.alias("restored"),
         F.zeroifnull("recall").alias("recall"),
     )
+
+
+def _promotions(events: DataFrame) -> DataFrame:
+    """Every move to Production, with the version that its model serves now and the event that put it there."""
+    in_production = current_versions(events).where(F.col("stage") == PRODUCTION).groupBy("model_name")
+    served = in_production.agg(
+        F.max("version_no").alias("from_version"), F.max_by(F.struct(*EVENT_ORDER), "version_no").alias("served_since")
+    )
+    return salted_join(events.where(F.col("stage") == PRODUCTION), served, ["model_name"], "inner")

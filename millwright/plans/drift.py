@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from millwright.functions.numbers import is_finite
 from millwright.functions.times import within
 from millwright.jobs import monitoring
+from millwright.jobs.inference import BatchScorer
 from millwright.jobs.partition import partition_lines
 from millwright.operators import drift, predictions
 from millwright.plans import plant
-from millwright.schemas import CSV_NAMES, PRODUCTION
+from millwright.schemas import FLEET_MODEL, PRODUCTION
 from millwright.session import work_folder
 from millwright.sources.tables import read_table
 
@@ -69,9 +70,9 @@ def drift_report_per_machine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drift_between_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The full drift report of the test set against the train set. A fair split shows next to none."""
+    """The full drift report of the test set against the train set. Identifiers are left out."""
     partition = partition_lines(read_table(spark, data_dir, "csv_lines"), work_folder(spark, "partition"))
-    return drift.full_report(partition.load("train"), partition.load("test"), columns=list(CSV_NAMES))
+    return drift.full_report(partition.load("train"), partition.load("test"), columns=drift.MONITORED)
 
 
 def prediction_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,6 +86,20 @@ def prediction_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift.output_drift(*sides, ["model_name"])
 
 
+def monitor_prediction_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored report of the output monitor: each Production model on each day since training."""
+    stored = read_table(spark, data_dir, "prediction_records")
+    return monitoring.monitor_prediction_drift(plant.new_store(spark), stored, plant.TRAINED_UNTIL)
+
+
+def score_then_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily data drift, prediction drift and recall of what the batch scorer stored."""
+    scorer, registry = BatchScorer(spark, work_folder(spark, "inference")), plant.registry(spark, data_dir)
+    scorer.score(read_table(spark, data_dir, "sensor_readings"), registry, FLEET_MODEL, plant.NOW)
+    reports = read_table(spark, data_dir, "failure_reports")
+    return monitoring.monitor_model(plant.new_store(spark), scorer.predictions.read(), reports, plant.TRAINED_UNTIL)
+
+
 def serving_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features that reach each model with other values than training computes."""
     stored = read_table(spark, data_dir, "prediction_records")

@@ -15,6 +15,7 @@ from millwright.jobs.actuals import Actuals
 from millwright.jobs.inference import BatchScorer
 from millwright.models.artifacts import read_artifacts
 from millwright.models.assessment import compare_artifacts, disagreements, judged
+from millwright.models.explanations import explain_dangers
 from millwright.operators import evaluation
 from millwright.operators.actuals import with_actuals
 from millwright.operators.features import labelled_readings, with_reading_date
@@ -35,6 +36,11 @@ def batch_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     return scorer.predictions.read().select(*shown)
 
 
+def explain_danger_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each feature raised or lowered the risk of every reading that the Production model calls dangerous."""
+    return explain_dangers(read_table(spark, data_dir, "sensor_readings"), registry(spark, data_dir), FLEET_MODEL)
+
+
 def evaluate_stored_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality of every saved model on all labelled readings."""
     artifacts = read_artifacts(read_table(spark, data_dir, "model_artifacts"))

@@ -81,7 +81,14 @@ SELECT prediction_id, model_name, model_version, scored_at, version_no, run_id,
 FROM predictions LEFT JOIN traced USING (prediction_id) LEFT JOIN training_runs USING (run_id)"""
 
 PROMOTION_REGRESSIONS = f"""
-WITH {_TRACED}, {JUDGED}, {_ROLLBACKS},
+WITH {_TRACED}, {JUDGED}, {VERSIONS},
+replacements AS (
+    SELECT s.model_name, s.version_no AS from_version, e.version_no AS to_version
+    FROM (FROM versions WHERE stage = 'Production'
+          QUALIFY version_no = max(version_no) OVER (PARTITION BY model_name)) s
+    JOIN stage_events e ON e.model_name = s.model_name AND e.stage = 'Production' AND e.version_no <> s.version_no
+        AND (e.event_ts, e.event_id) < (s.event_ts, s.event_id)
+    QUALIFY row_number() OVER (PARTITION BY s.model_name ORDER BY e.event_ts DESC, e.event_id DESC) = 1),
 live AS (
     SELECT model_name, version_no, count(*) AS failures, count(*) FILTER (outcome = 'tp') AS found
     FROM judged JOIN traced USING (prediction_id) WHERE actual = 1 GROUP BY ALL)
@@ -91,10 +98,9 @@ SELECT r.model_name,
     coalesce(earlier_recall - served_recall > 1.959963984540054 * sqrt(
         (s.found + e.found) * (s.failures + e.failures - s.found - e.found)
         / ((s.failures + e.failures) * s.failures * e.failures)), false) AS worse
-FROM rollbacks r
+FROM replacements r
 LEFT JOIN live s ON s.model_name = r.model_name AND s.version_no = from_version
-LEFT JOIN live e ON e.model_name = r.model_name AND e.version_no = to_version
-WHERE to_version IS NOT NULL"""
+LEFT JOIN live e ON e.model_name = r.model_name AND e.version_no = to_version"""
 
 PROMOTE_CHAMPIONS = f"""
 WITH {_RUNS}, {VERSIONS},

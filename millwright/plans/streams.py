@@ -9,6 +9,7 @@ from millwright.functions.times import within
 from millwright.jobs.partition import partition_lines
 from millwright.jobs.publish import Outbox
 from millwright.jobs.registry import move_version, register
+from millwright.jobs.studies import fit_history_model
 from millwright.jobs.training import fit_model
 from millwright.models.serving import Registry
 from millwright.operators.deliveries import parse_lines
@@ -16,12 +17,13 @@ from millwright.operators.evaluation import threshold_metrics
 from millwright.plans import plant
 from millwright.schemas import FEATURES, FLEET_MODEL, LABEL, PRODUCTION, STAGING
 from millwright.session import work_folder
-from millwright.sources.archive import archive_inventory
+from millwright.sources.archive import archive_inventory, day_folder
 from millwright.sources.deliveries import read_csv_lines
 from millwright.sources.streams import read_stream, stream_table
 from millwright.sources.tables import read_table
 from millwright.streaming.archive import Archiver
 from millwright.streaming.boards import CategoryDriftBoard, Dashboard, FeatureBoard, StatusBoard
+from millwright.streaming.history import HistoryScorer
 from millwright.streaming.matching import ActualsMatcher, RedeliveryFilter
 from millwright.streaming.scoring import Decoder, RecordCounter, Scorer
 
@@ -62,6 +64,16 @@ def stream_archive_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive_inventory(archiver.read())
 
 
+def stream_score_and_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The predictions in the archive, after the sensor stream was scored and the scorer's output archived."""
+    scorer, archiver = Scorer(spark, work_folder(spark, "scorer")), Archiver(spark, work_folder(spark, "archive"))
+    registry = plant.registry(spark, data_dir)
+    scorer.start(_records(spark, data_dir), registry, FLEET_MODEL, replay=True).awaitTermination()
+    archiver.start(scorer.stream()).awaitTermination()
+    origin = ["prediction_id", day_folder(), "scored_at", "model_name", "version_no", "input_id", "model_version"]
+    return archiver.read().select(*origin, "prediction", "probability", "status", "air_temperature_k", "torque_nm")
+
+
 def stream_machine_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest prediction and risk band of every machine."""
     board = StatusBoard(spark, work_folder(spark, "status"))
@@ -125,6 +137,16 @@ def train_then_serve_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return scorer.read().select("seq_no", "input_id", "probability", "prediction").distinct()
 
 
+def serve_history_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reading stream since training, as scored live by a model that also reads each machine's earlier torque."""
+    store, scorer = plant.new_store(spark), HistoryScorer(spark, work_folder(spark, "scorer"))
+    register(store, FLEET_MODEL, fit_history_model(store, plant.training_readings(spark, data_dir)), PRODUCTION)
+    readings = stream_table(spark, data_dir, "sensor_readings")
+    scorer.start(readings, Registry.of(store), FLEET_MODEL, since=plant.TRAINED_UNTIL).awaitTermination()
+    probability = F.col("exact_probability").alias("probability")
+    return scorer.predictions.read().select("udi", "machine_id", "torque_lag", "torque_mean", probability, "prediction")
+
+
 def replay_stream_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live path end to end: the stream set's CSV is published and scored, then held against its own labels."""
     partition = partition_lines(read_table(spark, data_dir, "csv_lines"), work_folder(spark, "partition"))

@@ -25,6 +25,15 @@ SELECT seq_no, input_id, (p > 0.5)::INT AS prediction, round(p, 4) AS probabilit
     if(p > 0.5, 'Danger', 'Normal') AS status, 'Production' AS model_version
 FROM inputs JOIN scores USING (id)"""
 
+STREAM_SCORE_AND_ARCHIVE = f"""
+WITH RECURSIVE {_DECODED}, {FLEET_MODELS},
+models AS (SELECT * FROM fleet_models WHERE stage = 'Production'),
+{SCORES}
+SELECT seq_no AS prediction_id, strftime(arrived_at, 'year=%Y/month=%m/day=%d') AS folder, arrived_at AS scored_at,
+    'failure-risk' AS model_name, version_no, input_id, stage AS model_version, (p > 0.5)::INT AS prediction,
+    round(p, 4) AS probability, if(p > 0.5, 'Danger', 'Normal') AS status, air_temperature_k, torque_nm
+FROM inputs JOIN scores USING (id) JOIN models USING (artifact_path)"""
+
 STREAM_RESTART_AFTER_PROMOTION = f"""
 WITH RECURSIVE {_DECODED}, {FLEET_MODELS},
 models AS (SELECT * FROM fleet_models WHERE stage IN ('Production', 'Staging')),

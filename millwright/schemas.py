@@ -97,6 +97,7 @@ TABLES = {
     "metric_points": """
         point_id bigint, point_ts timestamp_ntz, metric_namespace string, metric_name string, model_name string,
         metric_value double, unit string""",
+    "machine_lines": "machine_id bigint, model_name string",
     "alarm_rules": """
         alarm_name string, metric_namespace string, metric_name string, statistic string, period_s int,
         evaluation_periods int, threshold double""",

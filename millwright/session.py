@@ -29,6 +29,7 @@ SETTINGS = {
 
 BROADCAST_BYTES = "spark.millwright.broadcastBytes"
 HOT_GROUP_ROWS = "spark.millwright.hotGroupRows"
+TREE_ROWS = "spark.millwright.treeRows"
 
 
 def build_session(app_name: str = "millwright", settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -46,6 +47,11 @@ def hot_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_GROUP_ROWS, "100000"))
 
 
+def tree_rows(spark: SparkSession) -> int:
+    """The number of labelled rows up to which a forest or boosted trees are fitted to all of them."""
+    return int(spark.conf.get(TREE_ROWS, "20000000"))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that a shuffle is planned for."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -15,7 +15,9 @@ from millwright.schemas import TABLES
 from millwright.sources.folders import Folder
 
 DAY_FOLDERS = ("year", "month", "day")
-_SCHEMA = TABLES["prediction_records"] + ", year string, month string, day string"
+# The library's own scorers also name the version that made a prediction.
+VERSION_COLUMN = "version_no int"
+_SCHEMA = f"{TABLES['prediction_records']}, {VERSION_COLUMN}, year string, month string, day string"
 
 
 def archive_path(folder: str) -> str:
@@ -77,8 +79,12 @@ def archive_inventory(archive: DataFrame) -> DataFrame:
         F.min("scored_at").alias("first_scored_at"),
         F.max("scored_at").alias("last_scored_at"),
     )
-    folder = F.format_string("year=%s/month=%s/day=%s", *DAY_FOLDERS)
-    return days.select(folder.alias("folder"), "*").drop(*DAY_FOLDERS)
+    return days.select(day_folder(), "*").drop(*DAY_FOLDERS)
+
+
+def day_folder() -> Column:
+    """The ``folder`` that an archived row lies in."""
+    return F.format_string("year=%s/month=%s/day=%s", *DAY_FOLDERS).alias("folder")
 
 
 def _folder_date() -> Column:

@@ -8,6 +8,8 @@ typed by ``millwright.operators.deliveries``.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,10 +18,8 @@ from millwright.errors import InputError
 from millwright.functions.times import in_utc
 from millwright.operators.deliveries import parse_lines
 from millwright.operators.joins import lookup_join
-from millwright.schemas import TABLES
 from millwright.session import materialize
 from millwright.sources.folders import Folder
-from millwright.sources.tables import local_frame
 
 
 def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
@@ -27,20 +27,31 @@ def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     return parse_lines(read_csv_lines(spark, folder)).drop("layout")
 
 
-def read_csv_lines(spark: SparkSession, folder: str, skip: DataFrame | None = None) -> DataFrame:
+def read_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of the folder's ``*.csv`` files, in the form of the ``csv_lines`` table.
 
-    A file's id is a hash of its name, and it was delivered when it was last modified. Files whose
-    ``file_id`` is in ``skip`` are not opened.
+    A file's id is a hash of its name, and it was delivered when it was last modified.
     """
+    _listing(spark, folder)
+    return _numbered(spark.read.text(str(folder), pathGlobFilter="*.csv"))
+
+
+def read_new_csv_lines(
+    spark: SparkSession, folder: str, known: DataFrame | None, files_at_once: int
+) -> Iterator[DataFrame]:
+    """The same lines for one group of files after another. Files with a ``known`` ``file_id`` are not opened."""
+    files = _listing(spark, folder)
+    new = materialize((files if known is None else files.join(known, "file_id", "left_anti")).hint("rebalance"))
+    paths = (_literally(row.path) for row in new.toLocalIterator())
+    while group := list(islice(paths, files_at_once)):
+        yield _numbered(spark.read.text(group))
+
+
+def _listing(spark: SparkSession, folder: str) -> DataFrame:
     listing = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(Folder(spark, folder).require())
     if listing.select("path").isEmpty():
         raise InputError(f"No CSV files in {folder}")
-    if skip is None:
-        return _numbered(spark.read.text(str(folder), pathGlobFilter="*.csv"))
-    files = listing.select("path", _file_id().alias("file_id"))
-    new_paths = [_literally(row.path) for row in files.join(skip.select("file_id"), "file_id", "left_anti").collect()]
-    return _numbered(spark.read.text(new_paths)) if new_paths else local_frame(spark, [], TABLES["csv_lines"])
+    return listing.select("path", _file_id().alias("file_id"))
 
 
 def _literally(path: str) -> str:

@@ -6,7 +6,7 @@ import json
 import uuid
 from bisect import bisect_left
 from collections.abc import Iterator
-from contextlib import closing, contextmanager
+from contextlib import AbstractContextManager, closing, contextmanager
 from itertools import count
 from typing import Any
 
@@ -69,15 +69,19 @@ class Folder:
         """The subfolder that holds a commit. Names sort like their numbers."""
         return f"{self.path}/{COMMIT}={number:09d}"
 
+    def new_commit(self, number: int) -> AbstractContextManager[Folder]:
+        """The ``new_folder`` of a commit."""
+        return self.new_folder(self.commit_path(number))
+
     @contextmanager
-    def new_commit(self, number: int) -> Iterator[Folder]:
+    def new_folder(self, path: str) -> Iterator[Folder]:
         """Yield a hidden folder to write into, and publish it with one rename if all went well.
 
-        Readers never see a part of it, and of two writers of the same number only one succeeds.
+        Readers never see a part of it, and of two writers of the same path only one succeeds.
         """
         pending = Folder(self._spark, f"{self.path}/_pending-{uuid.uuid4().hex}")
         yield pending
-        jvm, target = self._spark._jvm, self._hadoop_path(self.commit_path(number))
+        jvm, target = self._spark._jvm, self._hadoop_path(path)
         # FileSystem.rename would move the folder into an existing target; FileContext refuses.
         context = getattr(jvm, "org.apache.hadoop.fs.FileContext")
         option_type = getattr(jvm, "org.apache.hadoop.fs.Options$Rename")
@@ -88,7 +92,7 @@ class Folder:
             )
         except Py4JJavaError as error:
             if self._files.exists(target):
-                raise ConcurrentWriteError(f"Another job wrote commit {number} of {self.path} first.") from error
+                raise ConcurrentWriteError(f"Another job wrote {path} first.") from error
             raise
 
     def _entry(self, name: str):

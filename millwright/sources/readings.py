@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
 from millwright.errors import InputError
@@ -12,6 +13,8 @@ from millwright.sources.folders import Folder
 
 # Keeps every written file small enough for one task to read or checksum.
 ROWS_PER_FILE = 1_000_000
+CSV_LINE_BREAKS = "spark.millwright.csvLineBreaks"
+_HAS_LINE_BREAKS = "_has_line_breaks"
 
 _TYPES = {**READING_TYPES, "file_id": "bigint", "line_no": "bigint", "type_encoded": "int"}
 # A column may come under its own name, its standard header name, or that name as cleaned for learners.
@@ -40,24 +43,30 @@ def format_of(path: str) -> str:
 def save_readings(readings: DataFrame, path: str) -> None:
     """Write readings to a new path, in the format that its suffix names, losing no value."""
     file_format = format_of(path)
-    options = {"maxRecordsPerFile": ROWS_PER_FILE}
+    options, written = {"maxRecordsPerFile": ROWS_PER_FILE}, Observation()
     if file_format == "csv":
         options.update(_CSV_OPTIONS)
-        doubles = [name for name, data_type in readings.dtypes if data_type == "double"]
+        doubles, texts = ([name for name, kind in readings.dtypes if kind == wanted] for wanted in ("double", "string"))
+        has_break = F.concat_ws("", *(readings[f"`{name}`"] for name in texts)).rlike(r"[\r\n]")
         readings = readings.withColumns({name: plain_decimal(name) for name in doubles})
+        readings = readings.observe(written, F.count_if(has_break).alias("breaks"))
     readings.write.format(file_format).options(**options).save(str(path))
+    if file_format == "csv" and written.get.get("breaks"):
+        Folder(readings.sparkSession, path).write_json(_HAS_LINE_BREAKS, True)
 
 
-def load_readings(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+def load_readings(spark: SparkSession, path: str) -> DataFrame:
     """Load readings by their path alone, with standard CSV names turned into the table's names.
 
-    A CSV column gets the declared type of its name, so nothing is inferred. Pass ``multi_line=False``
-    for a very large CSV file without line breaks in its fields: Spark can then split it.
+    A CSV column gets the declared type of its name, so nothing is inferred. A large CSV file is read by
+    many tasks, which needs fields without line breaks. ``save_readings`` marks output that has some; for
+    such files from elsewhere, set ``spark.millwright.csvLineBreaks`` to true.
     """
     file_format = format_of(path)
     path = Folder(spark, path).require()
     if file_format == "parquet":
         return _with_table_names(spark.read.parquet(path))
+    multi_line = spark.conf.get(CSV_LINE_BREAKS, "").lower() == "true" or Folder(spark, path).exists(_HAS_LINE_BREAKS)
     options = {**_CSV_OPTIONS, "multiLine": multi_line, "enforceSchema": False, "mode": "FAILFAST"}
     fields = [
         StructField(header, DataType.fromDDL(_TYPES.get(_COLUMN_OF_HEADER.get(header), "string")))

@@ -26,6 +26,8 @@ KEYS = {
     "drift_reports": ("model_name", "reading_date", "column_name"),
     "judged_predictions": None,
     "daily_performance": ("model_version", "scored_date"),
+    "prediction_drift": ("model_name", "scored_date"),
+    "model_health": ("model_name", "event_date"),
     "retrain_decisions": None,
     "challengers": None,
     "loop_decisions": None,

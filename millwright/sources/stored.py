@@ -3,21 +3,27 @@
 Plain Parquet has neither atomic appends nor updates. Here each write becomes the next ``commit=N``
 subfolder in one rename. An update writes only the changed rows, and reading merges them by key, so
 the cost of a write follows the change and not the table. Earlier commits stay as they are.
+
+A table that only grows gets a packed copy of every 64 commits, of every 64 such packs, and so on. A read
+takes the largest packs that fit, so the folders that it opens grow with the logarithm of the commits.
 """
 
 from __future__ import annotations
 
 import logging
 from collections import defaultdict
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from contextlib import nullcontext
 from dataclasses import dataclass
+from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millwright.errors import InputError
+from millwright.functions.numbers import as_column
 from millwright.operators.joins import in_range_of
 from millwright.operators.reshape import latest_per
 from millwright.schemas import TIMESTAMP_FORMAT
@@ -30,6 +36,8 @@ Transform = Callable[[DataFrame], DataFrame]
 FOLD_AFTER = 64
 _LOG = logging.getLogger(__name__)
 _NOTE = "_commit.json"
+_DAY = "stored_day"
+_PACKED_ROWS = "/rows"
 _FORMAT_OPTIONS = {"timestampNTZFormat": TIMESTAMP_FORMAT}
 
 
@@ -46,12 +54,19 @@ def last_written_per(*key: str) -> Transform:
     return lambda rows: latest_per(rows, key, [COMMIT])
 
 
+def days_of(rows: DataFrame, first: Column | str, last: Column | str | None = None) -> list[date]:
+    """The days on which the rows lie, or that they reach from their ``first`` time to their ``last``."""
+    span = F.sequence(*(as_column(time).cast("date") for time in (first, first if last is None else last)))
+    return [day for (day,) in rows.select(F.explode(span)).distinct().collect()]
+
+
 class StoredTable:
     """A table at a path.
 
     Without ``merge`` it only grows. With one, ``append`` is an upsert: each write holds at most one
     row per key, and ``merge`` combines the rows of several writes. ``schema`` lets the table be read,
-    as empty, before its first write.
+    as empty, before its first write. A growing table that is ``dated_by`` a time column keeps each day's
+    rows in files of their own.
     """
 
     def __init__(
@@ -61,6 +76,7 @@ class StoredTable:
         merge: Transform | None = None,
         schema: str | None = None,
         file_format: str = "parquet",
+        dated_by: str | None = None,
     ):
         self.spark = spark
         self._folder = Folder(spark, path)
@@ -68,6 +84,7 @@ class StoredTable:
         self._merge = merge
         self._schema = schema
         self._format = file_format
+        self._dated_by = dated_by
 
     @property
     def version(self) -> int:
@@ -85,6 +102,12 @@ class StoredTable:
         rows = self._commits(first, version)
         return (self._merge(rows) if self._merge and first < version else rows).drop(COMMIT)
 
+    def read_days(self, days: Iterable[date], version: int) -> DataFrame:
+        """The rows of some days in a written version of a dated table. Files of other days are not even listed."""
+        folders = self._folders(self._note(version)["first"], version)
+        wanted = (f"{folder}/{_DAY}={day}" for day in days for folder in folders)
+        return self._load([path for path in wanted if self._folder.exists(path.removeprefix(self.path))], version)
+
     def has_applied(self, request: Request) -> bool:
         """Whether a write under this request was published."""
         return _covers(self._note(self.version), request)
@@ -101,16 +124,21 @@ class StoredTable:
         self._write(rows, request, onto, replace=False)
         if self._merge:
             self._fold_updates()
+        else:
+            self._pack_commits()
 
     def missing(self, rows: DataFrame, key: Sequence[str], version: int) -> DataFrame:
         """Those of the rows, one per key, whose key that version of the table does not hold.
 
-        Only the stored rows in the range of the first key column are read, so with ascending ids or
-        times the cost follows the new rows and not the table's history.
+        Only the stored rows of the same days, or else in the range of the first key column, are read. With
+        times or ascending ids the cost thus follows the new rows and not the table's history.
         """
         if version == 0:
             return rows
-        stored = in_range_of(self.read(version), key[0], rows, key[0])
+        if self._dated_by:
+            stored = self.read_days(days_of(rows, self._dated_by), version)
+        else:
+            stored = in_range_of(self.read(version), key[0], rows)
         return rows.join(stored.select(*key), list(key), "left_anti").select(*rows.columns)
 
     def append_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
@@ -150,6 +178,22 @@ class StoredTable:
         if version - note["first"] >= FOLD_AFTER and note["update_bytes"] >= note["first_bytes"]:
             self._write(self.read(version), None, version, replace=True)
 
+    def _pack_commits(self) -> None:
+        version, size = self.version, FOLD_AFTER
+        while version % size == 0 and version - size >= self._note(version)["first"] - 1:
+            if not self._folder.exists(name := _pack_name(version, size)):
+                rows = self._commits(version - size + 1, version)
+                with self._folder.new_folder(f"{self.path}/{name}") as pending:
+                    self._save(rows if self._dated_by else rows.hint("rebalance"), pending.path + _PACKED_ROWS)
+            size *= FOLD_AFTER
+
+    def _save(self, rows: DataFrame, path: str) -> None:
+        writer = rows.write
+        if self._dated_by:
+            dated = rows.withColumn(_DAY, F.col(self._dated_by).cast("date"))
+            writer = dated.hint("rebalance", _DAY).write.partitionBy(_DAY)
+        writer.format(self._format).options(**_FORMAT_OPTIONS).save(path)
+
     def _write(self, rows: DataFrame, request: Request | None, onto: int | None, replace: bool) -> None:
         present = self.version
         note = self._note(present)
@@ -160,7 +204,7 @@ class StoredTable:
             note["requests"][request.name] = {"sequence": request.sequence, "version": version}
         note.update(first=version if replace else note["first"], schema=rows.schema.jsonValue())
         with self._folder.new_commit(version) as pending:
-            rows.write.format(self._format).options(**_FORMAT_OPTIONS).save(pending.path)
+            self._save(rows, pending.path)
             if version == note["first"]:
                 note.update(first_bytes=pending.size_bytes(), update_bytes=0)
             else:
@@ -173,12 +217,35 @@ class StoredTable:
             return {"first": 1, "requests": {}}
         return Folder(self.spark, self._folder.commit_path(version)).read_json(_NOTE)
 
+    def _folders(self, first: int, last: int) -> list[str]:
+        """The fewest packs and commits that hold a range of commits."""
+        folders = []
+        while last >= first:
+            size, larger = 1, FOLD_AFTER
+            while last % larger == 0 and last - larger >= first - 1 and self._folder.exists(_pack_name(last, larger)):
+                size, larger = larger, larger * FOLD_AFTER
+            pack = f"{self.path}/{_pack_name(last, size)}{_PACKED_ROWS}"
+            folders.append(pack if size > 1 else self._folder.commit_path(last))
+            last -= size
+        return folders
+
+    def _load(self, folders: list[str], version: int) -> DataFrame:
+        reader = self.spark.read.format(self._format).schema(StructType.fromJson(self._note(version)["schema"]))
+        return reader.options(recursiveFileLookup=True, **_FORMAT_OPTIONS).load(folders)
+
     def _commits(self, first: int, last: int) -> DataFrame:
+        if not self._merge:
+            return self._load(self._folders(first, last), last)
         schema = StructType.fromJson(self._note(last)["schema"]).add(COMMIT, "integer")
         reader = self.spark.read.format(self._format).schema(schema).options(basePath=self.path, **_FORMAT_OPTIONS)
         return reader.load([self._folder.commit_path(number) for number in range(first, last + 1)])
 
 
+def _pack_name(last: int, size: int) -> str:
+    """The underscore hides a pack from streams that follow the table's commits."""
+    return f"_commits-{last - size + 1:09d}-{last:09d}"
+
+
 def _covers(note: dict, request: Request) -> bool:
     applied = note["requests"].get(request.name)
     return applied is not None and applied["sequence"] >= request.sequence

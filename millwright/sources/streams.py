@@ -3,24 +3,40 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millwright.errors import InputError
 from millwright.functions.json_text import to_base64
 from millwright.functions.times import in_utc
+from millwright.operators.reshape import require_columns
 from millwright.schemas import TABLES
 from millwright.sources.folders import Folder
-from millwright.sources.tables import table_path
+from millwright.sources.tables import columns_of, table_path
 
+# A backlog is worked off in batches of about this size.
+BYTES_PER_BATCH = "spark.millwright.bytesPerBatch"
 _OFFSET_BITS = 48
 
 
-def read_stream(spark: SparkSession, path: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """A file, or the files that arrive anywhere under a folder, as a stream with the table's declared schema."""
-    reader = spark.readStream.schema(TABLES[table]).option("recursiveFileLookup", True)
+def read_stream(
+    spark: SparkSession, path: str, table: str, files_per_batch: int | None = None, optional: Sequence[str] = ()
+) -> DataFrame:
+    """A file, or the files that arrive anywhere under a folder, as a stream with the table's declared schema.
+
+    What lies there already must be Parquet with all of the table's columns. ``optional`` declares further
+    columns, such as 'version_no int', which are null where a file lacks them.
+    """
+    _check_present_files(spark, Folder(spark, path).require(), table)
+    reader = spark.readStream.schema(", ".join([TABLES[table], *optional])).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", int(spark.conf.get(BYTES_PER_BATCH, str(1 << 30))))
     # Spark streams a single file only if it is named by a pattern, so the last name is put in braces.
     return reader.parquet(re.sub(r"[^/]+$", r"{\g<0>}", Folder(spark, path).require()))
 
@@ -49,3 +65,16 @@ def from_kafka(messages: DataFrame) -> DataFrame:
 def write_kafka(messages: DataFrame, servers: str, topic: str) -> None:
     """Send rows of ``key`` and ``value`` to a topic, at least once."""
     messages.write.format("kafka").option("kafka.bootstrap.servers", servers).option("topic", topic).save()
+
+
+def _check_present_files(spark: SparkSession, path: str, table: str) -> None:
+    """A declared schema would turn a missing column into nulls without a word."""
+    try:
+        present = spark.read.parquet(path, recursiveFileLookup=True)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+    except Py4JJavaError as error:
+        raise InputError(f"Cannot read {path} as Parquet files of {table}.") from error
+    else:
+        require_columns(present, columns_of(table))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from millwright.operators.reshape import require_columns
 from millwright.schemas import TABLES
 
 
@@ -28,6 +29,19 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def columns_of(table: str) -> list[str]:
+    """The names of a plant table's columns."""
+    return StructType.fromDDL(TABLES[table]).names
+
+
+def in_form_of(table: str, rows: DataFrame) -> DataFrame:
+    """The rows with a plant table's columns first, in its types, and their others after them."""
+    declared = StructType.fromDDL(TABLES[table])
+    require_columns(rows, declared.names)
+    typed = [rows[field.name].try_cast(field.dataType).alias(field.name) for field in declared]
+    return rows.select(*typed, *(name for name in rows.columns if name not in declared.names))
+
+
 def local_frame(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: str) -> DataFrame:
     """A few rows, such as a run's parameters, as a frame that needs no Python worker to be read."""
     struct = StructType.fromDDL(schema)

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from millwright.sources.archive import DAY_FOLDERS, archive_path, read_archive, with_day_folders
+from millwright.sources.tables import in_form_of
 from millwright.streaming.job import StreamJob
 
 LIVE_FLUSH_INTERVAL = "60 seconds"
@@ -15,8 +17,17 @@ class Archiver(StreamJob):
     """Appends every prediction to the folder of its day, exactly once, through Spark's file sink."""
 
     def start(self, predictions: DataFrame) -> StreamingQuery:
-        """Archive the stream. Nothing is shuffled: nearly all of a batch belongs to one day."""
-        writer = with_day_folders(predictions).writeStream.format("parquet").partitionBy(*DAY_FOLDERS)
+        """Archive the stream. Nothing is shuffled: nearly all of a batch belongs to one day.
+
+        A stream that lacks a column of ``prediction_records`` is refused. A row without an id or a time,
+        as from a later file of another form, fails its batch.
+        """
+        records = in_form_of("prediction_records", predictions)
+        required = {
+            name: F.coalesce(name, F.raise_error(f"A prediction to be archived has no {name}."))
+            for name in ("prediction_id", "scored_at")
+        }
+        writer = with_day_folders(records.withColumns(required)).writeStream.format("parquet").partitionBy(*DAY_FOLDERS)
         return self._start(writer.option("path", archive_path(self.folder)))
 
     def read(self) -> DataFrame:

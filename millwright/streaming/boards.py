@@ -110,7 +110,7 @@ class CategoryDriftBoard(Board):
 
         def update(changed: DataFrame, request: Request) -> None:
             counts.append(changed, request)
-            days = in_range_of(counts.read(), "reading_date", changed, "reading_date")
+            days = in_range_of(counts.read(), "reading_date", changed)
             scores = jensen_shannon_per("reading_date", known, days)
             self.board.append(scores.withColumn("drifted", is_distant("score")), request)
 

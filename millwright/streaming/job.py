@@ -26,8 +26,8 @@ class StreamJob:
         self.folder = str(folder).rstrip("/")
         self._interval = interval
 
-    def _table(self, name: str, merge: Transform | None = None, file_format: str = "parquet") -> StoredTable:
-        return StoredTable(self.spark, f"{self.folder}/{name}", merge, file_format=file_format)
+    def _table(self, name: str, merge: Transform | None = None, **options: str) -> StoredTable:
+        return StoredTable(self.spark, f"{self.folder}/{name}", merge, **options)
 
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self._interval} if self._interval else {"availableNow": True}

@@ -2,7 +2,7 @@
 
 Spark's own deduplication and stream-to-stream join either forget rows behind a watermark or keep all of
 them in executor state for ever. These jobs keep their history in Parquet instead, and each batch reads
-only the range of it that the batch can match.
+only the days of it that the batch can match.
 """
 
 from __future__ import annotations
@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from millwright.operators.actuals import MATCH_PERIOD, match_in_time, verdicts
-from millwright.operators.joins import in_range_of
 from millwright.schemas import UNKNOWN_ID
 from millwright.session import cached
-from millwright.sources.stored import Request, StoredTable
+from millwright.sources.stored import Request, StoredTable, days_of
 from millwright.streaming.job import StreamJob
 
 
@@ -32,7 +31,7 @@ class RedeliveryFilter(StreamJob):
         return self._for_each_batch(deliveries, self._collapse)
 
     def _collapse(self, batch: DataFrame, request: Request) -> None:
-        seen, key = self._table("sends"), ["arrived_at", "seq_no"]
+        seen, key = self._table("sends", dated_by="arrived_at"), ["arrived_at", "seq_no"]
         with cached(seen.missing(batch.select(*key).distinct(), key, seen.version_before(request))) as new:
             sends = batch.groupBy(*batch.columns).agg(F.count("*").alias("delivery_count"))
             counted = sends.join(new.withColumn("send_count", F.lit(1)), key, "left").fillna(0, "send_count")
@@ -62,18 +61,18 @@ class ActualsMatcher(StreamJob):
 
     def _match(self, arrived: DataFrame, new_reports: DataFrame, request: Request) -> None:
         """A pair is formed in the batch that brings the later of its two rows, and so exactly once."""
-        predictions, reports, period = self._table("predictions"), self._table("reports"), F.lit(MATCH_PERIOD)
+        predictions, period = self._table("predictions", dated_by="scored_at"), F.lit(MATCH_PERIOD)
+        reports = self._table("reports", dated_by="reported_at")
         earlier = predictions.version_before(request)
         new_predictions = predictions.missing(arrived, ["scored_at", "prediction_id"], earlier)
 
         candidates = new_reports
         if version := reports.version_before(request):
-            reach = ["scored_at", F.col("scored_at") + period]
-            candidates = candidates.unionByName(in_range_of(reports.read(version), "reported_at", arrived, *reach))
+            days = days_of(arrived, "scored_at", F.col("scored_at") + period)
+            candidates = candidates.unionByName(reports.read_days(days, version))
         found = match_in_time(new_predictions, candidates)
         if earlier:
-            reach = [F.col("reported_at") - period, "reported_at"]
-            waiting = in_range_of(predictions.read(earlier), "scored_at", new_reports, *reach)
+            waiting = predictions.read_days(days_of(new_reports, F.col("reported_at") - period, "reported_at"), earlier)
             found = found.unionByName(match_in_time(waiting, new_reports))
         self._append(request, {self.matches: found, predictions: new_predictions, reports: new_reports})
 

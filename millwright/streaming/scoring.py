@@ -13,7 +13,10 @@ from millwright.models.serving import Registry
 from millwright.operators.logs import prediction_message
 from millwright.operators.records import decode_records, processing_counts
 from millwright.schemas import FEATURES
+from millwright.sources.archive import VERSION_COLUMN
 from millwright.sources.stored import Request, StoredTable
+from millwright.sources.streams import read_stream
+from millwright.sources.tables import in_form_of
 from millwright.streaming.job import StreamJob
 
 _VERDICT = ("input_id", "prediction", "probability", "status", "model_version")
@@ -27,6 +30,11 @@ class Scorer(StreamJob):
         """JSON lines of a ``key``, the input's id, and a ``value``: the verdict, its origin and its features."""
         return self._table("predictions", file_format="json")
 
+    @property
+    def records(self) -> StoredTable:
+        """The same predictions in the form of the ``prediction_records`` table, for the archiver and the monitors."""
+        return self._table("records")
+
     @property
     def log(self) -> StoredTable:
         """A line per prediction, in the form of the ``scorer_logs`` table that the dashboard reads."""
@@ -48,16 +56,24 @@ class Scorer(StreamJob):
         registry: Registry,
         model_name: str,
         forward: Callable[[DataFrame], None] | None = None,
+        replay: bool = False,
     ) -> StreamingQuery:
         """Load the model once and score the stream. A promotion takes effect at the next start.
 
         ``forward`` gets each batch's keyed JSON messages at least once, for example to send them to Kafka.
+        In a ``replay`` of past traffic, a record counts as scored when it arrived.
         """
         served = registry.load(model_name)
+        served.require(FEATURES)
+
+        def predict(batch: DataFrame) -> DataFrame:
+            # Rejected records go through the model with zeros, so that one pass serves all of a batch's tables.
+            return served.predict(_decoded(batch).fillna(0, FEATURES))
 
         def score(batch: DataFrame, request: Request) -> None:
             now = instant(utc_now())
-            scored = served.predict(_good(batch)).withColumn("scored_at", now)
+            scored = batch.where("reject_reason IS NULL").withColumn("scored_at", batch.arrived_at if replay else now)
+            rejected = batch.dropna(subset="reject_reason").select(*records.columns, "reject_reason")
             value = F.struct("seq_no", *_VERDICT, "model_name", "version_no", "arrived_at", "scored_at", *FEATURES)
             messages = scored.select(F.col("input_id").alias("key"), value.alias("value"))
             lines = scored.select(
@@ -71,12 +87,16 @@ class Scorer(StreamJob):
                 *processing_counts(),
                 milliseconds_between(F.min("arrived_at"), now).alias("max_lag_ms"),
             )
-            writes = {self.predictions: messages, self.log: lines, self.quarantine: _bad(batch), self.batches: counts}
-            self._append(request, writes)
+            writes = {self.predictions: messages, self.records: _as_records(scored), self.log: lines}
+            self._append(request, writes | {self.quarantine: rejected, self.batches: counts})
             if forward:
                 forward(messages.withColumn("value", F.to_json("value")))
 
-        return self._for_each_batch(records, score, parse=_decoded)
+        return self._for_each_batch(records, score, parse=predict)
+
+    def stream(self) -> DataFrame:
+        """The ``records`` as a stream. The scorer must have finished its first batch."""
+        return read_stream(self.spark, self.records.path, "prediction_records", optional=[VERSION_COLUMN])
 
     def read(self) -> DataFrame:
         """The predictions so far, as columns."""
@@ -132,6 +152,12 @@ def _decoded(records: DataFrame) -> DataFrame:
     return decode_records(records).withColumn("payload", F.when(F.isnotnull("reject_reason"), F.col("payload")))
 
 
+def _as_records(scored: DataFrame) -> DataFrame:
+    names = {"prediction_id": F.col("seq_no"), "machine_id": F.lit(None), "event_ts": F.col("arrived_at")}
+    shown = [*names, *_VERDICT, "model_name", "version_no", "scored_at", *FEATURES]
+    return in_form_of("prediction_records", scored.withColumns(names).select(shown))
+
+
 def _counts_per_minute(records: DataFrame) -> DataFrame:
     return decode_records(records).groupBy(bin_start("arrived_at", MINUTE).alias("bin_start")).agg(*processing_counts())
 

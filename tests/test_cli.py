@@ -8,6 +8,7 @@ from millwright.jobs.partition import Partition
 from millwright.models import families
 from millwright.operators.features import learnable
 from millwright.schemas import CSV_NAMES
+from millwright.sources.archive import read_archive
 from millwright.sources.readings import save_readings
 from millwright.sources.store import Store
 from millwright.sources.tables import read_table, table_path
@@ -33,6 +34,8 @@ def test_from_a_delivery_to_the_dashboard(spark, tiny_tables, tmp_path, monkeypa
     run("publish", stream, tmp_path / "outbox")
     run("serve", tmp_path / "outbox/records", store, tmp_path / "live", "--files-per-batch", 1)
     run("score", stream, store, tmp_path / "batch")
+    run("archive", tmp_path / "live/records", tmp_path / "archive")
+    run("explain", stream, store, tmp_path / "explained")
     run("board", "dashboard", tmp_path / "live/log", tmp_path / "dashboard")
     run("monitor", train, test, store, "--day", "2025-01-14")
     run("alarms", table_path(tiny_tables, "alarm_rules"), store)
@@ -40,6 +43,8 @@ def test_from_a_delivery_to_the_dashboard(spark, tiny_tables, tmp_path, monkeypa
     live = Scorer(spark, tmp_path / "live").read().selectExpr("bigint(input_id)", "probability", "version_no")
     batch = BatchScorer(spark, tmp_path / "batch").predictions.read()
     assert rows(live) == rows(batch, "udi", "probability", "version_no")
+    assert rows(read_archive(spark, tmp_path / "archive"), "version_no") == rows(live, "version_no")
+    assert spark.read.parquet(str(tmp_path / "explained")).count() == 6 * batch.where("prediction = 1").count()
     assert batch.count() == pytest.approx(0.15 * readings.count(), abs=1)
     assert Dashboard(spark, tmp_path / "dashboard").read().toPandas().throughput.sum() == batch.count()
     assert Store(spark, store).read("metric_points").where("metric_value <= 0.3").count() == 1

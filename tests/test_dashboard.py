@@ -19,7 +19,7 @@ def test_a_value_of_the_wrong_type_spoils_only_its_own_column(spark):
     assert rows(logs.prediction_lines(log)) == [(0, START, "7", None, None, None, None, None, 3.0)]
 
 
-@pytest.mark.parametrize("cut_off", [1, logs.NEWEST_LINES + 1])
+@pytest.mark.parametrize("cut_off", [1, 101])
 def test_the_latest_status_lies_behind_any_number_of_cut_off_lines(spark, cut_off):
     whole = [(START, 'PREDICTION: {"probability": 0.1}'), (START, 'PREDICTION: {"status": "Danger"}')]
     broken = [(at(hours=1), 'PREDICTION: {"status": "Nor')] * cut_off

@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from millwright.functions import csv_text, risk, tails
+from millwright.functions.costly import compiled_apart, computed_once
 from millwright.functions.json_text import ParsedObject, base64_text, parse_object, to_base64
 from millwright.functions.times import bin_start
 from tests.helpers import frame
@@ -143,3 +144,14 @@ def test_kolmogorov_tail_matches_its_series(spark):
     points = [0.05, 0.2, 0.6, 0.999, 1.0, 1.358, 3.0]
     expected = [2 * sum((-1) ** (k - 1) * math.exp(-2 * (k * x) ** 2) for k in range(1, 500)) for x in points]
     assert evaluate(spark, "double", [0.0, *points], tails.kolmogorov_tail) == pytest.approx([1, *expected], abs=1e-13)
+
+
+def test_spark_still_honours_the_wrappers_for_costly_values(spark):
+    def plan(rows):
+        return rows._jdf.queryExecution().executedPlan().toString()
+
+    digest = F.md5(F.col("id").cast("string"))
+    assert plan(spark.range(9).select(digest)).startswith("*(1) Project")
+    assert plan(spark.range(9).select(compiled_apart(digest))).startswith("Project")
+    filtered = spark.range(9).select(computed_once(digest).alias("digest")).where("digest > 'a' OR digest < '3'")
+    assert plan(filtered).count("md5") == 1

@@ -1,24 +1,25 @@
 """Portable artifacts, the three learners and the parameter search."""
 
 import math
+import random
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import GBTClassificationModel
 
 from millwright.errors import ModelError
 from millwright.models import families
 from millwright.models.artifacts import read_artifacts
-from millwright.models.assessment import assess
+from millwright.models.assessment import final_run, trial_run
 from millwright.models.examples import Examples, cached_examples
 from millwright.models.fitted import FittedModel
-from millwright.models.grid import COPIES
 from millwright.models.serving import Registry
-from millwright.models.tuning import Proposals
+from millwright.models.tuning import proposals
 from millwright.operators.features import labelled_readings
-from millwright.plans import plant
-from millwright.schemas import FEATURES
+from millwright.schemas import FEATURES, LABEL
+from millwright.session import TREE_ROWS
 from millwright.sources.tables import read_table
-from tests.helpers import event, exact_logistic, logistic_artifact, reading, rows, table
+from tests.helpers import event, exact_logistic, logistic_artifact, reading, rows, settings, table
 
 QUICK = {"boosted": {"rounds": 3}, "forest": {"n_estimators": 5}, "logistic": {}}
 RANGES = {
@@ -49,11 +50,32 @@ def trees(path, family, nodes):
     return {"artifact_path": path, "family": family, "intercept": -1.0, "weights": [], "nodes": nodes}
 
 
-def proposed(family, auc_of, seed=42):
-    proposals, tried = Proposals(family, seed=seed), []
-    while wave := proposals.next_wave([auc_of(params) for params in tried]):
-        tried += wave
-    return tried
+def random_tree(tree_no, depth, bushy, draw, sample):
+    """Nodes by number. Thresholds are values of the sample, so that rows go both ways and some tie."""
+    nodes, pending = {}, [(0, 0)]
+    while pending:
+        node_no, level = pending.pop()
+        node = nodes[node_no] = {"tree_no": tree_no, "node_no": node_no}
+        if level == depth:
+            node["leaf_value"] = draw.random()
+        else:
+            feature_no, left = draw.randrange(6), len(nodes) + len(pending)
+            threshold = min(row[feature_no] for row in draw.sample(sample, 1 if bushy else 40))
+            node.update(feature_no=feature_no, threshold=threshold - (not bushy), left_no=left, right_no=left + 1)
+            pending += [(left, level + 1 if bushy else depth), (left + 1, level + 1)]
+    return nodes
+
+
+def walked(nodes, row):
+    node = nodes[0]
+    while "feature_no" in node:
+        node = nodes[node["left_no" if row[node["feature_no"]] <= node["threshold"] else "right_no"]]
+    return node["leaf_value"]
+
+
+def rows_and_weight_at_the_root(model):
+    seen = model.classifier.trees[0]._java_obj.rootNode().impurityStats()
+    return seen.rawCount(), seen.count()
 
 
 @pytest.fixture(scope="module")
@@ -78,6 +100,18 @@ def test_artifacts_of_every_family_give_their_probability(spark):
     }
 
 
+@pytest.mark.parametrize("count, depth, bushy", [(100, 10, True), (1, 50, False)], ids=["wide", "deep"])
+def test_large_forests_score_like_a_plain_walk_with_a_plan_of_fixed_size(spark, examples, count, depth, bushy):
+    draw, sample = random.Random(0), rows(examples.rows, *FEATURES)
+    forest = [random_tree(tree_no, depth, bushy, draw, sample) for tree_no in range(count)]
+    stored = trees("large", "forest", [node for nodes in forest for node in nodes.values()])
+    scored = read_artifacts(table(spark, "model_artifacts", [stored]))[0].score(examples.rows)
+    found = rows(scored, *FEATURES, "probability")
+    assert [row[-1] for row in found] == pytest.approx([np.mean([walked(t, row) for t in forest]) for row in found])
+    assert len({row[-1] for row in found}) > 10
+    assert len(scored._jdf.queryExecution().analyzed().toString()) < 10_000
+
+
 def test_malformed_artifacts_count_as_missing(spark):
     malformed = [
         logistic_artifact("short", weights=[1.0]),
@@ -86,6 +120,8 @@ def test_malformed_artifacts_count_as_missing(spark):
         trees("unknown family", "neural", stump(0, 1.0, 0.0, 1.0)),
         trees("no trees", "forest", []),
         trees("no root", "forest", stump(0, 1.0, 0.0, 1.0, node_no=1)),
+        trees("no child", "forest", stump(0, 1.0, 0.0, 1.0, left_no=None)),
+        trees("null node", "forest", [*stump(0, 1.0, 0.0, 1.0), None]),
         trees("cycle", "forest", stump(0, 1.0, 0.0, 1.0, left_no=0)),
         trees("seventh feature", "boosted", stump(0, 1.0, 0.0, 1.0, feature_no=6)),
         trees("empty leaf", "boosted", stump(0, 1.0, None, 1.0)),
@@ -131,34 +167,52 @@ def test_training_needs_both_classes(examples, family):
         families.fit(family, Examples.of(examples.rows.where("machine_failure = 0")))
 
 
-def test_deep_trees_stay_within_their_bound_of_leaves(examples, monkeypatch):
-    monkeypatch.setattr(families, "MOST_LEAVES", 8)
-    model = families.fit("forest", examples, {"n_estimators": 4, "max_depth": 50, "min_samples_leaf": 1})
-    assert max(tree.numNodes for tree in model.classifier.trees) <= 2 * 8 - 1
+def test_the_learners_get_the_reported_parameters_and_every_row(examples):
+    forest = families.fit("forest", examples, {"n_estimators": 4, "max_depth": 50, "min_samples_leaf": 3})
+    learner = forest.classifier
+    assert (learner.getMaxDepth(), learner.getMinInstancesPerNode()) == (30, 3)
+    assert learner.getMinWeightFractionPerNode() == 0
 
+    boosted = families.fit("boosted", examples, {"rounds": 2, "max_depth": 12, "min_child_weight": 0.4})
+    learner, weight = boosted.classifier, examples.normals + 27.5 * examples.failures
+    assert (learner.getNumTrees, learner.getMaxDepth()) == (2, 12)
+    assert learner.getMinWeightFractionPerNode() * weight == pytest.approx(0.4)
+    assert rows_and_weight_at_the_root(boosted) == (examples.count, pytest.approx(weight))
+    assert forest.card.fitted_rows == boosted.card.fitted_rows == examples.count
 
-def test_boosting_stops_by_itself_only_when_it_can_spare_failures(examples, monkeypatch):
-    monkeypatch.setattr(families, "MOST_ROUNDS", 12)
-    assert families.fit("boosted", examples, {"learning_rate": 0.5}).card.params["rounds"] == 12
-    monkeypatch.setattr(families, "FEWEST_FAILURES_TO_HOLD_OUT", examples.failures)
-    assert families.fit("boosted", examples, {"learning_rate": 0.5}).card.params["rounds"] < 12
 
+def test_a_bound_on_tree_rows_keeps_all_failures_and_the_total_weight(spark, examples):
+    with settings(spark, {TREE_ROWS: 500}):
+        boosted, again = (families.fit("boosted", examples, {"rounds": 1}) for _ in range(2))
+        assert families.fit("logistic", examples).card.fitted_rows == examples.count
+    with examples.at_most(500) as sample:
+        assert sample.failures == examples.failures and sample.count == pytest.approx(500, rel=0.15)
+    assert (boosted.card.train_rows, boosted.card.fitted_rows) == (examples.count, sample.count)
+    weight = examples.normals + 27.5 * examples.failures
+    assert rows_and_weight_at_the_root(boosted) == (sample.count, pytest.approx(weight))
+    assert rows(boosted.score(examples.rows)) == rows(again.score(examples.rows))
 
-@pytest.mark.parametrize(("family", "params"), [("boosted", {"rounds": 15}), ("forest", {"n_estimators": 20})])
-def test_trees_learn_as_well_from_grid_cells_as_from_rows(spark, small_tables, tmp_path, monkeypatch, family, params):
-    test = labelled_readings(plant.later_readings(spark, small_tables))
-    with cached_examples(labelled_readings(plant.training_readings(spark, small_tables))) as train:
-        from_rows = families.fit(family, train, params)
-        monkeypatch.setattr("millwright.models.examples.GRID_ABOVE_ROWS", 0)
-        families.fit(family, train, params).save(spark, tmp_path / "model")
-        copies = train.for_trees()[0].toPandas()[COPIES]
-    from_cells = FittedModel.load(spark, tmp_path / "model")
-    assert len(copies) < copies.sum() == train.count and from_cells.card.edges
-    assert assess(from_cells, test)["roc_auc"] > assess(from_rows, test)["roc_auc"] - 0.015
+
+@pytest.mark.parametrize("family", ["boosted", "forest"])
+def test_other_test_rows_leave_the_model_alone(examples, family):
+    flipped = Examples.of(examples.rows.withColumn(LABEL, 1 - examples.rows[LABEL]).limit(300))
+    first, second = (final_run(family, examples, test, QUICK[family]) for test in (examples, flipped))
+    assert first.scores != second.scores
+    assert rows(first.model.score(examples.rows)) == rows(second.model.score(examples.rows))
+
+
+def test_a_trial_goes_on_past_a_plateau_and_ends_after_ten_steps_without_gain(spark, tmp_path, examples, monkeypatch):
+    curve = [5, 4, *[4] * 9, 3, *[3] * 10, 2, 1]
+    monkeypatch.setattr(GBTClassificationModel, "evaluateEachIteration", lambda model, data: curve)
+    trial_run("boosted", examples, examples, {"rounds": len(curve), "max_depth": 1}).model.save(spark, tmp_path)
+    stopped = FittedModel.load(spark, tmp_path)
+    plain = families.fit("boosted", examples, {"rounds": 22, "max_depth": 1})
+    assert stopped.card.params == plain.card.params
+    assert rows(stopped.score(examples.rows)) == rows(plain.score(examples.rows))
 
 
 def test_the_loss_after_a_step_is_that_of_the_model_which_ends_there(examples):
-    losses = families.losses_by_round(families.fit("boosted", examples, {"rounds": 4}), examples)
+    losses = families.fit("boosted", examples, {"rounds": 4}, examples).card.validation_losses
     scored = families.fit("boosted", examples, {"rounds": 2}).score(examples.rows).toPandas()
     likelihood = np.where(scored.machine_failure == 1, scored.probability, 1 - scored.probability)
     assert len(losses) == 4 and losses[1] == pytest.approx(-np.log(likelihood).mean())
@@ -166,19 +220,16 @@ def test_the_loss_after_a_step_is_that_of_the_model_which_ends_there(examples):
 
 @pytest.mark.parametrize("family", RANGES)
 def test_proposals_are_ten_different_repeatable_settings_in_range(family):
-    def auc_of(params):
-        return params.get("max_depth", 0) / 100
-
-    tried = proposed(family, auc_of)
-    assert tried == proposed(family, auc_of) != proposed(family, auc_of, seed=1)
+    tried = proposals(family)
+    assert tried == proposals(family) != proposals(family, seed=1)
     assert len({tuple(params.values()) for params in tried}) == 10
     assert all(low <= params[name] <= high for params in tried for name, (low, high) in RANGES[family].items())
     assert all(params.get("n_estimators", 0) % 10 == 0 for params in tried)
 
 
-def test_the_search_pays_for_depth_only_where_it_helps():
-    def deepest(auc_of):
-        return max(params["max_depth"] for params in proposed("forest", auc_of))
-
-    assert deepest(lambda params: None) <= 15
-    assert deepest(lambda params: params["max_depth"] / 100) >= 30
+@pytest.mark.parametrize(
+    ("family", "name"), [("boosted", "max_depth"), ("forest", "max_depth"), ("forest", "n_estimators")]
+)
+def test_the_search_reaches_the_lowest_and_the_highest_third(family, name):
+    tried, (low, high) = [params[name] for params in proposals(family)], RANGES[family][name]
+    assert min(tried) < low + (high - low) / 3 and max(tried) > high - (high - low) / 3

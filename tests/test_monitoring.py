@@ -2,18 +2,22 @@
 
 import math
 from datetime import date
+from itertools import product
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from millwright.errors import InputError
+from millwright.functions.numbers import is_finite
 from millwright.jobs import monitoring
 from millwright.operators import distances, drift
 from millwright.operators.alarms import evaluate_rules
+from millwright.operators.output_health import OUTPUTS
 from millwright.operators.summaries import estimate_drift, summarize
 from millwright.plans import drift as queries
-from tests.helpers import START, at, frame, reading, rows, table
+from millwright.sources.tables import read_table
+from tests.helpers import START, at, frame, prediction, reading, rows, table
 
 DRAW = np.random.default_rng(3)
 SHAPES = {
@@ -127,8 +131,7 @@ def test_the_machine_report_agrees_with_the_single_tests(spark, small_tables):
 
 def test_a_fair_split_raises_no_alarm(spark, small_tables):
     report = queries.drift_between_sets(spark, small_tables).toPandas()
-    assert len(report) == 14 and not report.alarm.any()
-    assert set(report[report.drifted].column_name) == {"product_id"}
+    assert len(report) == 12 and not report.alarm.any() and not report.drifted.any()
 
 
 def alarm_inputs(spark, daily_values, periods):
@@ -151,3 +154,37 @@ def test_a_rerun_repeats_no_alert(spark, store):
     for values in ({0: 0.9}, {0: 0.9, 1: 0.1, 2: 0.8}, {0: 0.9, 1: 0.1, 2: 0.8}):
         monitoring.check_alarms(store, *alarm_inputs(spark, values, 1))
     assert rows(store.read("alerts")) == [(START, "rule 0", "(none)", 0.9), (at(days=2), "rule 0", "(none)", 0.8)]
+
+
+def test_output_drift_equals_the_full_report_of_each_day(spark, small_tables):
+    found = queries.monitor_prediction_drift(spark, small_tables).where("scored_date = '2025-01-12'").collect()
+    served = read_table(spark, small_tables, "prediction_records").where("model_version = 'Production'")
+    served = served.where(is_finite("probability")).distinct()
+    sides = served.where("scored_at < '2025-01-06'"), served.where("date(scored_at) = '2025-01-12'")
+    report = {(row[0], row[1]): row for row in drift.full_report(*sides, ["model_name"], OUTPUTS).collect()}
+    assert 2 * len(found) == len(report) and {row.probability_test for row in found} >= {"ks", "wasserstein"}
+    for row, column in product(found, OUTPUTS):
+        own = report[row.model_name, column]
+        assert (row[f"{column}_test"], row[f"{column}_drifted"], row.alarm) == (own.test_name, own.drifted, own.alarm)
+        assert row[f"{column}_score"] == pytest.approx(own.statistic if own.p_value is None else own.p_value)
+
+
+def test_output_drift_alerts_once_where_an_alarm_begins_and_follows_late_predictions(spark, store):
+    def day(number, dangers, normals, first=0):
+        verdicts = [{"prediction": 1, "probability": 0.9}] * dangers + [{}] * normals
+        numbered = enumerate(verdicts, 1000 * number + first)
+        return [prediction(no, scored_at=at(days=number), **verdict) for no, verdict in numbered]
+
+    def monitor(stored, *days):
+        wanted = [at(days=number).date() for number in days] or None
+        report = monitoring.monitor_prediction_drift(store, table(spark, "prediction_records", stored), end, wanted)
+        return [(alarm, notify) for _, alarm, notify in rows(report, "scored_date", "alarm", "notify")]
+
+    stored, end = day(0, 2, 38) + day(1, 1, 19) + day(2, 4, 0) + day(5, 20, 0), at(days=1).date()
+    assert monitor(stored, 1, 2) == [(False, False), (True, True)]
+    assert monitor(stored, 5) == monitor(stored) == [(False, False), (True, True), (True, False)]
+    assert rows(store.read("alerts")) == [(at(days=2), "prediction-drift", "line", 1.0)]
+    assert monitor(stored + day(2, 0, 76, first=4), 2) == [(False, False), (False, False), (True, True)]
+    points = rows(store.read("metric_points"), "point_ts", "metric_name", "metric_value")
+    assert points == [(at(days=no), "PredictionDriftShare", share) for no, share in {1: 0, 2: 0, 5: 1}.items()]
+    assert store.read("alerts").count() == 2

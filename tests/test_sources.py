@@ -1,5 +1,6 @@
 """Stored tables, file formats and the shared folder."""
 
+import hashlib
 import math
 from datetime import datetime
 from pathlib import Path
@@ -8,9 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from millwright.errors import ConcurrentWriteError, InputError
+from millwright.jobs.manifests import folder_manifest
 from millwright.session import materialize, shared_folder, work_folder
 from millwright.sources import stored
-from millwright.sources.deliveries import read_csv_lines, read_deliveries
+from millwright.sources.deliveries import read_csv_lines, read_deliveries, read_new_csv_lines
 from millwright.sources.readings import load_readings, save_readings
 from millwright.sources.stored import Request, StoredTable, last_written_per
 from millwright.sources.streams import from_kafka
@@ -65,6 +67,39 @@ def test_many_upserts_are_folded_into_one_commit(spark, keyed, monkeypatch):
     assert keyed.has_applied(Request("steps", 3))
 
 
+def test_a_growing_table_is_read_from_packs_and_streamed_without_them(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "FOLD_AFTER", 3)
+    log = StoredTable(spark, tmp_path / "log")
+    for step in range(13):
+        log.append(pairs(spark, (step, "x")))
+    assert len(log.read().inputFiles()) == 3
+    assert rows(log.read(), "key") == rows(spark.read.parquet(log.path), "key") == [(step,) for step in range(13)]
+    assert rows(log.read(8), "key") == [(step,) for step in range(8)]
+
+
+def test_a_large_csv_file_is_read_by_many_tasks(spark, tmp_path):
+    (tmp_path / "large.csv").write_text("UDI,Type\n" + "".join(f"{udi},L\n" for udi in range(5000)))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        loaded = load_readings(spark, tmp_path / "large.csv")
+        assert loaded.rdd.getNumPartitions() > 5 and rows(loaded) == [(udi, "L") for udi in range(5000)]
+
+
+def test_files_are_hashed_block_by_block_whatever_their_names(spark, tmp_path):
+    contents = {"a b%20.csv.gz": bytes(range(256)) * 10_000, "small#1.csv": b"x"}
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+    expected = sorted((len(content), hashlib.md5(content).hexdigest()) for content in contents.values())
+    assert rows(folder_manifest(spark, tmp_path), "size_bytes", "file_md5") == expected
+
+
+def test_new_deliveries_are_read_in_groups_until_none_is_left(spark, tmp_path):
+    for number in range(6):
+        (tmp_path / f"{number}.csv").write_text(f"{number}\n")
+    known = read_csv_lines(spark, tmp_path).where("line_text = '0'").select("file_id")
+    groups = [rows(lines, "line_text") for lines in read_new_csv_lines(spark, tmp_path, known, files_at_once=2)]
+    assert list(map(len, groups)) == [2, 2, 1] and sorted(sum(groups, [])) == [(str(no),) for no in range(1, 6)]
+
+
 def test_a_table_that_was_never_written_says_so(keyed):
     with pytest.raises(InputError, match="Nothing has been stored"):
         keyed.read()

@@ -7,26 +7,35 @@ import json
 import random
 from collections import Counter
 from pathlib import Path
+from statistics import fmean
 
 import pyarrow.parquet as pq
 import pytest
 
+from millwright.errors import ModelError
 from millwright.functions.risk import grade_code
 from millwright.functions.times import within
+from millwright.jobs.inference import BatchScorer
 from millwright.jobs.partition import partition_lines
+from millwright.jobs.registry import register
+from millwright.jobs.studies import fit_history_model
+from millwright.models.serving import Registry
+from millwright.operators.features import has_finite_sensors
 from millwright.operators.logs import prediction_lines
 from millwright.operators.records import decode_records
 from millwright.plans import plant, streams_sql
 from millwright.plans.streams import replay_stream_set
 from millwright.schemas import FEATURES, FLEET_MODEL, SENSORS
 from millwright.sources.archive import archive_inventory
-from millwright.sources.streams import read_stream
+from millwright.sources.stored import StoredTable
+from millwright.sources.streams import BYTES_PER_BATCH, read_stream, stream_table
 from millwright.sources.tables import read_table, table_path
-from millwright.streaming.archive import Archiver
+from millwright.streaming.archive import LIVE_FLUSH_INTERVAL, Archiver
 from millwright.streaming.boards import CategoryDriftBoard, Dashboard, FeatureBoard, StatusBoard
+from millwright.streaming.history import HistoryScorer
 from millwright.streaming.matching import ActualsMatcher, RedeliveryFilter
 from millwright.streaming.scoring import Decoder, RecordCounter, Scorer
-from tests.helpers import assert_matches_sql, record, rows, table
+from tests.helpers import assert_matches_sql, assert_same, at, reading, record, rows, settings, table
 
 PARTS = 3
 
@@ -137,3 +146,70 @@ def test_the_replayed_stream_set_gets_the_verdicts_of_direct_scoring(spark, smal
     outcomes = Counter(rows(scored, "machine_failure", "prediction"))
     expected = outcomes.total(), outcomes[1, 1], outcomes[0, 1], outcomes[1, 0], outcomes[0, 0]
     assert rows(replay_stream_set(spark, small_tables), "prediction_count", "tp", "fp", "fn", "tn") == [expected]
+
+
+def test_a_history_model_scores_the_stream_as_it_scores_the_batch(spark, tiny_tables, tmp_path, store, run_roughly):
+    register(store, FLEET_MODEL, fit_history_model(store, plant.training_readings(spark, tiny_tables)), "Production")
+    live, batch, registry = HistoryScorer(spark, tmp_path / "job"), BatchScorer(spark, tmp_path), Registry.of(store)
+    run_roughly(live, ["sensor_readings"], lambda stream: live.start(stream, registry, FLEET_MODEL))
+    readings = read_table(spark, tiny_tables, "sensor_readings")
+    batch.score(readings, registry, FLEET_MODEL)
+    shown = ["udi", "torque_lag", "torque_mean", "exact_probability", "feature_version"]
+    assert_same(rows(live.predictions.read(), *shown), rows(batch.predictions.read(), *shown))
+    assert set(rows(live.quarantine.read(), "udi")) == set(rows(batch.quarantine.read(), "udi")) != set()
+
+    usable = readings.where(has_finite_sensors()).dropna(subset=["machine_id", "recorded_at"]).distinct().toPandas()
+    torque = usable.sort_values(["recorded_at", "udi"]).set_index("udi").groupby("machine_id").torque_nm
+    means = torque.transform(lambda values: values.shift().rolling(10, min_periods=1).mean()).dropna()
+    assert_same(rows(live.predictions.read(), *shown[:3]), zip(means.index, torque.shift().dropna(), means))
+    records = stream_table(spark, tiny_tables, "stream_records")
+    with pytest.raises(ModelError, match="needs torque_lag, torque_mean"):
+        Scorer(spark, tmp_path / "plain").start(records, registry, FLEET_MODEL)
+
+
+def test_a_late_reading_corrects_the_next_ten_however_many_days_apart(spark, tmp_path, store):
+    def on_day(day):
+        return reading(day, recorded_at=at(days=3 * day), torque_nm=float(day**2), machine_failure=day % 2)
+
+    run_id = fit_history_model(store, table(spark, "sensor_readings", map(on_day, range(30))))
+    register(store, "line", run_id, "Production")
+    live = HistoryScorer(spark, tmp_path / "job")
+    for days in (set(range(30)) - {15}, {15, 29}):
+        table(spark, "sensor_readings", map(on_day, days)).write.mode("append").parquet(str(tmp_path / "in"))
+        arrivals = read_stream(spark, tmp_path / "in", "sensor_readings")
+        live.start(arrivals, Registry.of(store), "line").awaitTermination()
+    expected = [(day, fmean(before**2 for before in range(day)[-10:])) for day in range(1, 30)]
+    assert_same(rows(live.predictions.read(), "udi", "torque_mean"), expected)
+    assert rows(live.predictions.read().subtract(live.predictions.read(1)), "udi") == [(day,) for day in range(15, 26)]
+
+
+def test_a_backlog_is_paced_and_a_batch_opens_no_more_files_as_history_grows(spark, tmp_path, monkeypatch):
+    read_days, opened = StoredTable.read_days, []
+
+    def counting(stored, *args):
+        found = read_days(stored, *args)
+        opened.append(len(found.inputFiles()))
+        return found
+
+    monkeypatch.setattr(StoredTable, "read_days", counting)
+    monkeypatch.setattr("millwright.sources.stored.FOLD_AFTER", 4)
+    sends = [record(no, "{}", arrived_at=at(hours=12 * no)) for no in range(10)]
+    for send in [*sends, sends[0], {**sends[0], "seq_no": 99}]:
+        table(spark, "stream_records", [send]).coalesce(1).write.mode("append").parquet(str(tmp_path / "in"))
+    job = RedeliveryFilter(spark, tmp_path / "job")
+    with settings(spark, {BYTES_PER_BATCH: 1}):
+        job.start(read_stream(spark, tmp_path / "in", "stream_records")).awaitTermination()
+    assert len(opened) == 11 and max(opened) == 1
+    assert rows(job.records.read(), "seq_no", "delivery_count", "send_count")[:2] == [(0, 3, 2), (1, 1, 1)]
+
+
+def test_the_live_archiver_flushes_at_once_and_then_every_minute(spark, tiny_tables, tmp_path):
+    job = Archiver(spark, tmp_path, LIVE_FLUSH_INTERVAL)
+    query = job.start(stream_table(spark, tiny_tables, "prediction_records"))
+    try:
+        while query.lastProgress is None:
+            assert not query.awaitTermination(1)
+        assert query._jsq.streamingQuery().trigger().intervalMs() == 60_000
+        assert job.read().count() == read_table(spark, tiny_tables, "prediction_records").count()
+    finally:
+        query.stop()

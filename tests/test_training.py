@@ -13,6 +13,7 @@ from millwright.functions.runs import logged_metric, logged_param
 from millwright.jobs import studies
 from millwright.jobs.feature_sets import read_feature_set
 from millwright.jobs.training import train_and_promote
+from millwright.models.families import stopping_rounds
 from millwright.models.fitted import FittedModel
 from millwright.models.serving import Registry
 from millwright.operators.features import labelled_readings
@@ -50,15 +51,19 @@ def labelled(spark, small_tables):
 
 
 @pytest.fixture(scope="module")
-def outcome(spark, tiny_tables, small_tables):
-    """Starts all training queries, and gives the result of one together with the store that it worked in."""
-    used = threading.local()
+def outcome(request, spark, tiny_tables, small_tables):
+    """Starts the queries that the selected tests name, and gives the result of one with the store that it used."""
+    used, named = threading.local(), set()
+    for test in (test for test in request.session.items if request.fixturename in test.fixturenames):
+        given = test.callspec.params.values() if hasattr(test, "callspec") else ()
+        named.update(test.function.__code__.co_names, (query.__name__ for query in given))
 
     def run(query, tables):
         used.store = plant.new_store(spark)
         return query(spark, tables), used.store
 
     queries = {query: tiny_tables for query in SEARCHES} | {query: small_tables for query in FITS}
+    queries = {query: tables for query, tables in queries.items() if query.__name__ in named}
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(training, "new_store", lambda spark: used.store)
         with started({query: partial(run, query, tables) for query, tables in queries.items()}) as futures:
@@ -121,7 +126,7 @@ def test_a_search_logs_ten_trials_and_saves_a_refit_of_the_best(outcome, query):
     [([3, 2, 1], 3, 3), ([1] * 30, 1, 11), ([5, 4, *[9] * 9, 3, 9], 12, 13), ([5, 4, *[9] * 10, 3], 2, 12)],
 )
 def test_boosting_stops_at_the_tenth_step_without_gain(losses, best, last):
-    assert studies.stopping_rounds(losses) == (best, last)
+    assert stopping_rounds(losses) == (best, last)
 
 
 def test_the_saved_model_ends_with_the_loss_curve_and_names_its_best_step(outcome):
@@ -214,8 +219,11 @@ def test_the_plant_retrains_what_is_due_and_promotes_only_better_models(spark, s
     due = dict(rows(retrain_trigger(spark, small_tables), "model_name", "retrain")) | {FLEET_MODEL: True}
     decisions = outcome(training.retrain_loop)[0].collect()
     assert {row.model_name: row.retrain for row in decisions} == due
-    assert {row.tested_on for row in decisions} >= {"line", "fleet"}
-    for row in (row for row in decisions if row.new_version):
-        wins = row.challenger_recall > row.incumbent_recall
-        assert (row.action == "promoted") == wins
-        assert row.production_version == (row.new_version if wins else row.incumbent_version)
+    assert {row.action for row in decisions} >= {"promoted", "rolled_back", "too_little_evidence"}
+    for row in decisions:
+        if row.action == "promoted":
+            assert row.contest_failures >= 20 and row.challenger_recall > row.incumbent_recall
+        elif row.action == "rolled_back":
+            assert row.production_version == row.rolled_back_to
+        elif row.challenger_family:
+            assert row.production_version == row.incumbent_version
