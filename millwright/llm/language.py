@@ -7,6 +7,7 @@ to bits, since naming one costs more in a longer reference.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -14,12 +15,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millwright.llm.batches import Batches, by_size, offsets
 from millwright.llm.corpus import require, texts_of
-from millwright.session import on_all_cores
+from millwright.session import materialize, on_all_cores
 
 UNDETERMINED = "und"
 _PASSAGE_CHARACTERS = 256
@@ -78,16 +79,18 @@ def fit_languages(
     evenly. That bounds the model at about 6 kB for each of those passages.
     """
     text = F.make_valid_utf8(F.col(text_col).cast("string")).alias("text")
-    labelled = docs.select(F.col(lang_col).cast("string").alias("lang"), text).where(F.col("lang").isNotNull())
-    counts = dict(labelled.groupBy("lang").count().take(most_passages + 1))
+    has_letter = F.col("text").rlike(r"\p{L}")
+    labelled = docs.select(F.col(lang_col).cast("string").alias("lang"), text).where(F.isnotnull("lang") & has_letter)
+    sizes = materialize(_sizes(labelled))
+    counts = dict(sizes.select("lang", "rows").take(most_passages + 1))
     require(len(counts) <= most_passages, f"{lang_col} has more values than most_passages can give a passage to.")
     share = min(passages_per_language, most_passages // max(len(counts), 1))
-    # The first cut already happens in each scanning task, so a language with most of the rows is no hot key.
-    drawn = _first_by_hash(labelled.where(F.col("text").rlike(r"\p{L}")), max(share, 1000))
+    drawn = materialize(_thinned(labelled, sizes, share, seed=1))
     cut = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{_PASSAGE_CHARACTERS}}}"), 0)
-    passages = drawn.select("lang", F.explode(cut).alias("text")).where(F.col("text").rlike(r"\p{L}")).distinct()
-    in_order = F.sort_array(F.collect_list("text")).alias("texts")
-    references = _first_by_hash(passages, share).groupBy("lang").agg(in_order)
+    passages = drawn.select("lang", F.explode(cut).alias("text")).where(has_letter)
+    passages = _thinned(passages, _sizes(passages), share, seed=2)
+    by_draw = F.sort_array(F.collect_list(F.struct(F.xxhash64("text"), "text")))["text"]
+    references = passages.groupBy("lang").agg(F.slice(by_draw, 1, share).alias("texts"))
     built = sorted(references.mapInArrow(_build, "lang string, size long, automaton binary").collect())
     documents = np.array([counts[row.lang] for row in built], float)
     return LanguageModel(
@@ -162,10 +165,16 @@ def _normalise(texts: pa.StringArray) -> list[bytes]:
     return [b" ".join([b"", *text.translate(_LETTERS).split(), b""]) for text in lowered]
 
 
-def _first_by_hash(texts: DataFrame, count: int) -> DataFrame:
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    ranked = texts.withColumn("draw", F.xxhash64("text")).withColumn("place", place)
-    return ranked.where(F.col("place") <= count).select("lang", "text")
+def _sizes(texts: DataFrame) -> DataFrame:
+    """Each language's rows, and about how many distinct texts they hold."""
+    return texts.groupBy("lang").agg(F.count("*").alias("rows"), F.approx_count_distinct("text").alias("distinct"))
+
+
+def _thinned(texts: DataFrame, sizes: DataFrame, wanted: int, seed: int) -> DataFrame:
+    """Somewhat more than the wanted distinct texts of each language, or all. Only those leave their tasks."""
+    expected = wanted + 4 * math.sqrt(wanted) + 16
+    is_drawn = F.pmod(F.xxhash64(F.lit(seed), "text"), "distinct") < expected
+    return texts.join(F.broadcast(sizes), "lang").where(is_drawn).select("lang", "text").distinct()
 
 
 def _build(batches: Batches) -> Iterator[pa.RecordBatch]:
