@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from millwright.llm.batches import Batches, by_size
 from millwright.llm.corpus import ROW_KEY, require, row_key, sparse_join, texts_of
-from millwright.llm.scratch import scratch_tables
+from millwright.llm.scratch import Keep, scratch_tables
 from millwright.operators.joins import salted_join
 from millwright.session import materialize, on_all_cores
 from millwright.sources.stored import StoredTable
@@ -52,11 +52,11 @@ def count_tokens(
         first_holders = holders.groupBy("digest").agg(F.min(F.struct("count", *ROW_KEY)).alias("holder"))
         misses = keep(first_holders.join(known(), "digest", "left_anti").select("holder.*"))
         if not misses.isEmpty():
-            new = on_all_cores(_one_row_each(texts, misses)).select(digest, "content")
+            new = on_all_cores(_one_row_each(texts, hashed, misses, keep)).select(digest, "content")
             counts = new.mapInArrow(lambda batches: _encode(batches, counter), "digest binary, n_tokens long")
             cache.append(counts.select(F.lit(version).alias("tokenizer"), "*"))
         # Two jobs that overlap in time may both have added a text.
-        counts = known().groupBy("digest").agg(F.min("n_tokens").alias("n_tokens"))
+        counts = keep(known().groupBy("digest").agg(F.min("n_tokens").alias("n_tokens")))
         return materialize(salted_join(hashed, counts, ["digest"]).select("doc_id", "n_bytes", "n_tokens"))
 
 
@@ -84,10 +84,17 @@ def load_counter(spark: SparkSession, tokenizer_path: str) -> tuple[str, Counter
     return hashlib.sha256(f"{library.__name__} {library.__version__}\n".encode() + content).hexdigest(), counter
 
 
-def _one_row_each(texts: DataFrame, holders: DataFrame) -> DataFrame:
-    """The holders' rows. Only a row that the input repeats, id and all, has to be shuffled to become one."""
+def _one_row_each(texts: DataFrame, keys: DataFrame, holders: DataFrame, keep: Keep) -> DataFrame:
+    """The holders' rows, picked by their keys or, as with a cold cache, by the fewer keys of all other rows.
+
+    Only a row that the input repeats, id and all, has to be shuffled to become one.
+    """
     single, repeated = (holders.where(condition).select(ROW_KEY) for condition in ("count = 1", "count > 1"))
-    rows = sparse_join(texts, single, ROW_KEY, "left_semi")
+    if 2 * single.count() <= keys.count():
+        rows = sparse_join(texts, single, ROW_KEY, "left_semi")
+    else:
+        others = keys.select(ROW_KEY).distinct().join(single, ROW_KEY, "left_anti")
+        rows = sparse_join(texts, keep(others), ROW_KEY, "left_anti")
     if repeated.isEmpty():
         return rows
     return rows.unionByName(sparse_join(texts, repeated, ROW_KEY, "left_semi").dropDuplicates(ROW_KEY))
