@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
@@ -42,17 +42,15 @@ def format_of(path: str) -> str:
 
 def save_readings(readings: DataFrame, path: str) -> None:
     """Write readings to a new path, in the format that its suffix names, losing no value."""
-    file_format = format_of(path)
-    options, written = {"maxRecordsPerFile": ROWS_PER_FILE}, Observation()
-    if file_format == "csv":
-        options.update(_CSV_OPTIONS)
-        doubles, texts = ([name for name, kind in readings.dtypes if kind == wanted] for wanted in ("double", "string"))
-        has_break = F.concat_ws("", *(readings[f"`{name}`"] for name in texts)).rlike(r"[\r\n]")
-        readings = readings.withColumns({name: plain_decimal(name) for name in doubles})
-        readings = readings.observe(written, F.count_if(has_break).alias("breaks"))
-    readings.write.format(file_format).options(**options).save(str(path))
-    if file_format == "csv" and written.get.get("breaks"):
-        Folder(readings.sparkSession, path).write_json(_HAS_LINE_BREAKS, True)
+    options = {"maxRecordsPerFile": ROWS_PER_FILE}
+    if format_of(path) == "csv":
+        doubles = [name for name, data_type in readings.dtypes if data_type == "double"]
+        written = readings.withColumns({name: plain_decimal(name) for name in doubles})
+        written.write.options(**options, **_CSV_OPTIONS).csv(str(path))
+        if _has_line_breaks(readings):
+            Folder(readings.sparkSession, path).write_json(_HAS_LINE_BREAKS, True)
+    else:
+        readings.write.options(**options).parquet(str(path))
 
 
 def load_readings(spark: SparkSession, path: str) -> DataFrame:
@@ -75,6 +73,11 @@ def load_readings(spark: SparkSession, path: str) -> DataFrame:
     return _with_table_names(spark.read.options(**options).schema(StructType(fields)).csv(path))
 
 
+def _has_line_breaks(rows: DataFrame) -> bool:
+    texts = F.concat_ws("", *(rows[f"`{name}`"] for name, data_type in rows.dtypes if data_type == "string"))
+    return rows.agg(F.count_if(texts.contains("\n") | texts.contains("\r"))).first()[0] > 0
+
+
 def _with_table_names(rows: DataFrame) -> DataFrame:
     """Of several headers that stand for the same column, the first counts."""
     header_of: dict[str, str] = {}
