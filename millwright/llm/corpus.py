@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, NullType
 
@@ -15,6 +15,7 @@ from millwright.operators.joins import fits_broadcast
 # Names a row even where ids are null or repeated: its id, with null as the largest, and a hash of its text.
 ROW_KEY = ["owner", "tag"]
 _LARGEST_ID = 2**63 - 1
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def require(condition: bool, message: str) -> None:
@@ -35,8 +36,15 @@ def utf8(text_col: str) -> Column:
     return F.coalesce(F.col(text_col).cast("string"), F.lit("")).cast("binary")
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python 4 MiB at a time, unless the session says otherwise. Both sides hold several batches."""
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4m")
+
+
 def texts_of(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``doc_id`` and the text's bytes as ``content``."""
+    """``doc_id`` and the text's bytes as ``content``, to be handed to Python."""
+    use_small_batches(docs.sparkSession)
     return docs.select(id_of(docs, id_col).alias("doc_id"), utf8(text_col).alias("content"))
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millwright.llm.bloom import build_filter
-from millwright.llm.corpus import id_of, utf8
+from millwright.llm.corpus import id_of, use_small_batches, utf8
 from millwright.operators.joins import lookup_join
 from millwright.session import materialize
 
@@ -50,6 +50,7 @@ def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
 def _split(hashed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows whose digest is certainly unique, and the rest."""
+    use_small_batches(hashed.sparkSession)
     key = F.xxhash64("digest")
     repeated = build_filter(hashed.select(key), repeated_only=True).may_hold(key)
     return hashed.where(~repeated), hashed.where(repeated)

@@ -26,7 +26,7 @@ from millwright.session import on_all_cores
 
 _STEM_LETTERS = (4, 5, 6, 7, 8)
 _HASH_BITS = 36
-_TEXT_BYTES = 1 << 21
+_TEXT_BYTES = 1 << 20
 _WORD_BYTES = bytes(byte if byte >= 0x80 or chr(byte).isalnum() else 0x20 for byte in range(256))
 # G statistics of a term against the label that chance gives once in 200 times, and once in 10,000.
 _TELLING, _CERTAIN = 8.0, 15.0
@@ -150,7 +150,7 @@ def _terms(texts: pa.StringArray, vocabulary: np.ndarray | None = None) -> tuple
 
 
 def _count_terms(batches: Batches) -> Iterator[pa.RecordBatch]:
-    for batch in by_size(batches, "text", 2 * _TEXT_BYTES):
+    for batch in by_size(batches, "text", _TEXT_BYTES):
         rows, terms = _terms(batch["text"])
         marked = np.sort(2 * terms + batch["label"].to_numpy()[rows])
         borders = np.append(run_starts(marked >> 1), len(marked))
