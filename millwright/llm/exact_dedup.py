@@ -11,13 +11,18 @@ equal texts the row with the largest id stays; a null id loses to any other.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millwright.llm.bloom import build_filter
-from millwright.llm.corpus import id_of, use_small_batches, utf8
+from millwright.llm.batches import Batches
+from millwright.llm.bloom import BloomFilter, build_filter
+from millwright.llm.corpus import id_of, texts_of, use_small_batches, utf8
+from millwright.llm.hashing import hash_each
 from millwright.operators.joins import lookup_join
 from millwright.session import materialize
 
@@ -27,9 +32,16 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     Repeated rows all count in ``group_size``, and at most one of them is ``kept``.
     """
-    hashed = materialize(docs.select(id_of(docs, id_col).alias("doc_id"), _digest(text_col).alias("digest")))
-    unique, suspects = _split(hashed)
-    suspects = materialize(suspects.groupBy("digest", "doc_id").count())
+    digest = F.arrow_udf(_digests, "binary")("content").alias("digest")
+    hashed = materialize(texts_of(docs, id_col, text_col).select("doc_id", digest))
+    repeated = _repeats(hashed.select("digest"))
+
+    def may_repeat(digests: pa.Array) -> pa.Array:
+        return pa.array(repeated.contains(_keys(digests)))
+
+    is_suspect = F.arrow_udf(may_repeat, "boolean")("digest")
+    unique = hashed.where(~is_suspect)
+    suspects = materialize(hashed.where(is_suspect).groupBy("digest", "doc_id").count())
     groups = suspects.groupBy("digest").agg(F.max("doc_id").alias("keep_id"), F.sum("count").alias("group_size"))
     decided = lookup_join(suspects, materialize(groups), ["digest"], "inner")
     decided = decided.withColumn("repeat", F.explode(F.sequence(F.lit(1), "count")))
@@ -41,25 +53,33 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The input with exactly one row for each text. Each task reduces its own copies before the shuffle."""
-    rank = F.struct(id_of(docs, id_col).alias("doc_id"), utf8(text_col).alias("content"))
-    rows = docs.select(F.struct("*").alias("row"), _digest(text_col).alias("digest"), rank.alias("rank"))
-    unique, suspects = _split(rows)
-    best = F.max_by("row", F.struct("rank.doc_id", F.xxhash64("rank.content")))
-    return unique.select("row.*").union(suspects.groupBy("digest").agg(best.alias("row")).select("row.*"))
+    use_small_batches(docs.sparkSession)
+    content = utf8(text_col)
+    repeated = _repeats(docs.select(content), _digests)
+
+    def digest_if_suspect(texts: pa.Array) -> pa.Array:
+        digests = _digests(texts)
+        return pc.if_else(repeated.contains(_keys(digests)), digests, None)
+
+    # Spark would compute a deterministic function once for the filter and again for the grouping.
+    digest = F.arrow_udf(digest_if_suspect, "binary").asNondeterministic()(content)
+    rank = F.struct(id_of(docs, id_col), F.xxhash64(content))
+    rows = docs.select(F.struct("*").alias("row"), digest.alias("digest"), rank.alias("rank"))
+    survivors = rows.where("digest IS NOT NULL").groupBy("digest").agg(F.max_by("row", "rank").alias("row"))
+    return rows.where("digest IS NULL").select("row.*").union(survivors.select("row.*"))
+
 
+def _repeats(column: DataFrame, to_digests: Callable[[pa.Array], pa.Array] = lambda digests: digests) -> BloomFilter:
+    def keys_of(batches: Batches) -> Iterator[np.ndarray]:
+        return (_keys(to_digests(batch.column(0))) for batch in batches)
 
-def _split(hashed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows whose digest is certainly unique, and the rest."""
-    use_small_batches(hashed.sparkSession)
-    key = F.xxhash64("digest")
-    repeated = build_filter(hashed.select(key), repeated_only=True).may_hold(key)
-    return hashed.where(~repeated), hashed.where(repeated)
+    return build_filter(column, keys_of, repeated_only=True)
 
 
-def _digest(text_col: str) -> Column:
+def _digests(texts: pa.Array) -> pa.Array:
     """Spark's ``lower`` folds all of Unicode and its ``translate`` is slow; ``bytes.lower`` folds just A-Z."""
+    return pa.array([hashlib.sha256(text.as_py().lower()).digest() for text in texts], pa.binary())
 
-    def sha256(texts: pa.Array) -> pa.Array:
-        return pa.array([hashlib.sha256(text.as_py().lower()).digest() for text in texts], pa.binary())
 
-    return F.arrow_udf(sha256, "binary")(utf8(text_col))
+def _keys(digests: pa.Array) -> np.ndarray:
+    return hash_each(digests.to_pylist())
