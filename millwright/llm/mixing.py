@@ -20,14 +20,13 @@ from operator import add
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millwright.llm.corpus import id_of, require, row_key, utf8
+from millwright.llm.corpus import ROW_KEY, id_of, require, row_key, utf8
 from millwright.llm.scratch import Keep, scratch_tables
 from millwright.operators.joins import lookup_join
 from millwright.operators.ordered import with_row_number
 from millwright.session import materialize, shuffle_partitions
 
 WORD = r"[^\x20\x09-\x0D]+"
-_IDENTITY = ["owner", "tag", "origin"]
 _DRAWS = 2**40
 
 
@@ -85,34 +84,37 @@ class Mixer:
     def plan(self, docs: DataFrame) -> DataFrame:
         """One row per input row: ``doc_id``, ``size``, ``source_size``, its source's ``target``, the words ``taken``
         with repeats counted, and the ``positions`` of its copies in words from the start of training."""
-        return self._place(docs).drop(*_IDENTITY)
+        return self._place(docs).drop(*ROW_KEY)
 
     def mix(self, docs: DataFrame) -> DataFrame:
         """The input's rows, each as often as it is taken, range-sorted into training order.
 
         Rows that agree in id, text and source cannot be told apart, and one of them stands in for all.
         """
-        placed = self._place(docs).select(*_IDENTITY, F.posexplode_outer("positions").alias("copy", "position"))
-        holders = placed.groupBy(_IDENTITY).agg(F.count_if(F.coalesce("copy", F.lit(0)) == 0).alias("rows"))
-        twins = materialize(holders.where("rows > 1").select(_IDENTITY))
+        placed = self._place(docs).select(*ROW_KEY, F.posexplode_outer("positions").alias("copy", "position"))
+        holders = placed.groupBy(ROW_KEY).agg(F.count_if(F.coalesce("copy", F.lit(0)) == 0).alias("rows"))
+        twins = materialize(holders.where("rows > 1").select(ROW_KEY))
         rows = docs.select(F.struct("*").alias("row"), *self._identity(docs))
         if not twins.isEmpty():
-            merged = lookup_join(rows, twins, _IDENTITY, "left_semi").dropDuplicates(_IDENTITY)
-            rows = lookup_join(rows, twins, _IDENTITY, "left_anti").unionByName(merged)
-        copies = lookup_join(rows, placed.dropna(subset="position").drop("copy"), _IDENTITY, "inner")
-        order = ["position", *_IDENTITY]
+            merged = lookup_join(rows, twins, ROW_KEY, "left_semi").dropDuplicates(ROW_KEY)
+            rows = lookup_join(rows, twins, ROW_KEY, "left_anti").unionByName(merged)
+        copies = lookup_join(rows, placed.dropna(subset="position").drop("copy"), ROW_KEY, "inner")
+        order = ["position", *ROW_KEY]
         return copies.repartitionByRange(*order).sortWithinPartitions(order).select("row.*")
 
     def _identity(self, docs: DataFrame) -> list[Column]:
+        """Rows of one id and text may belong to different sources, so the source is part of the tag."""
+        return row_key(id_of(docs, self.id_col), F.struct(utf8(self.text_col), self._origin()))
+
+    def _origin(self) -> Column:
         """Wrapped in a struct, a null source joins with itself."""
-        origin = F.struct(F.col(self.source_col).cast("string").alias("source"))
-        return [*row_key(id_of(docs, self.id_col), utf8(self.text_col)), origin.alias("origin")]
+        return F.struct(F.col(self.source_col).cast("string").alias("source")).alias("origin")
 
     def _place(self, docs: DataFrame) -> DataFrame:
         size = F.regexp_count(utf8(self.text_col).cast("string"), F.lit(WORD)).cast("long")
         with scratch_tables(docs.sparkSession) as keep:
             doc_id = id_of(docs, self.id_col).alias("doc_id")
-            sized = keep(docs.select(doc_id, *self._identity(docs), size.alias("size")))
+            sized = keep(docs.select(doc_id, *self._identity(docs), self._origin(), size.alias("size")))
             sources = self._targets(sized, keep)
             rates = [F.col("rates")[knot] for knot in range(len(self.curriculum.schedules[0]))]
             overall = [F.lit(total or 0.0) for total in sources.agg(*map(F.sum, rates)).first()]
@@ -124,7 +126,7 @@ class Mixer:
             positions = F.transform(moments, lambda moment: F.round(_demand_until(moment, overall), 3))
             placed = queued.withColumn("positions", positions).withColumn("taken", F.size("positions") * F.col("size"))
             columns = ["doc_id", "size", "source_size", "target", "taken", "positions"]
-            return materialize(placed.select(*_IDENTITY, *columns))
+            return materialize(placed.select(*ROW_KEY, *columns))
 
     def _targets(self, sized: DataFrame, keep: Keep) -> DataFrame:
         """Each source's size, its target, and its schedule scaled to ``rates`` whose integral is the target."""
@@ -155,12 +157,12 @@ class Mixer:
         Windows run within a block, and only block totals meet across a source.
         """
         width = _DRAWS // shuffle_partitions(sized.sparkSession) + 1
-        drawn = sized.withColumn("draw", F.pmod(F.xxhash64(F.lit(self.seed), "owner", "tag"), F.lit(_DRAWS)))
+        drawn = sized.withColumn("draw", F.pmod(F.xxhash64(F.lit(self.seed), *ROW_KEY), F.lit(_DRAWS)))
         drawn = drawn.withColumn("block", F.floor(F.col("draw") / width))
         totals = drawn.groupBy("origin", "block").agg(F.sum("size").alias("words"))
         earlier = F.sum("words").over(Window.partitionBy("origin").orderBy("block")) - F.col("words")
         blocks = drawn.join(totals.select("origin", "block", earlier.alias("earlier")), ["origin", "block"])
-        within = Window.partitionBy("origin", "block").orderBy("draw", "owner", "tag")
+        within = Window.partitionBy("origin", "block").orderBy("draw", *ROW_KEY)
         through = F.sum("size").over(within.rowsBetween(Window.unboundedPreceding, Window.currentRow))
         return blocks.withColumn("before", F.col("earlier") + through - F.col("size"))
 
