@@ -5,7 +5,7 @@
 2. Inverted lists of the retained values tell who overlaps. Two sketches that overlap enough must share
    one of their rarest values, so only those are listed, which keeps boilerplate out of the lists.
 3. The lists decide who meets whom, but no pair is ever a row. A document lives in one cell of bounded
-   size and visits the cells of the documents that it is listed with.
+   size and visits the cells of the documents that it is listed with, which receive visitors in turns.
 4. Sketches travel first, and the union-sketch estimate sends most visitors home. Only the rest bring
    their full sets, for the exact Jaccard similarity. A cell reports stars, not all of its links.
 
@@ -19,12 +19,8 @@ an id are one document, which has the links of all its texts.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import groupby, islice
-from operator import itemgetter
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +28,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millwright.llm.batches import Batches, by_size, to_arrays, to_lists
+from millwright.llm.batches import Batches, bundles, by_size, runs, to_arrays, to_lists
 from millwright.llm.components import LINKS, as_stars, components
 from millwright.llm.corpus import id_of, sparse_join, texts_of
 from millwright.llm.scratch import Keep, scratch_tables
@@ -41,15 +37,15 @@ from millwright.operators.joins import lookup_join, salted_join
 from millwright.session import materialize, on_all_cores, shuffle_partitions
 
 _SETS = "doc_id long, n_shingles long, digest binary, values array<long>"
-_SEATS = "cell long, visitor boolean, node long"
+_TILES = "tile long, host boolean, guest boolean, node long"
 _TEXT_BYTES = 1 << 21
-_MEETINGS_PER_BATCH = 256
+_ROWS_AT_ONCE = 128
 
 
 def near_duplicates(
     docs: DataFrame,
     rule: Resemblance = Resemblance(),
-    cell_rows: int = 256,
+    cell_rows: int = 128,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -69,10 +65,14 @@ def near_duplicates(
         listed = keep(_rarest_values(sketches, rule, cell_rows, keep))
         ids = listed.select(F.col("node").alias("doc_id"))
         sets = sparse_join(texts, ids, ["doc_id"], "left_semi").mapInArrow(partial(_shingle, rule, None), _SETS)
-        sketches = sparse_join(sketched, ids, ["doc_id"], "left_semi")
-        cells = _Cells(rule, cell_rows, keep(_by_node(sketches)), keep(_by_node(sets)))
-        crowds = components(keep(cells.links(_random_seats(listed, cell_rows))), keep)
-        links = keep(cells.links(_seats(listed, crowds, cell_rows, keep)))
+        sketches, sets = keep(_by_node(sparse_join(sketched, ids, ["doc_id"], "left_semi"))), keep(_by_node(sets))
+
+        def links_among(seats: DataFrame) -> DataFrame:
+            likely = _gather(_tiles(seats, cell_rows, keep), sketches).mapInArrow(partial(_estimate, rule), _TILES)
+            return keep(_gather(likely.distinct(), sets).mapInArrow(partial(_confirm, rule), LINKS))
+
+        crowds = components(links_among(_random_seats(listed, cell_rows)), keep)
+        links = links_among(_seats(listed, crowds, cell_rows, keep))
         grouped = lookup_join(classed, components(links.union(crowds), keep), ["node"])
         component = F.coalesce("root", "node")
         kept = F.col("doc_id").eqNullSafe(component)
@@ -163,70 +163,45 @@ def _seats(listed: DataFrame, crowds: DataFrame, cell_rows: int, keep: Keep) ->
     return _seat(residents, "home", "part", visitor=False).union(visitors)
 
 
-@dataclass(frozen=True)
-class _Cells:
-    rule: Resemblance
-    rows: int
-    sketches: DataFrame
-    sets: DataFrame
-
-    def links(self, seats: DataFrame) -> DataFrame:
-        """Compare each cell's residents with each other and with its visitors: by estimate, then exactly."""
-        likely = self._gather(seats, self.sketches).mapInArrow(partial(_estimate, self.rule, self.rows), _SEATS)
-        return self._gather(likely.distinct(), self.sets).mapInArrow(partial(_confirm, self.rule, self.rows), LINKS)
-
-    def _gather(self, seats: DataFrame, values: DataFrame) -> DataFrame:
-        seated = seats.join(values.hint("merge"), "node").repartition(shuffle_partitions(seats.sparkSession), "cell")
-        return seated.sortWithinPartitions("cell", "visitor")
-
-
-class _Party(NamedTuple):
-    cell: int
-    visitor: bool
-    nodes: np.ndarray
-    values: Sets
-
-
-def _meetings(batches: Batches, rows: int) -> Iterator[tuple[_Party, _Party]]:
-    """Each cell's residents with themselves, and then with ``rows`` of its visitors at a time."""
-    seats = (
-        seat
-        for batch in batches
-        for seat in zip(*(batch[name].to_pylist() for name in ("cell", "visitor", "node")), to_arrays(batch["values"]))
-    )
-    for (cell, visitor), arrivals in groupby(seats, itemgetter(0, 1)):
-        while arrived := list(islice(arrivals, rows if visitor else None)):
-            _, _, nodes, values = zip(*arrived)
-            party = _Party(cell, visitor, np.array(nodes), values)
-            if not visitor:
-                residents = party
-            if visitor or len(nodes) > 1:
-                yield residents, party
-
-
-def _estimate(rule: Resemblance, rows: int, batches: Batches) -> Iterator[pa.RecordBatch]:
-    lowest = rule.lowest_estimate()
-
-    def seats() -> Iterator[pa.RecordBatch]:
-        for residents, others in _meetings(batches, rows):
-            likely = rule.estimates(residents.values, others.values) >= lowest
-            likely &= np.not_equal.outer(residents.nodes, others.nodes)
-            for party, stays in ((residents, likely.any(axis=1)), (others, likely.any(axis=0) & others.visitor)):
-                if count := np.count_nonzero(stays):
-                    cell, visitor = np.full(count, party.cell), np.full(count, party.visitor)
-                    yield pa.record_batch({"cell": cell, "visitor": visitor, "node": party.nodes[stays]})
-
-    return _joined(seats())
+def _tiles(seats: DataFrame, cell_rows: int, keep: Keep) -> DataFrame:
+    """Cut each cell's work into tiles of bounded size, in which every ``host`` is compared with every ``guest``.
 
-
-def _confirm(rule: Resemblance, rows: int, batches: Batches) -> Iterator[pa.RecordBatch]:
-    def stars(residents: _Party, others: _Party) -> pa.RecordBatch:
-        left, right = rule.confirms(residents.values, others.values).nonzero()
-        return as_stars(residents.nodes[left], others.nodes[right])
-
-    return _joined(stars(*meeting) for meeting in _meetings(batches, rows))
+    The residents host all tiles of their cell, and are guests in the first. Each visitor is a guest in one.
+    """
+    seats, visitor = keep(seats), F.col("visitor")
+    turns = seats.where(visitor).groupBy("cell").agg(F.ceil(F.count("*") / cell_rows).alias("turns"))
+    seats = lookup_join(seats, keep(turns.where("turns > 1")), ["cell"]).fillna({"turns": 1})
+    own_turn, all_turns = F.array(F.pmod(F.xxhash64("cell", "node"), "turns")), F.sequence(F.lit(0), F.col("turns") - 1)
+    seats = seats.withColumn("turn", F.explode(F.when(visitor, own_turn).otherwise(all_turns)))
+    roles = [(~visitor).alias("host"), (visitor | (F.col("turn") == 0)).alias("guest")]
+    return seats.select(F.xxhash64("cell", "turn").alias("tile"), *roles, "node")
+
+
+def _gather(tiles: DataFrame, values: DataFrame) -> DataFrame:
+    seated = tiles.join(values.hint("merge"), "node").select(*tiles.columns, "values")
+    return seated.repartition(shuffle_partitions(tiles.sparkSession), "tile").sortWithinPartitions("tile")
+
+
+def _matches(batches: Batches, test: Callable[[Sets, Sets], np.ndarray]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """A few tiles at a time, with the rows of each host and guest in them that pass the test."""
+    for tiles in bundles(batches, "tile", _ROWS_AT_ONCE):
+        values, pairs = to_arrays(tiles["values"]), [np.zeros((2, 0), np.int64)]
+        roles = [tiles[role].to_numpy(zero_copy_only=False) for role in ("host", "guest")]
+        for start, end in runs(tiles["tile"].to_numpy()):
+            hosts, guests = (start + np.flatnonzero(role[start:end]) for role in roles)
+            if len(guests) and end - start > 1:
+                left, right = test([values[row] for row in hosts], [values[row] for row in guests]).nonzero()
+                pairs.append([hosts[left], guests[right]])
+        pairs = np.concatenate(pairs, axis=1)
+        yield tiles, pairs[:, pairs[0] != pairs[1]]
+
+
+def _estimate(rule: Resemblance, batches: Batches) -> Iterator[pa.RecordBatch]:
+    lowest = rule.lowest_estimate()
+    for tiles, pairs in _matches(batches, lambda hosts, guests: rule.estimates(hosts, guests) >= lowest):
+        yield tiles.drop_columns("values").take(np.unique(pairs))
 
 
-def _joined(small: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    while some := list(islice(small, _MEETINGS_PER_BATCH)):
-        yield pa.concat_batches(some)
+def _confirm(rule: Resemblance, batches: Batches) -> Iterator[pa.RecordBatch]:
+    for tiles, pairs in _matches(batches, rule.confirms):
+        yield as_stars(*tiles["node"].to_numpy()[pairs])
