@@ -108,19 +108,21 @@ def _by_node(sets: DataFrame) -> DataFrame:
 def _rarest_values(sketches: DataFrame, rule: Resemblance, cell_rows: int, keep: Keep) -> DataFrame:
     """The documents that share enough values to have a partner, with the ``rarest`` ones that they are listed under.
 
-    Those in a long list also get their two smallest ``common`` values, on which near copies mostly agree.
+    Rarity goes by powers of two and then by value, so that near copies mostly agree on their smallest listed
+    value. Documents in a long list also get their two smallest ``common`` values.
     """
     needed = F.ceil(F.size("values") * rule.lowest_estimate()).cast("int")
     postings = sketches.select("node", needed.alias("needed"), "values")
     postings = postings.select("node", "needed", F.explode("values").alias("value"))
     lengths = keep(postings.groupBy("value").count().where("count > 1"))
     shared = salted_join(postings, lengths, ["value"], "inner").groupBy("node")
-    shared = shared.agg(F.min("needed").alias("needed"), F.collect_set(F.struct("count", "value")).alias("lists"))
+    entry = F.struct(F.ceil(F.log2("count")).alias("rarity"), "value", "count")
+    shared = shared.agg(F.min("needed").alias("needed"), F.collect_set(entry).alias("lists"))
     spare = F.size("lists") - F.col("needed")
     listed = shared.where(spare >= 0).withColumn("rarest", F.slice(F.sort_array("lists"), 1, spare + 1))
     long_lists = F.filter("lists", lambda entry: entry["count"] > cell_rows)
-    by_value = F.transform(long_lists, lambda entry: F.struct(*(entry[key].alias(key) for key in ("value", "count"))))
-    common = F.when(F.element_at("rarest", -1)["count"] > cell_rows, F.slice(F.sort_array(by_value), 1, 2))
+    by_value = F.sort_array(F.transform(long_lists, lambda entry: entry.dropFields("rarity")))
+    common = F.when(F.array_max("rarest.count") > cell_rows, F.slice(by_value, 1, 2))
     return listed.select("node", F.col("rarest.value").alias("rarest"), common.alias("common"))
 
 
@@ -182,7 +184,9 @@ def _gather(tiles: DataFrame, values: DataFrame) -> DataFrame:
     return seated.repartition(shuffle_partitions(tiles.sparkSession), "tile").sortWithinPartitions("tile")
 
 
-def _matches(batches: Batches, test: Callable[[Sets, Sets], np.ndarray]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+def _matches(
+    batches: Batches, test: Callable[[Sets, Sets], np.ndarray]
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     """A few tiles at a time, with the rows of each host and guest in them that pass the test."""
     for tiles in bundles(batches, "tile", _ROWS_AT_ONCE):
         values, pairs = to_arrays(tiles["values"]), [np.zeros((2, 0), np.int64)]
