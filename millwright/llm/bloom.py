@@ -30,13 +30,15 @@ KeysOf = Callable[[Batches], Iterable[np.ndarray]]
 _KEYS_PER_WORD = 4
 _SEGMENTS_PER_TASK = 4
 _KEYS_PER_SHIPMENT = 1 << 21
+_SEGMENTS = "segment long, entered long, words binary"
 
 
 @dataclass(frozen=True)
 class BloomFilter:
-    """A filter that all tasks can ask."""
+    """A filter that all tasks can ask. If it is ``crowded``, it had to be made too small to turn most keys away."""
 
     segments: Broadcast
+    crowded: bool
 
     def contains(self, keys: np.ndarray) -> np.ndarray:
         """Which of the keys may have been entered."""
@@ -66,11 +68,12 @@ def build_filter(frame: DataFrame, keys_of: KeysOf = first_column, *, repeated_o
     most_words = max(1, broadcast_bytes(spark) // 8 // count)
     shipped = frame.mapInArrow(lambda batches: _ship(keys_of(batches), count), "segment long, keys binary")
     sized = shipped.withColumn("size", F.sum(F.octet_length("keys")).over(Window.partitionBy("segment")))
-    built = sized.mapInArrow(lambda batches: _build(batches, repeated_only, most_words), "segment long, words binary")
+    built = sized.mapInArrow(lambda batches: _build(batches, repeated_only, most_words), _SEGMENTS).collect()
     segments = [np.zeros(1, np.uint64)] * count
-    for segment, words in built.collect():
-        segments[segment] = np.frombuffer(words, np.uint64)
-    return BloomFilter(spark.sparkContext.broadcast((offsets(list(map(len, segments))), np.concatenate(segments))))
+    for row in built:
+        segments[row.segment] = np.frombuffer(row.words, np.uint64)
+    shared = spark.sparkContext.broadcast((offsets(list(map(len, segments))), np.concatenate(segments)))
+    return BloomFilter(shared, crowded=sum(row.entered for row in built) > 2 * _KEYS_PER_WORD * most_words * count)
 
 
 def _segment_of(keys: np.ndarray, count: int) -> np.ndarray:
@@ -122,7 +125,7 @@ def _build(batches: Batches, repeated_only: bool, most_words: int) -> Iterator[p
             entered += np.count_nonzero(~_enter(wanted, keys[_enter(seen, keys)] if repeated_only else keys))
         while len(wanted) > max(1, min(most_words, 2 * entered // _KEYS_PER_WORD)):
             wanted = np.bitwise_or(*np.split(wanted, 2))
-        yield pa.record_batch({"segment": [segment], "words": [wanted.tobytes()]})
+        yield pa.record_batch({"segment": [segment], "entered": [entered], "words": [wanted.tobytes()]})
 
 
 def _enter(words: np.ndarray, keys: np.ndarray) -> np.ndarray:

@@ -4,7 +4,8 @@ A window is a fixed number of consecutive words or bytes, and its anchor is the
 it that has the smallest hash. Equal windows have equal anchors. Texts are therefore cut into passages
 of neighbouring windows with one anchor, and dealt to shards by anchor: no text has to be held against
 all shards. A first pass puts the anchors that occur twice into a Bloom filter, and passages with any
-other anchor stay where they are. Hashes only route passages; the index of a shard compares real text.
+other anchor stay where they are. Where that filter outgrows a broadcast, a join tells each text its own
+repeated anchors instead. Hashes only route passages; the index of a shard compares real text.
 
 An anchor with too many passages for one shard is split over several. Each of them settles what it
 can and hands on the first occurrences of its windows, which are then dealt by the whole window.
@@ -14,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -22,12 +23,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from millwright.llm.batches import Batches, bundles, by_size, run_starts
+from millwright.llm.batches import Batches, bundles, by_size, run_starts, to_arrays
 from millwright.llm.bloom import BloomFilter, build_filter
 from millwright.llm.corpus import ROW_KEY, require, sparse_join
 from millwright.llm.hashing import hash_each, scramble, sliding, window_hashes
 from millwright.llm.scratch import Keep
-from millwright.operators.joins import lookup_join
+from millwright.operators.joins import lookup_join, salted_join
 from millwright.session import materialize, shuffle_partitions
 
 _TEXT_BYTES = 1 << 21
@@ -74,10 +75,12 @@ class WindowSearch:
     def __post_init__(self):
         require(self.window >= 1 and self.shard_rows >= 2, "A window needs a length, and a shard room for two rows.")
 
-    def cut(self, texts: DataFrame) -> DataFrame:
+    def cut(self, texts: DataFrame, keep: Keep) -> DataFrame:
         """The passages of ``content`` whose ``anchor`` may occur elsewhere. Their ``start`` adds to the text's."""
         repeated = build_filter(texts.select("content"), self._all_anchors, repeated_only=True)
         schema = texts.withColumn("anchor", F.lit(0).cast("long")).schema.toNullable()
+        if repeated.crowded:
+            texts = self._with_own_repeats(texts, repeated, keep)
         return texts.mapInArrow(lambda batches: self._cut(batches, repeated), schema)
 
     def spans(self, passages: DataFrame, keep: Keep) -> DataFrame:
@@ -94,7 +97,7 @@ class WindowSearch:
             if handed_on.isEmpty():
                 return reduce(DataFrame.union, found)
             fewer = F.ceil(F.col("parts") / self.shard_rows)
-            passages = replace(self, anchor=self.window).cut(handed_on.withColumn("parts", fewer))
+            passages = replace(self, anchor=self.window).cut(handed_on.withColumn("parts", fewer), keep)
 
     def remove(self, texts: DataFrame, spans: DataFrame) -> DataFrame:
         """Each text's ``size``, its maximal removed ``spans`` of ``n_removed`` units, and the ``kept`` rest."""
@@ -120,10 +123,33 @@ class WindowSearch:
             for text in batch["content"].to_pylist():
                 yield from (anchors for anchors, _ in self._anchors(self.unit.split(text)))
 
+    def _with_own_repeats(self, texts: DataFrame, repeated: BloomFilter, keep: Keep) -> DataFrame:
+        """The texts that have repeated anchors, each with those as ``repeats``. This needs no broadcast to fit."""
+
+        def suspects(batches: Batches) -> Iterator[pa.RecordBatch]:
+            for batch in by_size(batches, "content", _TEXT_BYTES):
+                named = zip(batch["name"].to_pylist(), map(self.unit.split, batch["content"].to_pylist()))
+                if found := [(name, own) for name, symbols in named for own, _ in self._anchors(symbols)]:
+                    names, anchors = zip(*found)
+                    names, anchors = np.repeat(names, list(map(len, anchors))), np.concatenate(anchors)
+                    rows = pa.record_batch({"name": names, "anchor": anchors.view(np.int64)})
+                    yield rows.filter(repeated.contains(anchors))
+
+        texts = texts.withColumn("name", F.xxhash64(*texts.columns))
+        anchors = keep(texts.select("name", "content").mapInArrow(suspects, "name long, anchor long"))
+        twice = keep(anchors.groupBy("anchor").count().where("count > 1").drop("count"))
+        repeats = salted_join(anchors, twice, ["anchor"], "left_semi").groupBy("name")
+        repeats = keep(repeats.agg(F.collect_set("anchor").alias("repeats")))
+        return sparse_join(texts, repeats, ["name"], "inner").drop("name")
+
     def _cut(self, batches: Batches, repeated: BloomFilter) -> Iterator[pa.RecordBatch]:
         for batch in by_size(batches, "content", _TEXT_BYTES * (self.window - self.anchor + 1) // self.window):
-            texts = enumerate(batch["content"].to_pylist())
-            if passages := [(row, *passage) for row, text in texts for passage in self._passages(text, repeated)]:
+            tests = [repeated.contains] * len(batch)
+            if "repeats" in batch.column_names:
+                tests = [partial(np.isin, test_elements=own.view(np.uint64)) for own in to_arrays(batch["repeats"])]
+                batch = batch.drop_columns("repeats")
+            cuts = enumerate(map(self._passages, batch["content"].to_pylist(), tests))
+            if passages := [(row, *passage) for row, own in cuts for passage in own]:
                 rows, starts, anchors, contents = zip(*passages)
                 rows = pa.array(rows)
                 columns = {name: batch[name].take(rows) for name in batch.column_names if name != "content"}
@@ -131,10 +157,10 @@ class WindowSearch:
                 columns |= {"start": start, "content": pa.array(contents, pa.binary()), "anchor": pa.array(anchors)}
                 yield pa.record_batch(columns).select([*batch.column_names, "anchor"])
 
-    def _passages(self, text: bytes, repeated: BloomFilter) -> Iterator[tuple[int, int, bytes]]:
+    def _passages(self, text: bytes, is_repeated: Callable) -> Iterator[tuple[int, int, bytes]]:
         symbols, join, overhang = self.unit.split(text), self.unit.join, self.window - 1
         for anchors, borders in self._anchors(symbols):
-            if not (hits := repeated.contains(anchors)).any():
+            if not (hits := is_repeated(anchors)).any():
                 continue
             opens = np.ones(len(borders), bool)
             opens[1:-1] = anchors[1:] != anchors[:-1]

@@ -34,8 +34,8 @@ def remove_earlier_passages(
     search = WindowSearch(WORDS, window, (window + 1) // 2, partial(_judge, window), _PASSAGES_PER_INDEX, shard_rows)
     texts = on_all_cores(texts_of(docs, id_col, text_col)).select("*", *row_key())
     with scratch_tables(docs.sparkSession) as keep:
-        passages = keep(search.cut(texts.select(*ROW_KEY, F.lit(0).cast("long").alias("start"), "content")))
-        cleaned = search.remove(texts, search.spans(passages, keep))
+        passages = search.cut(texts.select(*ROW_KEY, F.lit(0).cast("long").alias("start"), "content"), keep)
+        cleaned = search.remove(texts, search.spans(keep(passages), keep))
     kept = F.col("kept").cast("string").alias("kept_text")
     return cleaned.select("doc_id", F.col("size").alias("n_words"), "n_removed", "spans", kept)
 

@@ -40,7 +40,7 @@ def remove_repeated_bytes(
     with scratch_tables(docs.sparkSession) as keep:
         # Equal passages are indexed once, under a 128-bit name that stands in for the row key.
         name = F.struct(*(F.xxhash64(F.lit(half), "content").alias(half) for half in ROW_KEY))
-        passages = keep(search.cut(texts.select(*ROW_KEY, from_zero, "content")).withColumn("name", name))
+        passages = keep(search.cut(texts.select(*ROW_KEY, from_zero, "content"), keep).withColumn("name", name))
         distinct = keep(passages.groupBy("name", "anchor", "content").count()).select("name.*", from_zero, "*")
         whole = distinct.where("count > 1").select(*ROW_KEY, "start", F.octet_length("content").alias("end"))
         found = search.spans(distinct.drop("name", "count"), keep).union(whole).distinct()
