@@ -23,7 +23,7 @@ _BYTES_PER_MERGE = 2 * _BYTES_PER_TRANSFORM
 
 
 def remove_repeated_bytes(
-    docs: DataFrame, length: int = 400, shard_rows: int = 512, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, length: int = 400, shard_rows: int = 256, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """Remove each byte that lies in ``length`` consecutive bytes which also start elsewhere, even in the same text.
 
