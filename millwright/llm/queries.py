@@ -77,7 +77,8 @@ def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plan a training run of one and a half times the corpus, in which no document comes more than twice."""
     ends = {"first_position": F.array_min("positions"), "last_position": F.array_max("positions")}
-    return MIXER.plan(read(spark, data_dir)).withColumns(ends).drop("positions")
+    plan = MIXER.plan(read(spark, data_dir)).withColumns(ends).drop("positions")
+    return plan.orderBy(F.asc_nulls_last("first_position"), "doc_id")
 
 
 def embedding_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
