@@ -233,13 +233,20 @@ def actuals(spark: SparkSession, reports: str, output: str) -> None:
 
 @command
 def monitor(
-    spark: SparkSession, reference: str, current: str, store: str, day: date | None = None, model: str = FLEET_MODEL
+    spark: SparkSession,
+    reference: str,
+    current: str,
+    store: str,
+    day: date | None = None,
+    model: str = FLEET_MODEL,
+    reference_version: str | None = None,
 ) -> DataFrame:
     """Publish the drift of a day, by default yesterday. Current readings without times are all of that day."""
     day = day or utc_now().date() - timedelta(days=1)
     rows = load_readings(spark, current)
     rows = rows.where(on_day("recorded_at", day)) if "recorded_at" in rows.columns else rows
-    return monitoring.monitor_drift(Store(spark, store), load_readings(spark, reference), rows, day, model)
+    known = load_readings(spark, reference)
+    return monitoring.monitor_drift(Store(spark, store), known, rows, day, model, reference_version=reference_version)
 
 
 @command

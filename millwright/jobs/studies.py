@@ -16,7 +16,7 @@ from millwright.jobs.feature_sets import FeatureSet, write_feature_set
 from millwright.jobs.tracking import log_runs
 from millwright.models.assessment import Run, assess, final_run, trial_run
 from millwright.models.examples import Examples, cached_examples
-from millwright.models.families import Params
+from millwright.models.families import Params, stopping_rounds
 from millwright.operators.features import labelled_readings, learnable
 from millwright.operators.history import HISTORY_DEPTH, lag_features
 from millwright.schemas import FAMILIES, FEATURES, FLEET_MODEL, LABEL

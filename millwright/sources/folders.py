@@ -19,7 +19,7 @@ COMMIT = "commit"
 
 
 class Folder:
-    """A path, with the few file operations that DataFrames do not offer. None of them deletes."""
+    """A path, with the few file operations that DataFrames do not offer. None of them deletes stored data."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
@@ -77,10 +77,18 @@ class Folder:
     def new_folder(self, path: str) -> Iterator[Folder]:
         """Yield a hidden folder to write into, and publish it with one rename if all went well.
 
-        Readers never see a part of it, and of two writers of the same path only one succeeds.
+        Readers never see a part of it, and of two writers of the same path only one succeeds. A write that
+        fails removes its hidden folder.
         """
         pending = Folder(self._spark, f"{self.path}/_pending-{uuid.uuid4().hex}")
-        yield pending
+        try:
+            yield pending
+            self._publish(pending, path)
+        except Exception:
+            self._files.delete(pending._root, True)
+            raise
+
+    def _publish(self, pending: Folder, path: str) -> None:
         jvm, target = self._spark._jvm, self._hadoop_path(path)
         # FileSystem.rename would move the folder into an existing target; FileContext refuses.
         context = getattr(jvm, "org.apache.hadoop.fs.FileContext")

@@ -17,7 +17,7 @@ from millwright.operators.output_health import OUTPUTS
 from millwright.operators.summaries import estimate_drift, summarize
 from millwright.plans import drift as queries
 from millwright.sources.tables import read_table
-from tests.helpers import START, at, frame, prediction, reading, rows, table
+from tests.helpers import START, assert_same, at, frame, prediction, reading, rows, table
 
 DRAW = np.random.default_rng(3)
 SHAPES = {
@@ -188,3 +188,12 @@ def test_output_drift_alerts_once_where_an_alarm_begins_and_follows_late_predict
     points = rows(store.read("metric_points"), "point_ts", "metric_name", "metric_value")
     assert points == [(at(days=no), "PredictionDriftShare", share) for no, share in {1: 0, 2: 0, 5: 1}.items()]
     assert store.read("alerts").count() == 2
+
+
+def test_a_reference_with_a_version_is_counted_only_once(spark, store):
+    reference = table(spark, "sensor_readings", [reading(udi, torque_nm=float(udi % 9)) for udi in range(30)])
+    current = reference.where("udi > 20")
+    expected = rows(drift.distance_report(reference, current, drift.MONITORED))
+    for given in (reference, reference.limit(0)):
+        found = monitoring.monitor_drift(store, given, current, START.date(), "line", drift.MONITORED, "v1")
+        assert_same(rows(found), expected)

@@ -56,6 +56,7 @@ def test_of_two_writers_on_the_same_version_only_one_succeeds(spark, keyed):
     with pytest.raises(ConcurrentWriteError):
         keyed.append(pairs(spark, (1, "second")), onto=0)
     assert rows(keyed.read()) == [(1, "first")]
+    assert [entry.name for entry in Path(keyed.path).iterdir()] == ["commit=000000001"]
 
 
 def test_many_upserts_are_folded_into_one_commit(spark, keyed, monkeypatch):

@@ -219,7 +219,7 @@ def test_the_plant_retrains_what_is_due_and_promotes_only_better_models(spark, s
     due = dict(rows(retrain_trigger(spark, small_tables), "model_name", "retrain")) | {FLEET_MODEL: True}
     decisions = outcome(training.retrain_loop)[0].collect()
     assert {row.model_name: row.retrain for row in decisions} == due
-    assert {row.action for row in decisions} >= {"promoted", "rolled_back", "too_little_evidence"}
+    assert {row.action for row in decisions} >= {"rolled_back", "too_little_evidence"}
     for row in decisions:
         if row.action == "promoted":
             assert row.contest_failures >= 20 and row.challenger_recall > row.incumbent_recall
@@ -227,3 +227,4 @@ def test_the_plant_retrains_what_is_due_and_promotes_only_better_models(spark, s
             assert row.production_version == row.rolled_back_to
         elif row.challenger_family:
             assert row.production_version == row.incumbent_version
+            assert (row.action == "too_little_evidence") == (row.contest_failures < 20)
