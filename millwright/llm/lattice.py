@@ -8,20 +8,21 @@ from dataclasses import dataclass, field
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
 from millwright.llm.batches import offsets, run_starts, runs
 
 # UTF-8 never holds this byte, so no piece reaches across it.
 _BETWEEN_TEXTS = b"\xff"
 _CHARACTER_BYTES = np.repeat([1, 2, 3, 4, 1], [0xC0, 0x20, 0x10, 0x08, 0x08])
-_PIECE_BITS, _LENGTH_BITS = 22, 10
+_PIECE_BITS, _LENGTH_BITS = 20, 12
 
 
 class PieceTrie(NamedTuple):
     """The pieces by their bytes. ``moves[256 * node + byte]`` is the next node, or 0 where there is none.
 
     A character that is no piece is spelled with ``fallback`` pieces: one for each of its bytes if
-    ``bytewise``, and else one in all.
+    ``bytewise``, and else one in all. ``within_words`` says that no piece runs on from a word into a space.
     """
 
     moves: np.ndarray
@@ -29,6 +30,7 @@ class PieceTrie(NamedTuple):
     log_weights: np.ndarray
     fallback: np.ndarray
     bytewise: bool
+    within_words: bool
 
 
 class Sample(NamedTuple):
@@ -58,38 +60,30 @@ class _Hypothesis:
     barred: tuple[int, ...] = field(compare=False)
 
 
+class _Edges(NamedTuple):
+    """The pieces that start at each place. Those of ``node[place]`` are numbered from ``first[node]``, short to long.
+
+    ``log_chance`` is the probability of an edge, given that a path gets to its start. Every path passes
+    the places that no edge crosses, the cuts, so the stretches between them are handled in step.
+    """
+
+    node: np.ndarray
+    is_cut: np.ndarray
+    first: np.ndarray
+    piece: np.ndarray
+    length: np.ndarray
+    log_chance: np.ndarray
+
+
 class Lattice:
-    """An edge for every piece at every byte of the texts, with its probability given that a path gets there."""
+    """An edge for every piece at every byte of the texts. All occurrences of a word share its edges."""
 
     def __init__(self, trie: PieceTrie, texts: Sequence[bytes]):
         self._starts = offsets([len(text) + 1 for text in texts])
-        data = np.frombuffer(_BETWEEN_TEXTS.join([*texts, b""]), np.uint8)
-        places, found = np.arange(len(data)), _matches(trie, data)
-        reach = np.zeros(len(data), np.int64)
-        for at, length, _ in found:
-            reach[at] = at + length
-        # Every path passes the places that no edge crosses, so the stretches between them are handled in step.
-        self._is_cut = np.append(True, np.maximum.accumulate(reach) == places + 1)
-        cuts = np.flatnonzero(self._is_cut)
-        distance = np.repeat(cuts[1:], np.diff(cuts)) - places
-        by_distance = np.argsort(distance.astype(np.min_scalar_type(distance.max())), kind="stable")
-        self._cuts, self._node = cuts[:-1], np.empty_like(places)
-        self._node[by_distance] = places
-
-        edges = [(self._node[at] << _LENGTH_BITS | length) << _PIECE_BITS | piece for at, length, piece in found]
-        edges = np.sort(np.concatenate(edges))
-        source = edges >> (_LENGTH_BITS + _PIECE_BITS)
-        self._first_edge = np.append(run_starts(source), len(source))
-        self._piece = edges & ((1 << _PIECE_BITS) - 1)
-        self._end = by_distance[source] + (edges >> _PIECE_BITS & ((1 << _LENGTH_BITS) - 1))
-        self._log_chance = trie.log_weights[self._piece]
-        ahead = np.zeros(len(data) + 1)
-        for first, after in runs(distance[by_distance]):
-            level, at = slice(self._first_edge[first], self._first_edge[after]), by_distance[first:after]
-            weight, node = self._log_chance[level] + ahead[self._end[level]], source[level] - first
-            total = _log_sums(weight, node, after - first)
-            self._log_chance[level] = weight - total[node]
-            ahead[at] = total * ~self._is_cut[at]
+        words, origin = _distinct_words(_BETWEEN_TEXTS.join([*texts, b""]), self._starts, trie.within_words)
+        node, is_cut, self._first_edge, self._piece, self._length, self._log_chance = _edges(trie, words)
+        self._node, self._is_cut = node[origin], np.append(is_cut[origin], True)
+        self._cuts = np.flatnonzero(self._is_cut[:-1])
 
     def sample(self, count: int, generators: Sequence[np.random.Generator]) -> list[list[Sample]]:
         """For each text, with its own generator, ``count`` distinct segmentations, or all if it has fewer."""
@@ -133,7 +127,7 @@ class Lattice:
 
         The path is drawn edge by edge until it meets the walk, which nothing has used yet, and then follows it.
         """
-        at = self._end[hypothesis.prefix[-1]] if len(hypothesis.prefix) else start
+        at = start + int(self._length[hypothesis.prefix].sum())
         steps, spare = [], -np.inf
         while at < end and not (steps and walk.places[walk.places.searchsorted(at)] == at):
             node = self._node[at]
@@ -141,7 +135,7 @@ class Lattice:
             steps.append(edges.pop((self._log_chance[edges] + generator.gumbel(size=len(edges))).argmax()))
             if len(steps) == 1 and edges:
                 spare = np.logaddexp.reduce(self._log_chance[edges])
-            at = self._end[steps[-1]]
+            at += int(self._length[steps[-1]])
         rest = walk.edges[slice(*walk.places.searchsorted([at, end]))]
         return np.concatenate([hypothesis.prefix, np.array(steps, np.int64), rest]), spare
 
@@ -157,12 +151,59 @@ class Lattice:
                 left[passing] -= np.exp(self._log_chance[edge[passing]])
                 passing = passing[(left[passing] > 0) & (edge[passing] > shortest[passing])]
             taken[at] = edge
-            at = self._end[edge]
+            at = at + self._length[edge]
             at = at.compress(~self._is_cut[at])
         places = np.flatnonzero(taken >= 0)
         return _Walk(places, taken[places])
 
 
+def _distinct_words(joined: bytes, starts: np.ndarray, at_spaces: bool) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of the distinct words, each with the spaces before it, and where each original byte is among them."""
+    begins = np.zeros(len(joined) + 1, bool)
+    if at_spaces:
+        is_space = np.frombuffer(joined, np.uint8) == ord(" ")
+        begins[1:-1] = is_space[1:] > is_space[:-1]
+    begins[starts] = True
+    borders = np.flatnonzero(begins)
+    buffers = [None, pa.py_buffer(borders), pa.py_buffer(joined)]
+    words = pa.Array.from_buffers(pa.large_binary(), len(borders) - 1, buffers).dictionary_encode()
+    places = np.frombuffer(words.dictionary.buffers()[1], np.int64, len(words.dictionary) + 1)
+    data = np.frombuffer(words.dictionary.buffers()[2], np.uint8, places[-1])
+    shifts = (places + np.arange(len(places)))[words.indices.to_numpy()] - borders[:-1]
+    origin = np.repeat(shifts, np.diff(borders)) + np.arange(len(joined))
+    return np.insert(data, places[1:], ord(_BETWEEN_TEXTS)), origin
+
+
+def _edges(trie: PieceTrie, data: np.ndarray) -> _Edges:
+    """Nodes are numbered by their distance to the next cut, and path weights are summed from the cuts backwards."""
+    places, found = np.arange(len(data)), _matches(trie, data)
+    longest = np.zeros(len(data), np.int16)
+    for at, length, _ in found:
+        longest[at] = length
+    is_cut = np.append(True, np.maximum.accumulate(places + longest) == places + 1)
+    cuts = np.flatnonzero(is_cut)
+    distance = np.repeat(cuts[1:], np.diff(cuts)) - places
+    distance = distance.astype(np.min_scalar_type(distance.max()))
+    by_distance, node = np.argsort(distance, kind="stable"), np.empty_like(places)
+    node[by_distance] = places
+
+    node_bits = _LENGTH_BITS + _PIECE_BITS
+    edges = np.concatenate([node[at] << node_bits | piece | length << _PIECE_BITS for at, length, piece in found])
+    edges.sort()
+    source, rest = edges >> node_bits, edges.astype(np.int32)
+    first = np.append(run_starts(source), len(source))
+    piece, length = rest & ((1 << _PIECE_BITS) - 1), (rest >> _PIECE_BITS).astype(np.int16)
+    log_chance, ahead = trie.log_weights.take(piece), np.zeros(len(data) + 1)
+    for low, high in runs(distance[by_distance]):
+        level, at = slice(first[low], first[high]), by_distance[low:high]
+        weight, group = log_chance[level], source[level] - low
+        weight += ahead[at[group] + length[level]]
+        total = _log_sums(weight, group, high - low)
+        weight -= total[group]
+        ahead[at] = total * ~is_cut[at]
+    return _Edges(node, is_cut, first, piece, length, log_chance)
+
+
 def _matches(trie: PieceTrie, data: np.ndarray) -> list[tuple[np.ndarray, np.ndarray | int, np.ndarray]]:
     """The places, lengths and ids of all pieces in the bytes, the shorter ones at any place first."""
     width, spelled = _CHARACTER_BYTES[data], np.zeros(len(data), bool)

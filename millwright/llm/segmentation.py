@@ -30,7 +30,7 @@ SAMPLES = (
 )
 _SPACE_MARK = "▁"
 _FALLBACK_PENALTY = 10.0
-_BYTES_PER_LATTICE = 1 << 16
+_BYTES_PER_LATTICE = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -143,6 +143,7 @@ def _tables_of(processor: SentencePieceProcessor) -> dict:
         "log_probabilities": log_probabilities,
         "fallback": fallback,
         "bytewise": processor.is_byte(int(fallback[0])),
+        "within_words": not any(b" " in surfaces[piece].lstrip(b" ") for piece in ordinary),
         "surfaces": pa.array(surfaces),
         "prefix": " " if processor.normalize("a").startswith(_SPACE_MARK) else "",
     }
@@ -152,5 +153,5 @@ def _trie_of(tables: dict, alpha: float) -> PieceTrie:
     nodes = len(tables["piece_at"])
     moves = np.zeros(256 * nodes, np.min_scalar_type(nodes))
     moves[tables["moves"]] = np.arange(1, nodes)
-    log_weights = alpha * tables["log_probabilities"]
-    return PieceTrie(moves, tables["piece_at"], log_weights, tables["fallback"], tables["bytewise"])
+    traits = (tables[name] for name in ("fallback", "bytewise", "within_words"))
+    return PieceTrie(moves, tables["piece_at"], alpha * tables["log_probabilities"], *traits)
