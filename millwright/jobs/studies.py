@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
 from datetime import date, datetime, timedelta
 from functools import partial
 
@@ -11,12 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millwright.errors import ModelError
-from millwright.functions.times import within
+from millwright.functions.times import utc_now, within
 from millwright.jobs.feature_sets import FeatureSet, write_feature_set
 from millwright.jobs.tracking import log_runs
-from millwright.models.assessment import Run, assess, final_run, trial_run
+from millwright.models.assessment import Run, assess, final_run
 from millwright.models.examples import Examples, cached_examples
-from millwright.models.families import Params, stopping_rounds
+from millwright.models.families import Params, fit, stopping_rounds
 from millwright.operators.features import labelled_readings, learnable
 from millwright.operators.history import HISTORY_DEPTH, lag_features
 from millwright.schemas import FAMILIES, FEATURES, FLEET_MODEL, LABEL
@@ -35,10 +34,11 @@ def early_stopping_curve(store: Store, train: DataFrame, validation: DataFrame,
     with cached_examples(labelled_readings(train)) as fitting, cached_examples(labelled_readings(validation)) as held:
         if held.count == 0:
             raise ModelError("Early stopping needs validation rows.")
-        run = trial_run("boosted", fitting, held, params)
-    losses = run.model.card.validation_losses
+        started_at, model = utc_now(), fit("boosted", fitting, params, held)
+        run = Run("final", model, held, assess(model, held.rows), started_at)
+    losses = model.card.validation_losses
     best, _ = stopping_rounds(losses)
-    log_runs(store, FLEET_MODEL, [replace(run, kind="final").noting(best_round=best)])
+    log_runs(store, FLEET_MODEL, [run.noting(best_round=best)])
     rows = [
         {"round_no": round_no, "validation_rows": held.count, "validation_loss": loss, "is_best": round_no == best}
         for round_no, loss in enumerate(losses, 1)

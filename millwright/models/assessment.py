@@ -18,7 +18,7 @@ from millwright.functions.scores import OUTCOMES
 from millwright.functions.times import utc_now
 from millwright.models.artifacts import Artifact
 from millwright.models.examples import Examples
-from millwright.models.families import Params, fit
+from millwright.models.families import Params, fit, fit_trial
 from millwright.models.fitted import FittedModel
 from millwright.models.serving import ServedModel
 from millwright.operators.evaluation import quality
@@ -57,7 +57,7 @@ class Run:
 def trial_run(family: str, train: Examples, validation: Examples, params: Params) -> Run:
     """Fit and assess one setting of a search. The validation rows may also stop the fit early."""
     started_at = utc_now()
-    model = fit(family, train, params, validation)
+    model = fit_trial(family, train, params, validation)
     return Run("trial", model, validation, assess(model, validation.rows), started_at)
 
 

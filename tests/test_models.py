@@ -211,6 +211,15 @@ def test_a_trial_goes_on_past_a_plateau_and_ends_after_ten_steps_without_gain(sp
     assert rows(stopped.score(examples.rows)) == rows(plain.score(examples.rows))
 
 
+def test_a_trial_that_stalls_at_once_is_the_cut_of_a_whole_fit(examples):
+    params = {"rounds": 41, "max_depth": 2, "learning_rate": 0.5}
+    flipped = Examples.of(examples.rows.withColumn(LABEL, 1 - examples.rows[LABEL]))
+    short = families.fit_trial("boosted", examples, params, flipped)
+    whole = families.fit("boosted", examples, params, flipped, weighted_loss=True)
+    assert short.card == whole.card and short.card.params["rounds"] <= 20
+    assert rows(short.score(examples.rows)) == rows(whole.score(examples.rows))
+
+
 def test_the_loss_after_a_step_is_that_of_the_model_which_ends_there(examples):
     losses = families.fit("boosted", examples, {"rounds": 4}, examples).card.validation_losses
     scored = families.fit("boosted", examples, {"rounds": 2}).score(examples.rows).toPandas()
