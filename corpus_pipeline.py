@@ -3,19 +3,28 @@
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus tables, and works
 on all that the stage before it kept. All stages but the last return the columns that they were given,
 whatever extra ones there are. An empty input gives an empty result.
+
+    spark-submit corpus_pipeline.py TABLES OUTPUT
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from millwright.llm.corpus import require
 from millwright.llm.exact_dedup import drop_exact_duplicates
 from millwright.llm.near_dedup import drop_near_duplicates
 from millwright.llm.queries import MIXER, piece_model, read
 from millwright.llm.segmentation import PieceModel
 from millwright.llm.sketches import Resemblance
 from millwright.llm.toxicity import fit_toxicity
-from millwright.session import work_folder
+from millwright.session import build_session, work_folder
+from millwright.sources.folders import Folder
+
+_INPUTS = "_inputs.json"
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,9 +66,42 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
 
     Every stage is written as Parquet under ``output_dir``, by default a new subfolder of the shared folder,
     and the next one reads it from there. The mixed documents' files, taken by name, are in training order.
+
+    A stage's folder appears only when it is whole, and a run into the same ``output_dir`` goes on after the
+    last such stage. It is refused if the input files have changed in between.
     """
-    output_dir, docs = output_dir or work_folder(spark, "corpus-pipeline"), read(spark, sf_dir)
+    output, docs = Folder(spark, output_dir or work_folder(spark, "corpus-pipeline")), read(spark, sf_dir)
+    inputs = {table: _files_digest(read(spark, sf_dir, table)) for table in ("documents", "labels")}
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{output_dir}/{name}")
-        docs = spark.read.parquet(f"{output_dir}/{name}")
+        path = f"{output.path}/{name}"
+        if output.exists(name):
+            unchanged = output.exists(f"{name}/{_INPUTS}") and output.read_json(f"{name}/{_INPUTS}") == inputs
+            require(unchanged, f"{path} was made from other input. Choose a new output folder.")
+        else:
+            with output.new_folder(path) as pending:
+                stage(spark, docs, sf_dir).write.parquet(pending.path)
+                pending.write_json(_INPUTS, inputs)
+        docs = spark.read.parquet(path)
     return docs
+
+
+def _files_digest(table: DataFrame) -> int | None:
+    """Changes with the name, size or time of any file that holds rows. No column is read."""
+    facts = table.metadataColumn("_metadata")
+    file = F.xxhash64(facts.file_path, facts.file_size, facts.file_modification_time)
+    return table.select(file.alias("file")).distinct().agg(F.bit_xor("file")).first()[0]
+
+
+def main(argv: list[str] | None = None) -> None:
+    """Run the pipeline from the command line, and print the rows that each stage left."""
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, mix and encode a corpus.")
+    parser.add_argument("tables", help="the folder of documents.parquet and labels.parquet")
+    parser.add_argument("output", help="the folder for the stages; an interrupted run in it is resumed")
+    arguments, spark = parser.parse_args(argv), build_session("corpus-pipeline")
+    run(spark, arguments.tables, arguments.output)
+    for name, _ in STAGES:
+        print(name, spark.read.parquet(f"{arguments.output}/{name}").count())
+
+
+if __name__ == "__main__":
+    main()

@@ -4,6 +4,7 @@ import duckdb
 import pytest
 
 import corpus_pipeline
+from millwright.errors import InputError
 from millwright.llm import queries, queries_sql
 from millwright.sources.tables import table_path
 from tests.helpers import assert_same, rows
@@ -53,6 +54,31 @@ def test_the_pipeline_cleans_mixes_and_encodes(spark, small_tables, tmp_path):
     assert set(encoded.doc_id) == set(mixed.doc_id) and encoded.lossless.all()
 
 
+def test_an_interrupted_pipeline_resumes_unless_its_input_changed(spark, tmp_path, monkeypatch):
+    tables, output, calls = str(tmp_path / "tables"), str(tmp_path / "output"), []
+    for name in ("documents", "labels"):
+        docs(spark, ["a", "b"]).write.parquet(f"{tables}/{name}.parquet")
+
+    def first(spark, rows_in, folder):
+        calls.append("first")
+        return rows_in.where("text = 'b'")
+
+    def second(spark, rows_in, folder):
+        calls.append("second")
+        if calls.count("second") == 1:
+            raise RuntimeError("interrupted")
+        return rows_in
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+    with pytest.raises(RuntimeError, match="interrupted"):
+        corpus_pipeline.run(spark, tables, output)
+    assert rows(corpus_pipeline.run(spark, tables, output), "text") == [("b",)]
+    assert calls == ["first", "second", "second"]
+    docs(spark, ["c"]).write.parquet(f"{tables}/documents.parquet", mode="append")
+    with pytest.raises(InputError, match="other input"):
+        corpus_pipeline.run(spark, tables, output)
+
+
 def test_the_stages_take_odd_rows(spark, tiny_tables):
     text = prose(1, 300)
     texts, ids = [None, "", text, text, text.upper(), edited(text, 1, 1), "w1"], [1, 2, 3, 3, 4, 5, None]
