@@ -58,6 +58,14 @@ def to_arrays(lists: pa.ListArray) -> list[np.ndarray]:
     return [values[start:end] for start, end in zip(ends, ends[1:])]
 
 
+def to_matrix(lists: pa.ListArray, filler: int | float, width: int = 0) -> np.ndarray:
+    """The rows of a list column as a matrix of the filler's type, which is at least ``width`` wide."""
+    lengths = lists.value_lengths().to_numpy()
+    matrix = np.full((len(lists), max(lengths.max(), width)), filler)
+    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = lists.flatten().to_numpy()
+    return matrix
+
+
 def to_lists(arrays: Sequence[np.ndarray]) -> pa.ListArray:
     """A list column of one or more arrays."""
     return pa.ListArray.from_arrays(offsets([len(array) for array in arrays]), np.concatenate(arrays))

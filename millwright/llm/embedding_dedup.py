@@ -17,16 +17,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millwright.llm.batches import Batches, bundles
+from millwright.llm.batches import Batches, bundles, to_matrix
+from millwright.llm.cells import Cells, directions
 from millwright.llm.components import components, smallest_reachable
 from millwright.llm.corpus import id_of, require
 from millwright.llm.scratch import Keep, scratch_tables
 from millwright.operators.joins import lookup_join
 from millwright.session import materialize, shuffle_partitions
 
-_ITERATIONS = 10
-_PRODUCTS_AT_ONCE = 1 << 22
-
 
 def embedding_duplicates(
     vectors: DataFrame,
@@ -45,12 +43,13 @@ def embedding_duplicates(
     Nothing is linked with a vector that is null, zero, or has a null or non-finite component, nor with a row
     whose id or group is null. Repeated rows are linked with each other, and rows of one id share a component.
 
-    There is a cell for every ``cell_rows`` vectors. Centroids are fitted to a sample of at most ``sample_rows``,
-    which supports an eighth as many cells, and every vector is then placed. It comes to ``probes`` cells, by
-    default one more than the binary logarithm of their number. ``block_rows`` has no effect on the result.
+    There is a cell for every ``cell_rows`` vectors, at any size. Each k-means is fitted to a sample of at most
+    ``sample_rows``, and every vector is then placed. It comes to ``probes`` cells, by default one more than the
+    binary logarithm of their number. ``block_rows`` has no effect on the result.
     """
     require(0 < threshold <= 1, "The threshold must be above 0 and at most 1.")
-    require(min(cell_rows, sample_rows, block_rows, 1 if probes is None else probes) >= 1, "Sizes must be positive.")
+    require(block_rows >= 1, "block_rows must be positive.")
+    cells = Cells(cell_rows, sample_rows, probes)
     vector, group = F.col(vector_col), F.col(group_col) if group_col else F.lit(0)
     key = F.struct(F.xxhash64(group, vector).alias("high"), F.xxhash64(F.lit(1), vector, group).alias("low"))
     rows = vectors.select(
@@ -62,9 +61,7 @@ def embedding_duplicates(
     with scratch_tables(vectors.sparkSession) as keep:
         distinct = rows.dropna(subset="key").groupBy("key", "group", "vector")
         distinct = keep(distinct.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
-        centroids = _fit_cells(distinct, cell_rows, sample_rows)
-        probes = min(len(centroids), probes or math.ceil(math.log2(len(centroids))) + 1)
-        placed = keep(distinct.withColumn("cells", _nearest_cells(distinct, centroids, probes)))
+        placed = cells.place(distinct, keep)
         schema = "key struct<high: long, low: long>, node long, links long, root long"
         found = keep(_tiles(placed, block_rows, keep).mapInArrow(partial(_compare, threshold), schema))
         own = distinct.select("key", "node", (F.col("copies") - 1).alias("links"))
@@ -84,51 +81,6 @@ def _usable(vector: Column) -> Column:
     return complete & (low > -math.inf) & (high < math.inf) & ((low != 0) | (high != 0))
 
 
-def _directions(vectors: pa.ListArray, width: int | None = None) -> np.ndarray:
-    """Unit vectors as the rows of a matrix, filled up with zeros or cut to the width."""
-    lengths = vectors.value_lengths().to_numpy()
-    matrix = np.zeros((len(vectors), max(lengths.max(), width or 0)))
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = vectors.flatten().to_numpy()
-    matrix /= np.abs(matrix).max(axis=1, keepdims=True)
-    return (matrix / np.linalg.norm(matrix, axis=1, keepdims=True))[:, :width]
-
-
-def _nearest(points: np.ndarray, centroids: np.ndarray, count: int) -> np.ndarray:
-    """The numbers of each point's nearest centroids, the nearest first."""
-    found = []
-    for some in np.array_split(points, math.ceil(len(points) * len(centroids) / _PRODUCTS_AT_ONCE)):
-        distance = -(some @ centroids.T)
-        near = np.argpartition(distance, count - 1, axis=1)[:, :count]
-        found.append(np.take_along_axis(near, np.take_along_axis(distance, near, 1).argsort(axis=1), 1))
-    return np.concatenate(found)
-
-
-def _fit_cells(distinct: DataFrame, cell_rows: int, sample_rows: int) -> np.ndarray:
-    total = distinct.count()
-    cells = min(math.ceil(total / cell_rows), sample_rows // 8)
-    if cells <= 1:
-        return np.ones((1, 1))
-    thinned = distinct.where(F.pmod("key.low", F.lit(total)) < 2 * sample_rows)
-    sample = _directions(thinned.orderBy("key").limit(sample_rows).select("vector").toArrow()[0].combine_chunks())
-    centroids = sample[:cells]
-    for _ in range(_ITERATIONS):
-        sums = np.zeros_like(centroids)
-        np.add.at(sums, _nearest(sample, centroids, 1)[:, 0], sample)
-        norms = np.linalg.norm(sums, axis=1, keepdims=True)
-        centroids = np.divide(sums, norms, out=centroids.copy(), where=norms > 0)
-    return centroids
-
-
-def _nearest_cells(rows: DataFrame, centroids: np.ndarray, probes: int) -> Column:
-    shared = rows.sparkSession.sparkContext.broadcast(centroids)
-
-    def cells(vectors: pa.Array) -> pa.Array:
-        near = _nearest(_directions(vectors, shared.value.shape[1]), shared.value, probes)
-        return pa.ListArray.from_arrays(np.arange(len(near) + 1) * probes, near.ravel().astype(np.int32))
-
-    return F.arrow_udf(cells, "array<int>")("vector")
-
-
 def _tiles(placed: DataFrame, block_rows: int, keep: Keep) -> DataFrame:
     """Rows sorted by ``tile``: one block of a cell's residents as hosts, with one block of guests.
 
@@ -154,7 +106,7 @@ def _compare(threshold: float, batches: Batches) -> Iterator[pa.RecordBatch]:
     for tile in bundles(batches, "tile"):
         is_host = tile["host"].to_numpy(zero_copy_only=False)
         hosts, guests = np.flatnonzero(is_host), np.flatnonzero(~is_host)
-        points, cells = _directions(tile["vector"]), tile["cells"].flatten().to_numpy().reshape(len(tile), -1)
+        points, cells = directions(tile["vector"]), to_matrix(tile["cells"], filler=-1)
         if tile["alone"][0].as_py():
             left, right = np.triu(points @ points.T >= threshold, 1).nonzero()
         else:

@@ -5,7 +5,9 @@ import math
 import numpy as np
 import pytest
 
+from millwright.llm.cells import Cells
 from millwright.llm.embedding_dedup import embedding_duplicates
+from millwright.llm.scratch import scratch_tables
 from tests.helpers import frame, rows
 from tests.llm.corpora import smallest_reachable, with_clashing_columns
 
@@ -21,27 +23,40 @@ def table(spark, points, labels):
     return frame(spark, VECTORS, *zip(range(len(points)), points.tolist(), labels.tolist()))
 
 
-def test_with_all_cells_probed_every_link_is_counted_once(spark, at_any_size):
+@pytest.mark.parametrize("sample_rows", [100_000, 24], ids=["one level", "two levels"])
+def test_with_all_cells_probed_every_link_is_counted_once(spark, at_any_size, sample_rows):
     draw = np.random.default_rng(0)
     points = np.concatenate([draw.normal(size=(150, 4)), 1 + draw.normal(0, 0.2, (100, 4)), np.ones((50, 4))])
     labels = draw.integers(2, size=len(points))
     links = linked(points, labels)
     roots = smallest_reachable(range(len(points)), list(zip(*links.nonzero())))
     vectors = with_clashing_columns(table(spark, points, labels))
-    found = embedding_duplicates(vectors, cell_rows=50, probes=99, block_rows=16, group_col="label")
+    sizes = {"cell_rows": 50, "probes": 99, "sample_rows": sample_rows, "block_rows": 16}
+    found = embedding_duplicates(vectors, **sizes, group_col="label")
     assert rows(found) == [(node, links[node].sum(), root, node == root) for node, root in roots.items()]
 
 
-@pytest.mark.parametrize("cell_rows", [200, 10])
-def test_recall_of_pairs_just_above_the_threshold(spark, cell_rows):
+@pytest.mark.parametrize("cell_rows, sample_rows", [(200, 100_000), (10, 100_000), (10, 400), (10, 80)])
+def test_recall_of_pairs_just_above_the_threshold(spark, cell_rows, sample_rows):
     draw = np.random.default_rng(1)
     first = draw.normal(size=(2000, 64))
     points, labels = np.concatenate([first, first + draw.normal(0, 0.37, first.shape)]), np.zeros(4000, int)
     expected = linked(points, labels).sum(axis=1)
-    found = np.array(rows(embedding_duplicates(table(spark, points, labels), cell_rows=cell_rows)))[:, 1]
+    found = embedding_duplicates(table(spark, points, labels), cell_rows=cell_rows, sample_rows=sample_rows)
+    found = np.array(rows(found))[:, 1]
     assert (found <= expected).all() and found.sum() >= 0.95 * expected.sum() > 1000
 
 
+def test_cells_stay_small_where_one_sample_supports_too_few(spark):
+    points = np.random.default_rng(2).normal(size=(6000, 8))
+    key = "named_struct('high', xxhash64(vec_id), 'low', xxhash64(1, vec_id)) AS key"
+    vectors = table(spark, points, np.zeros(len(points), int)).selectExpr(key, "embedding AS vector")
+    with scratch_tables(spark) as keep:
+        homes = Cells(cell_rows=30, sample_rows=160).place(keep(vectors), keep).selectExpr("cells[0] AS cell")
+        sizes = [size for (size,) in rows(homes.groupBy("cell").count(), "count")]
+    assert sum(sizes) == len(points) and len(sizes) >= 190 and max(sizes) <= 3 * 30
+
+
 def test_unusable_vectors_and_repeated_rows(spark):
     odd = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [-math.inf, 1.0]] * 2
     cases = [(vec_id, vector, 0) for vec_id, vector in enumerate(odd)]
