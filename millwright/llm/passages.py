@@ -9,18 +9,21 @@ repeated anchors instead. Hashes only route passages; the index of a shard compa
 
 An anchor with too many passages for one shard is split over several. Each of them settles what it
 can and hands on the first occurrences of its windows, which are then dealt by the whole window.
+
+A passage that one text holds several times travels once. Its ``echoes`` are the distances from its
+start to all of those copies, so a text that repeats itself endlessly cannot flood a shard.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millwright.llm.batches import Batches, bundles, by_size, run_starts, to_arrays
@@ -36,7 +39,7 @@ _WINDOWS_AT_ONCE = 1 << 16
 _PLACE = np.uint64(0xFFFFFFFF)
 # Text like 'aaaa' has one anchor throughout. Its passages end after this many window lengths.
 _LONGEST_PASSAGE = 4
-_OUTCOMES = "owner long, tag long, start long, end long, parts long, content binary"
+_OUTCOMES = "owner long, tag long, start long, end long, echoes array<long>, parts long, content binary"
 _CLEANED = "doc_id long, size long, n_removed long, spans array<struct<start: long, end: long>>, kept binary"
 
 
@@ -61,6 +64,17 @@ class Verdicts(NamedTuple):
     first: np.ndarray
 
 
+def as_whole_text() -> list[Column]:
+    """The ``start`` and ``echoes`` of a text that was not cut from another."""
+    return [F.lit(0).cast("long").alias("start"), F.lit(None).cast("array<long>").alias("echoes")]
+
+
+def unfolded(rows: DataFrame, *places: str) -> DataFrame:
+    """One row for each copy that a row stands for, with the named places moved there."""
+    copies = rows.withColumn("echo", F.explode_outer("echoes")).fillna({"echo": 0})
+    return copies.withColumns({name: F.col(name) + F.col("echo") for name in places}).drop("echo", "echoes")
+
+
 @dataclass(frozen=True)
 class WindowSearch:
     """Finds the windows that ``judge`` calls repeated. It is given whole shards, ``index_rows`` passages or more."""
@@ -92,10 +106,10 @@ class WindowSearch:
             dealt = passages.withColumn("shard", shard).drop("anchor")
             dealt = dealt.repartition(shuffle_partitions(dealt.sparkSession), "shard").sortWithinPartitions("shard")
             outcomes = keep(dealt.mapInArrow(self._search, _OUTCOMES))
-            found.append(outcomes.where("content IS NULL").select(*ROW_KEY, "start", "end"))
+            found.append(outcomes.where("content IS NULL").select(*ROW_KEY, "start", "end", "echoes"))
             handed_on = outcomes.where("content IS NOT NULL").drop("end")
             if handed_on.isEmpty():
-                return reduce(DataFrame.union, found)
+                return unfolded(reduce(DataFrame.union, found), "start", "end")
             fewer = F.ceil(F.col("parts") / self.shard_rows)
             passages = replace(self, anchor=self.window).cut(handed_on.withColumn("parts", fewer), keep)
 
@@ -148,11 +162,13 @@ class WindowSearch:
             if "repeats" in batch.column_names:
                 tests = [partial(np.isin, test_elements=own.view(np.uint64)) for own in to_arrays(batch["repeats"])]
                 batch = batch.drop_columns("repeats")
-            cuts = enumerate(map(self._passages, batch["content"].to_pylist(), tests))
+            cuts = map(self._passages, batch["content"].to_pylist(), tests)
+            cuts = enumerate(map(_folded, cuts, batch["echoes"].to_pylist()))
             if passages := [(row, *passage) for row, own in cuts for passage in own]:
-                rows, starts, anchors, contents = zip(*passages)
-                rows = pa.array(rows)
-                columns = {name: batch[name].take(rows) for name in batch.column_names if name != "content"}
+                rows, starts, anchors, contents, echoes = zip(*passages)
+                inherited = batch.drop_columns(["content", "echoes"]).take(pa.array(rows))
+                columns = dict(zip(inherited.column_names, inherited.columns))
+                columns["echoes"] = pa.array(echoes, batch["echoes"].type)
                 start = columns["start"].to_numpy() + starts
                 columns |= {"start": start, "content": pa.array(contents, pa.binary()), "anchor": pa.array(anchors)}
                 yield pa.record_batch(columns).select([*batch.column_names, "anchor"])
@@ -189,8 +205,8 @@ class WindowSearch:
         if with_content:
             stretches = zip(passages["content"].take(row).to_pylist(), start.tolist(), end.tolist())
             content = pa.array([self.unit.join(self.unit.split(text)[a:b]) for text, a, b in stretches], pa.binary())
-        columns = [owner, tag, offset + start, offset + end, parts, content]
-        return pa.record_batch(columns, names=[*ROW_KEY, "start", "end", "parts", "content"])
+        columns = [owner, tag, offset + start, offset + end, passages["echoes"].take(row), parts, content]
+        return pa.record_batch(columns, names=[*ROW_KEY, "start", "end", "echoes", "parts", "content"])
 
     def _remove(self, batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in by_size(batches, "content", _TEXT_BYTES):
@@ -211,3 +227,16 @@ class WindowSearch:
                     "kept": kept,
                 }
             )
+
+
+def _folded(passages: Iterable[tuple[int, int, bytes]], echoes: list[int] | None) -> Iterable[tuple]:
+    """The start, anchor, content and echoes of each distinct passage of a text, which may have echoes itself."""
+    distinct, distances = {}, {}
+    for start, anchor, content in passages:
+        if content in distinct:
+            distances.setdefault(content, [0]).append(start - distinct[content][0])
+        else:
+            distinct[content] = start, anchor, content, echoes
+    for content, own in distances.items():
+        distinct[content] = *distinct[content][:3], [distance + echo for distance in own for echo in echoes or [0]]
+    return distinct.values()

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from millwright.llm.batches import offsets
 from millwright.llm.corpus import ROW_KEY, row_key, texts_of
 from millwright.llm.fm_index import FmIndex
-from millwright.llm.passages import WORDS, Verdicts, WindowSearch
+from millwright.llm.passages import WORDS, Verdicts, WindowSearch, as_whole_text
 from millwright.llm.scratch import scratch_tables
 from millwright.session import on_all_cores
 
@@ -34,7 +34,7 @@ def remove_earlier_passages(
     search = WindowSearch(WORDS, window, (window + 1) // 2, partial(_judge, window), _PASSAGES_PER_INDEX, shard_rows)
     texts = on_all_cores(texts_of(docs, id_col, text_col)).select("*", *row_key())
     with scratch_tables(docs.sparkSession) as keep:
-        passages = search.cut(texts.select(*ROW_KEY, F.lit(0).cast("long").alias("start"), "content"), keep)
+        passages = search.cut(texts.select(*ROW_KEY, *as_whole_text(), "content"), keep)
         cleaned = search.remove(texts, search.spans(keep(passages), keep))
     kept = F.col("kept").cast("string").alias("kept_text")
     return cleaned.select("doc_id", F.col("size").alias("n_words"), "n_removed", "spans", kept)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from millwright.llm.batches import offsets, runs
 from millwright.llm.corpus import ROW_KEY, row_key, texts_of
-from millwright.llm.passages import BYTES, Verdicts, WindowSearch
+from millwright.llm.passages import BYTES, Verdicts, WindowSearch, as_whole_text, unfolded
 from millwright.llm.scratch import scratch_tables
 from millwright.llm.suffixes import merge_transforms, suffix_array
 from millwright.operators.joins import salted_join
@@ -36,12 +36,12 @@ def remove_repeated_bytes(
     index_rows = max(2, _BYTES_PER_MERGE * 2 // (3 * length + 1))
     search = WindowSearch(BYTES, length, (length + 3) // 4, partial(_judge, length), index_rows, shard_rows)
     texts = on_all_cores(texts_of(docs, id_col, text_col)).select("*", *row_key())
-    from_zero = F.lit(0).cast("long").alias("start")
     with scratch_tables(docs.sparkSession) as keep:
         # Equal passages are indexed once, under a 128-bit name that stands in for the row key.
         name = F.struct(*(F.xxhash64(F.lit(half), "content").alias(half) for half in ROW_KEY))
-        passages = keep(search.cut(texts.select(*ROW_KEY, from_zero, "content"), keep).withColumn("name", name))
-        distinct = keep(passages.groupBy("name", "anchor", "content").count()).select("name.*", from_zero, "*")
+        passages = search.cut(texts.select(*ROW_KEY, *as_whole_text(), "content"), keep)
+        passages = keep(unfolded(passages.withColumn("name", name), "start"))
+        distinct = keep(passages.groupBy("name", "anchor", "content").count()).select("name.*", *as_whole_text(), "*")
         whole = distinct.where("count > 1").select(*ROW_KEY, "start", F.octet_length("content").alias("end"))
         found = search.spans(distinct.drop("name", "count"), keep).union(whole).distinct()
         found = found.select(F.struct(*ROW_KEY).alias("name"), F.col("start").alias("first"), "end")

@@ -11,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from millwright.llm.fm_index import FmIndex
+from millwright.llm.passages import WindowSearch
 from millwright.llm.substring_dedup import remove_earlier_passages
 from millwright.llm.suffix_dedup import remove_repeated_bytes
 from millwright.llm.suffixes import merge_transforms, suffix_array
@@ -99,6 +100,20 @@ def test_bytes_that_occur_twice_go(spark, shard_rows, conf):
         assert rows(found) == expected
 
 
+def test_a_text_that_repeats_itself_floods_no_shard(spark, monkeypatch):
+    cut, largest = WindowSearch.cut, []
+
+    def measured_cut(search, texts, keep):
+        passages = cut(search, texts, keep)
+        largest.append(passages.groupBy("anchor").count().agg({"count": "max"}).first()[0])
+        return passages
+
+    monkeypatch.setattr(WindowSearch, "cut", measured_cut)
+    found = remove_earlier_passages(docs(spark, ["a b c " * 50_000, "x " + "b c a " * 20_000 + "y"]), shard_rows=4)
+    assert rows(found, "doc_id", "n_removed") == [(0, 0), (1, 60_000)]
+    assert len(largest) > 1 and max(largest) < 30
+
+
 def test_null_ids_and_repeated_rows(spark):
     corpus = docs(spark, ["a b c", "a b c", "a b c", "d e f", "d e"], ids=[None, 5, 5, 5, 9])
     assert rows(remove_earlier_passages(corpus, window=2), "doc_id", "kept_text") == [
