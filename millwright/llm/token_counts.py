@@ -34,7 +34,8 @@ def count_tokens(
     by the SHA-256 of the normalised text and by a digest of that file and its library's version. Only what
     cannot change a count is normalised: null becomes empty, and broken UTF-8 becomes U+FFFD. Each text
     that the cache lacks is encoded once, however many rows hold it, and appended in one atomic write.
-    Ids play no part in a count, so they may be null or repeated.
+    The cache is scanned once, and only its entries for these texts are shuffled, so a small batch stays
+    cheap beside a large cache. Ids play no part in a count, so they may be null or repeated.
     """
     spark = docs.sparkSession
     version, counter = load_counter(spark, tokenizer_path)
@@ -42,21 +43,17 @@ def count_tokens(
     normalised = F.make_valid_utf8(F.col("content").cast("string")).cast("binary")
     texts = texts_of(docs, id_col, text_col).select("doc_id", *row_key(), normalised.alias("content"))
     digest = F.unhex(F.sha2("content", 256)).alias("digest")
-
-    def known() -> DataFrame:
-        return cache.read().where(F.col("tokenizer") == version).drop("tokenizer")
-
     with scratch_tables(spark) as keep:
         hashed = keep(texts.select("doc_id", *ROW_KEY, digest, F.octet_length("content").cast("long").alias("n_bytes")))
         holders = hashed.groupBy("digest", *ROW_KEY).count()
         first_holders = holders.groupBy("digest").agg(F.min(F.struct("count", *ROW_KEY)).alias("holder"))
-        misses = keep(first_holders.join(known(), "digest", "left_anti").select("holder.*"))
+        counts = keep(_hits(cache.read().where(F.col("tokenizer") == version), hashed.select("digest").distinct()))
+        misses = keep(first_holders.join(counts, "digest", "left_anti").select("holder.*"))
         if not misses.isEmpty():
             new = on_all_cores(_one_row_each(texts, hashed, misses, keep)).select(digest, "content")
-            counts = new.mapInArrow(lambda batches: _encode(batches, counter), "digest binary, n_tokens long")
-            cache.append(counts.select(F.lit(version).alias("tokenizer"), "*"))
-        # Two jobs that overlap in time may both have added a text.
-        counts = keep(known().groupBy("digest").agg(F.min("n_tokens").alias("n_tokens")))
+            added = keep(new.mapInArrow(lambda batches: _encode(batches, counter), "digest binary, n_tokens long"))
+            cache.append(added.select(F.lit(version).alias("tokenizer"), "*"))
+            counts = counts.unionByName(added)
         return materialize(salted_join(hashed, counts, ["digest"]).select("doc_id", "n_bytes", "n_tokens"))
 
 
@@ -84,6 +81,13 @@ def load_counter(spark: SparkSession, tokenizer_path: str) -> tuple[str, Counter
     return hashlib.sha256(f"{library.__name__} {library.__version__}\n".encode() + content).hexdigest(), counter
 
 
+def _hits(entries: DataFrame, digests: DataFrame) -> DataFrame:
+    """One count for each of the digests that has any. Two jobs that overlap in time may both have added a text."""
+    if not entries.isEmpty():
+        entries = sparse_join(entries, digests, ["digest"], "left_semi")
+    return entries.groupBy("digest").agg(F.min("n_tokens").alias("n_tokens"))
+
+
 def _one_row_each(texts: DataFrame, keys: DataFrame, holders: DataFrame, keep: Keep) -> DataFrame:
     """The holders' rows, picked by their keys or, as with a cold cache, by the fewer keys of all other rows.
 

@@ -1,6 +1,7 @@
 """Token counts against the tokenizer libraries, and what the cache spares."""
 
 import os
+from contextlib import contextmanager
 
 import pytest
 from sentencepiece import SentencePieceProcessor
@@ -8,6 +9,7 @@ from tokenizers import Tokenizer
 
 from millwright.errors import InputError
 from millwright.llm.queries import piece_model
+from millwright.llm.scratch import scratch_tables
 from millwright.llm.token_counts import count_tokens
 from millwright.sources.stored import StoredTable
 from tests.helpers import in_order, rows
@@ -37,6 +39,26 @@ def test_only_new_texts_are_encoded_and_another_tokenizer_has_its_own_entries(sp
     assert rows(count_tokens(docs(spark, texts), other, tmp_path), "doc_id", "n_tokens") == list(enumerate(expected))
 
 
+def test_a_small_batch_copies_nothing_of_a_large_cache(spark, tmp_path, monkeypatch, at_any_size):
+    cache, sizes = StoredTable(spark, tmp_path), []
+    count_tokens(docs(spark, ["old"]), piece_model(), tmp_path)
+    numbered = cache.read().selectExpr("tokenizer", "explode(sequence(1, 5000)) AS n")
+    cache.append(cache.read().union(numbered.selectExpr("tokenizer", "unhex(sha2(string(n), 256))", "99L")))
+
+    @contextmanager
+    def measured_tables(session):
+        def measure(table):
+            sizes.append(table.count())
+            return table
+
+        with scratch_tables(session) as keep:
+            yield lambda table: measure(keep(table))
+
+    monkeypatch.setattr("millwright.llm.token_counts.scratch_tables", measured_tables)
+    found = count_tokens(docs(spark, ["old", "new", "7"]), piece_model(), tmp_path)
+    assert rows(found) == [(0, 3, 1), (1, 3, 1), (2, 1, 99)] and max(sizes) == 3
+
+
 def test_an_empty_table_and_an_unknown_tokenizer(spark, tmp_path):
     assert rows(count_tokens(docs(spark, []), piece_model(), tmp_path)) == []
     with pytest.raises(InputError):
