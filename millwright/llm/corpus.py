@@ -42,10 +42,10 @@ def use_small_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_BYTES, "4m")
 
 
-def texts_of(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``doc_id`` and the text's bytes as ``content``, to be handed to Python."""
+def texts_of(docs: DataFrame, id_col: str, text_col: str, *others: Column) -> DataFrame:
+    """``doc_id``, the text's bytes as ``content``, and any other columns, to be handed to Python."""
     use_small_batches(docs.sparkSession)
-    return docs.select(id_of(docs, id_col).alias("doc_id"), utf8(text_col).alias("content"))
+    return docs.select(id_of(docs, id_col).alias("doc_id"), utf8(text_col).alias("content"), *others)
 
 
 def row_key(doc_id: Column | str = "doc_id", content: Column | str = "content") -> list[Column]:

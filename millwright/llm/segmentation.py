@@ -21,13 +21,11 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from millwright.llm.batches import Batches, by_size, to_lists
-from millwright.llm.corpus import require, texts_of
+from millwright.llm.corpus import id_of, require, texts_of
 from millwright.llm.lattice import Lattice, PieceTrie
 from millwright.session import on_all_cores
 
-SAMPLES = (
-    "doc_id long, sample_no int, piece_ids array<int>, log_probability double, log_inclusion double, lossless boolean"
-)
+_SAMPLE = "sample_no int, piece_ids array<int>, log_probability double, log_inclusion double, lossless boolean"
 _SPACE_MARK = "▁"
 _FALLBACK_PENALTY = 10.0
 _BYTES_PER_LATTICE = 1 << 18
@@ -54,18 +52,26 @@ class PieceModel:
         seed: int = 0,
         id_col: str = "doc_id",
         text_col: str = "text",
+        position_col: str | None = None,
     ) -> DataFrame:
         """``samples`` rows per input row, or one for each segmentation of a text that has fewer.
 
         ``log_inclusion`` is the log-probability that a sample of this size holds the segmentation. Weighted
         by ``exp(log_probability - log_inclusion)``, the rows give unbiased estimates over all segmentations.
         ``lossless`` says that ``piece_ids`` decode to the text itself. A null or empty text has one
-        segmentation, without pieces. Draws depend only on the seed and the id, null being an id like any
-        other, so reruns, retried tasks and repeated rows agree.
+        segmentation, without pieces. Draws depend only on the seed and the row's key, null being a key like
+        any other, so reruns, retried tasks and repeated rows agree.
+
+        The key is the id. Where a mix holds a document several times, ``position_col`` names the integers that
+        tell its copies apart. They join the key, so each copy has its own draws, and come back as ``position``.
         """
         require(samples >= 1 and alpha >= 0, "Sampling needs at least one sample, and an alpha of 0 or more.")
-        texts = on_all_cores(texts_of(docs, id_col, text_col)).withColumn("seed", F.xxhash64(F.lit(seed), "doc_id"))
-        return texts.mapInArrow(lambda batches: self._sample(batches, samples, alpha), SAMPLES)
+        position = [id_of(docs, position_col).alias("position")] if position_col else []
+        texts = on_all_cores(texts_of(docs, id_col, text_col, *position))
+        key = texts.drop("content").columns
+        schema = ", ".join([*(f"{name} long" for name in key), _SAMPLE])
+        seeded = texts.withColumn("seed", F.xxhash64(F.lit(seed), *key))
+        return seeded.mapInArrow(lambda batches: self._sample(batches, key, samples, alpha), schema)
 
     def decode(self, piece_ids: Column | str) -> Column:
         """The text that an array of piece ids spells; null for null. Control pieces spell nothing."""
@@ -75,7 +81,7 @@ class PieceModel:
 
         return F.arrow_udf(spell, "string")(piece_ids)
 
-    def _sample(self, batches: Batches, count: int, alpha: float) -> Iterator[pa.RecordBatch]:
+    def _sample(self, batches: Batches, key: list[str], count: int, alpha: float) -> Iterator[pa.RecordBatch]:
         trie = None
         for batch in by_size(batches, "content", _BYTES_PER_LATTICE):
             trie = trie or _trie_of(self._tables.value, alpha)
@@ -87,7 +93,7 @@ class PieceModel:
             piece_ids = to_lists(pieces).cast(pa.list_(pa.int32()))
             yield pa.record_batch(
                 {
-                    "doc_id": batch["doc_id"].take(pa.array(rows)),
+                    **{name: batch[name].take(pa.array(rows)) for name in key},
                     "sample_no": pa.array(numbers, pa.int32()),
                     "piece_ids": piece_ids,
                     "log_probability": np.array(log_probability),

@@ -70,6 +70,14 @@ def test_draws_depend_on_the_id_and_seed_alone(spark, model):
     assert len({tuple(row[2]) for row in found}) == 2 * 28
 
 
+def test_copies_at_different_positions_have_their_own_draws(spark, model):
+    text = "The quick brown foxes are jumping over several lazy dogs. " * 9
+    copies = frame(spark, "doc_id long, text string, place int", *[(1, text, place) for place in (None, 0, 5)])
+    found = rows(model.sample(copies, position_col="place"), "position", "sample_no", "piece_ids")
+    assert [row[:2] for row in found] == [(place, number) for place in (None, 0, 5) for number in (0, 1)]
+    assert len({tuple(row[2]) for row in found}) == 6
+
+
 def test_an_empty_table_null_ids_and_control_pieces(spark, model, library):
     assert rows(model.sample(docs(spark, []))) == []
     pieces = frame(spark, "ids array<int>", (None,), (library.encode("Hi there", add_bos=True, add_eos=True),))
