@@ -1,4 +1,4 @@
-"""From raw documents to sampled token ids in training order.
+"""From raw documents to sampled token ids with their positions in training.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus tables, and works
 on all that the stage before it kept. All stages but the last return the columns that they were given,
@@ -20,6 +20,7 @@ from millwright.llm.near_dedup import drop_near_duplicates
 from millwright.llm.queries import MIXER, piece_model, read
 from millwright.llm.segmentation import PieceModel
 from millwright.llm.sketches import Resemblance
+from millwright.llm.stored_order import with_stored_position
 from millwright.llm.toxicity import fit_toxicity
 from millwright.session import build_session, work_folder
 from millwright.sources.folders import Folder
@@ -48,8 +49,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each row one segmentation for every epoch that it may appear in. A null or empty text gets an empty one."""
-    return PieceModel.load(spark, piece_model()).sample(docs, samples=MIXER.max_epochs)
+    """Give each row its ``position`` in the mix and two distinct segmentations; a null or empty text gets an empty one.
+
+    Each copy of a document has its own draws. The rows with ``sample_no`` 0, by position, are a whole training run.
+    """
+    placed = with_stored_position(docs, "doc_id", "text")
+    return PieceModel.load(spark, piece_model()).sample(placed, samples=2, position_col="position")
 
 
 STAGES = [
