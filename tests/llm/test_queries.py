@@ -1,6 +1,7 @@
 """The ready-made corpus queries and the pipeline, on the sample tables."""
 
 import duckdb
+import pandas as pd
 import pytest
 
 import corpus_pipeline
@@ -41,7 +42,7 @@ def test_held_out_toxicity(spark, small_tables):
 
 
 def test_the_pipeline_cleans_mixes_and_encodes(spark, small_tables, tmp_path):
-    encoded = corpus_pipeline.run(spark, small_tables, tmp_path).select("doc_id", "lossless").toPandas()
+    encoded = corpus_pipeline.run(spark, small_tables, tmp_path).drop("piece_ids").toPandas()
     stages = [spark.read.parquet(str(tmp_path / name)).toPandas() for name, _ in corpus_pipeline.STAGES[:-1]]
     clean, distinct, dissimilar, mixed = stages
     original, labels = (queries.read(spark, small_tables, name).toPandas() for name in ("documents", "labels"))
@@ -52,6 +53,9 @@ def test_the_pipeline_cleans_mixes_and_encodes(spark, small_tables, tmp_path):
     sizes = [stage.text.str.split().str.len().sum() for stage in (mixed, dissimilar)]
     assert sizes[0] == pytest.approx(1.5 * sizes[1], rel=0.02)
     assert set(encoded.doc_id) == set(mixed.doc_id) and encoded.lossless.all()
+    in_mix_order = pd.concat(map(pd.read_parquet, sorted((tmp_path / "mix_sources").glob("part-*"))))
+    training_run = encoded[encoded.sample_no == 0].sort_values("position")
+    assert list(zip(training_run.position, training_run.doc_id)) == list(enumerate(in_mix_order.doc_id))
 
 
 def test_an_interrupted_pipeline_resumes_unless_its_input_changed(spark, tmp_path, monkeypatch):
