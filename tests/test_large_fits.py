@@ -101,3 +101,12 @@ def test_a_tree_grown_from_cells_is_the_one_that_spark_ml_grows_from_rows(train,
 def test_settings_that_mean_nothing_are_refused(train, family, params):
     with pytest.raises(ModelError, match="needs"):
         families.fit(family, train, params)
+
+
+def test_trials_count_the_cells_once_and_leave_nothing_cached(spark, train, monkeypatch):
+    counted, count = [], cells._counted
+    monkeypatch.setattr(cells, "_counted", lambda *args: counted.append(args) or count(*args))
+    before = set(spark.sparkContext._jsc.getPersistentRDDs())
+    with cached_examples(train.rows.where("udi > 9")) as examples:
+        side_by_side(spark, [lambda: families.fit_trial("boosted", examples, {"rounds": 2}, examples)] * 3)
+    assert len(counted) == 1 and set(spark.sparkContext._jsc.getPersistentRDDs()) <= before
