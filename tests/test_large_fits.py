@@ -110,3 +110,10 @@ def test_trials_count_the_cells_once_and_leave_nothing_cached(spark, train, monk
     with cached_examples(train.rows.where("udi > 9")) as examples:
         side_by_side(spark, [lambda: families.fit_trial("boosted", examples, {"rounds": 2}, examples)] * 3)
     assert len(counted) == 1 and set(spark.sparkContext._jsc.getPersistentRDDs()) <= before
+
+
+def test_a_deep_boosted_tree_takes_far_fewer_jobs_than_it_has_levels(spark, train):
+    families.fit("boosted", train, {"rounds": 1, "max_depth": 1})
+    with jobs_run(spark) as jobs:
+        model = families.fit("boosted", train, {"rounds": 1, "max_depth": 20})
+    assert growth.Tree(*model.classifier.parts[0].value[0]).depth == 20 and len(jobs) <= 12
