@@ -117,3 +117,13 @@ def test_a_deep_boosted_tree_takes_far_fewer_jobs_than_it_has_levels(spark, trai
     with jobs_run(spark) as jobs:
         model = families.fit("boosted", train, {"rounds": 1, "max_depth": 20})
     assert growth.Tree(*model.classifier.parts[0].value[0]).depth == 20 and len(jobs) <= 12
+
+
+def test_a_deep_forest_has_all_of_its_trees_and_the_same_ones_from_shuffled_rows(train, held):
+    params = {"n_estimators": 25, "max_depth": 50, "min_samples_leaf": 1}
+    model = families.fit("forest", train, params)
+    with cached_examples(train.rows.repartition(5)) as shuffled:
+        assert probabilities(families.fit("forest", shuffled, params), held) == probabilities(model, held)
+    trees = [growth.Tree(*tree) for part in model.classifier.parts for tree in part.value]
+    assert len({tree.left.tobytes() for tree in trees}) == 25 and 20 < max(tree.depth for tree in trees) <= 30
+    assert assess(model, train.rows)["roc_auc"] > 0.999 and assess(model, held.rows)["roc_auc"] > 0.8
