@@ -127,3 +127,12 @@ def test_a_deep_forest_has_all_of_its_trees_and_the_same_ones_from_shuffled_rows
     trees = [growth.Tree(*tree) for part in model.classifier.parts for tree in part.value]
     assert len({tree.left.tobytes() for tree in trees}) == 25 and 20 < max(tree.depth for tree in trees) <= 30
     assert assess(model, train.rows)["roc_auc"] > 0.999 and assess(model, held.rows)["roc_auc"] > 0.8
+
+
+def test_a_saved_forest_gives_the_same_probabilities_and_no_rows_are_left_out_by_default(spark, tmp_path, train, held):
+    model = families.fit("forest", train, {"n_estimators": 45})
+    model.save(spark, tmp_path / "model")
+    loaded = FittedModel.load(spark, tmp_path / "model")
+    assert (loaded.card, loaded.importances()) == (model.card, model.importances())
+    assert probabilities(loaded, held) == probabilities(model, held)
+    assert assess(loaded, held.rows)["roc_auc"] > 0.8 and tree_rows(spark) > 10**15
