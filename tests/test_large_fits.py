@@ -136,3 +136,14 @@ def test_a_saved_forest_gives_the_same_probabilities_and_no_rows_are_left_out_by
     assert (loaded.card, loaded.importances()) == (model.card, model.importances())
     assert probabilities(loaded, held) == probabilities(model, held)
     assert assess(loaded, held.rows)["roc_auc"] > 0.8 and tree_rows(spark) > 10**15
+
+
+def test_features_are_ranked_from_the_gains_of_counted_cells(spark, store, train):
+    readings = train.rows.selectExpr("* EXCEPT (type_encoded)", "'L' AS product_type")
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setitem(families.STANDING_PARAMS["boosted"], "rounds", 3)
+        ranking = studies.rank_features(store, readings).toPandas().set_index(["family", "feature_name"])
+    assert len(ranking) == 18 and ranking.importance["forest"].sum() == pytest.approx(1)
+    assert ranking.importance_rank["forest", "torque_nm"] == ranking.importance_rank["boosted", "torque_nm"] == 1
+    assert ranking.importance["forest", "type_encoded"] == 0
+    assert math.isnan(ranking.importance["boosted", "type_encoded"])
