@@ -147,3 +147,12 @@ def test_features_are_ranked_from_the_gains_of_counted_cells(spark, store, train
     assert ranking.importance_rank["forest", "torque_nm"] == ranking.importance_rank["boosted", "torque_nm"] == 1
     assert ranking.importance["forest", "type_encoded"] == 0
     assert math.isnan(ranking.importance["boosted", "type_encoded"])
+
+
+def test_no_tree_is_grown_after_the_loss_has_stalled(train, held, monkeypatch):
+    grown = []
+    monkeypatch.setattr(ensembles, "grow", lambda *args: grown.append(args) or growth.grow(*args))
+    flipped = Examples.of(held.rows.withColumn(LABEL, 1 - held.rows[LABEL]))
+    card = families.fit("boosted", train, {"max_depth": 1, "learning_rate": 0.5}, flipped).card
+    best, last = families.stopping_rounds(card.validation_losses)
+    assert len(grown) == card.params["rounds"] == len(card.validation_losses) == last == best + 10 < 100
