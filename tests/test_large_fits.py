@@ -156,3 +156,35 @@ def test_no_tree_is_grown_after_the_loss_has_stalled(train, held, monkeypatch):
     card = families.fit("boosted", train, {"max_depth": 1, "learning_rate": 0.5}, flipped).card
     best, last = families.stopping_rounds(card.validation_losses)
     assert len(grown) == card.params["rounds"] == len(card.validation_losses) == last == best + 10 < 100
+
+
+@pytest.mark.parametrize("depth, weighted_loss", [(3, False), (9, True)])
+def test_boosting_on_cells_gives_the_model_of_spark_ml(spark, tmp_path, train, monkeypatch, depth, weighted_loss):
+    monkeypatch.setattr(ensembles, "_ROUNDS_PER_LINEAGE", 3)
+    params = {"rounds": 5, "max_depth": depth, "learning_rate": 0.3, "min_child_weight": 200.2}
+    families.fit("boosted", train, params, train, weighted_loss).save(spark, tmp_path / "model")
+    model = FittedModel.load(spark, tmp_path / "model")
+    with settings(spark, {SMALL_FIT_ROWS: train.count}):
+        stock = families.fit("boosted", train, params, train, weighted_loss)
+    assert isinstance(model.classifier, ensembles.Ensemble)
+    assert model.card.validation_losses == pytest.approx(stock.card.validation_losses, abs=1e-9)
+    assert probabilities(model, train) == pytest.approx(probabilities(stock, train), abs=1e-9)
+    assert model.importances() == pytest.approx(stock.importances(), abs=1e-6)
+
+
+@pytest.mark.parametrize("c_value", [math.exp(-4), math.exp(2)])
+def test_a_few_passes_reach_the_exact_logistic_minimiser(spark, train, c_value):
+    families.fit("logistic", train)
+    with jobs_run(spark) as jobs:
+        model = families.fit("logistic", train, {"c_value": c_value})
+    scored = model.score(train.rows).toPandas()
+    assert scored.probability.to_numpy() == pytest.approx(exact_logistic(scored, c_value=c_value)(scored), abs=1e-9)
+    assert len(jobs) <= 8
+
+
+def test_a_logistic_fit_of_separable_rows_with_a_constant_feature_can_be_saved(spark, tmp_path, train):
+    changed = "1 AS type_encoded", f"int(torque_nm > 50) AS {LABEL}"
+    separable = Examples.of(train.rows.selectExpr("udi", *FEATURES[:5], *changed))
+    families.fit("logistic", separable).save(spark, tmp_path / "model")
+    scored = FittedModel.load(spark, tmp_path / "model").score(separable.rows).toPandas()
+    assert scored.probability.to_numpy() == pytest.approx(exact_logistic(scored)(scored), abs=1e-6)
