@@ -13,6 +13,7 @@ from millwright.models.serving import Registry
 from millwright.operators import evaluation
 from tests.helpers import (
     START,
+    assert_same,
     at,
     event,
     frame,
@@ -37,6 +38,15 @@ def noisy(count, score):
     return [(label, score(0.3 * label + 0.7 * draw.random())) for label in labels]
 
 
+def test_ranking_within_ranges_gives_the_same_quality_as_counting_by_score(spark, at_any_size):
+    pairs = noisy(900, lambda x: 0.5 if 0.4 < x < 0.6 else round(x, 3))
+    groups = {"mixed": pairs + [(None, 0.3), (None, 0.5)], "flat": [(0, 0.2), (1, 0.2)], "one_class": [(0, 0.2)]}
+    predictions = scored(spark, **groups).replace("flat", None)
+    ranked, counted = (evaluation.quality(predictions, ["name"], few_ties=few) for few in (True, False))
+    assert_same(rows(ranked), rows(counted))
+    assert dict(rows(ranked, "name", "roc_auc"))["mixed"] == pytest.approx(pairwise_auc(*zip(*pairs)), abs=1e-12)
+
+
 def test_auc_counts_ties_half_and_equals_the_area_under_the_curve(spark, at_any_size):
     pairs = noisy(600, lambda x: round(x, 2))
     predictions = scored(spark, mixed=pairs, flat=[(0, 0.2), (1, 0.2)], one_class=[(0, 0.2), (0, 0.9)])

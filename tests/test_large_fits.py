@@ -12,13 +12,14 @@ from pyspark.ml.classification import DecisionTreeClassifier
 
 from millwright.errors import ModelError
 from millwright.jobs import studies
-from millwright.models import cells, ensembles, families, growth
+from millwright.models import cells, ensembles, families, growth, newton
 from millwright.models.assessment import assess
 from millwright.models.examples import Examples, cached_examples
 from millwright.models.fitted import VECTOR, FittedModel, feature_vector
+from millwright.operators import evaluation
 from millwright.operators.features import boosting_weight
 from millwright.schemas import FEATURES, LABEL
-from millwright.session import SMALL_FIT_ROWS, side_by_side, tree_rows
+from millwright.session import SMALL_FIT_ROWS, materialize, side_by_side, tree_rows
 from tests.helpers import exact_logistic, rows, settings
 
 
@@ -188,3 +189,17 @@ def test_a_logistic_fit_of_separable_rows_with_a_constant_feature_can_be_saved(s
     families.fit("logistic", separable).save(spark, tmp_path / "model")
     scored = FittedModel.load(spark, tmp_path / "model").score(separable.rows).toPandas()
     assert scored.probability.to_numpy() == pytest.approx(exact_logistic(scored)(scored), abs=1e-6)
+
+
+def test_logistic_trials_never_pass_over_the_rows_twice_for_the_same_point(spark, train, monkeypatch):
+    points, measure = [], newton._Loss._measure
+    monkeypatch.setattr(newton._Loss, "_measure", lambda loss, at: points.append(tuple(at)) or measure(loss, at))
+    with cached_examples(train.rows.where("udi > 9")) as examples:
+        side_by_side(spark, [lambda c=c: families.fit("logistic", examples, {"c_value": c}) for c in (0.02, 0.3, 7)])
+    assert len(set(points)) == len(points) > 3
+
+
+def test_assessing_a_model_stores_no_row_per_score(train, held, monkeypatch, as_if_huge):
+    stored, model = [], families.fit("logistic", train)
+    monkeypatch.setattr(evaluation, "materialize", lambda frame: stored.append(frame.count()) or materialize(frame))
+    assert assess(model, held.rows)["roc_auc"] > 0.7 and 0 < sum(stored) < held.count / 5
