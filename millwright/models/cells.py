@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark import RDD, StorageLevel
 from pyspark.sql import functions as F
 
-from millwright.models.examples import MOST_ROWS_PER_TASK, SEED, Examples
+from millwright.models.examples import SEED, Examples, task_count
 from millwright.schemas import LABEL
 from millwright.session import cached, shared_folder
 
@@ -88,7 +88,7 @@ def _counted(examples: Examples, borders: Borders) -> Iterator[RDD]:
     bins = values.mapInArrow(to_bins, ", ".join(f"{key} byte" for key in keys))
     with cached(bins.groupBy(*keys).count()) as cells:
         count, cores = cells.count(), cells.sparkSession.sparkContext.defaultParallelism
-        tasks = max(1, min(cores, count // _FEWEST_CELLS_PER_TASK), math.ceil(count / MOST_ROWS_PER_TASK))
+        tasks = task_count(count, cores, _FEWEST_CELLS_PER_TASK)
         numbered = cells.withColumn("no", F.pmod(F.xxhash64(*keys), F.lit(math.ceil(count / _CELLS_PER_BLOCK))))
         packed = numbered.groupBy("no").applyInArrow(pack, "no long, keys binary, rows binary")
         blocks = packed.rdd.map(lambda row: (row[0], row[1:])).partitionBy(tasks, int).mapPartitions(unpack)

@@ -105,9 +105,14 @@ def cached_examples(rows: DataFrame, features: Sequence[str] = FEATURES) -> Iter
         yield replace(Examples.of(placed, features), shelf=shelf)
 
 
+def task_count(rows: int, cores: int, fewest_rows: int) -> int:
+    """Tasks for a pass over so many rows. They fill whole waves, since one task too many would double each pass."""
+    if rows > cores * MOST_ROWS_PER_TASK:
+        return cores * math.ceil(rows / (cores * MOST_ROWS_PER_TASK))
+    return max(1, min(cores, rows // fewest_rows))
+
+
 def _laid_out(rows: DataFrame) -> DataFrame:
     """Values decide partition and order, so the same rows and seed give the same model from any input files."""
-    count = rows.count()
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    partitions = max(1, min(cores, count // FEWEST_ROWS_PER_TASK), math.ceil(count / MOST_ROWS_PER_TASK))
+    partitions = task_count(rows.count(), rows.sparkSession.sparkContext.defaultParallelism, FEWEST_ROWS_PER_TASK)
     return rows.repartition(partitions, F.xxhash64(*rows.columns)).sortWithinPartitions(*rows.columns)

@@ -203,3 +203,12 @@ def test_assessing_a_model_stores_no_row_per_score(train, held, monkeypatch, as_
     stored, model = [], families.fit("logistic", train)
     monkeypatch.setattr(evaluation, "materialize", lambda frame: stored.append(frame.count()) or materialize(frame))
     assert assess(model, held.rows)["roc_auc"] > 0.7 and 0 < sum(stored) < held.count / 5
+
+
+def test_rows_and_cells_just_beyond_one_wave_of_tasks_are_spread_over_two(spark, train, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    monkeypatch.setattr("millwright.models.examples.MOST_ROWS_PER_TASK", 2900 // cores)
+    with cached_examples(train.rows.where("udi > 9")) as examples:
+        with cells.cached_cells(examples, cells.bin_borders(examples, (1, 1))) as blocks:
+            assert examples.rows.rdd.getNumPartitions() == blocks.getNumPartitions() == 2 * cores
+            assert sum(counts.sum() for _, _, counts in blocks.values().collect()) == examples.count
