@@ -29,6 +29,16 @@ def test_queries_match_their_sql(spark, small_tables, query, sql):
         assert_same(rows(found), expected.fetchall())
 
 
+def test_repeated_passages_are_removed_from_400_bytes_on_whatever_their_words(spark, tmp_path):
+    # Made up for the test: two passages of over 50 words, each in two texts, and a text that repeats nothing.
+    short, long = prose(1, 100)[:399], prose(2, 100)[:400]
+    texts = [f"<{short}>", f"({short})", f"<{long}>", f"({long})", prose(3, 100)[:450]]
+    docs(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    found = rows(queries.suffix_dedup(spark, str(tmp_path)), "doc_id", "n_bytes", "n_removed", "n_spans")
+    assert len(short.split()) > 50
+    assert found == [(0, 401, 0, 0), (1, 401, 0, 0), (2, 402, 400, 1), (3, 402, 400, 1), (4, 450, 0, 0)]
+
+
 def test_held_out_languages(spark, small_tables):
     found = queries.language_id(spark, small_tables).join(queries.read(spark, small_tables), "doc_id").toPandas()
     assert 0.2 < found.held_out.mean() < 0.3
