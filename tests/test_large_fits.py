@@ -8,11 +8,12 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark import RDD
 from pyspark.ml.classification import DecisionTreeClassifier
 
 from millwright.errors import ModelError
 from millwright.jobs import studies
-from millwright.models import cells, ensembles, families, growth, newton
+from millwright.models import cells, ensembles, families, growth, newton, tuning
 from millwright.models.assessment import assess
 from millwright.models.examples import Examples, cached_examples
 from millwright.models.fitted import VECTOR, FittedModel, feature_vector
@@ -212,3 +213,30 @@ def test_rows_and_cells_just_beyond_one_wave_of_tasks_are_spread_over_two(spark,
         with cells.cached_cells(examples, cells.bin_borders(examples, (1, 1))) as blocks:
             assert examples.rows.rdd.getNumPartitions() == blocks.getNumPartitions() == 2 * cores
             assert sum(counts.sum() for _, _, counts in blocks.values().collect()) == examples.count
+
+
+def arrays_of(model):
+    return [[values.tolist() for values in tree[:5]] for part in model.classifier.parts for tree in part.value]
+
+
+def test_the_forests_of_a_search_share_one_shuffle_and_equal_those_fitted_alone(train, held, monkeypatch):
+    monkeypatch.setitem(tuning.SPACES["forest"], "n_estimators", tuning.Size(2, 6))
+    shuffles, shuffle = [], RDD.groupByKey
+    monkeypatch.setattr(RDD, "groupByKey", lambda *args: shuffles.append(args) or shuffle(*args))
+    runs = tuning.search(["forest"], train, held, trials=4)["forest"]
+    assert [run.model.card.params for run in runs] == tuning.proposals("forest", 4)
+    assert len(shuffles) == 1 < sum(run.model.card.params["max_depth"] > 8 for run in runs)
+    for run in runs:
+        assert arrays_of(run.model) == arrays_of(families.fit("forest", train, run.model.card.params))
+
+
+@pytest.mark.parametrize("width", [1, 6, 7, 13])
+def test_packed_rows_of_any_width_reach_the_leaves_that_comparing_their_bins_gives(width):
+    draw, nodes = np.random.default_rng(width), np.arange(255)
+    border = np.where(nodes < 127, draw.integers(0, cells.BINS, 255), cells.BINS).astype(np.uint8)
+    left = np.where(nodes < 127, 2 * nodes + 1, nodes).astype(np.int32)
+    tree = growth.Tree(draw.integers(0, width, 255, np.uint16), border, left, np.zeros(255), np.zeros(width), 7)
+    bins, at = draw.integers(0, cells.BINS, (width, 20_000), np.uint8), np.zeros(20_000, int)
+    for _ in range(tree.depth):
+        at = left[at] + (bins[tree.feature[at], np.arange(len(at))] > border[at])
+    assert (tree.walk(growth.packed(bins), 0, tree.depth + 2) == at).all()
