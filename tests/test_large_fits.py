@@ -3,6 +3,7 @@
 import math
 import uuid
 from contextlib import contextmanager
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -240,3 +241,17 @@ def test_packed_rows_of_any_width_reach_the_leaves_that_comparing_their_bins_giv
     for _ in range(tree.depth):
         at = left[at] + (bins[tree.feature[at], np.arange(len(at))] > border[at])
     assert (tree.walk(growth.packed(bins), 0, tree.depth + 2) == at).all()
+
+
+@pytest.mark.parametrize("depth, passes", [(4, 2), (5, 3), (6, 3)])
+def test_a_boosted_tree_takes_a_pass_for_every_two_levels_and_stays_the_same(spark, train, monkeypatch, depth, passes):
+    weights = (1.0, 27.5)
+    rules, draw = growth.Rules(train.count, 6, 6, depth, weights), partial(ensembles._residuals, weights)
+    with cells.cached_cells(train, cells.bin_borders(train, weights)) as blocks:
+        unfitted = blocks.map(lambda block: (*block, np.zeros(len(block[1][1]))))
+        with jobs_run(spark) as jobs:
+            (tree,) = growth.grow(unfitted, rules, [0], draw)
+        assert len(jobs) == passes and tree.depth == depth
+        monkeypatch.setattr(growth, "_JOINT_NODES", 0)
+        (level_by_level,) = growth.grow(unfitted, rules, [0], draw)
+    assert all(map(np.array_equal, tree, level_by_level))
