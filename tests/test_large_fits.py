@@ -1,8 +1,11 @@
 """The learners for large sets, held against Spark ML's own and against exact minimisers. All readings are made up."""
 
 import math
+import os
+import pickle
 import uuid
 from contextlib import contextmanager
+from dataclasses import replace
 from functools import partial
 
 import numpy as np
@@ -265,3 +268,37 @@ def test_rounds_share_the_passes_for_their_losses_and_still_have_one_each(spark,
     with settings(spark, {SMALL_FIT_ROWS: train.count}):
         assert losses == pytest.approx(families.fit("boosted", train, params, train).card.validation_losses, abs=1e-9)
     assert len(losses) == 13 and len(jobs) < 2 * len(losses)
+
+
+@pytest.mark.parametrize("features", [FEATURES, ["torque_nm"]])
+def test_scoring_reads_a_compressed_forest_once_for_many_batches_and_keeps_none_of_it(spark, train, held, features):
+    model = families.fit("forest", Examples.of(train.rows, features), {"n_estimators": 20, "max_depth": 12})
+    (part,), (reads, kept) = model.classifier.parts, map(spark.sparkContext.accumulator, (0, 0))
+
+    class Watched:
+        _path = "made up"
+        value = property(lambda self: kept.add(1) or part.value)
+
+        def load_from_path(self, path):
+            return reads.add(1) or part.value
+
+    watched = replace(model, classifier=replace(model.classifier, parts=[Watched()]))
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 100}):
+        scored = watched.score(held.rows).select(*features, "probability").toArrow()
+    assert (reads.value, kept.value) == (held.rows.rdd.getNumPartitions(), 0)
+    bins, trees = cells.binned(scored.columns, model.classifier.borders), [growth.Tree(*tree) for tree in part.value]
+    assert (scored["probability"].to_numpy() == sum(tree.value[tree.leaves(bins)] for tree in trees) / 20).all()
+    assert os.path.getsize(part._path) < 0.7 * len(pickle.dumps(part.value))
+
+
+@pytest.mark.parametrize("width", [1, 8, 11])
+def test_a_branch_of_any_width_is_the_one_that_grows_level_by_level(spark, monkeypatch, width):
+    draw, kind = np.random.default_rng(width), cells.Cells
+    bins, label = draw.integers(0, cells.BINS, (width, 80_000), np.uint8), draw.integers(0, 2, 80_000, np.uint8)
+    blocks = spark.sparkContext.parallelize([(0, (bins, label | (bins[-1] > 14), np.ones(80_000, np.uint8)))], 1)
+    rules, found = growth.Rules(80_000, width, width, 9, (1.0, 2.0), min_rows=3), []
+    for shallow in (8, 9):
+        monkeypatch.setattr(growth, "_SHALLOW", shallow)
+        (tree,) = growth.grow(blocks, rules, [0], lambda no, block, places: kind(*block[1]).take(places))
+        found.append(tree.value[tree.leaves(bins)])
+    assert (found[0] == found[1]).all() and tree.depth > 5
