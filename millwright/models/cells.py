@@ -24,6 +24,8 @@ from millwright.session import cached, shared_folder
 # As in Spark ML, a feature has so many bins, whose borders are quantiles of about so many rows.
 BINS, _BORDER_ROWS = 32, 10_000
 _CELLS_PER_BLOCK, _FEWEST_CELLS_PER_TASK = 50_000, 350_000
+# A shuffled column takes eight bytes whatever its type, so that many bins share one, the first being the highest byte.
+_KEY = np.dtype(">i8")
 
 Borders = Sequence[Sequence[float]]
 
@@ -74,29 +76,34 @@ def cached_cells(examples: Examples, borders: Borders) -> AbstractContextManager
 
 @contextmanager
 def _counted(examples: Examples, borders: Borders) -> Iterator[RDD]:
-    keys = [*(f"bin_{no}" for no in range(len(borders))), LABEL]
+    width = len(borders) + 1
+    keys = [f"key_{no}" for no in range(math.ceil(width / _KEY.itemsize))]
+    key_bytes = [(F.shiftright(key, shift) % 256).cast("byte") for key in keys for shift in range(56, -1, -8)][:width]
 
-    def to_bins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def to_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.record_batch([*binned(batch.columns, borders).view(np.int8), batch.columns[-1]], keys)
+            cells = np.zeros((len(batch), len(keys) * _KEY.itemsize), np.uint8)
+            cells[:, : width - 1], cells[:, width - 1] = binned(batch.columns, borders).T, batch.columns[-1].to_numpy()
+            yield pa.record_batch(list(cells.view(_KEY).T.astype(np.int64, "C")), keys)
 
     def pack(block: pa.Table) -> pa.Table:
         block = block.sort_by([(key, "ascending") for key in keys])
-        packed = np.array([block[key].to_numpy() for key in keys]).tobytes()
+        cells = np.column_stack([block[key].to_numpy() for key in keys]).astype(_KEY).view(np.uint8)
+        packed = cells[:, :width].T.tobytes()
         return pa.table({"no": block["no"][:1], "keys": [packed], "rows": [block["count"].to_numpy().tobytes()]})
 
     def unpack(blocks: Iterator[tuple]) -> Iterator[tuple]:
         for no, (packed, counts) in sorted(blocks):
-            cells, rows = np.frombuffer(packed, np.uint8).reshape(len(keys), -1), np.frombuffer(counts, np.int64)
+            cells, rows = np.frombuffer(packed, np.uint8).reshape(width, -1), np.frombuffer(counts, np.int64)
             yield no, (cells[:-1], cells[-1], narrowed(rows))
 
     features = [F.col(name).cast("double") for name in examples.features]
     values = examples.rows.select(*features, F.col(LABEL).cast("byte"))
-    bins = values.mapInArrow(to_bins, ", ".join(f"{key} byte" for key in keys))
+    bins = values.mapInArrow(to_keys, ", ".join(f"{key} long" for key in keys))
     with cached(bins.groupBy(*keys).count()) as cells:
         count, cores = cells.count(), cells.sparkSession.sparkContext.defaultParallelism
         tasks = task_count(count, cores, _FEWEST_CELLS_PER_TASK)
-        numbered = cells.withColumn("no", F.pmod(F.xxhash64(*keys), F.lit(math.ceil(count / _CELLS_PER_BLOCK))))
+        numbered = cells.withColumn("no", F.pmod(F.xxhash64(*key_bytes), F.lit(math.ceil(count / _CELLS_PER_BLOCK))))
         packed = numbered.groupBy("no").applyInArrow(pack, "no long, keys binary, rows binary")
         blocks = packed.rdd.map(lambda row: (row[0], row[1:])).partitionBy(tasks, int).mapPartitions(unpack)
         # The checkpoint ends the lineage, which each of a fit's many tasks would otherwise carry.

@@ -14,6 +14,7 @@ import pyarrow as pa
 import pytest
 from pyspark import RDD
 from pyspark.ml.classification import DecisionTreeClassifier
+from pyspark.sql import functions as F
 
 from millwright.errors import ModelError
 from millwright.jobs import studies
@@ -302,3 +303,17 @@ def test_a_branch_of_any_width_is_the_one_that_grows_level_by_level(spark, monke
         (tree,) = growth.grow(blocks, rules, [0], lambda no, block, places: kind(*block[1]).take(places))
         found.append(tree.value[tree.leaves(bins)])
     assert (found[0] == found[1]).all() and tree.depth > 5
+
+
+@pytest.mark.parametrize("features, columns", [(FEATURES, 2), ((*FEATURES, "udi", "twice"), 3)])
+def test_cells_are_shuffled_as_packed_keys_and_keep_their_blocks_and_order(train, monkeypatch, features, columns):
+    examples = Examples.of(train.rows.selectExpr("*", "2 * torque_nm AS twice"), features)
+    borders, shuffled, cached = cells.bin_borders(examples, (1, 1)), [], cells.cached
+    monkeypatch.setattr(cells, "cached", lambda frame: shuffled.append(len(frame.columns)) or cached(frame))
+    with cells.cached_cells(examples, borders) as blocks:
+        found = [(no, *cell) for no, block in sorted(blocks.collect()) for cell in np.vstack(block).T.tolist()]
+    bins = [F.size(F.filter(F.lit(cuts), F.col(name).__gt__)).cast("byte") for name, cuts in zip(features, borders)]
+    keys = examples.rows.select(*bins, F.col(LABEL).cast("byte")).toDF(*features, LABEL)
+    block_no = F.pmod(F.xxhash64(*keys.columns), F.lit(math.ceil(len(found) / cells._CELLS_PER_BLOCK)))
+    assert found == sorted(map(tuple, keys.groupBy(block_no, *keys.columns).count().collect()))
+    assert shuffled == [columns]
