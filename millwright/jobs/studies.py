@@ -14,7 +14,7 @@ from millwright.functions.times import utc_now, within
 from millwright.jobs.feature_sets import FeatureSet, write_feature_set
 from millwright.jobs.tracking import log_runs
 from millwright.models.assessment import Run, assess, final_run
-from millwright.models.examples import Examples, cached_examples
+from millwright.models.examples import Examples, cached_examples, cached_readings
 from millwright.models.families import Params, fit, stopping_rounds
 from millwright.operators.features import labelled_readings, learnable
 from millwright.operators.history import HISTORY_DEPTH, lag_features
@@ -31,7 +31,7 @@ def early_stopping_curve(store: Store, train: DataFrame, validation: DataFrame,
 
     The saved model ends where the curve does, and names its best round.
     """
-    with cached_examples(labelled_readings(train)) as fitting, cached_examples(labelled_readings(validation)) as held:
+    with cached_readings(train) as fitting, cached_readings(validation) as held:
         if held.count == 0:
             raise ModelError("Early stopping needs validation rows.")
         started_at, model = utc_now(), fit("boosted", fitting, params, held)
@@ -49,7 +49,7 @@ def early_stopping_curve(store: Store, train: DataFrame, validation: DataFrame,
 
 def rank_features(store: Store, readings: DataFrame) -> DataFrame:
     """Fit every family to all of the readings, and return the feature rankings stored with those runs."""
-    with cached_examples(labelled_readings(readings)) as examples:
+    with cached_readings(readings) as examples:
         no_test = Examples.of(examples.rows.limit(0))
         runs = side_by_side(store.spark, [partial(final_run, family, examples, no_test) for family in FAMILIES])
     log_runs(store, FLEET_MODEL, runs)

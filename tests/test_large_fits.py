@@ -20,10 +20,10 @@ from millwright.errors import ModelError
 from millwright.jobs import studies
 from millwright.models import cells, ensembles, families, growth, newton, tuning
 from millwright.models.assessment import assess
-from millwright.models.examples import Examples, cached_examples
+from millwright.models.examples import Examples, cached_examples, cached_readings
 from millwright.models.fitted import VECTOR, FittedModel, feature_vector
 from millwright.operators import evaluation
-from millwright.operators.features import boosting_weight
+from millwright.operators.features import boosting_weight, labelled_readings
 from millwright.schemas import FEATURES, LABEL
 from millwright.session import SMALL_FIT_ROWS, materialize, side_by_side, tree_rows
 from tests.helpers import exact_logistic, rows, settings
@@ -317,3 +317,16 @@ def test_cells_are_shuffled_as_packed_keys_and_keep_their_blocks_and_order(train
     block_no = F.pmod(F.xxhash64(*keys.columns), F.lit(math.ceil(len(found) / cells._CELLS_PER_BLOCK)))
     assert found == sorted(map(tuple, keys.groupBy(block_no, *keys.columns).count().collect()))
     assert shuffled == [columns]
+
+
+@pytest.mark.parametrize("copied, shuffles", [("udi < 100", 1), ("true", 2)])
+def test_one_shuffle_drops_copies_and_lays_readings_out_as_any_examples(spark, monkeypatch, copied, shuffles):
+    monkeypatch.setattr("millwright.models.examples.task_count", lambda count, cores, fewest: count // 1000)
+    once = made_up_readings(spark, 2500, 2).withColumn("udi", F.nullif("udi", F.lit(7)))
+    readings = once.withColumn("torque_nm", F.lit(0.0)).union(once.where(copied).withColumn("torque_nm", F.lit(-0.0)))
+    with cached_examples(labelled_readings(readings)) as expected:
+        placed = expected.rows.select("*", F.spark_partition_id()).collect()
+    with cached_readings(readings) as found:
+        assert found.rows.select("*", F.spark_partition_id()).collect() == placed
+    assert (found.count, found.failures, found.version) == (2500, expected.failures, expected.version)
+    assert found.rows.select("*")._jdf.queryExecution().executedPlan().toString().count("Exchange") == shuffles
