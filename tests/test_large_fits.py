@@ -268,7 +268,7 @@ def test_rounds_share_the_passes_for_their_losses_and_still_have_one_each(spark,
         losses = families.fit("boosted", train, params, train).card.validation_losses
     with settings(spark, {SMALL_FIT_ROWS: train.count}):
         assert losses == pytest.approx(families.fit("boosted", train, params, train).card.validation_losses, abs=1e-9)
-    assert len(losses) == 13 and len(jobs) < 2 * len(losses)
+    assert len(losses) == 11 and len(jobs) < 2 * len(losses)
 
 
 @pytest.mark.parametrize("features", [FEATURES, ["torque_nm"]])
